@@ -33,7 +33,7 @@ def strip(text: ColumnOrName) -> Column:
 def fold_case(text: ColumnOrName) -> Column:
     """Text in a form that is equal for all spellings that differ only in case.
 
-    Going through upper case unites forms such as "ß" and "ss". It would also turn the dotless i
+    Going through upper case unites forms such as "\xdf" and "ss". It would also turn the dotless i
     into the different letter "i", so text is folded around that letter.
     """
 

@@ -95,6 +95,7 @@ def _maximise(points: DataFrame, inputs: list[str], ridge: float) -> np.ndarray
         if likelihood < best * (1 + 1e-9):
             step = step / 2
             continue
+        gradient -= ridge * trial
         curvature += ridge * np.eye(len(inputs))
         eigenvalues = np.linalg.eigvalsh(curvature)
         separated = ridge == 0 and likelihood > math.log(0.5)
