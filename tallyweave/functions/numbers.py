@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from tallyweave.functions import ColumnOrName, as_column
 from tallyweave.functions.text import strip
 
-_DECIMAL = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
-_INTEGER = r"\A[+-]?[0-9]++\z"
+_PADDED = r"\A\p{IsWhite_Space}*+%s\p{IsWhite_Space}*+\z"
+_DECIMAL = _PADDED % r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
+_INTEGER = _PADDED % r"[+-]?[0-9]++"
 
 
 def is_number(text: ColumnOrName) -> Column:
@@ -17,12 +18,12 @@ def is_number(text: ColumnOrName) -> Column:
 
     A bare cast is too generous: it also accepts "5f", "1d", "NaN" and "Infinity".
     """
-    return strip(text).rlike(_DECIMAL)
+    return as_column(text).rlike(_DECIMAL)
 
 
 def parse_number(text: ColumnOrName) -> Column:
     """The value of text that is already known to pass ``is_number``."""
-    return strip(text).try_cast("double")
+    return _cast_padded(text, "double")
 
 
 def to_number(text: ColumnOrName) -> Column:
@@ -32,8 +33,7 @@ def to_number(text: ColumnOrName) -> Column:
 
 def to_integer(text: ColumnOrName) -> Column:
     """Text as a 64-bit integer, or null if it has a point or an exponent or does not fit."""
-    stripped = strip(text)
-    return F.when(stripped.rlike(_INTEGER), stripped.try_cast("long"))
+    return F.when(as_column(text).rlike(_INTEGER), _cast_padded(text, "long"))
 
 
 def null_if_nan(number: ColumnOrName) -> Column:
@@ -55,3 +55,8 @@ def round_half_even(number: ColumnOrName, digits: int) -> Column:
     """Scale, take the nearest whole number with halves to even, and scale back, in doubles."""
     scale = 10.0**digits
     return F.rint(as_column(number) * scale) / scale
+
+
+def _cast_padded(text: ColumnOrName, data_type: str) -> Column:
+    """A cast skips ASCII padding by itself, so only the rare cell that it rejects is stripped."""
+    return F.coalesce(as_column(text).try_cast(data_type), strip(text).try_cast(data_type))

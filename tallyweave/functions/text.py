@@ -22,26 +22,23 @@ MISSING_MARKERS = (
     "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null",
 )
 
-_DOTLESS_I = "\u0131"
-
 
 def strip(text: ColumnOrName) -> Column:
     """Text without Unicode white space at either end; ``trim`` alone removes only blanks."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    # Trimming costs in proportion to the set of characters, so ASCII text gets the short set.
+    ascii_white_space = WHITE_SPACE.encode("ascii", "ignore").decode()
+    is_ascii = F.length(text) == F.octet_length(text)
+    return F.btrim(text, F.when(is_ascii, ascii_white_space).otherwise(WHITE_SPACE))
 
 
 def fold_case(text: ColumnOrName) -> Column:
-    """Text in a form that is equal for all spellings that differ only in case.
+    """A key that is equal for all spellings that differ only in case.
 
-    Going through upper case unites forms such as "\xdf" and "ss". It would also turn the dotless i
-    into the different letter "i", so text is folded around that letter.
+    Going through upper case unites forms such as the sharp s and "ss". It would also turn the
+    dotless i into the different letter "i", so a noncharacter stands in for that one.
     """
-
-    def fold(part: ColumnOrName) -> Column:
-        return F.lower(F.upper(F.lower(part)))
-
-    around = F.array_join(F.transform(F.split(text, _DOTLESS_I), fold), _DOTLESS_I)
-    return F.when(F.contains(text, F.lit(_DOTLESS_I)), around).otherwise(fold(text))
+    guarded = F.replace(text, F.lit("\N{LATIN SMALL LETTER DOTLESS I}"), F.lit("\uffff"))
+    return F.lower(F.upper(F.lower(guarded)))
 
 
 def normalize_text(text: ColumnOrName, case: Literal["lower", "fold"] = "lower") -> Column:

@@ -9,14 +9,23 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyweave.graph.model import Graph
-from tallyweave.workspace import checkpoint, measured, shuffle_partitions
+from tallyweave.workspace import checkpoint, in_session, measured, shuffle_partitions, side_session
 
-ARCS_PER_PARTITION = 50_000
+MIN_ARCS_PER_PARTITION = 8_000
 STEPS_PER_CHECKPOINT = 4
 
+# Every step has the same plan and the hubs are salted by hand, so there is nothing to adapt.
+# Without adaptive execution a checkpoint also keeps its partitioning for the next step.
+_LOOP_SETTINGS = {
+    "spark.sql.adaptive.enabled": "false",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.constraintPropagation.enabled": "false",
+    "spark.sql.codegen.useIdInClassName": "false",
+}
+
 
 class Adjacency:
-    """A graph's arcs, partitioned once and cached so that a step shuffles only vertex values.
+    """A graph's arcs, partitioned once and cached, so that a step shuffles only its messages.
 
     A hub, meaning a vertex with more arcs than a partition should hold, is salted: its arcs are
     dealt over all partitions and its value is copied to each. Every vertex also has an arc to
@@ -28,29 +37,31 @@ class Adjacency:
     def __init__(self, graph: Graph) -> None:
         if graph.by:
             raise ValueError("this measure takes a single graph")
+        self._spark = graph.edges.sparkSession
         self.degrees, found = measured(
             checkpoint,
             graph.with_degrees().vertices.select("id", "degree", "weighted_degree"),
             vertices=F.count("*"),
-            arcs=F.expr("coalesce(sum(degree + 1), 0)"),
+            arcs=F.expr("greatest(sum(degree + 1), 1)"),
             busiest=F.expr("coalesce(max(degree), 0)"),
         )
         self.vertex_count = found["vertices"]
-        wanted = max(math.ceil(found["arcs"] / ARCS_PER_PARTITION), 1)
-        self._partitions = min(wanted, shuffle_partitions(graph.edges.sparkSession))
+        wanted = math.ceil(found["arcs"] / MIN_ARCS_PER_PARTITION)
+        partitions = min(wanted, shuffle_partitions(self._spark))
+        settings = {**_LOOP_SETTINGS, "spark.sql.shuffle.partitions": str(partitions)}
 
         to_neighbours = graph.arcs().selectExpr("id", "neighbour", "weight", "false AS own")
         arcs = to_neighbours.union(self.degrees.selectExpr("id", "id", "0", "true"))
         self._keys, self._hub_salts = ["id"], None
-        fair_share = max(found["arcs"] // self._partitions, ARCS_PER_PARTITION)
+        fair_share = found["arcs"] / partitions
         if found["busiest"] > fair_share:
             # A hub has more than one partition's share, so there are fewer hubs than partitions.
             hubs = self.degrees.where(F.col("degree") > fair_share).select(F.xxhash64("id"))
             is_hub = F.xxhash64("id").isin([hub for (hub,) in hubs.collect()])
-            salts = F.when(is_hub, self._partitions).otherwise(1)
+            salts = F.when(is_hub, partitions).otherwise(1)
             arcs = arcs.withColumn("salt", F.pmod(F.hash("neighbour"), salts))
             self._keys, self._hub_salts = ["id", "salt"], F.sequence(F.lit(0), salts - 1)
-        placed = arcs.repartition(self._partitions, *self._keys)
+        placed = in_session(side_session(self._spark, settings), arcs).repartition(*self._keys)
         self._arcs = placed.sortWithinPartitions(*self._keys).persist()
 
     def __enter__(self) -> Adjacency:
@@ -67,28 +78,26 @@ class Adjacency:
         """
         if self._hub_salts is not None:
             values = values.withColumn("salt", F.explode(self._hub_salts))
-        placed = values.repartition(self._partitions, *self._keys).hint("merge")
         others = f"* EXCEPT (neighbour, {', '.join(self._keys)})"
-        return self._arcs.join(placed, self._keys).selectExpr("neighbour AS id", others)
-
-
-def iterate(
-    values: DataFrame,
-    step: Callable[[DataFrame], DataFrame],
-    unsettled: Column,
-    max_steps: float = math.inf,
-) -> tuple[DataFrame, bool]:
-    """Apply ``step`` until no row is ``unsettled``; also tell whether that was reached.
-
-    Several steps run as one job. The checkpoint that ends it keeps the lineage short, lets the
-    loop survive lost executors and counts the unsettled rows on the way.
-    """
-    steps = 0
-    while steps < max_steps:
-        for _ in range(STEPS_PER_CHECKPOINT):
-            values = step(values)
-        steps += STEPS_PER_CHECKPOINT
-        values, found = measured(checkpoint, values, unsettled=F.count_if(unsettled))
-        if not found["unsettled"]:
-            return values, True
-    return values, False
+        return self._arcs.join(values, self._keys).selectExpr("neighbour AS id", others)
+
+    def iterate(
+        self,
+        values: DataFrame,
+        update: Callable[[DataFrame], DataFrame],
+        unsettled: Column,
+        max_steps: float = math.inf,
+    ) -> tuple[DataFrame, bool]:
+        """``send`` the values and ``update`` them from the messages until none is ``unsettled``.
+
+        Returns the values and whether they settled within ``max_steps``. Several steps run as one
+        job. The checkpoint that ends it keeps the lineage short, lets the loop survive lost
+        executors and counts the unsettled rows on the way.
+        """
+        steps, settled = 0, False
+        while not settled and steps < max_steps:
+            for _ in range(STEPS_PER_CHECKPOINT):
+                values = update(self.send(values))
+            values, found = measured(checkpoint, values, unsettled=F.count_if(unsettled))
+            steps, settled = steps + STEPS_PER_CHECKPOINT, not found["unsettled"]
+        return in_session(self._spark, values), settled

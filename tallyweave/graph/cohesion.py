@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyweave.graph.adjacency import Adjacency, iterate
+from tallyweave.graph.adjacency import Adjacency
 from tallyweave.graph.model import Graph
 from tallyweave.operators.joins import lookup
 from tallyweave.workspace import stage
@@ -25,14 +25,14 @@ def core_numbers(graph: Graph) -> DataFrame:
         F.expr("max(least(core, at_least)) AS core"),
         F.expr("max(if(own, core, NULL)) AS previous"),
     ]
-    with Adjacency(graph) as adjacency:
 
-        def lower(cores: DataFrame) -> DataFrame:
-            counted = adjacency.send(cores).groupBy("id", "core").agg(*tallies)
-            return counted.withColumn("at_least", at_least).groupBy("id").agg(*updates)
+    def lower(messages: DataFrame) -> DataFrame:
+        counted = messages.groupBy("id", "core").agg(*tallies)
+        return counted.withColumn("at_least", at_least).groupBy("id").agg(*updates)
 
+    with Adjacency(graph) as adjacency:
         start = adjacency.degrees.selectExpr("id", "degree AS core")
-        cores, _ = iterate(start, lower, F.expr("core < previous"))
+        cores, _ = adjacency.iterate(start, lower, F.expr("core < previous"))
     joined = adjacency.degrees.join(cores, "id")
     return joined.selectExpr("id", "degree", "int(core) AS core_number")
 

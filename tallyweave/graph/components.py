@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyweave.graph.adjacency import Adjacency, iterate
+from tallyweave.graph.adjacency import Adjacency
 from tallyweave.graph.model import Graph
 from tallyweave.operators.joins import lookup
 
@@ -42,9 +42,9 @@ def _labels(graph: Graph, depth: int) -> DataFrame:
     ]
     ranked = f"struct(xxhash64({depth}, id) AS hash, id) AS ranked"
     with Adjacency(graph) as adjacency:
-        spread, settled = iterate(
+        spread, settled = adjacency.iterate(
             adjacency.degrees.selectExpr("id", ranked, "true AS fresh"),
-            lambda known: adjacency.send(known).where("own OR fresh").groupBy("id").agg(*updates),
+            lambda messages: messages.where("own OR fresh").groupBy("id").agg(*updates),
             F.col("fresh"),
             STEPS_BEFORE_CONTRACTING,
         )

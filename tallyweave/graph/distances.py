@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyweave.graph.adjacency import Adjacency, iterate
+from tallyweave.graph.adjacency import Adjacency
 from tallyweave.graph.model import Graph
 
 # 2**11 registers per sketch give a standard error of 2.3%.
@@ -24,9 +24,9 @@ def with_distances(graph: Graph, origins: DataFrame) -> Graph:
         F.expr("NOT bool_or(own) AS fresh"),
     ]
     with Adjacency(graph) as adjacency:
-        reached, _ = iterate(
+        reached, _ = adjacency.iterate(
             origins.selectExpr("id", "0 AS distance", "1D AS paths", "true AS fresh"),
-            lambda known: adjacency.send(known).where("own OR fresh").groupBy("id").agg(*updates),
+            lambda messages: messages.where("own OR fresh").groupBy("id").agg(*updates),
             F.col("fresh"),
         )
     found = reached.selectExpr("id", "distance", "paths AS shortest_paths")
@@ -40,24 +40,30 @@ def pairs_within_distance(graph: Graph, sketch_bits: int = SKETCH_BITS) -> DataF
     neighbours at every step (Boldi, Rosa and Vigna 2011), so no pair is ever listed. The rows end
     at the last distance that adds to ``pairs_within``.
     """
-    # Merging a sketch with itself drops the running estimate that depends on the order of input.
-    size = "hll_sketch_estimate(hll_union(sketch, sketch))"
     merged = [
         F.expr("hll_union_agg(sketch) AS sketch"),
+        F.expr("any_value(if(own, sketch, NULL), true) AS previous"),
         F.expr("any_value(if(own, sizes, NULL), true) AS sizes"),
     ]
+    # Merging a sketch with itself drops the running estimate that depends on the order of input.
+    size = "if(sketch = previous, 0, hll_sketch_estimate(hll_union(sketch, sketch)))"
 
-    with Adjacency(graph) as adjacency:
-
-        def widen(balls: DataFrame) -> DataFrame:
-            wider = adjacency.send(balls).groupBy("id").agg(*merged)
-            sizes = f"array_append(sizes, greatest({size}, array_max(sizes))) AS sizes"
-            return wider.selectExpr("id", "sketch", sizes)
+    def widen(messages: DataFrame) -> DataFrame:
+        return messages.where("own OR fresh").groupBy("id").agg(*merged).selectExpr(
+            "id",
+            "sketch",
+            "sketch != previous AS fresh",
+            f"array_append(sizes, greatest({size}, array_max(sizes))) AS sizes",
+        )
 
+    with Adjacency(graph) as adjacency:
         alone = F.hll_sketch_agg(F.xxhash64("id"), sketch_bits).alias("sketch")
         start = adjacency.degrees.where("degree > 0").groupBy("id").agg(alone)
-        growing = F.expr("element_at(sizes, -1) > element_at(sizes, -2)")
-        balls, _ = iterate(start.selectExpr("*", "array(1L) AS sizes"), widen, growing)
+        balls, _ = adjacency.iterate(
+            start.selectExpr("*", "true AS fresh", "array(1L) AS sizes"),
+            widen,
+            F.expr("element_at(sizes, -1) > element_at(sizes, -2)"),
+        )
 
     last = balls.selectExpr("max(array_position(sizes, array_max(sizes))) - 1").scalar()
     return (

@@ -7,7 +7,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyweave.graph.adjacency import Adjacency, iterate
+from tallyweave.graph.adjacency import Adjacency
 from tallyweave.graph.model import Graph
 
 
@@ -39,11 +39,11 @@ def pagerank(graph: Graph, damping: float = 0.85, tolerance: float = 4e-4) -> Da
     ]
     guess = f"if(degree = 0, {1 - damping}D, 1D)"
     with Adjacency(graph) as adjacency:
-        scores, _ = iterate(
+        scores, _ = adjacency.iterate(
             adjacency.degrees.selectExpr(
                 "id", "weighted_degree AS strength", f"{guess} AS score", f"{guess} AS previous"
             ),
-            lambda current: adjacency.send(current).groupBy("id").agg(*updates),
+            lambda messages: messages.groupBy("id").agg(*updates),
             F.expr("abs(solved - previous)") > tolerance * (1 - damping),
         )
     total = scores.agg(F.sum("solved")).scalar()

@@ -1,4 +1,4 @@
-"""Checking and projecting the columns of input whose layout varies."""
+"""Checking, projecting and adding columns."""
 
 from __future__ import annotations
 
@@ -40,3 +40,12 @@ def select_columns(
         wanted = ", ".join(" or ".join(spellings(name)) for name in absent)
         raise MissingColumnsError(f"the input lacks {wanted}; its columns are {df.columns}")
     return df.select(*(find(name).alias(name) for name in (*required, *optional)))
+
+
+def with_costly_column(df: DataFrame, name: str, value: Column) -> DataFrame:
+    """Like ``withColumn``, but the value is computed once per row however it is used afterwards.
+
+    The optimizer copies an ordinary column's expression into each filter that mentions it. It does
+    not look through a generator, so the value is passed through one.
+    """
+    return df.withColumn(name, F.explode_outer(F.array(value)))

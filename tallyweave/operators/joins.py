@@ -9,6 +9,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyweave.functions import quoted
+from tallyweave.workspace import checkpoint, measured
+
+MAX_BROADCAST_BYTES = 64 << 20
+_BYTES_PER_ROW = 48
 
 
 def lookup(
@@ -44,8 +48,19 @@ def exclude_known(rows: DataFrame, known: DataFrame, keys: Sequence[str]) -> Dat
 
 
 def without_failed_units(rows: DataFrame, unit: Sequence[str], error: str) -> DataFrame:
-    """Drop every row of each unit of work in which any row has a non-null ``error``."""
-    return exclude_known(rows, rows.where(F.isnotnull(error)), unit)
+    """Drop every row of each unit of work in which any row has a non-null ``error``.
+
+    The failed units are found and measured first, from those columns alone. If they are within
+    ``MAX_BROADCAST_BYTES`` they are broadcast and the rows stay where they are; left to itself,
+    Spark would shuffle all rows before it noticed. Beyond that size it is an ordinary join.
+    """
+    failed, found = measured(
+        checkpoint,
+        rows.where(F.isnotnull(error)).select(*unit).distinct(),
+        size=F.sum(F.octet_length(F.concat_ws("", *unit)) + _BYTES_PER_ROW),
+    )
+    is_small = (found["size"] or 0) <= MAX_BROADCAST_BYTES
+    return lookup(rows, F.broadcast(failed) if is_small else failed, unit, "left_anti")
 
 
 def align_columns(frames: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:

@@ -1,17 +1,18 @@
 """Each member's exact best partners by shared groups, even where a group is very long.
 
-Pairing up the members of a group costs the square of its size, so only short groups are expanded.
-In long groups, members with the same *profile*, the set of long groups they are in, cannot be
-told apart. Long groups are therefore compared profile by profile, and each profile puts forward
-only its first few members: any later one is beaten by those unless a short group speaks for it.
-One group that holds everybody is a single profile and costs next to nothing.
+Pairing up the members of a group costs the square of its size, so only short groups are expanded,
+which keeps the work within a fixed multiple of the input. In long groups, members with the same
+*profile*, the set of long groups they are in, cannot be told apart. Long groups are therefore
+compared profile by profile, and each profile puts forward only its first few members: any later
+one is beaten by those unless a short group speaks for it, and then it is found there. A group
+that holds everybody is a single profile and costs next to nothing.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyweave.operators.joins import lookup
@@ -24,52 +25,33 @@ _PAIR = ["member", "partner"]
 
 
 def top_partners(
-    memberships: DataFrame,
-    k: int,
-    bonus: Column | int = 0,
-    exclude: DataFrame | None = None,
-    long_group: int = LONG_GROUP,
+    memberships: DataFrame, k: int, exclude: DataFrame | None = None, long_group: int = LONG_GROUP
 ) -> DataFrame:
     """``member, partner, score, position`` for the ``k`` best partners of every member.
 
-    ``memberships`` has one row per ``group`` and ``member``, with the group's ``weight``, a whole
-    number that is not negative. Partners are the other members of a member's groups, apart from
-    the ``member, partner`` pairs of ``exclude``. The score is the weight of the shared groups plus
-    ``bonus``, an expression of ``partner`` that never rises as ``partner`` does. Ties go to the
-    smaller partner.
+    ``memberships`` has one row per ``group`` and ``member``. It may give each group a ``weight``
+    (by default 1) and each member a ``prior``, both whole numbers that are not negative.
+
+    Partners are the other members of a member's groups, apart from the ``member, partner`` pairs
+    of ``exclude``. The score is the weight of the shared groups plus the partner's prior. Ties go
+    to the higher prior and then to the smaller partner.
     """
-    ranking = _Ranking(F.lit(bonus), exclude)
-    sized, found = measured(stage, _with_group_size(memberships), longest=F.max("size"))
-    is_short = F.col("size") <= long_group
-    if (found["longest"] or 0) <= long_group:
-        return ranking.best(ranking.allowed(_short_overlaps(sized)), k)
-
-    long = sized.where(~is_short)
-    fingerprint = "struct(bit_xor(xxhash64(group)) AS a, bit_xor(xxhash64(1, group)) AS b)"
-    profiles = stage(long.groupBy("member").agg(F.expr(fingerprint).alias("profile")))
-    profile_groups = lookup(long, profiles, ["member"]).select("group", "weight", "profile")
-    overlaps = stage(_profile_overlaps(profile_groups.distinct(), long_group))
-
-    close = ranking.allowed(_close_pairs(sized.where(is_short), profiles, overlaps))
-    finalists = ranking.best(close, k).unionByName(
-        ranking.best(_distant_pairs(profiles, overlaps, ranking, k), k)
+    traits = [name for name in memberships.columns if name == "prior"]
+    defaults = {"weight": F.lit(1), "prior": F.lit(0)}
+    complete = memberships.withColumns(
+        {name: value for name, value in defaults.items() if name not in memberships.columns}
     )
-    scores = finalists.groupBy(*_PAIR).agg(F.max("score").alias("score"))
-    return top_k(scores, [F.desc("score"), "partner"], k, ["member"])
-
-
-@dataclass(frozen=True)
-class _Ranking:
-    bonus: Column
-    exclude: DataFrame | None
+    sized = _with_group_size(complete).withColumn("long", F.col("size") > long_group)
+    sized, found = measured(stage, sized, any_long=F.bool_or("long"))
+    members = _coded_members(sized)
+    if exclude is not None:
+        exclude = _translated(exclude, members.select("name", "member"))
 
-    def allowed(self, pairs: DataFrame) -> DataFrame:
-        others = pairs.where("member != partner")
-        return others if self.exclude is None else others.join(self.exclude, _PAIR, "left_anti")
-
-    def best(self, pairs: DataFrame, k: int, owner: str = "member") -> DataFrame:
-        scored = pairs.select(owner, "partner", (F.col("shared") + self.bonus).alias("score"))
-        return top_k(scored, [F.desc("score"), "partner"], k, [owner])
+    if found["any_long"]:
+        scores = _scores_with_long_groups(sized, members, traits, exclude, k, long_group)
+    else:
+        scores = _allowed(_short_scores(_coded(sized, members), traits), exclude)
+    return _translated(_best(scores, k), members.select("member", "name"))
 
 
 def _with_group_size(memberships: DataFrame) -> DataFrame:
@@ -77,24 +59,87 @@ def _with_group_size(memberships: DataFrame) -> DataFrame:
     return lookup(memberships, sizes, ["group"])
 
 
-def _spread(df: DataFrame) -> DataFrame:
+def _coded_members(sized: DataFrame) -> DataFrame:
+    """Each member's ``name`` with a number that sorts in tie-break order, as pairs are many.
+
+    ``fingerprint`` is a 128-bit hash of the set of long groups, and null if there are none.
+    """
+    halves = ", ".join(f"bit_xor(xxhash64({seed}, group)) FILTER (WHERE long)" for seed in (1, 2))
+    members = sized.groupBy(F.col("member").alias("name"), "prior").agg(
+        F.expr(f"if(bool_or(long), struct({halves}), NULL) AS fingerprint")
+    )
+    ordered = members.orderBy(F.desc("prior"), "name")
+    return stage(ordered.withColumn("member", F.monotonically_increasing_id()))
+
+
+def _coded(sized: DataFrame, members: DataFrame) -> DataFrame:
+    return lookup(sized.selectExpr("group", "weight", "long", "member AS name"), members, ["name"])
+
+
+def _translated(pairs: DataFrame, dictionary: DataFrame) -> DataFrame:
+    for end in _PAIR:
+        found = lookup(pairs, dictionary.toDF("old", "new"), {end: "old"}, "inner")
+        pairs = found.withColumn(end, F.col("new")).drop("new")
+    return pairs
+
+
+def _allowed(scores: DataFrame, exclude: DataFrame | None) -> DataFrame:
+    others = scores.select(*_PAIR, "score").where("member != partner")
+    return others if exclude is None else others.join(exclude, _PAIR, "left_anti")
+
+
+def _best(scores: DataFrame, k: int, owner: str = "member") -> DataFrame:
+    return top_k(scores.select(owner, "partner", "score"), [F.desc("score"), "partner"], k, [owner])
+
+
+def _spread(df: DataFrame, *keys: str) -> DataFrame:
     """Deal out rows that are about to multiply, which Spark would pack by their present size."""
-    return df.repartition(shuffle_partitions(df.sparkSession))
+    return df.repartition(shuffle_partitions(df.sparkSession), *keys)
 
 
-def _short_overlaps(memberships: DataFrame) -> DataFrame:
-    """The ``shared`` weight of each pair, counted once and then given both ways."""
-    members = F.sort_array(F.collect_list("member")).alias("members")
+def _short_scores(memberships: DataFrame, traits: Sequence[str]) -> DataFrame:
+    """Each pair's score from these groups, counted once and given both ways with its ``traits``."""
+    fields = ["member", *traits]
+    low, high = ([f"{end}_{name}" for name in fields] for end in ("low", "high"))
+    named = ", ".join([*fields, "partner", *(f"partner_{name}" for name in traits)])
     return (
-        _spread(memberships.groupBy("group", "weight").agg(members))
-        .selectExpr("weight", "members", "posexplode(members) AS (place, low)")
-        .selectExpr("weight", "low", "explode(slice(members, place + 2, size(members))) AS high")
-        .groupBy("low", "high")
+        _spread(memberships, "group")
+        .groupBy("group", "weight")
+        .agg(F.sort_array(F.collect_list(F.struct(*fields))).alias("list"))
+        .selectExpr("weight", "list", "posexplode(list) AS (place, low)")
+        .selectExpr("weight", "low.*", "inline(slice(list, place + 2, size(list)))")
+        .toDF("weight", *low, *high)
+        .groupBy(*low, *high)
         .agg(F.sum("weight").alias("shared"))
-        .selectExpr("stack(2, low, high, high, low) AS (member, partner)", "shared")
+        .selectExpr(f"stack(2, {', '.join(low + high + high + low)}) AS ({named})", "shared")
+        .withColumn("score", F.expr("shared + partner_prior" if "prior" in traits else "shared"))
+        .drop("shared")
     )
 
 
+def _scores_with_long_groups(
+    sized: DataFrame,
+    members: DataFrame,
+    traits: Sequence[str],
+    exclude: DataFrame | None,
+    k: int,
+    tile_size: int,
+) -> DataFrame:
+    """Scored pairs that include each member's ``k`` best, those with their full score."""
+    first_members = members.dropna().groupBy("fingerprint").agg(F.min("member").alias("profile"))
+    members = stage(lookup(members, first_members, ["fingerprint"]).drop("fingerprint"))
+    coded = _coded(sized, members)
+    profile_groups = coded.where("long").select("group", "weight", "profile").distinct()
+    overlaps = stage(_profile_overlaps(profile_groups, tile_size))
+
+    close = _short_scores(coded.where("NOT long"), [*traits, "profile"])
+    close = lookup(close, overlaps, ["profile", "partner_profile"])
+    close = _allowed(close.withColumn("score", F.expr("score + coalesce(shared, 0)")), exclude)
+    distant = _distant_scores(members.dropna(), overlaps, exclude, k)
+    finalists = _best(close, k).drop("position").union(distant)
+    return finalists.groupBy(*_PAIR).agg(F.max("score").alias("score"))
+
+
 def _profile_overlaps(profile_groups: DataFrame, tile_size: int) -> DataFrame:
     """The ``shared`` weight of each two profiles, a profile with itself included.
 
@@ -111,7 +156,7 @@ def _profile_overlaps(profile_groups: DataFrame, tile_size: int) -> DataFrame:
         ["group", "other_tile"],
     )
     return (
-        _spread(meetings)
+        _spread(meetings, "group", "tile", "other_tile")
         .selectExpr("weight", "others", "explode(profiles) AS profile")
         .selectExpr("weight", "profile", "explode(others) AS partner_profile")
         .groupBy("profile", "partner_profile")
@@ -119,38 +164,26 @@ def _profile_overlaps(profile_groups: DataFrame, tile_size: int) -> DataFrame:
     )
 
 
-def _close_pairs(short: DataFrame, profiles: DataFrame, overlaps: DataFrame) -> DataFrame:
-    """The pairs that share a short group, with the weight of their short and long groups."""
-    tagged = lookup(short, profiles, ["member"]).withColumn("member", F.struct("member", "profile"))
-    pairs = _short_overlaps(tagged).selectExpr(
-        "member.*",
-        "partner.member AS partner",
-        "partner.profile AS partner_profile",
-        "shared AS in_short",
-    )
-    both = lookup(pairs, overlaps, ["profile", "partner_profile"])
-    return both.selectExpr(*_PAIR, "in_short + coalesce(shared, 0) AS shared")
-
-
-def _distant_pairs(
-    profiles: DataFrame, overlaps: DataFrame, ranking: _Ranking, k: int
+def _distant_scores(
+    members: DataFrame, overlaps: DataFrame, exclude: DataFrame | None, k: int
 ) -> DataFrame:
     """Pairs that include each member's ``k`` best partners by long groups alone."""
-    depth = k + 1 if ranking.exclude is None else 4 * k + 1
-    partners = profiles.selectExpr("member AS partner", "profile AS partner_profile")
-    leaders = top_k(partners, ["partner"], depth, ["partner_profile"]).drop("position")
-    offers = overlaps.join(leaders, "partner_profile")
-    shortlists = ranking.best(offers, depth, "profile").withColumn(
-        "shared", F.col("score") - ranking.bonus
-    )
-    shortlists = stage(shortlists)
-    pairs = ranking.allowed(profiles.join(shortlists, "profile")).select(*_PAIR, "shared")
-    if ranking.exclude is None:
-        return pairs
+
+    def offers(profiles: DataFrame, partners: DataFrame) -> DataFrame:
+        offered = profiles.join(partners, "partner_profile")
+        return offered.withColumn("score", F.expr("shared + prior"))
+
+    depth = k + 1 if exclude is None else 4 * k + 1
+    owners = members.select("member", "profile")
+    partners = members.selectExpr("member AS partner", "profile AS partner_profile", "prior")
+    leaders = top_k(partners, ["partner"], depth, ["partner_profile"])
+    shortlists = stage(_best(offers(overlaps, leaders), depth, "profile"))
+    scores = _allowed(owners.join(shortlists, "profile"), exclude)
+    if exclude is None:
+        return scores
 
     # A member who is barred from most of a full shortlist goes through its long groups in full.
-    cut_short = lookup(profiles, shortlists.where(f"position = {depth}"), ["profile"], "left_semi")
-    served = pairs.groupBy("member").count().where(F.col("count") >= k)
+    cut_short = lookup(owners, shortlists.where(f"position = {depth}"), ["profile"], "left_semi")
+    served = scores.groupBy("member").count().where(F.col("count") >= k)
     starved = cut_short.join(served, "member", "left_anti")
-    in_full = ranking.allowed(starved.join(overlaps, "profile").join(partners, "partner_profile"))
-    return pairs.unionByName(in_full.select(*_PAIR, "shared")).distinct()
+    return scores.union(_allowed(offers(starved.join(overlaps, "profile"), partners), exclude))

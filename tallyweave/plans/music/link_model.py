@@ -66,31 +66,27 @@ def suggest_partners(graph: Graph, model: LogisticModel, k: int = SUGGESTIONS) -
     """
     intercept, *slopes = model.coefficients or (0.0, 1.0, 1.0, 1.0)
     per_collaborator, per_genre, per_popularity = (max(slope, 0) * _UNIT for slope in slopes)
-    # Members sort from the most popular down, as ``top_partners`` requires of a bonus.
-    member = f"struct(-bigint({per_popularity}D * log1p(degree)) AS handicap, id) AS member"
-    artists = stage(_profiles(graph).selectExpr("*", member))
+    prior = f"bigint({per_popularity}D * log1p(degree)) AS prior"
+    artists = stage(_profiles(graph).selectExpr("*", prior))
+    priors = artists.select("id", "prior")
 
-    arcs = lookup(graph.arcs(), artists, ["id"])
-    arcs = lookup(arcs, artists.selectExpr("id", "member AS partner"), {"neighbour": "id"})
-    around_artists = arcs.where("degree > 1").selectExpr(
+    arcs = lookup(graph.arcs(), artists.select("id", "degree"), ["id"]).where("degree > 1")
+    around_artists = lookup(arcs, priors, {"neighbour": "id"}).selectExpr(
         "'artist ' || id AS group",
-        "partner AS member",
+        "neighbour AS member",
         f"bigint({per_collaborator}D / ln(degree)) AS weight",
+        "prior",
     )
     within_genres = artists.where("genre IS NOT NULL").selectExpr(
-        "'genre ' || genre", "member", f"bigint({per_genre}D)"
+        "'genre ' || genre", "id", f"bigint({per_genre}D)", "prior"
     )
-    best = top_partners(
-        around_artists.union(within_genres),
-        k,
-        bonus=-F.col("partner.handicap"),
-        exclude=arcs.select("member", "partner"),
-    )
-    return best.selectExpr(
-        "member.id AS artist_id",
+    known = graph.arcs().selectExpr("id AS member", "neighbour AS partner")
+    best = top_partners(around_artists.union(within_genres), k, exclude=known)
+    return lookup(best, priors, {"member": "id"}).selectExpr(
+        "member AS artist_id",
         "position",
-        "partner.id AS partner_id",
-        f"1 / (1 + exp((member.handicap - score) / {_UNIT} - {intercept}D)) AS score",
+        "partner AS partner_id",
+        f"1 / (1 + exp(-(score + prior) / {_UNIT} - {intercept}D)) AS score",
     )
 
 

@@ -177,7 +177,6 @@ def playlist_related_artists(spark: SparkSession, data_dir: str) -> DataFrame:
         .where(is_present("member"))
         .distinct()
     )
-    related = top_partners(memberships.withColumn("weight", F.lit(1)), RELATED_ARTISTS)
-    return related.selectExpr(
+    return top_partners(memberships, RELATED_ARTISTS).selectExpr(
         "member AS artist_id", "position", "partner AS related_id", "score AS shared_playlists"
     )

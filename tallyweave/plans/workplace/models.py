@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyweave.models.kmeans import kmeans
 from tallyweave.models.logistic import fit_logistic
+from tallyweave.operators.columns import with_costly_column
 from tallyweave.plans.workplace.leavers import SCORES, leaver_quadrant, read_leavers, resigned
 from tallyweave.plans.workplace.respondents import answered_low, read_answers
 
@@ -19,8 +20,9 @@ def resignation_odds_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def low_stress_odds_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """How access changes the odds of low stress once support and balance are accounted for."""
+    answers = with_costly_column(read_answers(spark, data_dir), "recoded", F.struct("*"))
     rated = (
-        read_answers(spark, data_dir)
+        answers.select("recoded.*")
         .where("support BETWEEN 1 AND 5 AND balance BETWEEN 1 AND 5")
         .dropna(subset=["stress", "access"])
         .withColumns({"access": F.col("access").cast("int"), "low": answered_low()})

@@ -18,6 +18,7 @@ from tallyweave.functions.numbers import clip, is_number, parse_number, to_numbe
 from tallyweave.functions.recode import ordinal_encode, yes_no_flag
 from tallyweave.functions.text import null_if_missing
 from tallyweave.operators import fourfold
+from tallyweave.operators.columns import with_costly_column
 from tallyweave.operators.dedup import dedup_first
 from tallyweave.operators.joins import lookup
 from tallyweave.operators.scales import tabulate_low
@@ -60,9 +61,7 @@ def data_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
         .otherwise("good")
     )
     below = lookup(lines, headers, FILE, "inner").where("line_no > header_line")
-    # Filters are not pushed through a generator, so each line is split once whatever follows.
-    split = below.withColumn("fields", F.explode(F.array(raw_fields("line"))))
-    return split.withColumn("status", status)
+    return with_costly_column(below, "fields", raw_fields("line")).withColumn("status", status)
 
 
 def good_cells(lines: DataFrame, headers: DataFrame, cells: Mapping[str, str]) -> DataFrame:
@@ -175,12 +174,9 @@ def csv_type_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """The type of every column of every uploaded file, with its filled and missing cells."""
     lines = read_table(spark, data_dir, "export_lines")
     headers = stage(file_headers(lines))
-    cells = (
-        data_lines(lines, headers)
-        .where("status = 'good'")
-        .selectExpr(*FILE, "fields", "explode(sequence(0, size(headings) - 1)) AS column_pos")
-        .select(*FILE, "column_pos", _cell(F.get("fields", "column_pos")).alias("cell"))
-    )
+    good = data_lines(lines, headers).where("status = 'good'")
+    padded = F.transform("headings", lambda _, place: _cell(F.get("fields", place)))
+    cells = good.select(*FILE, F.posexplode(padded).alias("column_pos", "cell"))
     profiles = cells.groupBy(*FILE, "column_pos").agg(
         inferred_type(F.col("cell")).alias("inferred_type"),
         F.count("cell").alias("filled_cells"),

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyweave.operators.columns import with_costly_column
 from tallyweave.sources.tables import PAGE_ITEMS
 
 # Declared as text, an id of 7 or {} would pass as "7" or "{}". A variant remembers its JSON type.
@@ -32,9 +33,6 @@ def parse_pages(raw_pages: DataFrame) -> DataFrame:
     enveloped = F.concat(
         F.lit('{"bodies":['), "body", F.lit('],"seal":'), seal.cast("string"), F.lit("}")
     )
-    # Filters are not pushed through a generator, so each body is parsed once whatever follows.
-    parsed = F.explode(F.array(F.from_json(enveloped, _ENVELOPE, _STRICT_JSON)))
-
     page = F.get("_parsed.bodies", 0)
     intact = F.expr("_parsed.damaged IS NULL AND size(_parsed.bodies) = 1")
     is_page = intact & (F.col("_parsed.seal") == seal) & page.isNotNull()
@@ -45,7 +43,7 @@ def parse_pages(raw_pages: DataFrame) -> DataFrame:
     )
     good = F.isnull("error_text")
     return (
-        raw_pages.withColumn("_parsed", parsed)
+        with_costly_column(raw_pages, "_parsed", F.from_json(enveloped, _ENVELOPE, _STRICT_JSON))
         .withColumn("error_text", error_text)
         .withColumn("next_url", F.when(good, page["next"]))
         .withColumn("items", F.when(good, page["items"].cast(PAGE_ITEMS)))

@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any, TypeVar
 from urllib.parse import urlparse
@@ -81,3 +81,16 @@ def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions that the session gives a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def side_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A session on the same cluster with other SQL settings, leaving the caller's untouched."""
+    session = spark.newSession()
+    for key, value in settings.items():
+        session.conf.set(key, value)
+    return session
+
+
+def in_session(spark: SparkSession, df: DataFrame) -> DataFrame:
+    """The same rows as a DataFrame of that session. A union belongs to its first member's."""
+    return spark.range(0).drop("id").limit(0).unionByName(df, allowMissingColumns=True)
