@@ -71,7 +71,7 @@ def fourfold_tests(rows: str) -> str:
         FROM fourfold_sums)"""
 
 
-def pearson_tests(rows: str) -> str:
+def pearson_tests(rows: str, correction: bool = False) -> str:
     """The table ``tests``: Pearson's test per ``segment`` of ``rows(segment, a, b)``."""
     return f"""
     row_totals AS (SELECT segment, a, count(*) AS total FROM {rows} GROUP BY ALL),
@@ -83,8 +83,10 @@ def pearson_tests(rows: str) -> str:
         LEFT JOIN (SELECT segment, a, b, count(*) AS observed FROM {rows} GROUP BY ALL)
             USING (segment, a, b)),
     pearson_sums AS (
-        SELECT segment, n, sum(pow(observed - expected, 2) / expected) AS chi_square,
-            (count(DISTINCT a) - 1) * (count(DISTINCT b) - 1) AS dof,
+        SELECT segment, n, (count(DISTINCT a) - 1) * (count(DISTINCT b) - 1) AS dof,
+            if({correction} AND dof = 1,
+                sum(pow(greatest(abs(observed - expected) - 0.5, 0), 2) / expected),
+                sum(pow(observed - expected, 2) / expected)) AS chi_square,
             least(count(DISTINCT a), count(DISTINCT b)) - 1 AS narrow
         FROM dense_cells GROUP BY segment, n),
     tests AS (

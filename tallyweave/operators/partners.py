@@ -50,7 +50,7 @@ def top_partners(
     if found["any_long"]:
         scores = _scores_with_long_groups(sized, members, traits, exclude, k, long_group)
     else:
-        scores = _allowed(_short_scores(_coded(sized, members), traits), exclude)
+        scores = _contenders(_short_scores(_coded(sized, members), traits), exclude, k)
     return _translated(_best(scores, k), members.select("member", "name"))
 
 
@@ -88,6 +88,11 @@ def _allowed(scores: DataFrame, exclude: DataFrame | None) -> DataFrame:
     return others if exclude is None else others.join(exclude, _PAIR, "left_anti")
 
 
+def _contenders(scores: DataFrame, exclude: DataFrame | None, k: int) -> DataFrame:
+    """Spare the final sort the pairs that ``k`` others are known to beat, unless any is barred."""
+    return _allowed(scores.where(F.col("ahead") <= k) if exclude is None else scores, exclude)
+
+
 def _best(scores: DataFrame, k: int, owner: str = "member") -> DataFrame:
     return top_k(scores.select(owner, "partner", "score"), [F.desc("score"), "partner"], k, [owner])
 
@@ -98,20 +103,30 @@ def _spread(df: DataFrame, *keys: str) -> DataFrame:
 
 
 def _short_scores(memberships: DataFrame, traits: Sequence[str]) -> DataFrame:
-    """Each pair's score from these groups, counted once and given both ways with its ``traits``."""
+    """Each pair's score from these groups, counted once and given both ways with its ``traits``.
+
+    For a pair that shares just one group, ``ahead`` is the number of that group's members who come
+    before the partner. Each of them scores at least as well.
+    """
     fields = ["member", *traits]
     low, high = ([f"{end}_{name}" for name in fields] for end in ("low", "high"))
-    named = ", ".join([*fields, "partner", *(f"partner_{name}" for name in traits)])
+    both_ways = ", ".join([*low, *high, "before_high", *high, *low, "before_low"])
+    named = ", ".join([*fields, "partner", *(f"partner_{name}" for name in traits), "ahead"])
     return (
         _spread(memberships, "group")
         .groupBy("group", "weight")
         .agg(F.sort_array(F.collect_list(F.struct(*fields))).alias("list"))
-        .selectExpr("weight", "list", "posexplode(list) AS (place, low)")
-        .selectExpr("weight", "low.*", "inline(slice(list, place + 2, size(list)))")
-        .toDF("weight", *low, *high)
+        .selectExpr("*", "posexplode(list) AS (place, low)")
+        .selectExpr("*", "posexplode(slice(list, place + 2, size(list))) AS (gap, high)")
+        .select("weight", "place", "gap", "low.*", "high.*")
+        .toDF("weight", "place", "gap", *low, *high)
         .groupBy(*low, *high)
-        .agg(F.sum("weight").alias("shared"))
-        .selectExpr(f"stack(2, {', '.join(low + high + high + low)}) AS ({named})", "shared")
+        .agg(
+            F.expr("sum(weight) AS shared"),
+            F.expr("if(count(*) = 1, min(place), 0) AS before_low"),
+            F.expr("if(count(*) = 1, min(place + gap + 1), 0) AS before_high"),
+        )
+        .selectExpr(f"stack(2, {both_ways}) AS ({named})", "shared")
         .withColumn("score", F.expr("shared + partner_prior" if "prior" in traits else "shared"))
         .drop("shared")
     )
@@ -134,9 +149,11 @@ def _scores_with_long_groups(
 
     close = _short_scores(coded.where("NOT long"), [*traits, "profile"])
     close = lookup(close, overlaps, ["profile", "partner_profile"])
-    close = _allowed(close.withColumn("score", F.expr("score + coalesce(shared, 0)")), exclude)
+    close = close.withColumns(
+        {"score": F.expr("score + coalesce(shared, 0)"), "ahead": F.expr("if(shared > 0, 0, ahead)")}
+    )
     distant = _distant_scores(members.dropna(), overlaps, exclude, k)
-    finalists = _best(close, k).drop("position").union(distant)
+    finalists = _best(_contenders(close, exclude, k), k).drop("position").union(distant)
     return finalists.groupBy(*_PAIR).agg(F.max("score").alias("score"))
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyweave.functions.text import null_if_missing
 from tallyweave.operators import fourfold
-from tallyweave.operators.contingency import chi_square_test
+from tallyweave.operators.contingency import chi_square_test, crosstab
 from tallyweave.operators.fourfold import TEST_COLUMNS
 from tallyweave.operators.scales import tabulate_low, with_low_flag
 from tallyweave.plans.report import Report
@@ -170,6 +170,17 @@ def survey_association_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return chi_square_test(stage(cells), "a", "b", tables)
 
 
+def industry_stress_tests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per industry, a test of access against all three stress levels rather than low alone.
+
+    An industry in which only two levels occur gets the continuity correction.
+    """
+    industry = F.coalesce(normalize_text(null_if_missing("industry")), F.lit("unknown"))
+    answers = read_answers(spark, data_dir, ["industry"]).withColumn("industry", industry)
+    cells = stage(crosstab(answers, "access", "stress", ["industry"]))
+    return chi_square_test(cells, "access", "stress", ["industry"], correction=True)
+
+
 def _association_test(
     spark: SparkSession, data_dir: str, table: str, output_dir: str | None
 ) -> DataFrame:

@@ -132,3 +132,13 @@ SURVEY_ASSOCIATION_MATRIX = f"""
         FROM given x JOIN given y ON x.row_no = y.row_no AND x.question < y.question),
     {pearson_tests("pairs")}
     SELECT segment[1] AS question_a, segment[2] AS question_b, * EXCLUDE segment FROM tests"""
+
+INDUSTRY_STRESS_TESTS = f"""
+    WITH {RESPONDENTS},
+    labelled AS (
+        SELECT access_group AS a, stress_code AS b,
+            if(industry NOT IN {MISSING_MARKERS}, lower({stripped("industry")}), 'unknown')
+                AS segment
+        FROM respondents),
+    {pearson_tests("labelled", correction=True)}
+    SELECT segment AS industry, * EXCLUDE segment FROM tests"""

@@ -19,6 +19,8 @@ RECOMMENDED_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # One job generates more classes than the default cache of 100 holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of each expression makes plans several times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -70,6 +70,8 @@ def read_csv(
     Cells that equal one of the ``markers`` are null. Without markers only an unquoted empty
     field is, so whatever ``write_csv`` wrote comes back unchanged. Without a ``schema`` all
     columns are text; ``with_inferred_types`` can type those that are needed.
+
+    In a file whose records end in CRLF, Spark reads a CRLF inside a cell as LF.
     """
     # Spark reads ``nullValue`` as null even in quotes. A value that no cell has keeps "" empty.
     reader = spark.read.options(

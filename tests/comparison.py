@@ -1,9 +1,12 @@
-"""Comparing Spark results with DuckDB's."""
+"""Reading results and comparing them with DuckDB's."""
 
 from __future__ import annotations
 
+import contextlib
+import csv
 import importlib
 import importlib.util
+import io
 import math
 from collections.abc import Callable
 from pathlib import Path
@@ -47,6 +50,23 @@ def rows(df: DataFrame) -> list[tuple]:
     return _sorted(map(tuple, df.collect()))
 
 
+def csv_rows(folder: Path) -> list[dict[str, str]]:
+    """The rows of a written CSV table in file order, as Python's own reader sees them."""
+    found = []
+    for part in sorted(folder.glob("part-*")):
+        with part.open(newline="", encoding="utf-8") as lines:
+            found += csv.DictReader(lines)
+    return found
+
+
+def executed_plan(df: DataFrame) -> str:
+    """Run a query and return the physical plan that it ended up with."""
+    df.collect()
+    with contextlib.redirect_stdout(io.StringIO()) as printed:
+        df.explain()
+    return printed.getvalue().split("\n+- == Initial Plan ==")[0]
+
+
 def assert_same_rows(actual: list[tuple], expected: list[tuple]) -> None:
     """Equal apart from order and from rounding errors in doubles."""
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"

@@ -112,6 +112,7 @@ def _workplace_tables(rng: random.Random) -> dict[str, list[dict]]:
             "response_id": number,
             "employer_id": employer(),
             "submitted_at": rng.choice([_moment(rng)] * 9 + [None]),
+            "industry": rng.choice(["IT", " it", "NA", None, f"Trade {rng.randrange(15)}"]),
             "work_location": rng.choice(["Remote", "remote", "Onsite", "NULL", None]),
             "stress_level": rng.choice(STRESS_LABELS),
             "access_to_mental_health_resources": rng.choice(ACCESS_WORDS),
