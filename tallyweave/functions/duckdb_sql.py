@@ -77,7 +77,8 @@ def pearson_tests(rows: str, correction: bool = False) -> str:
     row_totals AS (SELECT segment, a, count(*) AS total FROM {rows} GROUP BY ALL),
     column_totals AS (SELECT segment, b, count(*) AS total FROM {rows} GROUP BY ALL),
     dense_cells AS (
-        SELECT segment, a, b, n, coalesce(observed, 0) AS observed, r.total * c.total / n AS expected
+        SELECT segment, a, b, n, coalesce(observed, 0) AS observed,
+            r.total * c.total / n AS expected
         FROM row_totals r JOIN column_totals c USING (segment)
         JOIN (SELECT segment, count(*) AS n FROM {rows} GROUP BY ALL) USING (segment)
         LEFT JOIN (SELECT segment, a, b, count(*) AS observed FROM {rows} GROUP BY ALL)

@@ -72,7 +72,7 @@ def with_test(tables: DataFrame, correction: bool | Column = True) -> DataFrame:
 
 
 def group_rows(tables: DataFrame, keep_empty: bool = False) -> DataFrame:
-    """A row per group beside its table's columns: ``exposed, negatives, positives, total, rate``."""
+    """Each table's row once per group, with ``exposed, negatives, positives, total, rate``."""
     groups = tables.selectExpr(
         "*",
         "stack(2, false, unexposed_negative, unexposed_positive,"

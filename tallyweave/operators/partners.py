@@ -149,9 +149,8 @@ def _scores_with_long_groups(
 
     close = _short_scores(coded.where("NOT long"), [*traits, "profile"])
     close = lookup(close, overlaps, ["profile", "partner_profile"])
-    close = close.withColumns(
-        {"score": F.expr("score + coalesce(shared, 0)"), "ahead": F.expr("if(shared > 0, 0, ahead)")}
-    )
+    close = close.withColumn("score", F.expr("score + coalesce(shared, 0)"))
+    close = close.withColumn("ahead", F.expr("if(shared > 0, 0, ahead)"))
     distant = _distant_scores(members.dropna(), overlaps, exclude, k)
     finalists = _best(_contenders(close, exclude, k), k).drop("position").union(distant)
     return finalists.groupBy(*_PAIR).agg(F.max("score").alias("score"))

@@ -1,4 +1,4 @@
-"""Deciding what counts as a low answer when the scale of a question has to be told from the data."""
+"""Deciding what counts as a low answer when a question's scale has to be told from the data."""
 
 from __future__ import annotations
 

@@ -83,7 +83,8 @@ NETWORK_PLOT_NODES = f"""
 NETWORK_SETTINGS_SWEEP = f"""
     WITH {GRAPH},
     settings AS (
-        SELECT unnest([false, true]) AS genre_filter, range::INTEGER AS min_weight FROM range(1, 6)),
+        SELECT unnest([false, true]) AS genre_filter, range::INTEGER AS min_weight
+        FROM range(1, 6)),
     ends AS (
         SELECT genre_filter, min_weight, unnest([source, target]) AS id, 1 AS edge_ends
         FROM (SELECT *, false AS genre_filter FROM pairs UNION ALL SELECT *, true FROM edges)

@@ -66,7 +66,8 @@ FREQUENT_ARTISTS = f"""
 PLAYLIST_RELATED_ARTISTS = f"""
     WITH {TRACKS},
     members AS (
-        SELECT DISTINCT playlist_id, unnest([a.id FOR a IN artists IF a.id <> '']) AS id FROM copies)
+        SELECT DISTINCT playlist_id, unnest([a.id FOR a IN artists IF a.id <> '']) AS id
+        FROM copies)
     SELECT a.id AS artist_id,
         row_number() OVER (PARTITION BY a.id ORDER BY count(*) DESC, b.id)::INTEGER AS position,
         b.id AS related_id, count(*) AS shared_playlists

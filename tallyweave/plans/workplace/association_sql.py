@@ -47,7 +47,8 @@ def flagged_levels(segment: str) -> str:
 
 _GROUPS = """
     groups AS (
-        SELECT access_group, count(positive) AS respondents, count(*) FILTER (positive) AS low_stress
+        SELECT access_group, count(positive) AS respondents,
+            count(*) FILTER (positive) AS low_stress
         FROM (SELECT unnest(['No Access', 'Access']) AS access_group)
         LEFT JOIN respondents USING (access_group) GROUP BY access_group)"""
 
@@ -114,7 +115,8 @@ STRESS_COMPOSITION_STACK = f"""
         100 * rest / n AS percentage, 0 / n AS base
     FROM shares
     UNION ALL
-    SELECT access_group, 'Low Stress', low_stress, 100 * low_stress / n, 100 * rest / n FROM shares"""
+    SELECT access_group, 'Low Stress', low_stress, 100 * low_stress / n, 100 * rest / n
+    FROM shares"""
 
 SURVEY_ASSOCIATION_MATRIX = f"""
     WITH {RESPONDENTS},

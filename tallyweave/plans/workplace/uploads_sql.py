@@ -86,7 +86,8 @@ CSV_TYPE_INFERENCE = f"""
         SELECT file_id, unnest(names) AS column_name, generate_subscripts(names, 1) AS place
         FROM headers),
     column_cells AS (
-        SELECT file_id, column_name, place, line_no, cells[place] AS cell, {stripped("cell")} AS bare
+        SELECT file_id, column_name, place, line_no, cells[place] AS cell,
+            {stripped("cell")} AS bare
         FROM header_fields LEFT JOIN (FROM lines WHERE is_good) USING (file_id))
     SELECT file_id, (place - 1)::INTEGER AS column_pos, column_name,
         CASE count(cell) WHEN 0 THEN 'double'

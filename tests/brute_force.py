@@ -41,10 +41,6 @@ def as_graph(spark: SparkSession, neighbours: Neighbours) -> Graph:
     )
 
 
-def from_graph(graph: Graph) -> Neighbours:
-    return neighbours_of(graph.edges.collect(), [row.id for row in graph.vertices.collect()])
-
-
 def search(neighbours: Neighbours, origin: str) -> dict[str, tuple[int, int]]:
     """The distance of each reachable vertex and its number of shortest paths."""
     reached, frontier = {origin: (0, 1)}, [origin]

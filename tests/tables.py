@@ -181,8 +181,8 @@ def _crawl_tables(rng: random.Random) -> dict[str, list[dict]]:
         return sometimes({"total": rng.choice([0, 5, 5, 9, 9, 100, None])})
 
     def response(**columns) -> dict:
-        error = sometimes(None, "timeout", "gone", "")
-        return {"response_id": next(numbers), "fetched_at": _moment(rng), "error_text": error} | columns
+        error = {"error_text": sometimes(None, "timeout", "gone", "")}
+        return {"response_id": next(numbers), "fetched_at": _moment(rng)} | error | columns
 
     def credit() -> dict | None:
         artist = rng.choice(ARTIST_IDS)
@@ -195,16 +195,21 @@ def _crawl_tables(rng: random.Random) -> dict[str, list[dict]]:
             track_id = sometimes(f"t{rng.randrange(tracks)}", None, "")
             return {"id": track_id, "name": rng.choice(NAMES), "artists": sometimes(credits)}
 
-        return sometimes([sometimes({"track": sometimes(track())}) for _ in range(rng.randrange(9))])
+        listed = [sometimes({"track": sometimes(track())}) for _ in range(rng.randrange(9))]
+        return sometimes(listed)
 
     def hit() -> dict | None:
         details = {"name": rng.choice(NAMES), "description": rng.choice(NAMES)}
-        owner = sometimes({"display_name": rng.choice(NAMES)})
+        details["owner"] = sometimes({"display_name": rng.choice(NAMES)})
         totals = {"followers": total(), "tracks": total()}
-        return sometimes({"id": sometimes(playlist(25), None, ""), "owner": owner} | details | totals)
+        return sometimes({"id": sometimes(playlist(25), None, "")} | details | totals)
+
+    def hits() -> list | None:
+        return sometimes([hit() for _ in range(rng.randrange(24))])
 
     def body() -> str | None:
-        good = json.dumps({"extra": [1], "items": items(200), "error": None}, indent=sometimes(None, 1))
+        members = {"extra": [1], "items": items(200), "error": None}
+        good = json.dumps(members, indent=sometimes(None, 1))
         bad = [
             good[:-1], good + "}", good + " x", f"[{good}]", f"{good},{good}", "null", "", None,
             "<html>", '{"error":{"status":429}}', '{"items":"none"}', '{"items":[7]}',
@@ -238,7 +243,7 @@ def _crawl_tables(rng: random.Random) -> dict[str, list[dict]]:
                 crawl_id=crawl,
                 term_pos=place,
                 search_term=f"term {place}",
-                playlists=sometimes({"items": sometimes([hit() for _ in range(rng.randrange(24))])}),
+                playlists=sometimes({"items": hits()}),
             )
             for crawl in crawls
             for place in range(4)
@@ -253,7 +258,9 @@ def _crawl_tables(rng: random.Random) -> dict[str, list[dict]]:
             )
             for crawl in crawls * 22
         ],
-        "raw_pages": [response(playlist_id=playlist(70), page_no=0, body=body()) for _ in range(80)],
+        "raw_pages": [
+            response(playlist_id=playlist(70), page_no=0, body=body()) for _ in range(80)
+        ],
         "artist_batches": [
             response(batch_no=next(numbers), artists=sometimes([entry() for _ in range(9)]))
             for _ in range(12)

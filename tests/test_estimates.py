@@ -6,7 +6,7 @@ import math
 import random
 from collections import Counter, defaultdict
 from dataclasses import replace
-from itertools import accumulate
+from itertools import accumulate, product
 
 import numpy as np
 import pytest
@@ -68,7 +68,7 @@ def test_coverage_is_within_five_percent(spark, data_dir):
     seen = [(at.date().replace(day=1), kind, id_) for at, kind, id_ in fetch(data_dir, sql) if id_]
     found = downloads.approx_crawl_coverage(spark, data_dir).collect()
     months = {month for month, _, _ in seen}
-    assert sorted(r[:2] for r in found) == [(m, s) for m in sorted(months) for s in ("month", "to date")]
+    assert sorted(row[:2] for row in found) == sorted(product(months, ["month", "to date"]))
     for row in found:
         start = row.month_start if row.scope == "month" else min(months)
         ids = {(kind, id_) for month, kind, id_ in seen if start <= month <= row.month_start}
@@ -111,8 +111,8 @@ def test_clusters_are_settled_and_beat_the_quadrants(spark, data_dir):
         members = points[distances.argmin(axis=1) == number]
         assert len(members) == size and math.dist(members.mean(axis=0), centre) <= 0.02
     quadrants = (points >= (5, 3)) @ (1, 2)
-    spread = sum(points[quadrants == q].var(axis=0).sum() * (quadrants == q).sum() for q in range(4))
-    assert distances.min(axis=1).sum() <= spread
+    fixed = [points[quadrants == quadrant] for quadrant in range(4)]
+    assert distances.min(axis=1).sum() <= sum(part.var(axis=0).sum() * len(part) for part in fixed)
 
 
 def test_estimated_betweenness(spark, data_dir):

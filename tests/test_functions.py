@@ -32,7 +32,8 @@ def evaluate(spark):
 def test_strip_removes_all_unicode_white_space_and_nothing_else(evaluate):
     padded = [f"{space}a b{space}" for space in text.WHITE_SPACE]
     assert set(evaluate(text.strip, padded)) == {"a b"}
-    assert evaluate(text.strip, ["\u200ba", "\x1fa", " \t ", None]) == ["\u200ba", "\x1fa", "", None]
+    untouched = ["\u200ba", "\x1fa", "", None]
+    assert evaluate(text.strip, [*untouched, " \t "]) == [*untouched, ""]
 
 
 def test_caseless_equality_follows_case_folding(evaluate):
@@ -139,7 +140,7 @@ def test_splitting_undoes_a_csv_writer(evaluate, records, quoting):
 
 def test_broken_quoting_has_no_fields_and_long_records_are_read_whole(evaluate):
     lines = ['a,"cut', 'a"b', '"a"b', '"' + 'x""' * 50_000 + '"' + ',""' * 20_000]
-    assert evaluate(lambda line: F.array_size(raw_fields(line)), lines) == [None, None, None, 20_001]
+    assert evaluate(lambda line: F.array_size(raw_fields(line)), lines) == [None] * 3 + [20_001]
 
 
 @pytest.mark.parametrize(

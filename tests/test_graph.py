@@ -186,8 +186,8 @@ def test_pairs_within_each_distance_are_close_and_repeatable(spark, monkeypatch)
 
 def planted_scenes() -> brute_force.Neighbours:
     rng = random.Random(6)
-    pairs = combinations(range(200), 2)
-    return neighbours_of(p for p in pairs if rng.random() < (0.4 if p[0] // 25 == p[1] // 25 else 0.01))
+    chances = {(a, b): 0.4 if a // 25 == b // 25 else 0.01 for a, b in combinations(range(200), 2)}
+    return neighbours_of(pair for pair, chance in chances.items() if rng.random() < chance)
 
 
 @pytest.mark.parametrize(
@@ -212,5 +212,6 @@ def test_measures_of_a_graph_without_edges(spark, vertices):
     assert rows(pagerank(graph)) == [(v, 0.5) for v in vertices]
     assert rows(core_numbers(graph)) == [(v, 0, 0) for v in vertices]
     assert rows(communities(graph)) == [(v, v, 1) for v in vertices]
-    assert rows(betweenness.with_estimated_betweenness(graph).vertices) == [(v, 0) for v in vertices]
+    estimated = betweenness.with_estimated_betweenness(graph)
+    assert rows(estimated.vertices) == [(v, 0) for v in vertices]
     assert rows(pairs_within_distance(graph)) == []

@@ -56,7 +56,8 @@ def test_a_ridge_gives_separated_data_an_optimum(spark):
 def test_quality_of_scores(spark):
     rng = random.Random(1)
     scored = [(step / 8, rng.random() < step / 8) for step in rng.choices(range(9), k=200)]
-    quality = ranking_quality(spark.createDataFrame(scored, "s double, y boolean"), "s", "y").first()
+    frame = spark.createDataFrame(scored, "s double, y boolean")
+    quality = ranking_quality(frame, "s", "y").first()
     assert quality.auc == pytest.approx(area_under_curve(scored))
     assert quality.brier == pytest.approx(sum((s - y) ** 2 for s, y in scored) / 200)
 

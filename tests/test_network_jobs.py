@@ -118,8 +118,8 @@ def test_network_job_writes_everything_and_a_rerun_replaces_it(spark, crawl_dir,
     node = ElementTree.fromstring(b"".join(p.read_bytes() for p in pieces)).find(".//*[@id='f']")
     attributes = {data.get("key"): data.text for data in node}
     assert attributes == {"name": "F", "genres": "rap", "label": "F", "artist_name": "F"}
-    for skipped in ("1 curated playlists are unreachable", "1 searches failed", "1 failed downloads"):
-        assert skipped in caplog.text
+    assert "1 curated playlists are unreachable" in caplog.text
+    assert "1 searches failed" in caplog.text and "1 failed downloads" in caplog.text
 
 
 def test_per_crawl_tables_can_be_read_by_crawl(spark, crawl_dir, tmp_path):
@@ -180,7 +180,8 @@ def test_a_repeated_or_interrupted_merge_counts_no_track_twice(spark, tmp_path,
 
 def test_a_bad_body_is_quarantined_and_costs_its_playlist(spark, tmp_path):
     body = json.dumps({"items": [None, item("t", "a")]})
-    pages = [page(1, "whole", body=body), page(2, "torn", body=body), page(3, "torn", body=body[:9])]
+    pages = [page(1, "whole", body=body), page(2, "torn", body=body)]
+    pages.append(page(3, "torn", body=body[:9]))
     out = tmp_path / "out"
     items = deliveries.page_json_ingest(spark, write_tables(tmp_path, raw_pages=pages), str(out))
     assert rows(items) == [(1, 1, "whole", 0, "t", "song t", ["a"])]

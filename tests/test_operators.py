@@ -112,7 +112,8 @@ def best_partners(memberships, k, barred=frozenset()):
             shared[member, partner] += weight
     best = []
     for member in priors:
-        ranked = sorted((-s - priors[p], -priors[p], p) for (m, p), s in shared.items() if m == member)
+        scores = {p: weight + priors[p] for (m, p), weight in shared.items() if m == member}
+        ranked = sorted((-score, -priors[p], p) for p, score in scores.items())
         best += [(member, p, -score, place) for place, (score, _, p) in enumerate(ranked[:k], 1)]
     return sorted(best)
 

@@ -55,7 +55,7 @@ def test_graphml_pieces_join_into_one_document(spark, tmp_path):
     session = side_session(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     labels = {f'<"{place}">': name or "" for place, name in enumerate(NAMES)}
     nodes = session.createDataFrame(list(labels.items()), "id string, label string")
-    edges = session.createDataFrame([('<"0">', '<"1">', 3)], "source string, target string, weight int")
+    edges = session.createDataFrame([('<"0">', '<"1">', 3)], ["source", "target", "weight"])
     path = write_graphml(nodes, edges, str(tmp_path / "graph"))
 
     pieces = sorted((tmp_path / "graph").glob("part-*"))
@@ -64,7 +64,8 @@ def test_graphml_pieces_join_into_one_document(spark, tmp_path):
     parsed = {n.get("id"): n[0].text or "" for n in document.iterfind("g:graph/g:node", GRAPHML)}
     assert len(pieces) > 2 and parsed == expected
     assert document.find("g:graph", GRAPHML).get("edgedefault") == "undirected"
-    assert [key.get("attr.name") for key in document.iterfind("g:key", GRAPHML)] == ["label", "weight"]
+    declared = [key.get("attr.name") for key in document.iterfind("g:key", GRAPHML)]
+    assert declared == ["label", "weight"]
 
     elements = read_graphml(spark, path).collect()
     assert {e.id: e.data["label"] for e in elements if e.kind == "node"} == expected

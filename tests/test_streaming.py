@@ -59,8 +59,9 @@ def test_edge_weights_follow_late_copies_and_late_errors(spark, tmp_path):
         ([page(8, "r", error_text="gone"), page(9, "p", error_text="gone")], [("a", "c", 1)]),
         ([page(1, "r", item("t", "a", "e")), page(10, "q", error_text="gone")], []),
     ]
+    landing = tmp_path / "playlist_pages.parquet"
     for number, (pages, expected) in enumerate(story):
-        write_rows(tmp_path / "playlist_pages.parquet" / f"{number}.parquet", "playlist_pages", pages)
+        write_rows(landing / f"{number}.parquet", "playlist_pages", pages)
         edges = edge_weights.stream_edge_weights(spark, str(tmp_path), str(tmp_path / "out"))
         assert rows(edges) == expected
 

@@ -84,7 +84,8 @@ def test_attrition_job_takes_scores_that_are_already_numbers(spark, tmp_path):
 
 
 def test_association_job_writes_counts_and_diagnostics(spark, csv_file, tmp_path):
-    run_association_job(open_responses(spark, csv_file(ANSWERS + "low,Yes\nLow,None\n")), str(tmp_path))
+    responses = open_responses(spark, csv_file(ANSWERS + "low,Yes\nLow,None\n"))
+    run_association_job(responses, str(tmp_path))
     assert columns(tmp_path / "low_stress_rates") == {
         "access_group": ["No Access", "Access"],
         "not_low_stress": [30, 20],
