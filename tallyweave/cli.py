@@ -16,8 +16,9 @@ from tallyweave.plans.music.network import NetworkSettings
 from tallyweave.plans.music.network_job import Crawls, run_crawl_networks, run_network_job
 from tallyweave.plans.workplace.study import run_workplace_study
 from tallyweave.session import build_session
+from tallyweave.sources.landed import read_landed
 from tallyweave.sources.outputs import write_table
-from tallyweave.sources.tables import read_landed, read_table
+from tallyweave.sources.tables import read_table
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -47,7 +48,7 @@ def _network(spark: SparkSession, args: argparse.Namespace) -> list[DataFrame]:
     settings = NetworkSettings(args.min_weight, not args.all_genres, keywords)
     if args.per_crawl:
         return [run_crawl_networks(crawls, args.output, settings).tables["centrality"]]
-    tables = run_network_job(crawls, args.output, settings).tables
+    tables = run_network_job(crawls, args.output, settings, args.charts).tables
     return [tables[name] for name in ("network_summary", "top_by_betweenness", "top_by_degree")]
 
 
@@ -79,7 +80,9 @@ def _parser() -> argparse.ArgumentParser:
     network.add_argument("--min-weight", type=int, default=1, help="tracks that an edge needs")
     network.add_argument("--all-genres", action="store_true", help="switch the genre filter off")
     network.add_argument("--keyword", action="append", help="genre text to keep; may be repeated")
-    network.add_argument("--per-crawl", action="store_true", help="build a graph for each crawl")
+    scope = network.add_mutually_exclusive_group()
+    scope.add_argument("--charts", action="store_true", help="also write the chart tables")
+    scope.add_argument("--per-crawl", action="store_true", help="build a graph for each crawl")
     network.set_defaults(run=_network)
 
     query = commands.add_parser("query", help="run one query and show its first rows")

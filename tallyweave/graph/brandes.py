@@ -6,8 +6,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-# Sources are searched together in batches of about this many arcs, which fits a processor cache.
-_ARCS_PER_BATCH = 250_000
+# A search keeps a few words per arc and source, so past this size it takes 8 sources and not 64.
+_MANY_ARCS = 600_000
 
 
 def shard_dependencies(edges: pa.Table, by: tuple[str, ...]) -> pa.Table:
@@ -49,44 +49,59 @@ def _dependencies(
 
     totals = np.zeros(n)
     sources = np.flatnonzero(~is_leaf & (stands_for > 0))[share]
-    batch_size = max(_ARCS_PER_BATCH // (n + len(neighbours)), 1)
-    for start in range(0, len(sources), batch_size):
-        batch = sources[start : start + batch_size]
-        dependency = _search(batch, degree, neighbours, leaves)
-        own = np.arange(len(batch)), batch
+    width = 64 if len(neighbours) <= _MANY_ARCS else 8
+    for start in range(0, len(sources), width):
+        batch = sources[start : start + width]
+        dependency = _walk_back(*_search(batch, width, degree, neighbours), leaves)[:, : len(batch)]
+        own = batch, np.arange(len(batch))
         totals[batch] += picked_leaves[batch] * (dependency[own] - 1)
         dependency[own] = 0
-        totals += stands_for[batch] @ dependency
+        totals += dependency @ stands_for[batch]
     return totals
 
 
 def _search(
-    sources: np.ndarray, degree: np.ndarray, neighbours: np.ndarray, leaves: np.ndarray
-) -> np.ndarray:
-    """The dependency of each source on each vertex. Cell ``row * n + vertex`` is one such pair."""
-    n = len(degree)
+    sources: np.ndarray, width: int, degree: np.ndarray, neighbours: np.ndarray
+) -> tuple[np.ndarray, list[tuple[np.ndarray, np.ndarray]]]:
+    """Search from up to ``width`` sources at once, each one a bit (Then et al. 2014).
+
+    Gives the shortest paths per vertex and source, and for each distance the steps that they
+    take, as pairs of cells ``vertex * width + source``.
+    """
     list_end = np.cumsum(degree)
-    paths = np.zeros(len(sources) * n)
-    claims = np.empty(len(paths), dtype=np.intp)
-    frontier = np.arange(len(sources)) * n + sources
-    paths[frontier] = 1
-
-    levels = []
-    while len(frontier):
-        vertices = frontier % n
-        fan_out = degree[vertices]
-        owner = np.repeat(np.arange(len(frontier)), fan_out)
-        slots = np.arange(len(owner)) + (list_end[vertices] - np.cumsum(fan_out))[owner]
-        reached = (frontier - vertices)[owner] + neighbours[slots]
-        unseen = np.flatnonzero(paths[reached] == 0)
-        parents, children = frontier[owner[unseen]], reached[unseen]
-        np.add.at(paths, children, paths[parents])
+    paths = np.zeros((len(degree), width))
+    paths[sources, np.arange(len(sources))] = 1
+    seen = np.zeros(len(degree), dtype=f"<u{width // 8}")
+    seen[sources] = [1 << place for place in range(len(sources))]
+    arrived, cells, levels = seen.copy(), paths.ravel(), []
+
+    while len(frontier := np.flatnonzero(arrived)):
+        fan_out = degree[frontier]
+        tails = np.repeat(frontier, fan_out)
+        slots = np.arange(len(tails)) + np.repeat(list_end[frontier] - np.cumsum(fan_out), fan_out)
+        heads = neighbours[slots]
+        pioneers = arrived[tails] & ~seen[heads]
+        used = np.flatnonzero(pioneers != 0)
+        tails, heads, pioneers = tails[used], heads[used], pioneers[used]
+
+        bits = np.flatnonzero(np.unpackbits(pioneers.view(np.uint8), bitorder="little").view(bool))
+        arc, source = bits // width, bits & (width - 1)
+        parents, children = (tails * width)[arc] + source, (heads * width)[arc] + source
+        np.add.at(cells, children, cells[parents])
         levels.append((parents, children))
-        claims[children] = unseen
-        frontier = children[claims[children] == unseen]
 
-    dependency = ((paths.reshape(-1, n) > 0) * leaves).ravel()
+        arrived[frontier] = 0
+        np.bitwise_or.at(arrived, heads, pioneers)
+        seen |= arrived
+    return paths, levels
+
+
+def _walk_back(
+    paths: np.ndarray, levels: list[tuple[np.ndarray, np.ndarray]], leaves: np.ndarray
+) -> np.ndarray:
+    """The dependency per vertex and source: the vertex's leaves and its share of all beyond it."""
+    per_path = (1 + leaves)[:, None] / np.maximum(paths, 1)
+    owed = per_path.flatten()
     for parents, children in reversed(levels):
-        shares = paths[parents] / paths[children] * (1 + dependency[children])
-        np.add.at(dependency, parents, shares)
-    return dependency.reshape(-1, n)
+        np.add.at(owed, parents, owed[children])
+    return paths * (owed.reshape(paths.shape) - per_path) + (paths > 0) * leaves[:, None]

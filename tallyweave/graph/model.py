@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyweave.operators.joins import lookup
-from tallyweave.workspace import stage
+from tallyweave.workspace import checkpoint, stage
 
 
 @dataclass(frozen=True)
@@ -78,12 +78,13 @@ class Graph:
 
 
 def degree_table(graph: Graph) -> DataFrame:
-    """The vertices with ``degree``, ``weighted_degree`` and ``degree_centrality``.
+    """The vertices with ``degree``, ``weighted_degree`` and ``degree_centrality``, computed now.
 
     Centrality is the share of the other vertices that are neighbours, and 1 for a lone vertex.
     """
     centrality = F.expr("if(vertex_count = 1, 1D, degree / (vertex_count - 1))")
-    vertices = graph.with_vertex_count().with_degrees().vertices
+    counted = replace(graph, vertices=checkpoint(graph.with_degrees().vertices))
+    vertices = counted.with_vertex_count().vertices
     return vertices.withColumn("degree_centrality", centrality).drop("vertex_count")
 
 

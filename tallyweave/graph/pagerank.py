@@ -11,7 +11,7 @@ from tallyweave.graph.adjacency import Adjacency
 from tallyweave.graph.model import Graph
 
 
-def pagerank(graph: Graph, damping: float = 0.85, tolerance: float = 4e-4) -> DataFrame:
+def pagerank(graph: Graph, damping: float = 0.85, tolerance: float = 9e-4) -> DataFrame:
     """Each vertex's long-run share of a random walk: ``id, pagerank``.
 
     The walk follows an edge, chosen by weight, with probability ``damping``; otherwise, and always
@@ -19,9 +19,9 @@ def pagerank(graph: Graph, damping: float = 0.85, tolerance: float = 4e-4) -> Da
 
     The shares are proportional to the scores that solve ``score = 1 - damping + damping * inflow``.
     Once no vertex misses that equation by more than ``tolerance * (1 - damping)``, every score is
-    within the relative ``tolerance`` of its limit, and every share within twice that. On an
-    undirected graph the iteration may overshoot by a fixed factor (Golub and Varga 1961), which
-    takes under a third of the steps of plain power iteration.
+    within the relative ``tolerance`` of its limit. So is every share, as no step changes the sum
+    of the scores. On an undirected graph the iteration may overshoot by a fixed factor (Golub and
+    Varga 1961), which takes about a third of the steps of plain power iteration.
     """
     if not 0 <= damping < 1:
         raise ValueError("damping must be at least 0 and less than 1")

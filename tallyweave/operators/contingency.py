@@ -51,7 +51,8 @@ def crosstab(
 def with_margins(cells: DataFrame, row: str, column: str, by: Sequence[str] = ()) -> DataFrame:
     """Add ``row_total``, ``column_total``, the grand total ``n`` and the table's shape.
 
-    The cells are read several times, so pass them staged if they are costly to compute.
+    ``row_share`` is the cell's part of its row. The cells are read several times, so pass them
+    staged if they are costly to compute.
     """
     row_totals = cells.groupBy(*by, row).agg(F.sum("observed").alias("row_total"))
     column_totals = cells.groupBy(*by, column).agg(F.sum("observed").alias("column_total"))
@@ -62,7 +63,7 @@ def with_margins(cells: DataFrame, row: str, column: str, by: Sequence[str] = ()
     )
     cells = lookup(cells, row_totals, [*by, row])
     cells = lookup(cells, column_totals, [*by, column])
-    return lookup(cells, tables, by)
+    return lookup(cells, tables, by).withColumn("row_share", F.try_divide("observed", "row_total"))
 
 
 def with_residuals(cells: DataFrame) -> DataFrame:

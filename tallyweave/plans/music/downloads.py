@@ -9,13 +9,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyweave.operators.joins import lookup, without_failed_units
+from tallyweave.operators.joins import without_failed_units
 from tallyweave.operators.ranking import total_before
 from tallyweave.plans.music.playlists import failed_searches
 from tallyweave.sources.outputs import write_rejects
-from tallyweave.sources.responses import DOWNLOAD, latest_lookups, page_items, page_size
+from tallyweave.sources.responses import DOWNLOAD, latest_lookups, page_items, page_size, slim_pages
 from tallyweave.sources.tables import read_table
-from tallyweave.workspace import new_folder
+from tallyweave.workspace import checkpoint, new_folder
 
 # 2**14 registers per sketch give a standard error of 0.8%.
 COVERAGE_SKETCH_BITS = 14
@@ -57,10 +57,9 @@ def playlist_item_rows(spark: SparkSession, data_dir: str) -> DataFrame:
         F.min("response_id").alias("response_id"),
         F.min_by(page_size(), "response_id").alias("size"),
     )
-    offsets = total_before(chosen, DOWNLOAD, "page_no", "size", "offset")
-    placed = lookup(pages.select("response_id", "items"), offsets, ["response_id"], "inner")
-    carry = [*DOWNLOAD, "page_no", "offset"]
-    return page_items(placed, ["track_name", "credits"], carry, distinct=True).selectExpr(
+    offsets = total_before(checkpoint(chosen), DOWNLOAD, "page_no", "size", "offset")
+    contents = slim_pages(pages, ["track_name", "credits"], distinct=True)
+    return page_items(contents.join(offsets, "response_id")).selectExpr(
         *DOWNLOAD,
         "offset + item_pos + 1 AS position",
         "page_no",

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,7 +27,7 @@ from tallyweave.plans.music.tracks import (
 from tallyweave.sources.csv_files import export_csv
 from tallyweave.sources.graphml import read_graphml, write_graphml
 from tallyweave.sources.tables import read_table
-from tallyweave.workspace import checkpoint, new_folder
+from tallyweave.workspace import new_folder
 
 # The lengths of the leaderboards, and how the network picture sizes and labels its nodes.
 LEADERBOARDS = {"weighted_degree": 20, "degree_centrality": 10}
@@ -85,6 +86,42 @@ def export_graphml(graph: Graph, path: str) -> str:
     return write_graphml(nodes, graph.edges, path)
 
 
+def leaderboards(degrees: DataFrame) -> DataFrame:
+    """The top of a ``degree_table`` by each measure in ``LEADERBOARDS``; ties go by id."""
+    boards = (
+        top_k(degrees, [F.desc(name), "id"], length).selectExpr(
+            f"'{name}' AS board",
+            "position",
+            "id AS artist_id",
+            "artist_name",
+            f"double({name}) AS score",
+        )
+        for name, length in LEADERBOARDS.items()
+    )
+    return reduce(DataFrame.union, boards)
+
+
+def plot_nodes(degrees: DataFrame) -> DataFrame:
+    """A ``node_size`` for each artist of a ``degree_table``, and a ``label`` for the busiest."""
+    busiest = degrees.orderBy(F.desc("weighted_degree"), "id").limit(LABELLED_NODES)
+    labels = F.broadcast(busiest.selectExpr("id", "artist_name AS label"))
+    return degrees.join(labels, "id", "left").selectExpr(
+        "id AS artist_id",
+        "weighted_degree",
+        f"{BASE_NODE_SIZE} + {NODE_SIZE_PER_TRACK} * weighted_degree AS node_size",
+        "label",
+    )
+
+
+def chart_tables(degrees: DataFrame) -> dict[str, DataFrame]:
+    """The numbers behind the charts of a network, from its ``degree_table``."""
+    return {
+        "degree_histogram": histogram(degrees, "degree", count="artists"),
+        "leaderboards": leaderboards(degrees),
+        "plot_nodes": plot_nodes(degrees),
+    }
+
+
 def artist_vertices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every artist who is named or collaborates, with the directory's details and a genre flag."""
     has_company = F.size(F.array_distinct(pluck("artists", "id"))) > 1
@@ -123,33 +160,17 @@ def network_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def degree_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hip-hop graph's degree distribution in 20 bins of equal width."""
-    vertices = read_graph(spark, data_dir).with_degrees().vertices
-    return histogram(vertices, "degree", bins=20, count="artists")
+    return histogram(degree_table(read_graph(spark, data_dir)), "degree", count="artists")
 
 
 def artist_leaderboards(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hip-hop artists with the most collaborations, and those with the most collaborators."""
-    degrees = checkpoint(artist_degrees(spark, data_dir))
-    busiest, best_connected = (
-        top_k(degrees, [F.desc(name), "artist_id"], length).selectExpr(
-            f"'{name}' AS board", "position", "artist_id", "artist_name", f"double({name}) AS score"
-        )
-        for name, length in LEADERBOARDS.items()
-    )
-    return busiest.union(best_connected)
+    return leaderboards(degree_table(read_graph(spark, data_dir)))
 
 
 def network_plot_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nodes of the network picture: a size for every artist and a label for the busiest."""
-    vertices = checkpoint(read_graph(spark, data_dir).with_degrees().vertices.drop("genres"))
-    busiest = vertices.orderBy(F.desc("weighted_degree"), "id").limit(LABELLED_NODES)
-    labels = F.broadcast(busiest.selectExpr("id", "artist_name AS label"))
-    return vertices.join(labels, "id", "left").selectExpr(
-        "id AS artist_id",
-        "weighted_degree",
-        f"{BASE_NODE_SIZE} + {NODE_SIZE_PER_TRACK} * weighted_degree AS node_size",
-        "label",
-    )
+    return plot_nodes(degree_table(read_graph(spark, data_dir)))
 
 
 def network_settings_sweep(spark: SparkSession, data_dir: str) -> DataFrame:

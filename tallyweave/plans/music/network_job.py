@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, fields
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +14,13 @@ from tallyweave.operators.joins import lookup
 from tallyweave.operators.ranking import top_k
 from tallyweave.plans.music.artists import artist_directory
 from tallyweave.plans.music.downloads import good_pages, report_failed_downloads
-from tallyweave.plans.music.network import HIP_HOP, NetworkSettings, artist_graph, export_graphml
+from tallyweave.plans.music.network import (
+    HIP_HOP,
+    NetworkSettings,
+    artist_graph,
+    chart_tables,
+    export_graphml,
+)
 from tallyweave.plans.music.playlists import CRAWL, run_selection
 from tallyweave.plans.music.structure import best_connectors, centrality_table
 from tallyweave.plans.music.tracks import collaboration_tracks, first_copies
@@ -49,35 +55,49 @@ class Crawls:
         return cls(*(reader(spark, data_dir, field.name) for field in fields(cls)))
 
 
-def run_network_job(crawls: Crawls, output_dir: str, settings: NetworkSettings = HIP_HOP) -> Report:
+def run_network_job(
+    crawls: Crawls, output_dir: str, settings: NetworkSettings = HIP_HOP, charts: bool = False
+) -> Report:
     """Build one graph from the selected playlists of all crawls and write it to ``output_dir``.
 
     The CSV tables are ``collaboration_tracks``, ``centrality`` (highest betweenness first),
-    ``edges``, ``network_summary``, ``top_by_betweenness`` and ``top_by_degree``. Beside them go
+    ``edges``, ``network_summary``, ``top_by_betweenness`` and ``top_by_degree``, and with
+    ``charts`` also ``degree_histogram``, ``leaderboards`` and ``plot_nodes``. Beside them go
     ``network.graphml``, the ``selection`` and the tables of what had to be skipped.
     """
     tracks, graph = _selected_graph(crawls, output_dir, settings, by=())
-    best_connected = top_k(degree_table(graph), [F.desc("degree"), "id"], TOP_ARTISTS)
-    tables = {
-        "collaboration_tracks": collaboration_tracks(tracks),
-        "edges": graph.edges,
-        "network_summary": graph_summary(graph).drop("top_id"),
-        "top_by_degree": best_connected.selectExpr(
+
+    def about_edges() -> dict[str, DataFrame]:
+        return {
+            "collaboration_tracks": collaboration_tracks(tracks),
+            "edges": graph.edges,
+            "network_summary": graph_summary(graph).drop("top_id"),
+        }
+
+    def about_degrees() -> dict[str, DataFrame]:
+        degrees = degree_table(graph)
+        top = top_k(degrees, [F.desc("degree"), "id"], TOP_ARTISTS).selectExpr(
             "position", "id AS artist_id", "artist_name", "degree", "degree_centrality"
-        ),
-    }
-    centrality, paths, document = run_together(
+        )
+        return {"top_by_degree": top, **(chart_tables(degrees) if charts else {})}
+
+    def about_paths() -> dict[str, DataFrame]:
+        centrality = checkpoint(centrality_table(graph))
+        return {
+            "centrality": centrality.orderBy(F.desc("betweenness"), "artist_id"),
+            "top_by_betweenness": best_connectors(centrality, TOP_ARTISTS),
+        }
+
+    def publish(build: Callable[[], dict[str, DataFrame]]) -> Report:
+        tables = build()
+        return Report(tables, write_csv_tables(tables, output_dir))
+
+    document, *parts = run_together(
         tracks.sparkSession,
-        lambda: checkpoint(centrality_table(graph)),
-        lambda: write_csv_tables(tables, output_dir),
         lambda: export_graphml(graph, f"{output_dir}/network.graphml"),
+        *(partial(publish, build) for build in (about_paths, about_degrees, about_edges)),
     )
-    rankings = {
-        "centrality": centrality.orderBy(F.desc("betweenness"), "artist_id"),
-        "top_by_betweenness": best_connectors(centrality, TOP_ARTISTS),
-    }
-    paths |= write_csv_tables(rankings, output_dir)
-    return Report(tables | rankings, paths | {"graphml": document})
+    return reduce(Report.merged, parts, Report({}, {"graphml": document}))
 
 
 def run_crawl_networks(

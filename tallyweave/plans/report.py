@@ -13,3 +13,7 @@ class Report:
 
     tables: dict[str, DataFrame]
     paths: dict[str, str]
+
+    def merged(self, other: Report) -> Report:
+        """The results of both reports."""
+        return Report(self.tables | other.tables, self.paths | other.paths)

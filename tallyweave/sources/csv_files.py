@@ -74,14 +74,15 @@ def read_csv(
     In a file whose records end in CRLF, Spark reads a CRLF inside a cell as LF.
     """
     # Spark reads ``nullValue`` as null even in quotes. A value that no cell has keeps "" empty.
-    reader = spark.read.options(
-        multiLine=True, enforceSchema=False, nullValue=uuid.uuid4().hex, **_DIALECT
-    )
+    options = {"multiLine": True, "nullValue": uuid.uuid4().hex, **_DIALECT}
     if isinstance(schema, str):
         schema = StructType.fromDDL(schema)
-    if schema is not None:
-        reader = reader.schema(StructType([StructField(f.name, StringType()) for f in schema]))
-    text = reader.csv(path)
+    if schema is None:
+        names = spark.read.options(**options).csv(path).columns
+    else:
+        names = schema.names
+    as_text = StructType([StructField(name, StringType()) for name in names])
+    text = spark.read.options(enforceSchema=_has_made_up_name(names), **options).csv(path, as_text)
     if markers:
         text = text.withColumns({n: null_if_missing(_cell(n), markers) for n in text.columns})
     return text if schema is None else _converted(text, schema)
@@ -104,6 +105,12 @@ def is_parquet(path: str) -> bool:
     return path.rstrip("/").endswith(".parquet")
 
 
+def _has_made_up_name(names: Sequence[str]) -> bool:
+    """Spark adds its place to a blank or repeated heading, and can then not check headers."""
+    stems = [n.removesuffix(str(i)).lower() for i, n in enumerate(names) if n.endswith(str(i))]
+    return "_c" in stems or len(set(stems)) < len(stems)
+
+
 def _cell(name: str) -> Column:
     return F.col(quoted(name))
 

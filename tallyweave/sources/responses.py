@@ -41,28 +41,31 @@ def page_size() -> Column:
     return list_size(_ITEM_FIELDS["track_id"])
 
 
-def page_items(
+def slim_pages(
     pages: DataFrame, fields: Sequence[str], carry: Sequence[str] = (), distinct: bool = False
 ) -> DataFrame:
-    """One row per item, null items included: ``response_id, item_pos, track_id`` and ``fields``.
+    """Pages cut down to ``response_id``, the ``carry`` columns and the ``fields`` of their items.
 
-    ``fields`` picks among ``track_name``, ``artists`` and ``credits`` (the length of the artists
-    list); the others are not read. ``carry`` names page columns to repeat on the items.
-    ``distinct`` counts a page that was delivered twice only once, which takes a shuffle.
+    Items keep their ``track_id``, and ``fields`` picks among ``track_name``, ``artists`` and
+    ``credits`` (the length of the artists list); the others are not read. ``distinct`` keeps a
+    page that was delivered twice only once, which takes a shuffle.
     """
     tracks = F.arrays_zip(*(F.expr(_ITEM_FIELDS[f]).alias(f) for f in ("track_id", *fields)))
     slim = pages.select("response_id", *carry, tracks.alias("tracks"))
-    if distinct:
-        slim = slim.dropDuplicates(["response_id"])
-    items = slim.select("response_id", *carry, F.posexplode("tracks").alias("item_pos", "track"))
-    return items.select("response_id", *carry, "item_pos", "track.*")
+    return slim.dropDuplicates(["response_id"]) if distinct else slim
+
+
+def page_items(slim: DataFrame) -> DataFrame:
+    """One row per item of ``slim_pages``, null items included, with its ``item_pos``."""
+    items = slim.selectExpr("*", "posexplode(tracks) AS (item_pos, track)")
+    return items.selectExpr("* EXCEPT (tracks, track)", "track.*")
 
 
 def track_copies(
     pages: DataFrame, fields: Sequence[str], carry: Sequence[str] = (), distinct: bool = False
 ) -> DataFrame:
-    """The ``page_items`` that are a copy of a track, meaning that they have a track id."""
-    return page_items(pages, fields, carry, distinct).where(is_present("track_id"))
+    """The items that are a copy of a track, as they have a track id; see ``slim_pages``."""
+    return page_items(slim_pages(pages, fields, carry, distinct)).where(is_present("track_id"))
 
 
 def search_hits(

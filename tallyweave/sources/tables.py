@@ -1,7 +1,6 @@
 """The input tables, their declared schemas and how to read them from a data folder.
 
 A data folder holds each table as ``<name>.parquet``, which may be one file or a folder of files.
-Responses that have been landed as JSON lines are read from ``<name>.json`` in the same way.
 """
 
 from __future__ import annotations
@@ -60,15 +59,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
-def read_landed(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table of responses landed as one JSON object per line.
-
-    Unknown members are ignored and absent ones are null. A damaged line fails the read: its
-    envelope no longer says which download it belongs to, so it cannot be set aside safely.
-    """
-    return spark.read.schema(SCHEMAS[name]).json(f"{data_dir}/{name}.json", mode="FAILFAST")
-
-
 def stream_table(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 10_000
 ) -> DataFrame:

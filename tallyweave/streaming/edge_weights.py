@@ -2,7 +2,7 @@
 
 Two things can unseat the copy of a track that is being counted: an earlier copy that arrives
 late, and an error that fails its whole download. The job therefore stores, besides the edges,
-each download's copies of each track, the failed downloads, and the copy now counted. A batch
+every copy that has arrived, the failed downloads, and each track's counted copy. A batch
 works out which tracks it affects and rewrites the weights of those alone.
 """
 
@@ -20,33 +20,36 @@ from tallyweave.sources.incremental import IncrementalTable
 from tallyweave.sources.responses import DOWNLOAD, track_copies
 from tallyweave.sources.tables import stream_table
 from tallyweave.streaming.batches import run_batches
-from tallyweave.workspace import new_folder, run_together
+from tallyweave.workspace import new_folder
 
 _DOWNLOAD = "crawl_id BIGINT, playlist_id STRING"
 _COPY = f"track_id STRING, {_DOWNLOAD}, response_id BIGINT, item_pos INT, artist_ids ARRAY<STRING>"
 
 
+def page_news(pages: DataFrame) -> DataFrame:
+    """A row for each copy of a track, and a row without a track for each failed page."""
+    copies = track_copies(pages, ["artists"], DOWNLOAD)
+    copies = copies.withColumn("artist_ids", F.col("artists.id")).drop("artists")
+    errors = pages.where("error_text IS NOT NULL").select(*DOWNLOAD)
+    return copies.unionByName(errors, allowMissingColumns=True)
+
+
 class EdgeLedger:
     """The tables in which the job keeps its state. ``edges`` is the result."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.copies = IncrementalTable(spark, f"{folder}/copies", _COPY)
-        self.failures = IncrementalTable(spark, f"{folder}/failed_downloads", _DOWNLOAD)
+        self.news = IncrementalTable(spark, f"{folder}/news", _COPY)
+        self.failures = IncrementalTable(spark, f"{folder}/failures", _DOWNLOAD, _distinct)
         self.counted = IncrementalTable(spark, f"{folder}/counted", f"{_COPY}, weight BIGINT", _net)
         self.edges = IncrementalTable(
             spark, f"{folder}/edges", "source STRING, target STRING, weight BIGINT", _net
         )
 
-    def apply(self, load: int, pages: DataFrame) -> None:
-        """Take in a batch of pages. Applying the same load again gives the same tables."""
-        errors = pages.where("error_text IS NOT NULL").select(*DOWNLOAD).distinct()
-        copies = track_copies(pages, ["artists"], DOWNLOAD)
-        copies = copies.withColumn("artist_ids", F.col("artists.id")).drop("artists")
-        failed, arrived = run_together(
-            pages.sparkSession,
-            lambda: self.failures.add(load, errors),
-            lambda: self.copies.add(load, copies),
-        )
+    def apply(self, load: int, news: DataFrame) -> None:
+        """Take in a batch of ``page_news``. Applying the same load again gives the same tables."""
+        news = self.news.add(load, news)
+        errors = news.where("track_id IS NULL").select(*DOWNLOAD).distinct()
+        arrived, failed = news.where("track_id IS NOT NULL"), self.failures.add(load, errors)
         changes = self.counted.add(load, self._changes(load, arrived, failed))
         members = present_values("artist_ids")
         differences = cooccurrence_edges(changes, members, weight=F.col("weight"))
@@ -58,7 +61,7 @@ class EdgeLedger:
         orphans = lookup(counted, failed, DOWNLOAD, "left_semi").select("track_id")
         affected = arrived.select("track_id").union(orphans).distinct()
         incumbents = counted.join(affected, "track_id", "left_semi")
-        stand_ins = lookup(self.copies.read(before=load), orphans, ["track_id"], "left_semi")
+        stand_ins = lookup(self.news.read(before=load), orphans, ["track_id"], "left_semi")
 
         contenders = arrived.unionByName(incumbents).unionByName(stand_ins)
         valid = exclude_known(contenders, self.failures.read(before=load + 1), DOWNLOAD)
@@ -71,7 +74,7 @@ def maintain_edge_weights(
 ) -> DataFrame:
     """Keep the number of tracks that each two artists share in ``folder/edges``."""
     ledger = EdgeLedger(pages.sparkSession, folder)
-    run_batches(pages, ledger.apply, folder, poll_interval=poll_interval)
+    run_batches(page_news(pages), ledger.apply, folder, poll_interval=poll_interval)
     return ledger.edges.read()
 
 
@@ -83,6 +86,10 @@ def stream_edge_weights(
     return maintain_edge_weights(pages, output_dir or new_folder(spark, "edge-stream"))
 
 
+def _distinct(rows: DataFrame) -> DataFrame:
+    return rows.distinct()
+
+
 def _net(rows: DataFrame) -> DataFrame:
     """Add up the weights of otherwise equal rows and drop those that come to 0."""
     totals = rows.groupBy(*rows.drop("weight").columns).agg(F.sum("weight").alias("weight"))

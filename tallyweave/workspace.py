@@ -84,9 +84,9 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 
 def side_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
-    """A session on the same cluster with other SQL settings, leaving the caller's untouched."""
+    """A copy of a session with some SQL settings changed, leaving the caller's untouched."""
     session = spark.newSession()
-    for key, value in settings.items():
+    for key, value in {**spark.conf.getAll, **settings}.items() - session.conf.getAll.items():
         session.conf.set(key, value)
     return session
 

@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyweave.graph import adjacency, betweenness
+from tallyweave.graph import adjacency, betweenness, brandes
 from tallyweave.graph.cohesion import core_numbers, local_clustering
 from tallyweave.graph.communities import communities
 from tallyweave.graph.components import connected_components
@@ -90,6 +90,12 @@ def test_betweenness_is_the_same_in_tasks_and_with_joins(spark, monkeypatch, max
         assert found[name] == pytest.approx(brute_force.betweenness(neighbours), rel=1e-12, abs=0)
 
 
+def test_the_narrow_search_of_large_graphs_gives_the_same_values(spark, monkeypatch):
+    monkeypatch.setattr(brandes, "_MANY_ARCS", 0)
+    scored = betweenness.with_betweenness(as_graph(spark, SAMPLE)).vertices
+    assert values(scored, "betweenness") == pytest.approx(brute_force.betweenness(SAMPLE))
+
+
 def test_unnormalised_betweenness_counts_unordered_pairs(spark):
     star = betweenness.with_betweenness(as_graph(spark, SHAPES["star"]), normalized=False)
     assert values(star.vertices, "betweenness")["0"] == 6

@@ -97,7 +97,7 @@ def test_network_job_writes_everything_and_a_rerun_replaces_it(spark, crawl_dir,
     assert everyone.tables["network_summary"].first()[:2] == (9, 7)
     assert everyone.tables["centrality"].where("artist_id = 'y'").first().artist_name == "y"
 
-    report = run_network_job(crawls, str(tmp_path))
+    report = run_network_job(crawls, str(tmp_path), charts=True)
     assert_same_rows(rows(report.tables["centrality"]), CENTRALITY)
 
     def written(table: str, column: str) -> str:
@@ -107,6 +107,8 @@ def test_network_job_writes_everything_and_a_rerun_replaces_it(spark, crawl_dir,
     assert written("top_by_betweenness", "artist_id") == "c d a b e f"
     assert written("top_by_degree", "artist_id") == "c a b d e f"
     assert written("network_summary", "edge_count") == "5"
+    assert written("degree_histogram", "artists").replace(" ", "") == "10000010000003000001"
+    assert sorted(written("plot_nodes", "node_size").split()) == "200 230 260 290 290 290".split()
     edges = sorted("".join(row.values()) for row in csv_rows(tmp_path / "edges"))
     assert edges == ["ab2", "ac1", "bc1", "cd1", "de1"]
     tracks = {row["track_id"]: row for row in csv_rows(tmp_path / "collaboration_tracks")}

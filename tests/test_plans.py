@@ -36,7 +36,7 @@ def scans(plan: str, table: str) -> list[str]:
         ("employer_stress_scales", "pulse_responses"),
         ("genre_cooccurrence_edges", "artist_batches"),
         ("approx_crawl_coverage", "playlist_pages"),
-        ("artist_degrees", "playlist_pages"),
+        ("artist_vertices", "playlist_pages"),
         ("credited_artists", "playlist_pages"),
         ("frequent_artists", "playlist_pages"),
         ("genre_network_summaries", "playlist_pages"),

@@ -12,6 +12,7 @@ from tallyweave.sources.csv_files import export_csv, read_csv, with_inferred_typ
 from tallyweave.sources.graphml import read_graphml, write_graphml
 from tallyweave.sources.incremental import IncrementalTable
 from tallyweave.sources.json_pages import parse_pages
+from tallyweave.sources.landed import UNREADABLE, read_landed
 from tallyweave.workspace import side_session
 from tests.comparison import csv_rows, rows
 from tests.tables import NAMES
@@ -44,6 +45,19 @@ def test_a_file_with_crlf_records_is_read_with_plain_line_feeds(spark, tmp_path)
     assert rows(read_csv(spark, str(tmp_path / "in.csv"))) == [("x\ny", "z")]
 
 
+@pytest.mark.parametrize("header", [",a,b", "b,a,B"])
+def test_blank_and_repeated_headings_do_not_stop_a_read(spark, tmp_path, header):
+    (tmp_path / "in.csv").write_text(f"{header}\n0,1,2\n")
+    assert rows(read_csv(spark, str(tmp_path / "in.csv"))) == [("0", "1", "2")]
+
+
+def test_a_damaged_landed_line_is_a_failed_request(spark, tmp_path):
+    lines = ['{"playlist_id":"good","x":1}', '{"playlist_id":"odd","items":"none"}', '{"playl']
+    (tmp_path / "playlist_pages.json").write_text("\n".join(lines))
+    pages = read_landed(spark, str(tmp_path), "playlist_pages").select("playlist_id", "error_text")
+    assert rows(pages) == [(None, UNREADABLE), ("good", None), ("odd", UNREADABLE)]
+
+
 def test_files_with_different_headers_are_not_mixed_up(spark, tmp_path):
     (tmp_path / "one.csv").write_text("a,b\n1,2\n")
     (tmp_path / "two.csv").write_text("b,a\n2,1\n")

@@ -73,8 +73,8 @@ def test_sparse_table_gives_the_statistic_of_the_dense_one(spark):
 
     padded = contingency.crosstab(frame, "a", "b", domain=range(12))
     cells = contingency.with_residuals(contingency.with_margins(padded, "a", "b"))
-    totals = cells.agg(F.count("*"), F.sum("expected"), F.sum("contribution")).first()
-    assert totals == pytest.approx((dense.size, 150, test.chi_square))
+    totals = cells.agg(F.count("*"), *map(F.sum, ["expected", "contribution", "row_share"])).first()
+    assert totals == pytest.approx((dense.size, 150, test.chi_square, len(dense)))
 
 
 def test_an_empty_group_keeps_its_place_in_the_charts(spark):

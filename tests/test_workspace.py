@@ -36,9 +36,9 @@ def test_staged_tables_lie_in_the_shared_folder(spark):
     assert all(spark.conf.get("spark.checkpoint.dir") in path for path in staged.inputFiles())
 
 
-def test_a_side_session_leaves_the_callers_settings_alone(spark):
-    settings = {"spark.sql.shuffle.partitions": "3", "spark.sql.adaptive.enabled": "false"}
-    side = workspace.side_session(spark, settings)
+def test_a_side_session_inherits_settings_and_changes_only_its_own(spark):
+    static = workspace.side_session(spark, {"spark.sql.adaptive.enabled": "false"})
+    side = workspace.side_session(static, {"spark.sql.shuffle.partitions": "3"})
     moved = workspace.in_session(side, spark.range(4))
     assert moved.sparkSession is side and moved.repartition("id").rdd.getNumPartitions() == 3
     assert (moved.count(), workspace.shuffle_partitions(spark)) == (4, 8)
