@@ -1,27 +1,37 @@
-"""Each member's exact best partners by shared groups, even where a group is very long.
-
-Pairing up the members of a group costs the square of its size, so only short groups are expanded,
-which keeps the work within a fixed multiple of the input. In long groups, members with the same
-*profile*, the set of long groups they are in, cannot be told apart. Long groups are therefore
-compared profile by profile, and each profile puts forward only its first few members: any later
-one is beaten by those unless a short group speaks for it, and then it is found there. A group
-that holds everybody is a single profile and costs next to nothing.
+"""Each member's exact best partners by shared groups, without listing the pairs of any group.
+
+A *short* group sends its list of members to each of them. A member adds up the lists it gets and
+keeps its best few, so the work stays within a fixed multiple of the input.
+
+In *long* groups, members with the same *profile*, the set of long groups they are in, cannot be
+told apart. Long groups are therefore compared profile by profile, and each profile puts forward
+only its first few members: any later one is beaten by those unless a short group speaks for it,
+and then it is found there. A group that holds everybody is one profile and costs next to nothing.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyweave.operators import stripes
 from tallyweave.operators.joins import lookup
-from tallyweave.operators.ranking import top_k
+from tallyweave.operators.ranking import number_rows, top_k
 from tallyweave.workspace import measured, shuffle_partitions, stage
 
-LONG_GROUP = 512
+# The helper travels with the job, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(stripes)
+
+LONG_GROUP = 1024
+MAX_ENTRIES_PER_MEMBER = 2_000_000
 
 _PAIR = ["member", "partner"]
+_BARRED = -(2**62)
+_SHORT_SCORES = "member LONG, profile LONG, partner LONG, partner_profile LONG, score LONG"
 
 
 def top_partners(
@@ -32,25 +42,34 @@ def top_partners(
     ``memberships`` has one row per ``group`` and ``member``. It may give each group a ``weight``
     (by default 1) and each member a ``prior``, both whole numbers that are not negative.
 
-    Partners are the other members of a member's groups, apart from the ``member, partner`` pairs
-    of ``exclude``. The score is the weight of the shared groups plus the partner's prior. Ties go
-    to the higher prior and then to the smaller partner.
+    Partners are the other members of a member's groups, apart from the distinct ``member,
+    partner`` pairs of ``exclude``. The score is the weight of the shared groups plus the partner's
+    prior. Ties go to the higher prior and then to the smaller partner.
     """
-    traits = [name for name in memberships.columns if name == "prior"]
+    given = memberships.columns
     defaults = {"weight": F.lit(1), "prior": F.lit(0)}
-    complete = memberships.withColumns(
-        {name: value for name, value in defaults.items() if name not in memberships.columns}
-    )
-    sized = _with_group_size(complete).withColumn("long", F.col("size") > long_group)
-    sized, found = measured(stage, sized, any_long=F.bool_or("long"))
-    members = _coded_members(sized)
+    numbers = {n: (F.col(n) if n in given else value).cast("long") for n, value in defaults.items()}
+    sized = _with_group_size(memberships.withColumns(numbers))
+    sized = stage(sized.withColumn("long", F.col("size") > long_group))
+    members, any_long, any_busy = _numbered_members(sized, exclude)
+    numbered = lookup(sized.drop("prior").withColumnRenamed("member", "name"), members, ["name"])
     if exclude is not None:
         exclude = _translated(exclude, members.select("name", "member"))
 
-    if found["any_long"]:
-        scores = _scores_with_long_groups(sized, members, traits, exclude, k, long_group)
-    else:
-        scores = _contenders(_short_scores(_coded(sized, members), traits), exclude, k)
+    traits = [name for name, used in (("prior", "prior" in given), ("profile", any_long)) if used]
+    lists = _lists_for_members(numbered.where("NOT long"), traits)
+    if exclude is not None:
+        lists = lists.unionByName(_barring_lists(exclude, members, traits))
+    scores = _short_scores(lists, traits, k, any_busy)
+    if any_long:
+        overlaps = stage(_profile_overlaps(numbered.where("long"), long_group))
+        close = lookup(scores, overlaps, ["profile", "partner_profile"])
+        scores = (
+            close.selectExpr(*_PAIR, "score + coalesce(shared, 0) AS score")
+            .union(_long_scores(members.where("profile > 0"), overlaps, exclude, k))
+            .groupBy(*_PAIR)
+            .agg(F.max("score").alias("score"))
+        )
     return _translated(_best(scores, k), members.select("member", "name"))
 
 
@@ -59,21 +78,30 @@ def _with_group_size(memberships: DataFrame) -> DataFrame:
     return lookup(memberships, sizes, ["group"])
 
 
-def _coded_members(sized: DataFrame) -> DataFrame:
-    """Each member's ``name`` with a number that sorts in tie-break order, as pairs are many.
+def _numbered_members(sized: DataFrame, exclude: DataFrame | None) -> tuple[DataFrame, bool, bool]:
+    """``name, member, prior, profile, busy``, and whether there are any profiles or busy members.
 
-    ``fingerprint`` is a 128-bit hash of the set of long groups, and null if there are none.
+    ``member`` numbers them in tie-break order. A ``profile`` goes by its first member, or is 0
+    without long groups; profiles are told apart by a 128-bit hash of their groups. A ``busy``
+    member would be sent more than one task should hold.
     """
+    if exclude is not None:
+        barred = exclude.selectExpr("member", "1L AS size", "false AS long")
+        sized = sized.unionByName(barred, allowMissingColumns=True)
     halves = ", ".join(f"bit_xor(xxhash64({seed}, group)) FILTER (WHERE long)" for seed in (1, 2))
-    members = sized.groupBy(F.col("member").alias("name"), "prior").agg(
-        F.expr(f"if(bool_or(long), struct({halves}), NULL) AS fingerprint")
+    members = sized.groupBy(F.col("member").alias("name")).agg(
+        F.expr("max(prior) AS prior"),
+        F.expr(f"sum(if(long, 0, size)) > {MAX_ENTRIES_PER_MEMBER} AS busy"),
+        F.expr(f"if(bool_or(long), struct({halves}), NULL) AS hash"),
     )
-    ordered = members.orderBy(F.desc("prior"), "name")
-    return stage(ordered.withColumn("member", F.monotonically_increasing_id()))
-
-
-def _coded(sized: DataFrame, members: DataFrame) -> DataFrame:
-    return lookup(sized.selectExpr("group", "weight", "long", "member AS name"), members, ["name"])
+    members, found = measured(stage, members, long=F.count("hash"), busy=F.count_if("busy"))
+    members = number_rows(members, [F.desc("prior"), "name"], "member")
+    if found["long"]:
+        profiles = members.dropna().groupBy("hash").agg(F.min("member").alias("profile"))
+        members = stage(lookup(members, profiles, ["hash"]).fillna({"profile": 0}))
+    else:
+        members = members.selectExpr("*", "0L AS profile")
+    return members.drop("hash"), found["long"] > 0, found["busy"] > 0
 
 
 def _translated(pairs: DataFrame, dictionary: DataFrame) -> DataFrame:
@@ -83,86 +111,70 @@ def _translated(pairs: DataFrame, dictionary: DataFrame) -> DataFrame:
     return pairs
 
 
-def _allowed(scores: DataFrame, exclude: DataFrame | None) -> DataFrame:
-    others = scores.select(*_PAIR, "score").where("member != partner")
-    return others if exclude is None else others.join(exclude, _PAIR, "left_anti")
-
-
-def _contenders(scores: DataFrame, exclude: DataFrame | None, k: int) -> DataFrame:
-    """Spare the final sort the pairs that ``k`` others are known to beat, unless any is barred."""
-    return _allowed(scores.where(F.col("ahead") <= k) if exclude is None else scores, exclude)
-
-
 def _best(scores: DataFrame, k: int, owner: str = "member") -> DataFrame:
     return top_k(scores.select(owner, "partner", "score"), [F.desc("score"), "partner"], k, [owner])
 
 
 def _spread(df: DataFrame, *keys: str) -> DataFrame:
-    """Deal out rows that are about to multiply, which Spark would pack by their present size."""
+    """Deal out rows that cost far more than their size, by which Spark would pack them."""
     return df.repartition(shuffle_partitions(df.sparkSession), *keys)
 
 
-def _short_scores(memberships: DataFrame, traits: Sequence[str]) -> DataFrame:
-    """Each pair's score from these groups, counted once and given both ways with its ``traits``.
-
-    For a pair that shares just one group, ``ahead`` is the number of that group's members who come
-    before the partner. Each of them scores at least as well.
-    """
-    fields = ["member", *traits]
-    low, high = ([f"{end}_{name}" for name in fields] for end in ("low", "high"))
-    both_ways = ", ".join([*low, *high, "before_high", *high, *low, "before_low"])
-    named = ", ".join([*fields, "partner", *(f"partner_{name}" for name in traits), "ahead"])
+def _lists_for_members(short: DataFrame, traits: Sequence[str]) -> DataFrame:
+    """A row per membership that lists the group's other members and their ``traits``."""
+    columns = {"partners": "member", **{f"{name}s": name for name in traits}}
+    others = [
+        f"concat(slice({name}, 1, place), slice({name}, place + 2, size({name}))) AS {name}"
+        for name in columns
+    ]
     return (
-        _spread(memberships, "group")
+        _spread(short.where("size > 1"), "group")
         .groupBy("group", "weight")
-        .agg(F.sort_array(F.collect_list(F.struct(*fields))).alias("list"))
-        .selectExpr("*", "posexplode(list) AS (place, low)")
-        .selectExpr("*", "posexplode(slice(list, place + 2, size(list))) AS (gap, high)")
-        .select("weight", "place", "gap", "low.*", "high.*")
-        .toDF("weight", "place", "gap", *low, *high)
-        .groupBy(*low, *high)
-        .agg(
-            F.expr("sum(weight) AS shared"),
-            F.expr("if(count(*) = 1, min(place), 0) AS before_low"),
-            F.expr("if(count(*) = 1, min(place + gap + 1), 0) AS before_high"),
-        )
-        .selectExpr(f"stack(2, {both_ways}) AS ({named})", "shared")
-        .withColumn("score", F.expr("shared + partner_prior" if "prior" in traits else "shared"))
-        .drop("shared")
+        .agg(F.collect_list(F.struct("member", "profile", "busy", "prior")).alias("list"))
+        .withColumns({name: F.col(f"list.{field}") for name, field in columns.items()})
+        .selectExpr("*", "posexplode(list) AS (place, own)")
+        .selectExpr("own.member", "own.profile", "own.busy", "weight", *others)
     )
 
 
-def _scores_with_long_groups(
-    sized: DataFrame,
-    members: DataFrame,
-    traits: Sequence[str],
-    exclude: DataFrame | None,
-    k: int,
-    tile_size: int,
-) -> DataFrame:
-    """Scored pairs that include each member's ``k`` best, those with their full score."""
-    first_members = members.dropna().groupBy("fingerprint").agg(F.min("member").alias("profile"))
-    members = stage(lookup(members, first_members, ["fingerprint"]).drop("fingerprint"))
-    coded = _coded(sized, members)
-    profile_groups = coded.where("long").select("group", "weight", "profile").distinct()
-    overlaps = stage(_profile_overlaps(profile_groups, tile_size))
-
-    close = _short_scores(coded.where("NOT long"), [*traits, "profile"])
-    close = lookup(close, overlaps, ["profile", "partner_profile"])
-    close = close.withColumn("score", F.expr("score + coalesce(shared, 0)"))
-    close = close.withColumn("ahead", F.expr("if(shared > 0, 0, ahead)"))
-    distant = _distant_scores(members.dropna(), overlaps, exclude, k)
-    finalists = _best(_contenders(close, exclude, k), k).drop("position").union(distant)
-    return finalists.groupBy(*_PAIR).agg(F.max("score").alias("score"))
-
-
-def _profile_overlaps(profile_groups: DataFrame, tile_size: int) -> DataFrame:
+def _barring_lists(exclude: DataFrame, members: DataFrame, traits: Sequence[str]) -> DataFrame:
+    """For each excluded pair, a list of that partner with a weight that outweighs all others."""
+    return lookup(exclude, members, ["member"]).selectExpr(
+        "member",
+        "profile",
+        "busy",
+        f"{_BARRED}L AS weight",
+        "array(partner) AS partners",
+        *(f"array(0L) AS {name}s" for name in traits),
+    )
+
+
+def _short_scores(lists: DataFrame, traits: Sequence[str], k: int, any_busy: bool) -> DataFrame:
+    """Scores from short groups that include each member's ``k`` best partners of each profile.
+
+    A member's lists are added up in one task, but those of a busy member by all tasks together.
+    """
+    gathered = _spread(lists.where("NOT busy"), "member").sortWithinPartitions("member")
+    scores = gathered.mapInArrow(partial(stripes.best_of_lists, k=k), _SHORT_SCORES)
+    if not any_busy:
+        return scores
+    prior, profile = (f"{name}s[place]" if name in traits else "0" for name in ("prior", "profile"))
+    for_busy = (
+        lists.where("busy")
+        .selectExpr("*", "posexplode(partners) AS (place, partner)")
+        .groupBy("member", "profile", "partner")
+        .agg(F.expr(f"max({profile})"), F.expr(f"sum(weight) + max({prior}) AS score"))
+    )
+    return scores.union(for_busy.where("score >= 0"))
+
+
+def _profile_overlaps(long: DataFrame, tile_size: int) -> DataFrame:
     """The ``shared`` weight of each two profiles, a profile with itself included.
 
     A group with many profiles is hashed into tiles, and each pair of tiles is a row of its own.
     """
     tiles = (
-        _with_group_size(profile_groups)
+        _with_group_size(long.select("group", "weight", "profile").distinct())
         .selectExpr("*", f"int(ceil(size / {tile_size})) AS tiles")
         .groupBy("group", "weight", "tiles", F.expr("pmod(hash(profile), tiles) AS tile"))
         .agg(F.collect_list("profile").alias("profiles"))
@@ -180,21 +192,25 @@ def _profile_overlaps(profile_groups: DataFrame, tile_size: int) -> DataFrame:
     )
 
 
-def _distant_scores(
+def _long_scores(
     members: DataFrame, overlaps: DataFrame, exclude: DataFrame | None, k: int
 ) -> DataFrame:
-    """Pairs that include each member's ``k`` best partners by long groups alone."""
+    """Scores from long groups that include each member's ``k`` best partners by those alone."""
 
     def offers(profiles: DataFrame, partners: DataFrame) -> DataFrame:
         offered = profiles.join(partners, "partner_profile")
         return offered.withColumn("score", F.expr("shared + prior"))
 
+    def allowed(scores: DataFrame) -> DataFrame:
+        others = scores.select(*_PAIR, "score").where("member != partner")
+        return others if exclude is None else others.join(exclude, _PAIR, "left_anti")
+
     depth = k + 1 if exclude is None else 4 * k + 1
     owners = members.select("member", "profile")
     partners = members.selectExpr("member AS partner", "profile AS partner_profile", "prior")
     leaders = top_k(partners, ["partner"], depth, ["partner_profile"])
     shortlists = stage(_best(offers(overlaps, leaders), depth, "profile"))
-    scores = _allowed(owners.join(shortlists, "profile"), exclude)
+    scores = allowed(owners.join(shortlists, "profile"))
     if exclude is None:
         return scores
 
@@ -202,4 +218,4 @@ def _distant_scores(
     cut_short = lookup(owners, shortlists.where(f"position = {depth}"), ["profile"], "left_semi")
     served = scores.groupBy("member").count().where(F.col("count") >= k)
     starved = cut_short.join(served, "member", "left_anti")
-    return scores.union(_allowed(offers(starved.join(overlaps, "profile"), partners), exclude))
+    return scores.union(allowed(offers(starved.join(overlaps, "profile"), partners)))

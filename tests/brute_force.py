@@ -47,8 +47,9 @@ def search(neighbours: Neighbours, origin: str) -> dict[str, tuple[int, int]]:
     while frontier:
         distance, ways = reached[frontier[0]][0] + 1, Counter()
         for vertex in frontier:
-            for other in neighbours[vertex].keys() - reached.keys():
-                ways[other] += reached[vertex][1]
+            for other in neighbours[vertex]:
+                if other not in reached:
+                    ways[other] += reached[vertex][1]
         reached |= {vertex: (distance, count) for vertex, count in ways.items()}
         frontier = list(ways)
     return reached

@@ -9,11 +9,10 @@ from itertools import accumulate, combinations, permutations
 import pytest
 from pyspark.sql import functions as F
 
-from tallyweave.operators import joins
+from tallyweave.operators import joins, partners
 from tallyweave.operators.columns import MissingColumnsError, select_columns
 from tallyweave.operators.dedup import dedup_best, dedup_first, dedup_last
 from tallyweave.operators.pairs import cooccurrence_edges
-from tallyweave.operators.partners import top_partners
 from tallyweave.operators.ranking import number_rows, top_k, total_before
 from tallyweave.workspace import side_session
 from tests.comparison import executed_plan, rows
@@ -104,7 +103,7 @@ def test_cooccurrence_counts_every_pair_once_whatever_the_tiles(spark, tile_size
     assert rows(edges) == sorted((*pair, weight) for pair, weight in expected.items())
 
 
-def best_partners(memberships, k, barred=frozenset()):
+def best_partners(memberships, k, barred):
     priors = {member: prior for _, member, _, prior in memberships}
     shared = Counter()
     for (group, member, weight, _), (other_group, partner, _, _) in permutations(memberships, 2):
@@ -118,9 +117,15 @@ def best_partners(memberships, k, barred=frozenset()):
     return sorted(best)
 
 
-@pytest.mark.parametrize("long_group", [1, 12, 1000])
-@pytest.mark.parametrize("weighted", [False, True])
-def test_top_partners_are_exact_however_many_groups_are_long(spark, long_group, weighted):
+@pytest.mark.parametrize(
+    ("long_group", "weighted", "max_entries"),
+    [(1, False, 1000), (12, False, 1000), (1000, False, 90), (12, True, 20), (1000, True, 1000)],
+)
+def test_top_partners_are_exact_whichever_groups_are_long_and_members_busy(
+    spark, monkeypatch, long_group, weighted, max_entries
+):
+    monkeypatch.setattr(partners, "MAX_ENTRIES_PER_MEMBER", max_entries)
+    session = side_session(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "4"})
     rng = random.Random(long_group)
     people = {f"m{number}": rng.randrange(4) * weighted for number in range(70)}
     memberships = [
@@ -128,9 +133,14 @@ def test_top_partners_are_exact_however_many_groups_are_long(spark, long_group,
         for group, size in enumerate([15, 60, 30, 1, *rng.choices(range(2, 11), k=25)])
         for member in rng.sample(sorted(people), size)
     ]
-    frame = spark.createDataFrame(memberships, "group int, member string, weight int, prior int")
-    frame = frame if weighted else frame.drop("weight", "prior")
-    assert rows(top_partners(frame, 3, long_group=long_group)) == best_partners(memberships, 3)
+    frame = session.createDataFrame(memberships, "group int, member string, weight int, prior int")
+    if weighted:
+        barred = set(rng.sample(list(permutations([*people, "outsider"], 2)), 400))
+        exclude = session.createDataFrame(sorted(barred), "member string, partner string")
+    else:
+        frame, barred, exclude = frame.drop("weight", "prior"), set(), None
+    best = partners.top_partners(frame, 3, exclude, long_group)
+    assert rows(best) == best_partners(memberships, 3, barred)
 
 
 def test_a_member_barred_from_the_whole_shortlist_still_gets_partners(spark):
@@ -138,5 +148,5 @@ def test_a_member_barred_from_the_whole_shortlist_still_gets_partners(spark):
     barred = {(39, partner) for partner in range(35)} | {(7, 0)}
     frame = spark.createDataFrame(memberships, "group int, member int, weight int, prior int")
     exclude = spark.createDataFrame(sorted(barred), "member int, partner int")
-    best = top_partners(frame, 2, exclude, long_group=10)
+    best = partners.top_partners(frame, 2, exclude, long_group=10)
     assert rows(best) == best_partners(memberships, 2, barred)
