@@ -7,6 +7,7 @@ import inspect
 import logging
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyweave.catalog import all_queries, writes_output
@@ -34,8 +35,12 @@ def main(argv: Sequence[str] | None = None) -> None:
     try:
         for table in args.run(build_session(args.master), args):
             table.show(truncate=40)
-    except MissingColumnsError as error:
+    except (MissingColumnsError, FileExistsError) as error:
         parser.exit(1, f"error: {error}\n")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        parser.exit(1, f"error: {error.getMessageParameters()['path']} does not exist\n")
 
 
 def _workplace(spark: SparkSession, args: argparse.Namespace) -> list[DataFrame]:

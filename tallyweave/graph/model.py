@@ -39,8 +39,6 @@ class Graph:
 
     def with_min_weight(self, min_weight: int) -> Graph:
         """The graph without lighter edges. All vertices stay."""
-        if min_weight <= 1:
-            return self
         return replace(self, edges=self.edges.where(F.col("weight") >= min_weight))
 
     def subgraph(self, keep: Column) -> Graph:

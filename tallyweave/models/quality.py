@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 SCORE_STEPS = 10_000
@@ -21,10 +21,13 @@ def ranking_quality(df: DataFrame, score: str, outcome: str) -> DataFrame:
         F.count_if(~happened).alias("no"),
         F.sum(F.pow(F.col(score) - happened.cast("int"), 2)).alias("error"),
     )
-    beaten = F.sum("no").over(Window.orderBy("step")) - F.col("no") / 2
-    return steps.withColumn("beaten", beaten).selectExpr(
+    wins = """aggregate(
+        sort_array(collect_list(struct(step, yes, no))), struct(0D AS below, 0D AS wins),
+        (so_far, at) -> struct(so_far.below + at.no AS below,
+                               so_far.wins + at.yes * (so_far.below + at.no / 2) AS wins)).wins"""
+    return steps.selectExpr(
         "coalesce(sum(yes + no), 0) AS examples",
         "coalesce(sum(yes), 0) AS positives",
-        "try_divide(sum(yes * beaten), double(sum(yes)) * sum(no)) AS auc",
+        f"try_divide({wins}, double(sum(yes)) * sum(no)) AS auc",
         "sum(error) / sum(yes + no) AS brier",
     )

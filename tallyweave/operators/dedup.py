@@ -14,7 +14,7 @@ def dedup_first(
     df: DataFrame,
     keys: Sequence[str],
     order: Sequence[ColumnOrName],
-    keep: Sequence[str] | None = None,
+    keep: Sequence[str] = (),
     **aggregates: Column,
 ) -> DataFrame:
     """The row of each key that comes first in ascending ``order``, taken whole, nulls included.
@@ -31,7 +31,7 @@ def dedup_last(
     df: DataFrame,
     keys: Sequence[str],
     order: Sequence[ColumnOrName],
-    keep: Sequence[str] | None = None,
+    keep: Sequence[str] = (),
     **aggregates: Column,
 ) -> DataFrame:
     """Like ``dedup_first``, but the last write wins."""
@@ -44,14 +44,14 @@ def dedup_best(
     keys: Sequence[str],
     count: str,
     order: Sequence[str],
-    keep: Sequence[str] | None = None,
+    keep: Sequence[str] = (),
     **aggregates: Column,
 ) -> DataFrame:
     """The row of each key with the highest integer ``count``; the first in ``order`` wins ties."""
     return dedup_first(df, keys, [F.bitwise_not(count), *order], keep, **aggregates)
 
 
-def _carried(df: DataFrame, keys: Sequence[str], keep: Sequence[str] | None) -> Column:
+def _carried(df: DataFrame, keys: Sequence[str], keep: Sequence[str]) -> Column:
     return F.struct(*(keep or [name for name in df.columns if name not in keys]))
 
 

@@ -18,15 +18,28 @@ COUNTS = ("unexposed_negative", "unexposed_positive", "exposed_negative", "expos
 TEST_COLUMNS = ("chi_square", "p_value", "cramers_v")
 
 
-def cell_counts(exposed: Column, positive: Column) -> dict[str, Column]:
-    """The aggregate for each of ``COUNTS``. Rows where either condition is null are left out."""
+def cell_counts(exposed: Column, positive: Column, weight: str | None = None) -> dict[str, Column]:
+    """The aggregate for each of ``COUNTS``. Rows where either condition is null are left out.
+
+    ``weight`` names the number of cases that a row stands for, in input that is already counted.
+    """
+
+    def count(cell: Column) -> Column:
+        return F.zeroifnull(F.sum(F.when(cell, F.col(weight)))) if weight else F.count_if(cell)
+
     cells = [group & outcome for group in (~exposed, exposed) for outcome in (~positive, positive)]
-    return {name: F.count_if(cell) for name, cell in zip(COUNTS, cells)}
+    return dict(zip(COUNTS, map(count, cells)))
 
 
-def tabulate(df: DataFrame, exposed: Column, positive: Column, by: Sequence[str] = ()) -> DataFrame:
+def tabulate(
+    df: DataFrame,
+    exposed: Column,
+    positive: Column,
+    by: Sequence[str] = (),
+    weight: str | None = None,
+) -> DataFrame:
     """One table per segment; without ``by`` exactly one, even for empty input."""
-    counts = cell_counts(exposed, positive)
+    counts = cell_counts(exposed, positive, weight)
     return df.groupBy(*by).agg(*(count.alias(name) for name, count in counts.items()))
 
 

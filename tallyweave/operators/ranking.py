@@ -25,9 +25,11 @@ def top_k(
     ``k`` rows per task. With ``by`` that holds for ``k`` up to
     ``spark.sql.optimizer.windowGroupLimitThreshold``, which is 1000 by default.
     """
-    candidates = df if by else df.orderBy(*order).limit(k)
+    if not by:
+        place = F.monotonically_increasing_id().cast("int")
+        return df.orderBy(*order).limit(k).coalesce(1).withColumn("position", place + 1)
     position = F.row_number().over(Window.partitionBy(*by).orderBy(*order))
-    return candidates.withColumn("position", position).where(F.col("position") <= k)
+    return df.withColumn("position", position).where(F.col("position") <= k)
 
 
 def number_rows(df: DataFrame, order: Sequence[ColumnOrName], name: str = "position") -> DataFrame:

@@ -60,6 +60,7 @@ def tabulate_low(
     exposed: Column,
     by: Sequence[str] = (),
     rule: ScaleRule = DEFAULT_RULE,
+    weight: str | None = None,
     **aggregates: Column,
 ) -> DataFrame:
     """Each segment's ``scale`` and its two-by-two table of exposure against a low level.
@@ -69,8 +70,8 @@ def tabulate_low(
     """
     value = F.col(level)
     ordinal = rule.is_ordinal(value)
-    by_code = cell_counts(exposed, value == rule.low_code)
-    by_threshold = cell_counts(exposed, value <= rule.low_threshold)
+    by_code = cell_counts(exposed, value == rule.low_code, weight)
+    by_threshold = cell_counts(exposed, value <= rule.low_threshold, weight)
     counts = {name: F.when(ordinal, by_code[name]).otherwise(by_threshold[name]) for name in COUNTS}
     named = [column.alias(name) for name, column in {**counts, **aggregates}.items()]
     return df.groupBy(*by).agg(_scale_name(ordinal), *named)

@@ -50,8 +50,9 @@ def genre_collaboration_association(spark: SparkSession, data_dir: str) -> DataF
         F.get("artists.id", 0).alias("artist_id"), is_collaboration().alias("collaboration")
     )
     flags = read_directory(spark, data_dir).select("artist_id", is_hip_hop().alias("hip_hop"))
-    tracks = lookup(led.where(is_present("artist_id")), flags, ["artist_id"]).fillna(False)
-    table = fourfold.tabulate(tracks, F.col("hip_hop"), F.col("collaboration"))
+    counts = led.where(is_present("artist_id")).groupBy("artist_id", "collaboration").count()
+    flagged = counts.join(flags, "artist_id", "left").fillna(False)
+    table = fourfold.tabulate(flagged, F.col("hip_hop"), F.col("collaboration"), weight="count")
     return fourfold.group_rows(fourfold.with_test(table)).selectExpr(
         "exposed AS hip_hop",
         "total AS tracks",

@@ -10,10 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyweave.graph.model import Graph, degree_table, graph_summary
-from tallyweave.operators.joins import lookup
+from tallyweave.operators.joins import exclude_known, lookup
 from tallyweave.operators.ranking import top_k
 from tallyweave.plans.music.artists import artist_directory
-from tallyweave.plans.music.downloads import good_pages, report_failed_downloads
+from tallyweave.plans.music.downloads import report_failed_downloads
 from tallyweave.plans.music.network import (
     HIP_HOP,
     NetworkSettings,
@@ -150,13 +150,10 @@ def _selected_graph(
         crawls.curated_playlists, crawls.playlist_lookups, crawls.search_responses, output_dir
     )
     positions = selection.groupBy(*DOWNLOAD).agg(F.min("position").alias("position"))
-    pages = lookup(good_pages(crawls.playlist_pages), positions, DOWNLOAD, "inner")
     attempted = lookup(crawls.playlist_pages, positions, DOWNLOAD, "left_semi")
+    usable = exclude_known(positions, report_failed_downloads(attempted, output_dir), DOWNLOAD)
+    pages = lookup(crawls.playlist_pages, usable, DOWNLOAD, "inner")
     page_order = ["crawl_id", "position", "page_no"]
-    tracks, _ = run_together(
-        selection.sparkSession,
-        lambda: stage(first_copies(pages, ["track_name", "artists"], by, page_order)),
-        lambda: report_failed_downloads(attempted, output_dir),
-    )
+    tracks = stage(first_copies(pages, ["track_name", "artists"], by, page_order))
     directory = artist_directory(crawls.artist_batches)
     return tracks, artist_graph(tracks, directory, settings, by).staged()

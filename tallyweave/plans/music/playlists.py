@@ -24,13 +24,16 @@ SEARCH_RESULTS = 10
 
 
 def curated_entries(curated: DataFrame, lookups: DataFrame) -> DataFrame:
-    """The curated entries with their last lookup and a ``status``.
+    """The curated entries with their last lookup, a ``status`` and whether they are ``repeated``.
 
     The status is "reachable", "failed" or "no lookup".
     """
     status = F.expr("if(error_text IS NULL, 'reachable', 'failed')")
     answers = latest_lookups(lookups).withColumn("status", status)
-    return lookup(curated, answers, DOWNLOAD).fillna({"status": "no lookup"})
+    listed = curated.groupBy(*DOWNLOAD).agg(F.min("list_pos").alias("first_pos"))
+    known = listed.join(answers, list(DOWNLOAD), "left").fillna({"status": "no lookup"})
+    repeated = F.expr("playlist_id IS NOT NULL AND list_pos > first_pos")
+    return lookup(curated, known, DOWNLOAD).withColumn("repeated", repeated).drop("first_pos")
 
 
 def failed_searches(searches: DataFrame) -> DataFrame:
@@ -40,7 +43,7 @@ def failed_searches(searches: DataFrame) -> DataFrame:
 
 
 def best_hits(
-    hits: DataFrame, /, keep: Sequence[str], by: Sequence[str] = (), **aggregates: Column
+    hits: DataFrame, /, keep: Sequence[str] = (), by: Sequence[str] = (), **aggregates: Column
 ) -> DataFrame:
     """Each playlist's hit with most followers; the earliest of those wins."""
     return dedup_best(hits, [*by, "playlist_id"], "followers", HIT_ORDER, keep, **aggregates)
@@ -114,17 +117,8 @@ def curated_playlist_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """For list keepers: which entries are reachable, failed, never looked up or listed twice."""
     curated = read_table(spark, data_dir, "curated_playlists")
     entries = curated_entries(curated, read_table(spark, data_dir, "playlist_lookups"))
-    first_listings = curated.groupBy(*DOWNLOAD).agg(F.min("list_pos").alias("first_pos"))
-    return lookup(entries, first_listings, DOWNLOAD).selectExpr(
-        "crawl_id",
-        "list_pos",
-        "playlist_id",
-        "status",
-        "error_text",
-        "followers",
-        "tracks",
-        "playlist_id IS NOT NULL AND list_pos > first_pos AS repeated",
-    )
+    outcome = ["status", "error_text", "followers", "tracks", "repeated"]
+    return entries.select("crawl_id", "list_pos", "playlist_id", *outcome)
 
 
 def search_hit_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -83,12 +83,11 @@ def recode_by_file(cells: DataFrame) -> DataFrame:
     )
     stress = F.when(F.col("numeric_stress"), clip(parse_number("stress"), low=0))
     access = F.when(F.col("numeric_access"), yes_no_flag(parse_number("access"), DoubleType()))
-    return lookup(cells, numeric, FILE).select(
-        *FILE,
-        "line_no",
-        stress.otherwise(ordinal_encode("stress", respondents.STRESS_CODES)).alias("stress"),
-        access.otherwise(yes_no_flag("access")).alias("access"),
-    )
+    recoded = {
+        "stress": stress.otherwise(ordinal_encode("stress", respondents.STRESS_CODES)),
+        "access": access.otherwise(yes_no_flag("access")),
+    }
+    return lookup(cells, numeric, FILE).withColumns(recoded).select(*cells.columns)
 
 
 def load_cells(
@@ -129,7 +128,8 @@ def survey_csv_ingest(
 ) -> DataFrame:
     """Load all uploaded questionnaire files into one table, recoded by each file's own types."""
     output_dir = output_dir or new_folder(spark, "answer-uploads")
-    return write_table(_uploaded_answers(spark, data_dir, output_dir), f"{output_dir}/answer_rows")
+    answers = recode_by_file(_answer_cells(spark, data_dir, output_dir))
+    return write_table(answers, f"{output_dir}/answer_rows")
 
 
 def association_by_file(
@@ -137,9 +137,10 @@ def association_by_file(
 ) -> DataFrame:
     """Test access against low stress in each uploaded file, on its own scale; write it as CSV."""
     output_dir = output_dir or new_folder(spark, "association-by-file")
-    answers = _uploaded_answers(spark, data_dir, output_dir)
-    tests = fourfold.with_test(tabulate_low(answers, "stress", F.col("access") == 1, FILE))
-    results = tests.where("n > 0").selectExpr(
+    cells = _answer_cells(spark, data_dir, output_dir)
+    answers = recode_by_file(cells.groupBy(*FILE, *ANSWER_CELLS).count())
+    tables = tabulate_low(answers, "stress", F.col("access") == 1, FILE, weight="count")
+    results = fourfold.with_test(tables).where("n > 0").selectExpr(
         *FILE,
         "scale",
         "n",
@@ -195,6 +196,6 @@ def _missing(headings: Sequence[str]) -> Column:
     return F.array_except(F.lit(list(headings)), "headings")
 
 
-def _uploaded_answers(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
+def _answer_cells(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
     lines = read_table(spark, data_dir, "export_lines")
-    return recode_by_file(load_cells(lines, ANSWER_CELLS, [ANSWER_CELLS["stress"]], output_dir))
+    return load_cells(lines, ANSWER_CELLS, [ANSWER_CELLS["stress"]], output_dir)

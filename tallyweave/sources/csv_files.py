@@ -14,6 +14,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from tallyweave.functions import quoted
 from tallyweave.functions.cell_types import NESTED_TYPES, convert_cell, inferred_type
 from tallyweave.functions.text import MISSING_MARKERS, null_if_missing
+from tallyweave.sources.files import replacing
 from tallyweave.workspace import run_together
 
 log = logging.getLogger(__name__)
@@ -39,7 +40,7 @@ def write_csv(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> str
         for field in df.schema
         if isinstance(field.dataType, NESTED_TYPES)
     }
-    writer = df.withColumns(nested).write.mode("overwrite").partitionBy(*partition_by)
+    writer = replacing(df.withColumns(nested), path).partitionBy(*partition_by)
     writer.options(lineSep="\n", maxRecordsPerFile=ROWS_PER_FILE, **_DIALECT).csv(path)
     log.info("saved %s", path)
     return path

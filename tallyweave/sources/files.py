@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+
+_WRITTEN_BY_SPARK = "{part-*,*=*,_*,.*.crc,.spark-staging-*}"
 
 
 def hadoop_path(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
@@ -18,6 +20,19 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(located)
 
 
+def replacing(df: DataFrame, path: str) -> DataFrameWriter:
+    """A writer that replaces an earlier result at ``path``, and refuses to replace anything else.
+
+    An earlier result is a folder with nothing but part files, partitions and Spark's markers.
+    """
+    file_system, located = hadoop_path(df.sparkSession, path)
+    if file_system.exists(located):
+        from_spark = file_system.globStatus(located.suffix(f"/{_WRITTEN_BY_SPARK}")) or []
+        if len(from_spark) < len(file_system.listStatus(located)):
+            raise FileExistsError(f"{path} holds something other than an earlier result")
+    return df.write.mode("overwrite")
+
+
 def finished_folders(spark: SparkSession, parent: str) -> list[str]:
     """The names of the folders in ``parent`` that a Spark write has completed."""
     file_system, pattern = hadoop_path(spark, f"{parent}/*/_SUCCESS")

@@ -11,6 +11,8 @@ import logging
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyweave.sources.files import replacing
+
 log = logging.getLogger(__name__)
 
 _HEAD, _NODES, _EDGES, _TAIL = range(4)
@@ -53,7 +55,7 @@ def write_graphml(nodes: DataFrame, edges: DataFrame, path: str) -> str:
         .union(nodes.select(F.lit(_NODES), node))
         .union(edges.select(F.lit(_EDGES), edge))
     )
-    lines.orderBy("section", "line").select("line").write.mode("overwrite").text(path)
+    replacing(lines.orderBy("section", "line").select("line"), path).text(path)
     log.info("saved %s", path)
     return path
 

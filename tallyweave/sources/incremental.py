@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tallyweave.sources.files import finished_folders
+from tallyweave.sources.files import finished_folders, replacing
 
 _CHANGES, _WHOLE = "changes", "whole"
 
@@ -29,7 +29,7 @@ class IncrementalTable:
 
     spark: SparkSession
     path: str
-    schema: StructType | str
+    schema: str
     merge: Callable[[DataFrame], DataFrame] | None = None
     compact_every: int = 16
 
@@ -51,14 +51,21 @@ class IncrementalTable:
             self.replace(load, self.merge(self._rows(earlier).union(stored)))
         return stored
 
+    def fold_in(self, load: int, rows: DataFrame) -> DataFrame:
+        """Like ``add`` for rows that may repeat keys, which are merged first."""
+        return self.add(load, self.merge(self._own_columns(rows)))
+
     def replace(self, load: int, rows: DataFrame) -> DataFrame:
         """Store a load that is the whole new table, and return it as stored."""
         return self._write(load, _WHOLE, rows)
 
+    def _own_columns(self, rows: DataFrame) -> DataFrame:
+        return rows.select(*StructType.fromDDL(self.schema).names)
+
     def _write(self, load: int, kind: str, rows: DataFrame) -> DataFrame:
         folder = self._folder(load, kind)
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.mode("overwrite").parquet(folder)
+        writer = replacing(self._own_columns(rows), folder)
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(folder)
         return self._rows([folder])
 
     def _folder(self, load: int, kind: str) -> str:

@@ -8,6 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyweave.sources.files import replacing
 from tallyweave.workspace import measured
 
 log = logging.getLogger(__name__)
@@ -15,7 +16,7 @@ log = logging.getLogger(__name__)
 
 def write_table(df: DataFrame, path: str) -> DataFrame:
     """Replace the Parquet table at ``path`` with ``df`` and return the written table."""
-    df.write.mode("overwrite").parquet(path)
+    replacing(df, path).parquet(path)
     log.info("saved %s", path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 

@@ -2,7 +2,8 @@
 
 Each ``maintain_*`` function takes a stream and a folder, works off whatever has arrived and
 returns the stored table. Called again with the same folder, it goes on where it stopped. Given a
-``poll_interval`` it keeps running instead.
+``poll_interval`` it keeps running instead. Other applications read the result meanwhile through
+the matching ``*_table`` function.
 
 Rows may come any time late and must still count, so no job sets a watermark. State that lasts,
 such as the response ids seen, belongs in RocksDB; see ``session.RECOMMENDED_SETTINGS``.

@@ -6,6 +6,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
+from tallyweave.workspace import in_session
+
 
 def run_batches(
     stream: DataFrame,
@@ -19,13 +21,16 @@ def run_batches(
     Spark records in ``folder`` what each batch holds before running it, and after a failure runs
     the same batch under the same number. With that number as the load of an ``IncrementalTable``,
     every row therefore counts exactly once.
+
+    A stream's own session runs without adaptive execution, so each batch is handed over in the
+    caller's session, where hot keys are split.
     """
     trigger = {"processingTime": poll_interval} if poll_interval else {"availableNow": True}
     query = (
         stream.writeStream.outputMode(output_mode)
         .option("checkpointLocation", f"{folder}/progress")
         .trigger(**trigger)
-        .foreachBatch(lambda rows, number: store(number, rows))
+        .foreachBatch(lambda rows, number: store(number, in_session(stream.sparkSession, rows)))
         .start()
     )
     try:

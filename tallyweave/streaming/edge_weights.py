@@ -26,6 +26,12 @@ _DOWNLOAD = "crawl_id BIGINT, playlist_id STRING"
 _COPY = f"track_id STRING, {_DOWNLOAD}, response_id BIGINT, item_pos INT, artist_ids ARRAY<STRING>"
 
 
+def edge_weights_table(spark: SparkSession, folder: str) -> IncrementalTable:
+    """The number of tracks that each two artists share. A pair that falls to 0 is dropped."""
+    schema = "source STRING, target STRING, weight BIGINT"
+    return IncrementalTable(spark, f"{folder}/edges", schema, _net)
+
+
 def page_news(pages: DataFrame) -> DataFrame:
     """A row for each copy of a track, and a row without a track for each failed page."""
     copies = track_copies(pages, ["artists"], DOWNLOAD)
@@ -41,9 +47,7 @@ class EdgeLedger:
         self.news = IncrementalTable(spark, f"{folder}/news", _COPY)
         self.failures = IncrementalTable(spark, f"{folder}/failures", _DOWNLOAD, _distinct)
         self.counted = IncrementalTable(spark, f"{folder}/counted", f"{_COPY}, weight BIGINT", _net)
-        self.edges = IncrementalTable(
-            spark, f"{folder}/edges", "source STRING, target STRING, weight BIGINT", _net
-        )
+        self.edges = edge_weights_table(spark, folder)
 
     def apply(self, load: int, news: DataFrame) -> None:
         """Take in a batch of ``page_news``. Applying the same load again gives the same tables."""
@@ -72,7 +76,7 @@ class EdgeLedger:
 def maintain_edge_weights(
     pages: DataFrame, folder: str, poll_interval: str | None = None
 ) -> DataFrame:
-    """Keep the number of tracks that each two artists share in ``folder/edges``."""
+    """Keep the ``edge_weights_table`` current."""
     ledger = EdgeLedger(pages.sparkSession, folder)
     run_batches(page_news(pages), ledger.apply, folder, poll_interval=poll_interval)
     return ledger.edges.read()

@@ -14,41 +14,45 @@ from tallyweave.plans.music.tracks import ARRIVAL, is_collaboration
 from tallyweave.sources.incremental import IncrementalTable
 from tallyweave.sources.json_pages import parse_pages
 from tallyweave.sources.responses import page_size, search_hits, track_copies
-from tallyweave.sources.tables import stream_table
+from tallyweave.sources.tables import PAGE_ITEMS, stream_table
 from tallyweave.streaming.batches import run_batches
-from tallyweave.workspace import new_folder, run_together
+from tallyweave.workspace import new_folder, stage
+
+_PAGE = "response_id LONG, playlist_id STRING, page_no INT, fetched_at TIMESTAMP_NTZ"
+_WEEKLY_COUNTS = ("item_count", "collaborations", "hip_hop_items")
+
+
+def page_table(spark: SparkSession, folder: str) -> IncrementalTable:
+    """The pages that could be parsed."""
+    schema = f"{_PAGE}, next_url STRING, items {PAGE_ITEMS}"
+    return IncrementalTable(spark, f"{folder}/pages", schema)
+
+
+def quarantine_table(spark: SparkSession, folder: str) -> IncrementalTable:
+    """The bodies that could not be parsed, and why."""
+    schema = f"{_PAGE}, error_text STRING, body STRING"
+    return IncrementalTable(spark, f"{folder}/quarantine", schema)
 
 
 def maintain_page_tables(
     raw_pages: DataFrame, folder: str, poll_interval: str | None = None
 ) -> DataFrame:
-    """Append parsed pages to ``folder/pages`` and bad bodies to ``folder/quarantine``.
+    """Append each response once, to the ``page_table`` or to the ``quarantine_table``.
 
     Returns what became of each response, with the items and tracks of those that were loaded.
     """
     spark = raw_pages.sparkSession
-
-    def good(parsed: DataFrame) -> DataFrame:
-        return parsed.where("error_text IS NULL").drop("body", "error_text")
-
-    def bad(parsed: DataFrame) -> DataFrame:
-        return parsed.where("error_text IS NOT NULL").drop("next_url", "items")
-
-    stream = parse_pages(raw_pages.dropDuplicates(["response_id"]))
-    pages = IncrementalTable(spark, f"{folder}/pages", good(stream).schema)
-    quarantine = IncrementalTable(spark, f"{folder}/quarantine", bad(stream).schema)
+    pages, quarantine = page_table(spark, folder), quarantine_table(spark, folder)
 
     def store(load: int, parsed: DataFrame) -> None:
         parsed.persist()
         try:
-            run_together(
-                spark,
-                lambda: pages.add(load, good(parsed)),
-                lambda: quarantine.add(load, bad(parsed)),
-            )
+            pages.add(load, parsed.where("error_text IS NULL"))
+            quarantine.add(load, parsed.where("error_text IS NOT NULL"))
         finally:
             parsed.unpersist()
 
+    stream = parse_pages(raw_pages.dropDuplicates(["response_id"]))
     run_batches(stream, store, folder, poll_interval=poll_interval)
     page = ["response_id", "playlist_id", "page_no"]
     loaded = pages.read().select(
@@ -61,41 +65,54 @@ def maintain_page_tables(
     return loaded.unionByName(rejected, allowMissingColumns=True)
 
 
+def track_registry_table(spark: SparkSession, folder: str) -> IncrementalTable:
+    """Each track's first copy and its number of copies."""
+    first_copy = ["track_name", "playlist_id", *ARRIVAL]
+    return IncrementalTable(
+        spark,
+        f"{folder}/registry",
+        "track_id STRING, track_name STRING, playlist_id STRING, response_id LONG, item_pos INT,"
+        " copies LONG",
+        lambda rows: dedup_first(rows, ["track_id"], ARRIVAL, first_copy, copies=F.sum("copies")),
+    )
+
+
 def maintain_track_registry(
     pages: DataFrame, folder: str, poll_interval: str | None = None
 ) -> DataFrame:
-    """Keep each track's first copy and its number of copies in ``folder/registry``.
+    """Keep the ``track_registry_table`` current.
 
     A failed page is ignored and undoes nothing. A copy that was fetched earlier but arrives later
     takes over as the first.
     """
-    first_copy = ["track_name", "playlist_id", *ARRIVAL]
+    answered = pages.where("error_text IS NULL")
+    copies = track_copies(answered, ["track_name"], ["playlist_id"], distinct=True)
+    counted = copies.selectExpr("*", "1L AS copies")
+    table = track_registry_table(pages.sparkSession, folder)
+    run_batches(counted, table.fold_in, folder, poll_interval=poll_interval)
+    return table.read()
 
-    def merge(rows: DataFrame) -> DataFrame:
-        return dedup_first(rows, ["track_id"], ARRIVAL, first_copy, copies=F.sum("copies"))
 
-    copies = track_copies(
-        pages.where("error_text IS NULL"), ["track_name"], ["playlist_id"], distinct=True
-    ).selectExpr("track_id", *first_copy, "1L AS copies")
-    table = IncrementalTable(pages.sparkSession, f"{folder}/registry", copies.schema, merge)
-    run_batches(
-        copies, lambda load, rows: table.add(load, merge(rows)), folder, poll_interval=poll_interval
+def weekly_items_table(spark: SparkSession, folder: str) -> IncrementalTable:
+    """Each week's items, collaborations and items that credit a hip-hop artist."""
+    sums = [F.sum(name).alias(name) for name in _WEEKLY_COUNTS]
+    return IncrementalTable(
+        spark,
+        f"{folder}/weeks",
+        "week_start DATE, " + ", ".join(f"{name} LONG" for name in _WEEKLY_COUNTS),
+        lambda rows: rows.groupBy("week_start").agg(*sums),
     )
-    return table.read()
 
 
 def maintain_hip_hop_share(
     pages: DataFrame, directory: DataFrame, folder: str, poll_interval: str | None = None
 ) -> DataFrame:
-    """Keep each week's items, collaborations and hip-hop items in ``folder/weeks``."""
-    counts = ("item_count", "collaborations", "hip_hop_items")
-    hip_hop_artists = directory.where(is_hip_hop()).selectExpr("artist_id", "1L AS hip_hop")
+    """Keep the ``weekly_items_table`` current, and return it with each week's hip-hop share.
 
-    def merge(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("week_start").agg(*(F.sum(name).alias(name) for name in counts))
-
-    schema = "week_start DATE, " + ", ".join(f"{name} BIGINT" for name in counts)
-    table = IncrementalTable(pages.sparkSession, f"{folder}/weeks", schema, merge)
+    Genres are those that the ``directory`` holds when the job starts.
+    """
+    hip_hop_artists = stage(directory.where(is_hip_hop()).selectExpr("artist_id", "1L AS hip_hop"))
+    table = weekly_items_table(pages.sparkSession, folder)
 
     def store(load: int, credits: DataFrame) -> None:
         items = lookup(credits, hip_hop_artists, ["artist_id"]).groupBy("week_start", *ARRIVAL).agg(
@@ -103,7 +120,7 @@ def maintain_hip_hop_share(
             F.expr("max(bigint(collaboration)) AS collaborations"),
             F.expr("coalesce(max(hip_hop), 0) AS hip_hop_items"),
         )
-        table.add(load, merge(items))
+        table.fold_in(load, items)
 
     answered = pages.where("error_text IS NULL")
     dated = answered.withColumn("week_start", F.trunc("fetched_at", "week"))
@@ -117,23 +134,24 @@ def maintain_hip_hop_share(
     return table.read().withColumn("hip_hop_share", F.expr("hip_hop_items / item_count"))
 
 
+def best_hits_table(spark: SparkSession, folder: str) -> IncrementalTable:
+    """Each playlist's most followed search hit, with its place among the searches."""
+    return IncrementalTable(
+        spark,
+        f"{folder}/best_hits",
+        "playlist_id STRING, name STRING, followers LONG, tracks LONG, crawl_id LONG,"
+        " search_term STRING, term_pos INT, hit_pos INT",
+        best_hits,
+    )
+
+
 def maintain_best_search_hits(
     responses: DataFrame, folder: str, poll_interval: str | None = None
 ) -> DataFrame:
-    """Keep each playlist's most followed search hit in ``folder/best_hits``.
-
-    A repeated response cannot beat itself, so the stream needs no state.
-    """
-    details = ["name", "followers", "tracks", "crawl_id", "search_term", "term_pos", "hit_pos"]
-
-    def merge(rows: DataFrame) -> DataFrame:
-        return best_hits(rows, details)
-
-    hits = search_hits(responses, distinct=False).select("playlist_id", *details)
-    table = IncrementalTable(responses.sparkSession, f"{folder}/best_hits", hits.schema, merge)
-    run_batches(
-        hits, lambda load, rows: table.add(load, merge(rows)), folder, poll_interval=poll_interval
-    )
+    """Keep the ``best_hits_table`` current. A repeat cannot beat itself, so no state is needed."""
+    table = best_hits_table(responses.sparkSession, folder)
+    hits = search_hits(responses, distinct=False)
+    run_batches(hits, table.fold_in, folder, poll_interval=poll_interval)
     return table.read().drop("term_pos", "hit_pos")
 
 

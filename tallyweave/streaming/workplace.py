@@ -17,30 +17,41 @@ from tallyweave.streaming.batches import run_batches
 from tallyweave.workspace import new_folder
 
 
+def attrition_summary_table(spark: SparkSession, folder: str) -> IncrementalTable:
+    """Leavers and mean scores per employer and reason. Counts only grow, so the largest is new."""
+    return IncrementalTable(
+        spark,
+        f"{folder}/summary",
+        "employer_id LONG, reason STRING, leavers LONG, avg_stress DOUBLE, avg_satisfaction DOUBLE",
+        merge=lambda rows: dedup_last(rows, ["employer_id", "reason"], ["leavers"]),
+    )
+
+
 def maintain_attrition_summary(
     records: DataFrame, folder: str, poll_interval: str | None = None
 ) -> DataFrame:
-    """Keep the leavers' count and mean scores per employer and reason in ``folder/summary``.
-
-    A batch stores only the groups that it changed. Counts only grow, so the largest is the latest.
-    """
-    group = ["employer_id", "reason"]
-    summary = group_summary(leavers(records, ["employer_id"]), group, SCORES, count="leavers")
-    summary = summary.select(*group, "leavers", "avg_stress", "avg_satisfaction")
-    table = IncrementalTable(
-        records.sparkSession,
-        f"{folder}/summary",
-        summary.schema,
-        merge=lambda rows: dedup_last(rows, group, ["leavers"]),
-    )
+    """Keep the ``attrition_summary_table`` current. A batch stores only the groups it changed."""
+    people = leavers(records, ["employer_id"])
+    summary = group_summary(people, ["employer_id", "reason"], SCORES, count="leavers")
+    table = attrition_summary_table(records.sparkSession, folder)
     run_batches(summary, table.add, folder, "update", poll_interval)
     return table.read()
 
 
+def weekly_low_stress_table(spark: SparkSession, folder: str) -> IncrementalTable:
+    """Each week's low-stress rate and its Wilson interval, per access group."""
+    return IncrementalTable(
+        spark,
+        f"{folder}/weeks",
+        "week_start DATE, access_group STRING, respondents LONG, low_stress LONG, rate DOUBLE,"
+        " lower_bound DOUBLE, upper_bound DOUBLE",
+    )
+
+
 def maintain_weekly_low_stress(
     responses: DataFrame, folder: str, poll_interval: str | None = None
 ) -> DataFrame:
-    """Keep each week's low-stress rates and Wilson intervals in ``folder/weeks``.
+    """Keep the ``weekly_low_stress_table`` current.
 
     A response that is delivered again counts once, and a late one counts in its own week.
     """
@@ -59,15 +70,25 @@ def maintain_weekly_low_stress(
         lower.alias("lower_bound"),
         upper.alias("upper_bound"),
     )
-    table = IncrementalTable(responses.sparkSession, f"{folder}/weeks", weeks.schema)
+    table = weekly_low_stress_table(responses.sparkSession, folder)
     run_batches(weeks, table.replace, folder, "complete", poll_interval)
     return table.read()
 
 
+def association_test_table(spark: SparkSession, folder: str) -> IncrementalTable:
+    """One row with the four counts of access against low stress, and their test."""
+    return IncrementalTable(
+        spark,
+        f"{folder}/test",
+        "no_access_not_low LONG, no_access_low LONG, access_not_low LONG, access_low LONG,"
+        " chi_square DOUBLE, p_value DOUBLE, cramers_v DOUBLE",
+    )
+
+
 def maintain_association_test(
     responses: DataFrame, folder: str, poll_interval: str | None = None
 ) -> DataFrame:
-    """Publish the table of access against low stress and its test to ``folder/test``."""
+    """Publish the ``association_test_table`` after each batch; before any, all counts are 0."""
     spark = responses.sparkSession
 
     def tested(rows: DataFrame) -> DataFrame:
@@ -79,9 +100,8 @@ def maintain_association_test(
             *fourfold.TEST_COLUMNS,
         )
 
-    test = tested(responses)
-    table = IncrementalTable(spark, f"{folder}/test", test.schema)
-    run_batches(test, table.replace, folder, "complete", poll_interval)
+    table = association_test_table(spark, folder)
+    run_batches(tested(responses), table.replace, folder, "complete", poll_interval)
     if table.next_load() == 0:
         return tested(spark.createDataFrame([], responses.schema))
     return table.read()

@@ -20,6 +20,11 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 Result = TypeVar("Result")
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether all of Spark runs in one process on this machine."""
+    return bool(re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master))
+
+
 def shared_folder(spark: SparkSession) -> str:
     """This application's own folder below ``spark.checkpoint.dir``.
 
@@ -30,7 +35,7 @@ def shared_folder(spark: SparkSession) -> str:
     current = context.getCheckpointDir()
     if current and (not configured or urlparse(configured).path.rstrip("/") + "/" in current):
         return current
-    if not configured and not re.fullmatch(r"local(\[.*\])?", context.master):
+    if not configured and not is_local(spark):
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
     context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="tallyweave-"))
     return context.getCheckpointDir()

@@ -13,6 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyweave.catalog import all_queries
+from tallyweave.models.logistic import LogisticModel
 from tallyweave.plans.music import downloads, genre_model, link_model, network, structure
 from tallyweave.plans.music.downloads_sql import ITEMS
 from tallyweave.plans.music.network_sql import ARTIST_DEGREES, ARTIST_VERTICES, EDGE_LIST_EXPORT
@@ -190,3 +191,29 @@ def test_suggestions_find_collaborations_that_the_model_never_saw(spark, stored_
     by_chance = 2 * link_model.SUGGESTIONS / whole.vertices.count()
     assert recall > 10 * by_chance
     assert quality.first().auc > 0.75
+
+
+def test_suggestions_are_the_best_of_all_pairs_under_the_model(spark, odd_dir):
+    graph = network.read_graph(spark, odd_dir, network.ALL_GENRES).staged()
+    artists = graph.vertices.collect()
+    tags = {row.id: [g.strip().lower() for g in row.genres if g.strip()] for row in artists}
+    near = brute_force.neighbours_of(graph.edges.collect(), tags)
+
+    def chances(artist: str) -> dict[str, float]:
+        found = {}
+        for other in tags.keys() - near[artist].keys() - {artist}:
+            shared = sum(1 / math.log(len(near[c])) for c in near[artist] if c in near[other])
+            same_genre = bool(tags[artist]) and tags[artist][:1] == tags[other][:1]
+            popularity = math.log1p(len(near[artist])) + math.log1p(len(near[other]))
+            if shared or same_genre:
+                found[other] = 1 / (1 + math.exp(3 - 2 * shared - same_genre - popularity / 2))
+        return found
+
+    model = LogisticModel(link_model.FEATURES, (-3.0, 2.0, 1.0, 0.5), n=0)
+    suggestions = rows(link_model.suggest_partners(graph, model, k=4))
+    for artist in tags:
+        expected = chances(artist)
+        offered = {partner: score for a, _, partner, score in suggestions if a == artist}
+        best = sorted(expected.values(), reverse=True)[:4]
+        assert list(offered.values()) == pytest.approx(best, abs=1e-5)
+        assert [expected[partner] for partner in offered] == pytest.approx(best, abs=1e-5)

@@ -83,6 +83,13 @@ def test_top_k_is_cut_before_the_shuffle(spark):
     assert "row_number(), 2, Partial" in executed_plan(top)
 
 
+def test_overall_top_k_counts_from_one_wherever_it_is_used(spark):
+    session = side_session(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    short, whole = (top_k(session.range(20), [F.desc("id")], k) for k in (2, 50))
+    expected = [(19, 1), (18, 2), *((20 - place, place) for place in range(1, 21))]
+    assert rows(short.union(whole)) == sorted(expected)
+
+
 def test_running_total_crosses_blocks(spark):
     places = sorted(random.Random(1).sample(range(-300_000, 300_000), 50))
     cells = [(key, place, place % 7) for key in "ab" for place in places]

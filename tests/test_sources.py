@@ -28,6 +28,14 @@ def test_export_gives_back_exactly_what_was_written(spark, tmp_path):
     assert [row["text"] for row in csv_rows(tmp_path / "out")] == [text or "" for text in texts]
 
 
+@pytest.mark.parametrize("target", [".", "notes.txt"])
+def test_a_write_refuses_to_replace_what_is_not_a_result(spark, tmp_path, target):
+    (tmp_path / "notes.txt").write_text("keep")
+    with pytest.raises(FileExistsError):
+        export_csv(spark.range(1), str(tmp_path / target))
+    assert (tmp_path / "notes.txt").read_text() == "keep"
+
+
 def test_types_are_inferred_after_markers_become_null(spark, tmp_path):
     content = '\ufeffn,x.y,ok,word\n1,1.5,True,"a\r\nb"\nNA,2,false,None\n\n3,,,none\n'
     (tmp_path / "in.csv").write_bytes(content.encode())

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import time
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -66,6 +69,23 @@ def test_edge_weights_follow_late_copies_and_late_errors(spark, tmp_path):
         assert rows(edges) == expected
 
 
+def test_a_running_stream_can_be_read_from_outside(spark, tmp_path):
+    landing, out = tmp_path / "playlist_pages.parquet", str(tmp_path / "out")
+    write_rows(landing / "0.parquet", "playlist_pages", [page(1, "p", item("t"), item("t"))])
+    pages = stream_table(spark, str(tmp_path), "playlist_pages")
+    registry = music.track_registry_table(spark, out)
+    with ThreadPoolExecutor(1) as pool:
+        job = pool.submit(music.maintain_track_registry, pages, out, poll_interval="1 second")
+        while not (spark.streams.active or job.done()):
+            time.sleep(0.1)
+        (query,) = spark.streams.active
+        try:
+            query.processAllAvailable()
+            assert rows(registry.read()) == [("t", "song t", "p", 1, 0, 2)] and not job.done()
+        finally:
+            query.stop()
+
+
 def test_one_run_publishes_after_each_batch(spark, tmp_path):
     answer = {"stress_level": "Low", "access_to_mental_health_resources": "yes"}
     landing = tmp_path / "survey_responses.parquet"
