@@ -27,9 +27,12 @@ from tallyweave.workspace import checkpoint, measured, shuffle_partitions
 cloudpickle.register_pickle_by_value(brandes)
 
 MAX_TASK_EDGES = 3_000_000
-EDGE_VISITS_PER_SHARD = 10_000_000
-SEARCH_ROWS_PER_PARTITION = 5_000_000
 SAMPLED_SOURCES = 2048
+ROWS_PER_PARTITION = 5_000_000
+
+# A shard has to do this much to be worth a task and its own copy of the graph.
+MIN_EDGE_VISITS_PER_SHARD = 3_000_000
+MIN_SOURCES_PER_SHARD = 256
 
 SourcePicker = Callable[[Column], Column]
 
@@ -75,35 +78,48 @@ def _annotated(graph: Graph, dependencies: DataFrame, scale: float, normalized:
 
 def _dependencies(graph: Graph, picked: SourcePicker, sources: int | None = None) -> DataFrame:
     """Parts of each vertex's dependency, from whichever way suits the size of its graph."""
-    sizes = graph.edges.groupBy(*graph.by).agg(F.count("*").alias("edge_count"))
-    visits = F.col("edge_count").cast("double") * F.least("edge_count", F.lit(sources))
+    most_tasks = shuffle_partitions(graph.edges.sparkSession)
+    fits = F.col("edge_count") <= MAX_TASK_EDGES
     sizes, found = measured(
         checkpoint,
-        sizes.withColumn("shards", F.ceil(visits / EDGE_VISITS_PER_SHARD)),
-        largest=F.expr("coalesce(max(edge_count), 0)"),
-        shards=F.expr("greatest(sum(shards), 1)"),
+        _sizes(graph, sources, most_tasks),
+        too_large=F.count_if(~fits),
+        shards=F.sum(F.when(fits, F.col("shards"))),
+        copies=F.sum(F.when(fits, F.expr("shards * edge_count"))),
     )
     edges = lookup(graph.edges, sizes, graph.by)
-    fits = F.col("edge_count") <= MAX_TASK_EDGES
-    tasks = min(found["shards"], shuffle_partitions(edges.sparkSession))
-    dependencies = _search_in_tasks(edges.where(fits), graph.by, picked, tasks)
-    if found["largest"] <= MAX_TASK_EDGES:
+    small = edges.where(fits)
+    # Few tasks hold the edges of a small graph, too few to make all of its copies.
+    if (copiers := math.ceil((found["copies"] or 0) / ROWS_PER_PARTITION)) > 1:
+        small = small.repartition(min(copiers, most_tasks), "source", "target", *graph.by)
+    dependencies = _search_in_tasks(small, graph.by, picked, min(found["shards"] or 1, most_tasks))
+    if not found["too_large"]:
         return dependencies
     return dependencies.unionByName(_search_with_joins(edges.where(~fits), graph.by, picked))
 
 
+def _sizes(graph: Graph, sources: int | None, most_shards: int) -> DataFrame:
+    """Each graph's ``edge_count``, and the number of ``shards`` among which to deal its sources."""
+    searches = F.least(F.approx_count_distinct("source", rsd=0.2), F.lit(sources))
+    for_a_task = F.try_divide(F.lit(MIN_EDGE_VISITS_PER_SHARD), F.count("*"))
+    shards = F.ceil(searches / F.greatest(for_a_task, F.lit(MIN_SOURCES_PER_SHARD)))
+    return graph.edges.groupBy(*graph.by).agg(
+        F.count("*").alias("edge_count"),
+        F.least(shards, F.lit(most_shards)).cast("int").alias("shards"),
+    )
+
+
 def _search_in_tasks(
     edges: DataFrame, by: tuple[str, ...], picked: SourcePicker, tasks: int
 ) -> DataFrame:
-    shards = F.least("shards", F.lit(tasks)).cast("int")
     copies = edges.select(
         *by,
         "source",
         "target",
         picked(F.col("source")).alias("source_picked"),
         picked(F.col("target")).alias("target_picked"),
-        shards.alias("shards"),
-        F.explode(F.sequence(F.lit(0), shards - 1)).alias("shard"),
+        "shards",
+        F.expr("explode(sequence(0, shards - 1)) AS shard"),
     )
     first_task = F.pmod(F.hash(*by), F.lit(tasks)) if by else F.lit(0)
     placed = copies.withColumn("task", (first_task + F.col("shard")) % tasks)
@@ -122,7 +138,7 @@ def _search_with_joins(edges: DataFrame, by: tuple[str, ...], picked: SourcePick
     vertices = joint.selectExpr("explode(array(source, target)) AS id").distinct()
     with Adjacency(Graph(vertices, joint)) as adjacency:
         origins = adjacency.degrees.where(picked(F.col("id.id")))
-        capacity = SEARCH_ROWS_PER_PARTITION * shuffle_partitions(edges.sparkSession)
+        capacity = ROWS_PER_PARTITION * shuffle_partitions(edges.sparkSession)
         batches = math.ceil(origins.count() * adjacency.vertex_count / capacity)
         totals = adjacency.degrees.selectExpr("id", "0D AS dependency")
         for batch in range(batches):

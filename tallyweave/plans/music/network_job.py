@@ -52,7 +52,8 @@ class Crawls:
         reader: Callable[[SparkSession, str, str], DataFrame] = read_table,
     ) -> Crawls:
         """The five tables of a data folder; pass ``read_landed`` for JSON lines."""
-        return cls(*(reader(spark, data_dir, field.name) for field in fields(cls)))
+        reads = (partial(reader, spark, data_dir, field.name) for field in fields(cls))
+        return cls(*run_together(spark, *reads))
 
 
 def run_network_job(

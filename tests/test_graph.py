@@ -79,8 +79,9 @@ def test_filters_keep_vertices_and_drop_dangling_edges(spark):
 @pytest.mark.parametrize("max_task_edges", [0, 4, 1000])
 def test_betweenness_is_the_same_in_tasks_and_with_joins(spark, monkeypatch, max_task_edges):
     monkeypatch.setattr(betweenness, "MAX_TASK_EDGES", max_task_edges)
-    monkeypatch.setattr(betweenness, "EDGE_VISITS_PER_SHARD", 1000)
-    monkeypatch.setattr(betweenness, "SEARCH_ROWS_PER_PARTITION", 300)
+    monkeypatch.setattr(betweenness, "MIN_EDGE_VISITS_PER_SHARD", 1)
+    monkeypatch.setattr(betweenness, "MIN_SOURCES_PER_SHARD", 8)
+    monkeypatch.setattr(betweenness, "ROWS_PER_PARTITION", 300)
     graphs = {**SHAPES, "sample": SAMPLE}
     scored = betweenness.with_betweenness(several(spark, graphs)).vertices.collect()
     found = {name: {r.id: r.betweenness for r in scored if r.name == name} for name in graphs}
