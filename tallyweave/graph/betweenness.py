@@ -141,6 +141,7 @@ def _search_with_joins(edges: DataFrame, by: tuple[str, ...], picked: SourcePick
         capacity = ROWS_PER_PARTITION * shuffle_partitions(edges.sparkSession)
         batches = math.ceil(origins.count() * adjacency.vertex_count / capacity)
         totals = adjacency.degrees.selectExpr("id", "0D AS dependency")
+        # Every source is in exactly one batch; batches only bound the rows held at a time.
         for batch in range(batches):
             starts = origins.where(F.pmod(F.hash("id"), F.lit(batches)) == batch)
             parts = _accumulate(adjacency, _search_levels(adjacency, starts))

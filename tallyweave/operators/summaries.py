@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
@@ -20,9 +20,11 @@ def group_summary(
     return df.groupBy(*by).agg(*averages, F.count("*").alias(count))
 
 
-def value_shares(df: DataFrame, column: str, count: str = "count", digits: int = 1) -> DataFrame:
-    """Each value that occurs, with its number of rows and their rounded ``percentage``."""
-    counts = df.groupBy(column).agg(F.count("*").alias(count))
+def value_shares(
+    df: DataFrame, column: str, count: str = "count", weight: Column | int = 1, digits: int = 1
+) -> DataFrame:
+    """Each value that occurs, with its rows' total ``weight`` and its rounded ``percentage``."""
+    counts = df.groupBy(column).agg(F.sum(F.lit(weight)).alias(count))
     share = F.col(count) / counts.agg(F.sum(count)).scalar()
     return counts.withColumn("percentage", round_half_even(share * 100, digits))
 

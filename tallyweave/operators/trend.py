@@ -1,4 +1,4 @@
-"""Straight lines by ordinary least squares."""
+"""Straight lines by ordinary least squares, from moments that can be pooled."""
 
 from __future__ import annotations
 
@@ -7,38 +7,59 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyweave.operators.joins import lookup
 
-def linear_fit(df: DataFrame, x: str, y: str, by: Sequence[str] = ()) -> DataFrame:
-    """Fit ``y`` on ``x`` per segment, in one aggregate over the rows that have both.
 
-    Gives ``n, mean_x, mean_y, min_x, max_x, slope, intercept``. The coefficients are null unless
-    ``x`` takes at least two values.
+def moments(df: DataFrame, x: str, y: str, by: Sequence[str] = ()) -> DataFrame:
+    """All that a line needs of each segment's rows that have both values, in one aggregate.
+
+    That is ``n, mean_x, mean_y, min_x, max_x`` and the centred sums of products ``sxx, sxy``.
     """
-    moments = (
-        df.dropna(subset=[x, y])
-        .groupBy(*by)
-        .agg(
-            F.count("*").alias("n"),
-            F.avg(x).alias("mean_x"),
-            F.avg(y).alias("mean_y"),
-            F.min(x).alias("min_x"),
-            F.max(x).alias("max_x"),
-            F.when(F.min(x) < F.max(x), F.regr_slope(y, x)).alias("slope"),
-        )
+    paired_x = F.when(F.isnotnull(y), F.col(x))
+    return df.groupBy(*by).agg(
+        F.regr_count(y, x).alias("n"),
+        F.regr_avgx(y, x).alias("mean_x"),
+        F.regr_avgy(y, x).alias("mean_y"),
+        F.min(paired_x).alias("min_x"),
+        F.max(paired_x).alias("max_x"),
+        F.regr_sxx(y, x).alias("sxx"),
+        F.regr_sxy(y, x).alias("sxy"),
+    )
+
+
+def pooled(parts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The ``moments`` of coarser segments, found without going back to the rows."""
+    centres = parts.groupBy(*by).agg(
+        F.expr("sum(n * mean_x) / sum(n) AS centre_x"),
+        F.expr("sum(n * mean_y) / sum(n) AS centre_y"),
     )
-    return moments.withColumn("intercept", F.expr("mean_y - slope * mean_x"))
+    return lookup(parts, centres, by).groupBy(*by).agg(
+        F.expr("sum(n) AS n"),
+        F.expr("max(centre_x) AS mean_x"),
+        F.expr("max(centre_y) AS mean_y"),
+        F.expr("min(min_x) AS min_x"),
+        F.expr("max(max_x) AS max_x"),
+        F.expr("sum(sxx + n * (mean_x - centre_x) * (mean_x - centre_x)) AS sxx"),
+        F.expr("sum(sxy + n * (mean_x - centre_x) * (mean_y - centre_y)) AS sxy"),
+    )
+
+
+def linear_fit(segments: DataFrame) -> DataFrame:
+    """Add ``slope`` and ``intercept`` to ``moments``; null unless x takes at least two values."""
+    sloped = segments.withColumn("slope", F.expr("if(min_x < max_x, try_divide(sxy, sxx), NULL)"))
+    return sloped.withColumn("intercept", F.expr("mean_y - slope * mean_x"))
 
 
 def trend_line(
-    df: DataFrame, x: str, y: str, points: int = 100, by: Sequence[str] = ()
+    segments: DataFrame, x: str, y: str, points: int = 100, by: Sequence[str] = ()
 ) -> DataFrame:
-    """Each segment's fitted line at evenly spaced points from its least to its greatest ``x``.
+    """The line of each segment's ``moments``, at evenly spaced points across its range of x.
 
     Gives ``point_no, <x>, fitted_<y>, slope, intercept``, and no rows where there is no line.
     """
     if points < 2:
         raise ValueError("a line needs at least two points")
-    fits = linear_fit(df, x, y, by).where("slope IS NOT NULL")
+    fits = linear_fit(segments).where("slope IS NOT NULL")
     at = F.expr(f"min_x + point_no * (max_x - min_x) / {points - 1}")
     fitted = F.col("intercept") + F.col("slope") * at
     return fits.selectExpr("*", f"explode(sequence(0, {points - 1})) AS point_no").select(

@@ -33,7 +33,7 @@ def read_good_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def download_totals(pages: DataFrame) -> DataFrame:
     """Each download's first ``error_text``, if any, and its ``item_count``; repeats count once."""
-    sizes = pages.select(*DOWNLOAD, "response_id", "error_text", page_size().alias("size"))
+    sizes = pages.select(*DOWNLOAD, "response_id", "error_text", page_size())
     return sizes.distinct().groupBy(*DOWNLOAD).agg(
         F.expr("min_by(error_text, if(error_text IS NULL, NULL, response_id)) AS error_text"),
         F.sum("size").alias("item_count"),
@@ -53,9 +53,10 @@ def playlist_item_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     running total over page sizes, so the items themselves are never sorted.
     """
     pages = read_table(spark, data_dir, "playlist_pages")
-    chosen = good_pages(pages).groupBy(*DOWNLOAD, "page_no").agg(
+    sizes = pages.select(*DOWNLOAD, "page_no", "response_id", "error_text", page_size())
+    chosen = good_pages(sizes).groupBy(*DOWNLOAD, "page_no").agg(
         F.min("response_id").alias("response_id"),
-        F.min_by(page_size(), "response_id").alias("size"),
+        F.min_by("size", "response_id").alias("size"),
     )
     offsets = total_before(checkpoint(chosen), DOWNLOAD, "page_no", "size", "offset")
     contents = slim_pages(pages, ["track_name", "credits"], distinct=True)

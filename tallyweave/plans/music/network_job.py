@@ -25,13 +25,15 @@ from tallyweave.plans.music.playlists import CRAWL, run_selection
 from tallyweave.plans.music.structure import best_connectors, centrality_table
 from tallyweave.plans.music.tracks import collaboration_tracks, first_copies
 from tallyweave.plans.report import Report
-from tallyweave.sources.csv_files import write_csv, write_csv_tables
+from tallyweave.sources.csv_files import read_csv, write_csv, write_csv_tables
 from tallyweave.sources.responses import DOWNLOAD
 from tallyweave.sources.tables import read_table
 from tallyweave.workspace import checkpoint, new_folder, run_together, stage
 
 TOP_ARTISTS = 10
-CRAWL_IDS_PER_FOLDER = 10_000
+
+# Crawls whose ids differ only in this many low bits share an output folder.
+CRAWL_BLOCK_BITS = 14
 
 
 @dataclass(frozen=True)
@@ -107,8 +109,8 @@ def run_crawl_networks(
     """Run the network job for each crawl on its own, all crawls in one pass.
 
     ``collaboration_tracks``, ``centrality`` and ``edges`` are written as CSV sorted by their
-    ``crawl_id`` column. A folder per crawl would mean millions of tiny files, so a crawl's rows
-    are in the subfolder ``crawl_block=<crawl_id div CRAWL_IDS_PER_FOLDER>``.
+    ``crawl_id`` column. A folder per crawl would mean millions of tiny files, so they are
+    partitioned by blocks of crawls, and ``read_crawl`` opens only the block that it needs.
     """
     tracks, graph = _selected_graph(crawls, output_dir, settings, by=CRAWL)
     tables = {
@@ -119,7 +121,7 @@ def run_crawl_networks(
     within_crawl = {"centrality": [F.desc("betweenness"), "artist_id"]}
 
     def write(name: str) -> str:
-        rows = tables[name].selectExpr("*", f"crawl_id div {CRAWL_IDS_PER_FOLDER} AS crawl_block")
+        rows = tables[name].withColumn("crawl_block", F.shiftright("crawl_id", CRAWL_BLOCK_BITS))
         ordered = rows.orderBy("crawl_block", *CRAWL, *within_crawl.get(name, []))
         return write_csv(ordered, f"{output_dir}/{name}", partition_by=["crawl_block"])
 
@@ -127,6 +129,12 @@ def run_crawl_networks(
     return Report(tables, dict(zip(tables, paths)))
 
 
+def read_crawl(spark: SparkSession, table_path: str, crawl_id: int) -> DataFrame:
+    """One crawl's rows, as text, of a table that ``run_crawl_networks`` wrote."""
+    folder = f"{table_path}/crawl_block={crawl_id >> CRAWL_BLOCK_BITS}"
+    return read_csv(spark, folder, markers=()).where(F.col("crawl_id") == str(crawl_id))
+
+
 def collaboration_network_report(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

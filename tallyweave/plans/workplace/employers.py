@@ -19,7 +19,7 @@ from tallyweave.operators.contingency import (
 from tallyweave.operators.joins import align_columns, lookup
 from tallyweave.operators.ranking import number_rows
 from tallyweave.operators.scales import tabulate_low
-from tallyweave.operators.trend import linear_fit
+from tallyweave.operators.trend import linear_fit, moments
 from tallyweave.plans.workplace.leavers import (
     REASON,
     SATISFACTION,
@@ -73,7 +73,7 @@ def attrition_stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def employer_trend_fits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each employer's own line of the resigners' satisfaction on their stress."""
     resigners = read_leavers(spark, data_dir, EMPLOYER).where(resigned())
-    return linear_fit(resigners, "stress", "satisfaction", EMPLOYER).selectExpr(
+    return linear_fit(moments(resigners, "stress", "satisfaction", EMPLOYER)).selectExpr(
         *EMPLOYER,
         "n AS resigners",
         "mean_x AS avg_stress",

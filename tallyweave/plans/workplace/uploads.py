@@ -64,16 +64,21 @@ def data_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
     return with_costly_column(below, "fields", raw_fields("line")).withColumn("status", status)
 
 
-def good_cells(lines: DataFrame, headers: DataFrame, cells: Mapping[str, str]) -> DataFrame:
-    """``file_id, line_no`` and the cell under each wanted heading, for every good line.
+def line_cells(lines: DataFrame, headers: DataFrame, cells: Mapping[str, str]) -> DataFrame:
+    """The ``data_lines`` with the cell under each wanted heading. Only bad ones keep their text.
 
     ``cells`` maps result columns to headings. Of equal headings the first counts. Absent fields,
     absent columns and missing markers give null.
     """
     places = {f"_{name}": F.array_position("headings", heading) for name, heading in cells.items()}
     fields = {name: F.get("fields", F.col(f"_{name}").cast("int") - 1) for name in cells}
-    good = data_lines(lines, headers.withColumns(places)).where("status = 'good'")
-    return good.select(*FILE, "line_no", *(_cell(f).alias(name) for name, f in fields.items()))
+    return data_lines(lines, headers.withColumns(places)).select(
+        *FILE,
+        "line_no",
+        "status",
+        F.expr("if(status IN ('good', 'empty'), NULL, line) AS line"),
+        *(_cell(field).alias(name) for name, field in fields.items()),
+    )
 
 
 def recode_by_file(cells: DataFrame) -> DataFrame:
@@ -93,22 +98,21 @@ def recode_by_file(cells: DataFrame) -> DataFrame:
 def load_cells(
     lines: DataFrame, cells: Mapping[str, str], required: Sequence[str], output_dir: str
 ) -> DataFrame:
-    """The staged ``good_cells`` of the files that have the ``required`` headings.
+    """The staged ``line_cells`` of the good lines of files that have the ``required`` headings.
 
     The other files are listed in ``skipped_files`` and bad lines go to ``quarantined_lines``.
     """
     headers = stage(file_headers(lines).withColumn("missing_headings", _missing(required)))
     usable = headers.where("size(missing_headings) = 0")
     skipped = headers.where("size(missing_headings) > 0").drop("header_line")
-    bad = data_lines(lines, usable).where("status NOT IN ('good', 'empty')")
-    bad = bad.select(*FILE, "line_no", "status", "line")
-    loaded, *_ = run_together(
+    parsed, _ = run_together(
         lines.sparkSession,
-        lambda: stage(good_cells(lines, usable, cells)),
+        lambda: stage(line_cells(lines, usable, cells)),
         lambda: write_rejects(skipped, f"{output_dir}/skipped_files", "files were passed over"),
-        lambda: write_rejects(bad, f"{output_dir}/quarantined_lines", "lines were quarantined"),
     )
-    return loaded
+    bad = parsed.where("line IS NOT NULL").drop(*cells)
+    write_rejects(bad, f"{output_dir}/quarantined_lines", "lines were quarantined")
+    return parsed.where("status = 'good'").drop("status", "line")
 
 
 def attrition_csv_ingest(

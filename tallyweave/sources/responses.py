@@ -37,8 +37,8 @@ def seed_table(
 
 
 def page_size() -> Column:
-    """The number of items on a page, found by reading a single nested field."""
-    return list_size(_ITEM_FIELDS["track_id"])
+    """A page's ``size``, its number of items, found by reading a single nested field."""
+    return list_size(_ITEM_FIELDS["track_id"]).alias("size")
 
 
 def slim_pages(

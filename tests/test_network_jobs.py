@@ -9,7 +9,12 @@ import pytest
 
 from tallyweave.cli import main
 from tallyweave.plans.music import artists, deliveries, network, playlists
-from tallyweave.plans.music.network_job import Crawls, run_crawl_networks, run_network_job
+from tallyweave.plans.music.network_job import (
+    Crawls,
+    read_crawl,
+    run_crawl_networks,
+    run_network_job,
+)
 from tallyweave.sources.incremental import IncrementalTable
 from tallyweave.sources.responses import seed_table
 from tallyweave.sources.tables import SCHEMAS, read_table
@@ -127,8 +132,9 @@ def test_network_job_writes_everything_and_a_rerun_replaces_it(spark, crawl_dir,
 def test_per_crawl_tables_can_be_read_by_crawl(spark, crawl_dir, tmp_path):
     report = run_crawl_networks(Crawls.read(spark, crawl_dir), str(tmp_path))
     assert_same_rows(rows(report.tables["centrality"]), [(1, *row) for row in CENTRALITY])
-    written = csv_rows(tmp_path / "centrality" / "crawl_block=0")
-    assert [row["crawl_id"] + row["artist_id"] for row in written] == [f"1{a}" for a in "cdabef"]
+    written = read_crawl(spark, report.paths["centrality"], 1).collect()
+    assert [row.artist_id for row in written] == list("cdabef")
+    assert read_crawl(spark, report.paths["edges"], 2).isEmpty()
 
 
 def test_command_line_reads_landed_json_with_other_settings(spark, tmp_path, capsys):

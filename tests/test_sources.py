@@ -75,7 +75,8 @@ def test_files_with_different_headers_are_not_mixed_up(spark, tmp_path):
 
 def test_graphml_pieces_join_into_one_document(spark, tmp_path):
     session = side_session(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"})
-    labels = {f'<"{place}">': name or "" for place, name in enumerate(NAMES)}
+    names = [*NAMES, "\x85\u2028", '<data key="x">', "&\n" * 100_000]
+    labels = {f'<"{place}">': name or "" for place, name in enumerate(names)}
     nodes = session.createDataFrame(list(labels.items()), "id string, label string")
     edges = session.createDataFrame([('<"0">', '<"1">', 3)], ["source", "target", "weight"])
     path = write_graphml(nodes, edges, str(tmp_path / "graph"))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tallyweave.operators import contingency, fourfold
 from tallyweave.operators.scales import ScaleRule, tabulate_low, with_low_flag
 from tallyweave.operators.summaries import histogram, value_shares
-from tallyweave.operators.trend import linear_fit, trend_line
+from tallyweave.operators.trend import linear_fit, moments, pooled, trend_line
 from tests.comparison import rows
 
 # Four counts, and the chi-square, p-value and effect size that they give with the correction.
@@ -115,16 +115,23 @@ def test_a_line_needs_two_distinct_x_values(spark):
     points = [("fit", x, y) for x, y in [(2, 1), (5, 2), (4, 3), (10, 5), (0, 4), (7, None)]]
     points += [("single", 1, 1), ("upright", 3, 1), ("upright", 3, 2)]
     frame = spark.createDataFrame(points, "name string, x int, y int")
-    fits = linear_fit(frame, "x", "y", ["name"]).select("name", "slope", "intercept")
+    segments = moments(frame, "x", "y", ["name"])
+    fits = linear_fit(segments).select("name", "slope", "intercept")
     assert rows(fits) == [
         ("fit", pytest.approx(0.193662, abs=1e-6), pytest.approx(2.186620, abs=1e-6)),
         ("single", None, None),
         ("upright", None, None),
     ]
-    line = trend_line(frame, "x", "y", points=3, by=["name"]).select("name", "x")
+    line = trend_line(segments, "x", "y", points=3, by=["name"]).select("name", "x")
     assert rows(line) == [("fit", 0), ("fit", 5), ("fit", 10)]
 
 
+def test_pooled_moments_stay_accurate_far_from_zero(spark):
+    frame = spark.range(100).selectExpr("id % 7 AS part", "1e8 + id / 100 AS x", "3 + id / 50 AS y")
+    fit = linear_fit(pooled(moments(frame, "x", "y", ["part"]))).first()
+    assert (fit.n, fit.slope) == (100, pytest.approx(2))
+
+
 def test_shares_are_rounded_percentages(spark):
     frame = spark.createDataFrame([("a",)] + [("b",)] * 15, "x string")
     assert rows(value_shares(frame, "x")) == [("a", 1, 6.2), ("b", 15, 93.8)]
