@@ -45,10 +45,7 @@ def local_clustering(graph: Graph) -> DataFrame:
     paired up. A triangle is found once, as a vertex that both ends of an edge point to.
     """
     degrees = stage(graph.with_degrees().vertices.select("id", "degree"))
-    edges = graph.edges
-    for end in ("source", "target"):
-        edges = lookup(edges, degrees.withColumnRenamed("degree", f"{end}_degree"), {end: "id"})
-    upward = edges.selectExpr(
+    upward = graph.edges_with(degrees, "degree").selectExpr(
         "if(source_degree <= target_degree, source, target) AS low",
         "if(source_degree <= target_degree, target, source) AS high",
     )

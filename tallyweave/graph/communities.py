@@ -2,37 +2,49 @@
 
 from __future__ import annotations
 
+import math
 from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyweave.graph.components import describe_groups
+from tallyweave.graph.components import connected_components, describe_groups
 from tallyweave.graph.model import Graph
 from tallyweave.operators.dedup import dedup_last
 from tallyweave.operators.joins import lookup
 from tallyweave.workspace import measured, stage
 
+# After this many passes, merges are chosen by gain per volume of the host. Otherwise all members
+# of a large clique keep asking for the same host, which takes only a few at a time.
+_GREEDY_PASSES = 4
+
 
 def communities(graph: Graph, min_gain: float = 0.02) -> DataFrame:
     """Each vertex's ``community_id``, the smallest id of its community, and ``community_size``.
 
-    Vertices start alone. In each pass, groups join the neighbour that adds most to the weighted
-    modularity and the graph is contracted, so passes get cheaper. Only linked groups merge, which
-    keeps every community connected. Merging ends when all the merges left would together add no
-    more than ``min_gain``. Ties are broken by hashes, so the result is the same on every run.
+    Vertices start alone and linked groups are merged for weighted modularity. Where early merges
+    have misplaced many vertices, those then move on their own, and a community that this cuts
+    apart is split, so every community is connected. Each phase ends when no more than
+    ``min_gain`` is left to win. Ties are broken by hashes, so every run gives the same result.
     """
     volumes, found = measured(
         stage,
-        graph.arcs().groupBy("id").agg(F.sum("weight").alias("volume")),
-        total=F.expr("coalesce(sum(volume), 1)"),
+        graph.with_degrees().vertices.selectExpr("id", "weighted_degree AS volume"),
+        total=F.expr("greatest(sum(volume), 1)"),
     )
-    total = found["total"]
-    links = graph.edges
-    for end in ("source", "target"):
-        links = lookup(links, volumes.withColumnRenamed("volume", f"{end}_volume"), {end: "id"})
-
-    labels = graph.vertices.selectExpr("id", "id AS label")
+    labels = stage(_merged_labels(graph, volumes, found["total"], min_gain))
+    moved = _moved_labels(graph, labels, found["total"], min_gain)
+    if moved is None:
+        return describe_groups(labels, community_id=F.min("id"), community_size=F.count("*"))
+    inside = graph.edges_with(moved, "label").where("source_label = target_label")
+    parts = connected_components(Graph(volumes, inside.select(*graph.edges.columns)).staged())
+    return parts.drop("component_edges").toDF("id", "community_id", "community_size")
+
+
+def _merged_labels(graph: Graph, volumes: DataFrame, total: int, min_gain: float) -> DataFrame:
+    """In each pass groups join their best neighbour and the graph is contracted, so it shrinks."""
+    links = graph.edges_with(volumes, "volume")
+    labels = volumes.selectExpr("id", "id AS label", "volume")
     gain = _gain("source_volume", "target_volume", total)
     for pass_no in count():
         links, found = measured(stage, links, attainable=F.sum(F.greatest(gain, F.lit(0.0))))
@@ -40,9 +52,51 @@ def communities(graph: Graph, min_gain: float = 0.02) -> DataFrame:
             break
         moves = stage(_admitted(_proposals(links.where(gain > 0), total, pass_no), total))
         links = _contracted(links, moves)
-        moved = lookup(labels, moves, {"label": "guest"})
-        labels = moved.selectExpr("id", "coalesce(host, label) AS label")
-    return describe_groups(stage(labels), community_id=F.min("id"), community_size=F.count("*"))
+        moved = lookup(labels, moves.select("guest", "host"), {"label": "guest"})
+        labels = moved.selectExpr("id", "coalesce(host, label) AS label", "volume")
+    return labels
+
+
+def _moved_labels(graph: Graph, labels: DataFrame, total: int, min_gain: float) -> DataFrame | None:
+    """Move all vertices to their best community while that helps; None if it never does."""
+    improved, best = None, -math.inf
+    for sweep in count():
+        choices, found = measured(
+            stage,
+            _choices(graph, labels, total),
+            modularity=F.expr(f"coalesce(sum(fit - pow(volume, 2) / {total}) / {total}, 0)"),
+            attainable=F.expr(f"coalesce(2 * sum(best_fit - fit) / {total}, 0)"),
+        )
+        if found["modularity"] <= best + min_gain / 10:
+            break
+        improved, best = labels if sweep else None, found["modularity"]
+        if found["attainable"] <= min_gain:
+            break
+        labels = choices.select("id", "label", "volume")
+    return improved
+
+
+def _choices(graph: Graph, labels: DataFrame, total: int) -> DataFrame:
+    """Each vertex's best ``label``, and its links beyond chance to that community and its own."""
+    ties = (
+        lookup(graph.arcs(), labels.drop("volume"), {"neighbour": "id"})
+        .selectExpr("id", "label", "weight", "false AS own")
+        .union(labels.selectExpr("id", "label", "0", "true"))
+        .groupBy("id", "label")
+        .agg(F.sum("weight").alias("weight"), F.bool_or("own").alias("own"))
+    )
+    sizes = labels.groupBy("label").agg(F.sum("volume").alias("label_volume"))
+    fit = f"weight - double(volume) * (label_volume - if(own, volume, 0)) / {total}"
+    return (
+        lookup(lookup(ties, sizes, ["label"]), labels.drop("label"), ["id"])
+        .withColumn("fit", F.expr(fit))
+        .groupBy("id", "volume")
+        .agg(
+            F.expr("max_by(label, struct(fit, own, label)) AS label"),
+            F.expr("max(fit) AS best_fit"),
+            F.expr("max(if(own, fit, NULL)) AS fit"),
+        )
+    )
 
 
 def _gain(volume: str, other_volume: str, total: int) -> Column:
@@ -62,8 +116,9 @@ def _proposals(links: DataFrame, total: int, pass_no: int) -> DataFrame:
         "stack(2, source, source_volume, target, target_volume,"
         " target, target_volume, source, source_volume) AS (guest, volume, host, host_volume)",
     )
-    coarse_gain = F.floor(F.log2(_gain("volume", "host_volume", total)) * 4)
-    upward = dedup_last(options, ["guest"], [coarse_gain, "luck"]).where(
+    gain = _gain("volume", "host_volume", total)
+    appeal = gain if pass_no < _GREEDY_PASSES else gain / F.col("host_volume")
+    upward = dedup_last(options, ["guest"], [F.floor(F.log2(appeal) * 4), "luck"]).where(
         f"(floor(log2(volume)), xxhash64({pass_no}, guest))"
         f" < (floor(log2(host_volume)), xxhash64({pass_no}, host))"
     )

@@ -57,10 +57,9 @@ def _labels(graph: Graph, depth: int) -> DataFrame:
 
 
 def _contracted(graph: Graph, labels: DataFrame) -> Graph:
-    edges = graph.edges
-    for end in ("source", "target"):
-        edges = lookup(edges, labels, {end: "id"}).drop(end).withColumnRenamed("label", end)
-    between = edges.where("source != target").selectExpr(
-        "least(source, target) AS source", "greatest(source, target) AS target", "1L AS weight"
+    between = graph.edges_with(labels, "label").where("source_label != target_label").selectExpr(
+        "least(source_label, target_label) AS source",
+        "greatest(source_label, target_label) AS target",
+        "1L AS weight",
     )
     return Graph(labels.selectExpr("label AS id").distinct(), between.distinct())

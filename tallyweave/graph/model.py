@@ -37,6 +37,14 @@ class Graph:
         """The keys of the vertices that have an edge."""
         return self.arcs().select(*self.key).distinct()
 
+    def edges_with(self, values: DataFrame, *names: str) -> DataFrame:
+        """The edges with per-vertex values of both ends: ``source_<name>``, ``target_<name>``."""
+        edges = self.edges
+        for end in ("source", "target"):
+            of_end = values.select(*self.key, *(F.col(n).alias(f"{end}_{n}") for n in names))
+            edges = lookup(edges, of_end, dict(zip([*self.by, end], self.key)))
+        return edges
+
     def with_min_weight(self, min_weight: int) -> Graph:
         """The graph without lighter edges. All vertices stay."""
         return replace(self, edges=self.edges.where(F.col("weight") >= min_weight))

@@ -191,16 +191,22 @@ def test_pairs_within_each_distance_are_close_and_repeatable(spark, monkeypatch)
     assert rows(pairs_within_distance(as_graph(spark, neighbours))) == found
 
 
-def planted_scenes() -> brute_force.Neighbours:
+def planted_scenes(size: int, inside: float, across: float) -> brute_force.Neighbours:
     rng = random.Random(6)
-    chances = {(a, b): 0.4 if a // 25 == b // 25 else 0.01 for a, b in combinations(range(200), 2)}
+    pairs = combinations(range(8 * size), 2)
+    chances = {(a, b): inside if a // size == b // size else across for a, b in pairs}
     return neighbours_of(pair for pair, chance in chances.items() if rng.random() < chance)
 
 
 @pytest.mark.parametrize(
     "neighbours",
-    [SAMPLE, planted_scenes(), neighbours_of((n, n + 1, n + 100) for n in range(150))],
-    ids=["sample", "planted", "sloping chain"],
+    [
+        SAMPLE | neighbours_of(combinations([f"crew{n}" for n in range(50)], 2)),
+        planted_scenes(25, inside=0.4, across=0.01),
+        planted_scenes(50, inside=0.2, across=0.015),
+        neighbours_of((n, n + 1, n + 100) for n in range(150)),
+    ],
+    ids=["sample and clique", "clear scenes", "faint scenes", "sloping chain"],
 )
 def test_communities_are_connected_and_near_louvain(spark, neighbours):
     found = communities(as_graph(spark, neighbours)).collect()
