@@ -1,0 +1,64 @@
+"""Classes of documents that links connect."""
+
+from __future__ import annotations
+
+import math
+from itertools import count
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tallyweave.llm.scratch import materialize
+from tallyweave.operators.joins import lookup
+
+LINKS_PER_TASK = 1 << 20
+
+
+def smallest_reachable(links: DataFrame, total: int, per_task: int = LINKS_PER_TASK) -> DataFrame:
+    """Each ``id`` in ``total`` links ``(left, right)``, with the least id it reaches as ``label``.
+
+    The links are dealt at random into lots of ``per_task``, so a hub burdens no task. Each lot is
+    resolved by union-find, each id joins the largest class that any lot found for it, and the
+    links that still connect two classes go into the next round. A round removes a constant share
+    of the ids, so even a long chain takes only logarithmically many.
+    """
+    labels = None
+    for round_no in count():
+        lots = max(math.ceil(total / per_task), 1)
+        lot = F.pmod(F.xxhash64("left", "right", F.lit(round_no)), F.lit(lots)).alias("lot")
+        dealt = links.select("left", "right", lot).groupBy("lot")
+        merged = dealt.applyInArrow(_union_find, "id BIGINT, label BIGINT, size BIGINT")
+        if lots > 1:
+            best = F.struct("size", F.xxhash64("label", F.lit(round_no)))
+            merged = merged.groupBy("id").agg(F.max_by("label", best).alias("label"))
+        step = materialize(merged.select("id", "label")).rows
+        labels = step if labels is None else materialize(relabelled(labels, step, "label")).rows
+        if lots == 1:
+            return labels
+        between = relabelled(relabelled(links, step, "left"), step, "right").where("left != right")
+        ends = "least(left, right) AS left", "greatest(left, right) AS right"
+        remaining = materialize(between.selectExpr(*ends).distinct())
+        links, total = remaining.rows, remaining.count
+
+
+def relabelled(df: DataFrame, labels: DataFrame, column: str) -> DataFrame:
+    """Replace the ids in ``column`` by their labels, where they have one."""
+    renamed = labels.select("id", F.col("label").alias("_label"))
+    joined = lookup(df, renamed, {column: "id"})
+    return joined.withColumn(column, F.coalesce("_label", column)).drop("_label")
+
+
+def _union_find(links: pa.Table) -> pa.Table:
+    ends = np.concatenate([links["left"].to_numpy(), links["right"].to_numpy()])
+    ids, places = np.unique(ends, return_inverse=True)
+    left, right = places.reshape(2, -1)
+    parent = np.arange(len(ids))
+    while len(left):
+        np.minimum.at(parent, np.maximum(left, right), np.minimum(left, right))
+        while not np.array_equal(grandparent := parent[parent], parent):
+            parent = grandparent
+        left, right = parent[left], parent[right]
+        left, right = left[left != right], right[left != right]
+    return pa.table({"id": ids, "label": ids[parent], "size": np.bincount(parent)[parent]})
