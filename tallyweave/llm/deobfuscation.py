@@ -167,7 +167,7 @@ def _suspicious(words: Words) -> tuple[np.ndarray, np.ndarray]:
     kinds = np.frombuffer(words.data.translate(_KINDS), np.uint8)
     before, kind, after = kinds[:-2], kinds[1:-1], kinds[2:]
     sign_at_letter = (kind == _SIGN) & ((before | after) & _LETTER > 0)
-    inner_sign = (kind == _INNER_SIGN) & (after == _LETTER)
+    inner_sign = (kind == _INNER_SIGN) & ((after == _LETTER) | (before | after == _LETTER | _SIGN))
     thrice = (kind == _LETTER) & (data[:-2] == data[1:-1]) & (data[2:] == data[1:-1])
     marked = np.zeros(len(words), np.bool_)
     odd_bytes = np.flatnonzero(sign_at_letter | inner_sign | thrice) + 1
