@@ -45,7 +45,7 @@ def similar_pairs(
     Sets and odd rows are as in :func:`near_duplicate_classes`, which is the better choice for
     large groups of near copies, since their links are quadratic in number.
     """
-    join = _Join(docs, words, min_percent, tile_sets)
+    join = TiledJoin(docs, words, min_percent, tile_sets)
     apart = join.blocks.withColumn("label", F.col("id"))
     links = join.all_links(_unsettled(apart).rows)
     return links.rows, join.members.toDF("doc_id", "n_shingles", "set_id")
@@ -71,7 +71,7 @@ def near_duplicate_classes(
     each tile, which joins up a group of near copies in linear time. A last pass then tests all
     candidates that still lie in different classes, so no connection is missed.
     """
-    join = _Join(docs, words, min_percent, tile_sets)
+    join = TiledJoin(docs, words, min_percent, tile_sets)
     rows, found = join.blocks.withColumn("label", F.col("id")), []
     while True:
         found.append(join.best_links(rows))
@@ -104,7 +104,7 @@ def without_near_duplicates(
     return kept.select("row.*")
 
 
-class _Join:
+class TiledJoin:
     """The sets of a corpus, dealt into blocks, and the two ways to search those for links."""
 
     def __init__(self, docs: DataFrame, words: int, min_percent: int, tile_sets: int) -> None:
