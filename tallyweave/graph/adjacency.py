@@ -21,6 +21,7 @@ _LOOP_SETTINGS = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.constraintPropagation.enabled": "false",
     "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.requireAllClusterKeysForCoPartition": "false",
 }
 
 
@@ -31,10 +32,13 @@ class Adjacency:
     dealt over all partitions and its value is copied to each. Every vertex also has an arc to
     itself, which carries its value into the next step without a second join.
 
+    With ``frontier_only``, values have a boolean ``fresh``. It is part of the join key, so a value
+    that is not fresh meets no arc but the one to itself.
+
     Use it as a context manager, which releases the cache.
     """
 
-    def __init__(self, graph: Graph) -> None:
+    def __init__(self, graph: Graph, frontier_only: bool = False) -> None:
         if graph.by:
             raise ValueError("this measure takes a single graph")
         self._spark = graph.edges.sparkSession
@@ -61,7 +65,11 @@ class Adjacency:
             salts = F.when(is_hub, partitions).otherwise(1)
             arcs = arcs.withColumn("salt", F.pmod(F.hash("neighbour"), salts))
             self._keys, self._hub_salts = ["id", "salt"], F.sequence(F.lit(0), salts - 1)
+        if frontier_only:
+            served = F.expr("if(own, array(true, false), array(true))")
+            arcs = arcs.withColumn("fresh", F.explode(served))
         placed = in_session(side_session(self._spark, settings), arcs).repartition(*self._keys)
+        self._keys += ["fresh"] if frontier_only else []
         self._arcs = placed.sortWithinPartitions(*self._keys).persist()
 
     def __enter__(self) -> Adjacency:

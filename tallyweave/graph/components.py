@@ -1,22 +1,35 @@
-"""Connected components."""
+"""Connected components, by union-find within bounded lots of edges and contraction between."""
 
 from __future__ import annotations
 
+import math
+import sys
+from itertools import count
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyweave.graph.adjacency import Adjacency
 from tallyweave.graph.model import Graph
 from tallyweave.operators.joins import lookup
+from tallyweave.workspace import measured, stage
+
+# The in-task helper travels with the job, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-STEPS_BEFORE_CONTRACTING = 16
+EDGES_PER_LOT = 1_000_000
 
 
 def connected_components(graph: Graph) -> DataFrame:
     """Each vertex's ``component_id``, its smallest id, with the component's size and edges."""
-    labelled = graph.with_degrees().annotated(_labels(graph, depth=0)).vertices
+    if graph.by:
+        raise ValueError("this measure takes a single graph")
+    alone = graph.with_degrees().vertices.withColumn("label", F.col("id"))
     return describe_groups(
-        labelled,
+        relabelled(alone, smallest_reachable(graph.edges, graph.edges.count()), "label"),
         component_id=F.min("id"),
         component_size=F.count("*"),
         component_edges=F.expr("sum(degree) div 2"),
@@ -29,37 +42,49 @@ def describe_groups(labelled: DataFrame, **aggregates: Column) -> DataFrame:
     return lookup(labelled, groups, ["label"]).select("id", *aggregates)
 
 
-def _labels(graph: Graph, depth: int) -> DataFrame:
-    """Give all vertices of a component the same ``label``, which is one of their ids.
+def smallest_reachable(edges: DataFrame, total: int, per_lot: int = EDGES_PER_LOT) -> DataFrame:
+    """Each ``id`` among the ends of ``total`` edges, with the least id it reaches as ``label``.
 
-    The label with the least hash spreads by one edge per step, which settles a small world in a
-    few steps. Where it does not, the regions of equal label are contracted to single vertices and
-    labelled in turn, so a long chain takes logarithmic rather than linear time.
+    The edges are dealt at random into lots, so a hub burdens no task. Each lot is resolved in a
+    task, each vertex joins the largest class that any lot found for it, and the edges that still
+    connect two classes go into the next round. A round removes a constant share of the vertices,
+    so the number of rounds is logarithmic even for a long chain.
     """
-    updates = [
-        F.expr("min(ranked) AS ranked"),
-        F.expr("min(ranked) < min(if(own, ranked, NULL)) AS fresh"),
-    ]
-    ranked = f"struct(xxhash64({depth}, id) AS hash, id) AS ranked"
-    with Adjacency(graph) as adjacency:
-        spread, settled = adjacency.iterate(
-            adjacency.degrees.selectExpr("id", ranked, "true AS fresh"),
-            lambda messages: messages.where("own OR fresh").groupBy("id").agg(*updates),
-            F.col("fresh"),
-            STEPS_BEFORE_CONTRACTING,
-        )
-    labels = spread.selectExpr("id", "ranked.id AS label")
-    if settled:
-        return labels
-    of_regions = _labels(_contracted(graph, labels).staged(), depth + 1)
-    regions = labels.withColumnRenamed("label", "region")
-    return lookup(regions, of_regions, {"region": "id"}).drop("region")
-
-
-def _contracted(graph: Graph, labels: DataFrame) -> Graph:
-    between = graph.edges_with(labels, "label").where("source_label != target_label").selectExpr(
-        "least(source_label, target_label) AS source",
-        "greatest(source_label, target_label) AS target",
-        "1L AS weight",
-    )
-    return Graph(labels.selectExpr("label AS id").distinct(), between.distinct())
+    labels, schema = None, edges.selectExpr("source AS id", "source AS label", "0L AS size").schema
+    for round_no in count():
+        lots = max(math.ceil(total / per_lot), 1)
+        lot = F.pmod(F.xxhash64("source", "target", F.lit(round_no)), F.lit(lots)).alias("lot")
+        dealt = edges.select("source", "target", lot).groupBy("lot")
+        merged = dealt.applyInArrow(_union_find, schema.toNullable())
+        if lots > 1:
+            best = F.struct("size", F.xxhash64("label", F.lit(round_no)))
+            merged = merged.groupBy("id").agg(F.max_by("label", best).alias("label"))
+        step = stage(merged.select("id", "label"))
+        labels = step if labels is None else stage(relabelled(labels, step, "label"))
+        if lots == 1:
+            return labels
+        moved = relabelled(relabelled(edges, step, "source"), step, "target")
+        ends = "least(source, target) AS source", "greatest(source, target) AS target"
+        between = moved.where("source != target").selectExpr(*ends).distinct()
+        edges, found = measured(stage, between, total=F.count("*"))
+        total = found["total"]
+
+
+def relabelled(df: DataFrame, labels: DataFrame, column: str) -> DataFrame:
+    """Replace the ids in ``column`` by their labels, where they have one."""
+    joined = lookup(df, labels.select("id", F.col("label").alias("_label")), {column: "id"})
+    return joined.withColumn(column, F.coalesce("_label", column)).drop("_label")
+
+
+def _union_find(edges: pa.Table) -> pa.Table:
+    ends = pa.chunked_array(edges["source"].chunks + edges["target"].chunks)
+    ids = pc.unique(ends).sort()
+    left, right = pc.index_in(ends, ids).to_numpy().reshape(2, -1)
+    parent = np.arange(len(ids), dtype=left.dtype)
+    while len(left):
+        np.minimum.at(parent, np.maximum(left, right), np.minimum(left, right))
+        while not np.array_equal(grandparent := parent[parent], parent):
+            parent = grandparent
+        left, right = parent[left], parent[right]
+        left, right = left[left != right], right[left != right]
+    return pa.table({"id": ids, "label": ids.take(parent), "size": np.bincount(parent)[parent]})

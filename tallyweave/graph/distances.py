@@ -23,10 +23,10 @@ def with_distances(graph: Graph, origins: DataFrame) -> Graph:
         F.expr("coalesce(max(if(own, paths, NULL)), sum(paths)) AS paths"),
         F.expr("NOT bool_or(own) AS fresh"),
     ]
-    with Adjacency(graph) as adjacency:
+    with Adjacency(graph, frontier_only=True) as adjacency:
         reached, _ = adjacency.iterate(
             origins.selectExpr("id", "0 AS distance", "1D AS paths", "true AS fresh"),
-            lambda messages: messages.where("own OR fresh").groupBy("id").agg(*updates),
+            lambda messages: messages.groupBy("id").agg(*updates),
             F.col("fresh"),
         )
     found = reached.selectExpr("id", "distance", "paths AS shortest_paths")
@@ -49,14 +49,14 @@ def pairs_within_distance(graph: Graph, sketch_bits: int = SKETCH_BITS) -> DataF
     size = "if(sketch = previous, 0, hll_sketch_estimate(hll_union(sketch, sketch)))"
 
     def widen(messages: DataFrame) -> DataFrame:
-        return messages.where("own OR fresh").groupBy("id").agg(*merged).selectExpr(
+        return messages.groupBy("id").agg(*merged).selectExpr(
             "id",
             "sketch",
             "sketch != previous AS fresh",
             f"array_append(sizes, greatest({size}, array_max(sizes))) AS sizes",
         )
 
-    with Adjacency(graph) as adjacency:
+    with Adjacency(graph, frontier_only=True) as adjacency:
         alone = F.hll_sketch_agg(F.xxhash64("id"), sketch_bits).alias("sketch")
         start = adjacency.degrees.where("degree > 0").groupBy("id").agg(alone)
         balls, _ = adjacency.iterate(
