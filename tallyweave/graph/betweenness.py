@@ -1,43 +1,53 @@
 """Betweenness centrality: how often a vertex lies on the shortest paths between others.
 
-The work is one breadth-first search per source vertex, so it is the sources that are spread over
-the cluster. A graph whose edge count has been checked against ``MAX_TASK_EDGES`` is copied to the
-tasks that share its sources. A larger one stays partitioned and is searched level by level with
-joins. Both ways give the same values. Pass a staged graph, as it is read several times.
+Graphs of every size get the same plan. Components are labelled and hanging trees are folded away,
+as their paths can be counted by formula. What is left of a component is cut two ways: its edges
+into *parts* of bounded size, and its sources into *shards*. A task searches one part from one
+shard. Parts then exchange what they found at the vertices they share and search again, until
+nothing changes. Pass a staged graph, as it is read several times.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
 from dataclasses import replace
-from functools import reduce
 
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyweave.graph import brandes
-from tallyweave.graph.adjacency import Adjacency
 from tallyweave.graph.model import Graph
+from tallyweave.graph.reduction import reduced
 from tallyweave.operators.joins import lookup
-from tallyweave.workspace import checkpoint, measured, shuffle_partitions
+from tallyweave.workspace import checkpoint, measured, shuffle_partitions, stage
 
 # The helper travels with the job, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(brandes)
 
-MAX_TASK_EDGES = 3_000_000
-SAMPLED_SOURCES = 2048
-ROWS_PER_PARTITION = 5_000_000
+EDGES_PER_PART = 500_000
+SOURCES_PER_SHARED_PART = 8
+TASKS_PER_PARTITION = 4
 
-# A shard has to do this much to be worth a task and its own copy of the graph.
-MIN_EDGE_VISITS_PER_SHARD = 3_000_000
+# A shard has to do this much to be worth a task and its own copy of a part.
+MIN_EDGE_VISITS_PER_SHARD = 1_000_000
 MIN_SOURCES_PER_SHARD = 256
 
-SourcePicker = Callable[[Column], Column]
+FIRST_SAMPLE = 2048
+REPLICATES = 16
+STANDARD_ERRORS = 4
 
 # Decimals add up to the same total in any order, so reruns agree to the last digit.
-_TOTAL_DEPENDENCY = "double(sum(CAST(dependency AS DECIMAL(38, 18)))) AS dependency"
+_TOTAL_DEPENDENCY = "double(sum(CAST(dependency AS DECIMAL(38, 16)))) AS dependency"
+_CELLS = f"ARRAY<STRUCT<{', '.join(f'{name}: DOUBLE' for name in brandes.CELL)}>>"
+_COMBINED_CELLS = f"""
+    aggregate(sort_array(collect_list(cells)), CAST(array() AS {_CELLS}), (so_far, more) ->
+        zip_with(so_far, more, (a, b) -> if(a IS NULL OR b IS NULL, coalesce(a, b), struct(
+            least(a.distance, b.distance) AS distance,
+            if(a.distance > b.distance, 0, a.paths) + if(b.distance > a.distance, 0, b.paths)
+                AS paths,
+            a.owed + b.owed AS owed,
+            greatest(a.weight, b.weight) AS weight)))) AS cells"""
 
 
 def with_betweenness(graph: Graph, normalized: bool = True) -> Graph:
@@ -46,135 +56,166 @@ def with_betweenness(graph: Graph, normalized: bool = True) -> Graph:
     It sums, over pairs of other vertices, the share of their shortest paths that pass through the
     vertex. ``normalized`` divides by the number of such pairs, connected or not.
     """
-    return _annotated(graph, _dependencies(graph, lambda _: F.lit(True)), 1.0, normalized)
+    return _annotated(graph, *_dependencies(_core(graph), math.inf), normalized)
 
 
-def with_estimated_betweenness(graph: Graph, sources: int = SAMPLED_SOURCES) -> Graph:
+def with_estimated_betweenness(
+    graph: Graph, sources: int = FIRST_SAMPLE, absolute: float = 0.01, relative: float = 0.1
+) -> Graph:
     """The graph with normalised ``betweenness`` estimated from a sample of sources.
 
-    The cost is linear in the size of the graph (Brandes and Pich 2007), and the standard error of
-    a value b is at most sqrt(b / sources). The sample is the connected vertices with the least
-    hashes, so it is the same on every run, and the result is exact if that is all of them.
+    Trees and components of at most ``sources`` vertices are exact. Of a larger component about
+    that many vertices are drawn by hash, in proportion to their mass (Brandes and Pich 2007). They
+    are dealt into ``REPLICATES`` groups, whose spread gives a standard error. The sample is doubled
+    until ``STANDARD_ERRORS`` of them are within ``absolute`` plus ``relative`` of every value, and
+    within ``relative`` of each component's sum.
     """
     if graph.by:
         raise ValueError("this measure takes a single graph")
-    hashes, found = measured(
-        checkpoint, graph.endpoints().select(F.xxhash64("id").alias("hash")), all=F.count("*")
-    )
-    cut, sampled = hashes.orderBy("hash").limit(sources).agg(F.max("hash"), F.count("*")).first()
-    dependencies = _dependencies(graph, lambda vertex: F.xxhash64(vertex) <= F.lit(cut), sources)
-    return _annotated(graph, dependencies, found["all"] / max(sampled, 1), normalized=True)
-
-
-def _annotated(graph: Graph, dependencies: DataFrame, scale: float, normalized: bool) -> Graph:
-    totals = dependencies.groupBy(*graph.key).agg(F.expr(_TOTAL_DEPENDENCY))
-    ordered_pairs = F.col("dependency") * scale
+    core, n = _core(graph), graph.vertices.count()
+    while True:
+        vertices, dependencies = _dependencies(core, sources)
+        sampled = vertices.where("replicates > 1").select("component").distinct()
+        parts = lookup(dependencies, sampled, ["component"], "left_semi")
+        too_rough = _too_rough(parts, "id", absolute * (n - 1) * (n - 2), relative).union(
+            _too_rough(parts, "component", 0, relative)
+        )
+        if too_rough.isEmpty():
+            return _annotated(graph, vertices, dependencies, normalized=True)
+        sources *= 2
+
+
+def _joint_id(graph: Graph, column: str) -> Column:
+    """Separate graphs are searched as one whose vertices carry their graph's key."""
+    return F.to_json(F.struct(*graph.by, F.col(column).alias("id"))) if graph.by else F.col(column)
+
+
+def _core(graph: Graph) -> Graph:
+    return reduced(graph.edges.select([_joint_id(graph, e).alias(e) for e in ("source", "target")]))
+
+
+def _annotated(
+    graph: Graph, vertices: DataFrame, dependencies: DataFrame, normalized: bool
+) -> Graph:
+    # A vertex separates each branch that hangs from it from the others and from all the rest.
+    in_trees = vertices.selectExpr("id", "(mass - 1) * (2 * size - mass - 1) - squares")
+    parts = dependencies.select("id", "dependency").union(in_trees)
+    totals = parts.groupBy(F.col("id").alias("joint_id")).agg(F.expr(_TOTAL_DEPENDENCY))
+    counted = graph.with_vertex_count().vertices
+    joined = counted.join(totals, _joint_id(graph, "id") == F.col("joint_id"), "left")
+    ordered_pairs = F.zeroifnull("dependency")
     all_pairs = F.expr("greatest((vertex_count - 1D) * (vertex_count - 2D), 1D)")
     value = F.least(ordered_pairs / all_pairs, F.lit(1.0)) if normalized else ordered_pairs / 2
-    vertices = graph.with_vertex_count().annotated(totals, dependency=0.0).vertices
-    scored = vertices.withColumn("betweenness", value).drop("dependency", "vertex_count")
+    scored = joined.withColumn("betweenness", value).drop("joint_id", "dependency", "vertex_count")
     return replace(graph, vertices=scored)
 
 
-def _dependencies(graph: Graph, picked: SourcePicker, sources: int | None = None) -> DataFrame:
-    """Parts of each vertex's dependency, from whichever way suits the size of its graph."""
-    most_tasks = shuffle_partitions(graph.edges.sparkSession)
-    fits = F.col("edge_count") <= MAX_TASK_EDGES
-    sizes, found = measured(
-        checkpoint,
-        _sizes(graph, sources, most_tasks),
-        too_large=F.count_if(~fits),
-        shards=F.sum(F.when(fits, F.col("shards"))),
-        copies=F.sum(F.when(fits, F.expr("shards * edge_count"))),
+def _too_rough(parts: DataFrame, key: str, absolute: float, relative: float) -> DataFrame:
+    """The keys whose sums are not precise enough. Replicate 0 is of sources that were certain."""
+    replicates = parts.groupBy(key, "replicate").agg(F.expr(_TOTAL_DEPENDENCY))
+    drawn = F.expr("if(replicate > 0, dependency, 0)")
+    variance = (REPLICATES * F.sum(drawn * drawn) - F.pow(F.sum(drawn), 2)) / (REPLICATES - 1)
+    allowed = (absolute + relative * F.sum("dependency")) / STANDARD_ERRORS
+    return replicates.groupBy(key).agg((variance > allowed * allowed).alias("rough")).where("rough")
+
+
+def _dependencies(core: Graph, sources: float) -> tuple[DataFrame, DataFrame]:
+    """The planned vertices, and their ``dependency`` on each ``replicate`` of the sources."""
+    most_tasks = shuffle_partitions(core.edges.sparkSession)
+    wave = F.expr(f"shard div greatest({TASKS_PER_PARTITION * most_tasks} div parts, 1)")
+    vertices, found = measured(
+        stage,
+        _planned(core, sources, most_tasks),
+        last_wave=F.max(wave),
+        tasks=F.sum(F.expr("if(id = component, parts * shards, 0)")),
     )
-    edges = lookup(graph.edges, sizes, graph.by)
-    small = edges.where(fits)
-    # Few tasks hold the edges of a small graph, too few to make all of its copies.
-    if (copiers := math.ceil((found["copies"] or 0) / ROWS_PER_PARTITION)) > 1:
-        small = small.repartition(min(copiers, most_tasks), "source", "target", *graph.by)
-    dependencies = _search_in_tasks(small, graph.by, picked, min(found["shards"] or 1, most_tasks))
-    if not found["too_large"]:
-        return dependencies
-    return dependencies.unionByName(_search_with_joins(edges.where(~fits), graph.by, picked))
-
-
-def _sizes(graph: Graph, sources: int | None, most_shards: int) -> DataFrame:
-    """Each graph's ``edge_count``, and the number of ``shards`` among which to deal its sources."""
-    searches = F.least(F.approx_count_distinct("source", rsd=0.2), F.lit(sources))
-    for_a_task = F.try_divide(F.lit(MIN_EDGE_VISITS_PER_SHARD), F.count("*"))
-    shards = F.ceil(searches / F.greatest(for_a_task, F.lit(MIN_SOURCES_PER_SHARD)))
-    return graph.edges.groupBy(*graph.by).agg(
-        F.count("*").alias("edge_count"),
-        F.least(shards, F.lit(most_shards)).cast("int").alias("shards"),
+    described = vertices.withColumn("end", F.struct(*brandes.END))
+    targets = lookup(core.edges, described.selectExpr("id", "end AS far_end"), {"target": "id"})
+    copies = lookup(targets, described.drop("shard"), {"source": "id"}).selectExpr(
+        "component",
+        "explode(sequence(0L, shards - 1)) AS shard",
+        "floor(anchor * parts) AS part",
+        "parts",
+        "end AS source",
+        "far_end AS target",
     )
-
-
-def _search_in_tasks(
-    edges: DataFrame, by: tuple[str, ...], picked: SourcePicker, tasks: int
-) -> DataFrame:
-    copies = edges.select(
-        *by,
-        "source",
-        "target",
-        picked(F.col("source")).alias("source_picked"),
-        picked(F.col("target")).alias("target_picked"),
-        "shards",
-        F.expr("explode(sequence(0, shards - 1)) AS shard"),
+    replicates = vertices.where("id = component").select("component", "replicates")
+    tasks, totals = min(found["tasks"] or 1, most_tasks), None
+    # Waves only bound what is held at a time; every shard is in exactly one.
+    for wave_no in range((found["last_wave"] or 0) + 1):
+        settled = _search_until_settled(copies.where(wave == wave_no).drop("parts"), tasks)
+        parts = lookup(settled, replicates, ["component"]).selectExpr(
+            "component", "id", "shard % replicates AS replicate", "dependency"
+        )
+        if totals is not None:
+            summed = totals.union(parts).groupBy("component", "id", "replicate")
+            parts = checkpoint(summed.agg(F.expr(_TOTAL_DEPENDENCY)))
+        totals = parts
+    return vertices, totals
+
+
+def _planned(core: Graph, sources: float, most_tasks: int) -> DataFrame:
+    """The vertices with their component's ``size``, ``parts`` and ``shards``, and their own role.
+
+    A source has a ``weight``, a ``shard`` and a ``slot`` in it; other vertices have slot -1.
+    """
+    spans = core.arcs().groupBy("id").agg(
+        F.expr("count(*) AS arcs"), F.expr("min(anchor) AS low"), F.expr("max(anchor) AS high")
+    )
+    vertices = core.vertices.join(spans, "id", "left")
+    searches = F.least(F.count("arcs"), F.lit(sources))
+    for_a_task = F.try_divide(F.lit(2 * MIN_EDGE_VISITS_PER_SHARD), F.sum("arcs"))
+    worthwhile = F.least(
+        searches / F.greatest(for_a_task, F.lit(MIN_SOURCES_PER_SHARD)), F.lit(most_tasks)
     )
-    first_task = F.pmod(F.hash(*by), F.lit(tasks)) if by else F.lit(0)
-    placed = copies.withColumn("task", (first_task + F.col("shard")) % tasks)
-    schema = edges.selectExpr(*by, "source AS id", "0D AS dependency").schema
-    return (
-        placed.repartitionById(tasks, "task")
-        .groupBy("task", *by)
-        .applyInArrow(lambda shard: brandes.shard_dependencies(shard, by), schema)
+    parts = F.ceil(F.sum("arcs") / (2 * EDGES_PER_PART))
+    wanted = F.when(parts > 1, searches / SOURCES_PER_SHARED_PART).otherwise(worthwhile)
+    replicates = F.when(F.count("arcs") > sources, REPLICATES + 1).otherwise(1)
+    components = vertices.groupBy("component").agg(
+        F.count("*").alias("size"),
+        parts.alias("parts"),
+        replicates.alias("replicates"),
+        (F.ceil(wanted / replicates) * replicates).alias("shards"),
     )
 
+    chance = F.when(F.col("replicates") > 1, F.lit(sources) * F.col("mass") / F.col("size"))
+    is_source = "arcs > 0 AND shiftrightunsigned(xxhash64(id), 11) / pow(2, 53) < chance"
+    replicate = f"if(chance < 1, 1 + pmod(hash(id), {REPLICATES}), 0)"
+    shard = f"{replicate} + replicates * pmod(hash(id, id), shards div replicates)"
+    drawn = (
+        lookup(vertices, components, ["component"])
+        .withColumn("chance", F.least(chance, F.lit(1.0)))
+        .selectExpr(
+            "* EXCEPT (arcs, low, high, chance)",
+            "floor(low * parts) < floor(high * parts) AS shared",
+            "mass / chance AS weight",
+            f"if({is_source}, {shard}, NULL) AS shard",
+        )
+    )
+    peers = Window.partitionBy("component", "shard", F.expr("if(shard IS NULL, id, NULL)"))
+    slot = F.when(F.isnull("shard"), 0).otherwise(F.row_number().over(peers.orderBy("id"))) - 1
+    return drawn.withColumn("slot", slot)
 
-def _search_with_joins(edges: DataFrame, by: tuple[str, ...], picked: SourcePicker) -> DataFrame:
-    # Separate graphs are searched as one whose vertices carry their graph's key.
-    ends = [F.struct(*by, F.col(end).alias("id")).alias(end) for end in ("source", "target")]
-    joint = edges.select(*ends, "weight")
-    vertices = joint.selectExpr("explode(array(source, target)) AS id").distinct()
-    with Adjacency(Graph(vertices, joint)) as adjacency:
-        origins = adjacency.degrees.where(picked(F.col("id.id")))
-        capacity = ROWS_PER_PARTITION * shuffle_partitions(edges.sparkSession)
-        batches = math.ceil(origins.count() * adjacency.vertex_count / capacity)
-        totals = adjacency.degrees.selectExpr("id", "0D AS dependency")
-        # Every source is in exactly one batch; batches only bound the rows held at a time.
-        for batch in range(batches):
-            starts = origins.where(F.pmod(F.hash("id"), F.lit(batches)) == batch)
-            parts = _accumulate(adjacency, _search_levels(adjacency, starts))
-            summed = reduce(DataFrame.union, parts, totals).groupBy("id")
-            totals = checkpoint(summed.agg(F.expr(_TOTAL_DEPENDENCY)))
-    return totals.select("id.*", "dependency")
-
-
-def _search_levels(adjacency: Adjacency, starts: DataFrame) -> list[DataFrame]:
-    """Per distance, the vertices that far from each ``origin`` and their shortest ``paths``."""
-    levels = [starts.selectExpr("id AS origin", "id", "1D AS paths")]
+
+def _search_until_settled(copies: DataFrame, tasks: int) -> DataFrame:
+    """Search every part from every shard, again and again while the shared vertices change."""
+    keys = ["component", "shard", "part"]
+    nothing_known = copies.limit(0).selectExpr(
+        *keys, "component AS id", f"CAST(NULL AS {_CELLS}) AS cells"
+    )
+    schema = nothing_known.selectExpr(*keys, "id", "0D AS dependency", "cells").schema.toNullable()
+    task = F.pmod(F.hash("component", "part") + F.col("shard"), F.lit(tasks)).cast("int")
+    known, checksum = nothing_known, None
     while True:
-        arrivals = adjacency.send(levels[-1]).groupBy("origin", "id")
-        reached = arrivals.agg(F.expr("sum(paths) AS paths"), F.expr("bool_or(own) AS seen"))
-        reached = reached.where("NOT seen").drop("seen")
-        # In an undirected graph a step leads back by one level at most.
-        if len(levels) > 1:
-            reached = reached.join(levels[-2], ["origin", "id"], "left_anti")
-        level, found = measured(checkpoint, reached, rows=F.count("*"))
-        if not found["rows"]:
-            return levels
-        levels.append(level)
-
-
-def _accumulate(adjacency: Adjacency, levels: list[DataFrame]) -> list[DataFrame]:
-    """Walk back from the farthest level, handing each vertex's dependency to its predecessors."""
-    parts = []
-    farther = levels[-1].selectExpr("*", "0D AS dependency")
-    for level in reversed(levels[1:-1]):
-        shares = farther.selectExpr("origin", "id", "(1 + dependency) / paths AS share")
-        received = adjacency.send(shares).groupBy("origin", "id").agg(F.expr("sum(share) AS share"))
-        joined = level.join(received, ["origin", "id"], "left")
-        dependency = "paths * coalesce(share, 0) AS dependency"
-        farther = checkpoint(joined.selectExpr("origin", "id", "paths", dependency))
-        parts.append(farther.select("id", "dependency"))
-    return parts
+        rows = copies.unionByName(known, allowMissingColumns=True).withColumn("task", task)
+        placed = rows.repartitionById(tasks, "task").groupBy("task", *keys)
+        found, now = measured(
+            checkpoint,
+            placed.applyInArrow(brandes.search_part, schema),
+            checksum=F.expr("bit_xor(if(cells IS NULL, NULL, xxhash64(id, shard, part, cells)))"),
+        )
+        if now["checksum"] == checksum:
+            return found.drop("cells")
+        gathered = found.where("cells IS NOT NULL").groupBy("component", "shard", "id")
+        combined = gathered.agg(F.collect_list("part").alias("part"), F.expr(_COMBINED_CELLS))
+        known, checksum = combined.withColumn("part", F.explode("part")), now["checksum"]

@@ -2,80 +2,107 @@
 
 from __future__ import annotations
 
+from itertools import count
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+# How each end of an edge is described.
+END = ("id", "mass", "weight", "shard", "slot", "shared")
+# What is known of a vertex per source: how far away it is, by how many shortest paths, what the
+# vertices beyond owe it per path, and the weight of the source.
+CELL = ("distance", "paths", "owed", "weight")
+
 # A search keeps a few words per arc and source, so past this size it takes 8 sources and not 64.
-_MANY_ARCS = 600_000
+_MANY_ARCS = 300_000
 
 
-def shard_dependencies(edges: pa.Table, by: tuple[str, ...]) -> pa.Table:
-    """Each vertex's ``dependency``, summed over one shard of a graph's picked sources.
+def search_part(rows: pa.Table) -> pa.Table:
+    """Search one part's edges from one shard's sources: each vertex's ``dependency`` and ``cells``.
 
-    ``edges`` is the graph, with whether each end is picked, its ``shard`` and all its ``shards``.
+    ``rows`` are the edges, and the known cells of the vertices shared with other parts. Such a
+    vertex passes on only what is known of it. What reaches it here goes to a double, its *inlet*,
+    and is returned to be combined with what the other parts find.
     """
-
-    def both_ends(suffix: str) -> pa.ChunkedArray:
-        return pa.chunked_array(edges[f"source{suffix}"].chunks + edges[f"target{suffix}"].chunks)
-
-    # Sorted ids give every shard the same numbering, whatever order its edges arrived in.
-    ids = pc.unique(both_ends("")).sort()
-    tails = pc.index_in(both_ends(""), ids).to_numpy().astype(np.intp)
-    picked = np.zeros(len(ids), dtype=bool)
-    picked[tails] = both_ends("_picked").to_numpy()
-    share = slice(edges["shard"][0].as_py(), None, edges["shards"][0].as_py())
-
-    totals = _dependencies(tails, np.roll(tails, len(edges)), picked, share)
-    between = np.flatnonzero(totals)
-    keys = {name: pa.repeat(edges[name][0], len(between)) for name in by}
-    return pa.table({**keys, "id": ids.take(between), "dependency": totals[between]})
-
-
-def _dependencies(
-    tails: np.ndarray, heads: np.ndarray, picked: np.ndarray, share: slice
-) -> np.ndarray:
-    """Leaves are never searched: all their paths are those of their neighbour, one step longer."""
-    n = len(picked)
-    is_leaf = np.bincount(tails, minlength=n) == 1
-    leaves = np.bincount(heads, is_leaf[tails], n)
-    picked_leaves = np.bincount(heads, (is_leaf & picked)[tails], n)
-    stands_for = picked + picked_leaves
-
-    inner = ~is_leaf[tails] & ~is_leaf[heads]
-    tails, heads = tails[inner], heads[inner]
-    neighbours = heads[np.lexsort((heads, tails))]
-    degree = np.bincount(tails, minlength=n)
+    edges, known = rows.filter(rows["source"].is_valid()), rows.filter(rows["id"].is_valid())
+    ends = pa.concat_arrays(edges["source"].chunks + edges["target"].chunks)
+    # Sorted ids and arcs make the sums independent of the order in which rows arrive.
+    ids = pc.unique(ends.field("id")).sort()
+    tails, n = pc.index_in(ends.field("id"), ids).to_numpy().astype(np.intp), len(ids)
+    described = ends.take(np.unique(tails, return_index=True)[1])
+    mass, weight, shard, slot, shared = (np.asarray(described.field(name)) for name in END[1:])
+    slot = np.where(shard == rows["shard"][0].as_py(), slot, -1)
+    heads = np.where(shared, n - 1 + np.cumsum(shared), np.arange(n))[np.roll(tails, len(edges))]
+    arcs = np.bincount(tails, minlength=n + shared.sum()), heads[np.lexsort((heads, tails))]
+
+    width, lists = 64 if len(tails) <= _MANY_ARCS else 8, known["cells"].combine_chunks()
+    row = lists.value_parent_indices().to_numpy()
+    place = np.arange(len(row)) - np.searchsorted(row, row)
+    slots = max(slot.max(), place.max(initial=-1)) + 1
+    cells = _blank_cells(shared.sum(), -(-slots // width) * width)
+    owner = pc.index_in(known["id"], ids.filter(shared)).to_numpy()[row]
+    cells[:, owner, place] = [field.to_numpy() for field in lists.flatten().flatten()]
 
     totals = np.zeros(n)
-    sources = np.flatnonzero(~is_leaf & (stands_for > 0))[share]
-    width = 64 if len(neighbours) <= _MANY_ARCS else 8
-    for start in range(0, len(sources), width):
-        batch = sources[start : start + width]
-        dependency = _walk_back(*_search(batch, width, degree, neighbours), leaves)[:, : len(batch)]
-        own = batch, np.arange(len(batch))
-        totals[batch] += picked_leaves[batch] * (dependency[own] - 1)
-        dependency[own] = 0
-        totals += dependency @ stands_for[batch]
-    return totals
+    for first in range(0, slots, width):
+        is_source = slot // width == first // width
+        entries, batch = np.flatnonzero(shared | is_source), cells[:, :, first : first + width]
+        told, columns = _blank_cells(len(entries), width), slot[is_source] - first
+        told[:, shared[entries]] = batch
+        told[:, is_source[entries], columns] = np.broadcast_arrays(0, 1, 0, weight[is_source])
+        paths, inlet_distance, levels = _search(entries, told[0], told[1], *arcs, n)
+
+        per_path = np.zeros_like(paths)
+        per_path[:n] = (mass * ~shared)[:, None] / np.maximum(paths[:n], 1)
+        distance, all_paths, owed, _ = told[:, shared[entries]]
+        beyond = mass[shared, None] / np.maximum(all_paths, 1) + owed
+        per_path[n:] = beyond * (inlet_distance == distance)
+        gained = _walk_back(per_path, levels)[:n]
+        gained[is_source, columns] = 0
+        totals += np.einsum("vs,vs,s->v", paths[:n], gained, told[3].max(0))
+        batch[:] = np.broadcast_arrays(inlet_distance, paths[n:], gained[shared], told[3].max(0))
+
+    found = pa.StructArray.from_arrays([field[:, :slots].ravel() for field in cells], CELL)
+    list_bounds = np.append(0, np.cumsum(shared)) * slots
+    lists = pa.ListArray.from_arrays(list_bounds, found, mask=pa.array(~shared))
+    keys = {name: pa.repeat(rows[name][0], n) for name in ("component", "shard", "part")}
+    result = pa.table({**keys, "id": ids, "dependency": totals, "cells": lists})
+    return result.filter(shared | (totals > 0))
+
+
+def _blank_cells(vertices: int, slots: int) -> np.ndarray:
+    cells = np.zeros((len(CELL), vertices, slots))
+    cells[0] = np.inf
+    return cells
 
 
 def _search(
-    sources: np.ndarray, width: int, degree: np.ndarray, neighbours: np.ndarray
-) -> tuple[np.ndarray, list[tuple[np.ndarray, np.ndarray]]]:
-    """Search from up to ``width`` sources at once, each one a bit (Then et al. 2014).
-
-    Gives the shortest paths per vertex and source, and for each distance the steps that they
-    take, as pairs of cells ``vertex * width + source``.
+    entries: np.ndarray,
+    distance: np.ndarray,
+    entering: np.ndarray,
+    degree: np.ndarray,
+    neighbours: np.ndarray,
+    first_inlet: int,
+) -> tuple[np.ndarray, np.ndarray, list[tuple[np.ndarray, np.ndarray]]]:
+    """Search for many sources at once, each one a bit (Then et al. 2014).
+
+    The ``entering`` paths join in at the ``entries`` when their ``distance`` comes up. Gives the
+    shortest paths per vertex and source, the distances of the inlets, and for each distance the
+    steps that paths take, as pairs of cells ``vertex * width + source``.
     """
-    list_end = np.cumsum(degree)
+    width, list_end = distance.shape[1], np.cumsum(degree)
     paths = np.zeros((len(degree), width))
-    paths[sources, np.arange(len(sources))] = 1
-    seen = np.zeros(len(degree), dtype=f"<u{width // 8}")
-    seen[sources] = [1 << place for place in range(len(sources))]
-    arrived, cells, levels = seen.copy(), paths.ravel(), []
+    paths[entries] = entering
+    reach = np.full((len(degree) - first_inlet, width), np.inf)
+    seen, arrived = np.zeros((2, len(degree)), f"<u{width // 8}")
+    cells, levels, last = paths.ravel(), [], distance[distance < np.inf].max(initial=0)
 
-    while len(frontier := np.flatnonzero(arrived)):
+    for level in count():
+        arrived[entries] |= np.packbits(distance == level, bitorder="little").view(seen.dtype)
+        seen |= arrived
+        if not len(frontier := np.flatnonzero(arrived)) and level >= last:
+            return paths, reach, levels
         fan_out = degree[frontier]
         tails = np.repeat(frontier, fan_out)
         slots = np.arange(len(tails)) + np.repeat(list_end[frontier] - np.cumsum(fan_out), fan_out)
@@ -88,20 +115,15 @@ def _search(
         arc, source = bits // width, bits & (width - 1)
         parents, children = (tails * width)[arc] + source, (heads * width)[arc] + source
         np.add.at(cells, children, cells[parents])
+        reach.flat[children[children >= first_inlet * width] - first_inlet * width] = level + 1
         levels.append((parents, children))
-
         arrived[frontier] = 0
         np.bitwise_or.at(arrived, heads, pioneers)
-        seen |= arrived
-    return paths, levels
 
 
-def _walk_back(
-    paths: np.ndarray, levels: list[tuple[np.ndarray, np.ndarray]], leaves: np.ndarray
-) -> np.ndarray:
-    """The dependency per vertex and source: the vertex's leaves and its share of all beyond it."""
-    per_path = (1 + leaves)[:, None] / np.maximum(paths, 1)
+def _walk_back(per_path: np.ndarray, levels: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+    """What each vertex is owed per path, if every vertex starts by owing ``per_path``."""
     owed = per_path.flatten()
     for parents, children in reversed(levels):
         np.add.at(owed, parents, owed[children])
-    return paths * (owed.reshape(paths.shape) - per_path) + (paths > 0) * leaves[:, None]
+    return owed.reshape(per_path.shape) - per_path

@@ -1,0 +1,63 @@
+"""Shrinking graphs to what a search for shortest paths really has to visit."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tallyweave.graph.components import smallest_reachable
+from tallyweave.graph.model import Graph
+from tallyweave.workspace import measured, run_together, stage
+
+# Leaves are peeled again for as long as a round takes this share of the edges.
+WORTHWHILE_PEELING = 0.3
+
+
+def reduced(edges: DataFrame) -> Graph:
+    """Label the components of some edges and fold hanging trees into the vertices they hang from.
+
+    Every end of an edge is a vertex with its ``component``, its ``mass`` (itself and all that was
+    folded into it) and ``squares``, the summed squared masses of the branches that were folded
+    into it. The edges are those left, each with an ``anchor`` in [0, 1) that depends only on its
+    less connected end. Cutting by anchor thus scatters the edges of hubs and keeps the others'
+    together (Xie et al. 2014).
+    """
+    total = edges.count()
+    labels, (marked, leaves) = run_together(
+        edges.sparkSession, lambda: smallest_reachable(edges, total), lambda: _mark_leaves(edges)
+    )
+    vertices = labels.selectExpr("id", "label AS component", "1D AS mass", "0D AS squares")
+    while True:
+        vertices, edges = _folded(vertices, marked), marked.where("leaf IS NULL")
+        if leaves == total or leaves < WORTHWHILE_PEELING * total:
+            return Graph(vertices, edges.select("source", "target", "anchor"))
+        total -= leaves
+        vertices, (marked, leaves) = run_together(
+            edges.sparkSession, lambda: stage(vertices), lambda: _mark_leaves(edges)
+        )
+
+
+def _mark_leaves(edges: DataFrame) -> tuple[DataFrame, int]:
+    """The edges with the end that is a ``leaf``, if any, and how many have one."""
+    graph = Graph(edges, edges.select("source", "target"))
+    degrees = graph.arcs().groupBy("id").agg(F.count("*").alias("degree"))
+    lesser = "if(source_degree < target_degree, source, target)"
+    marked = graph.edges_with(degrees, "degree").selectExpr(
+        "source",
+        "target",
+        f"if(least(source_degree, target_degree) = 1, {lesser}, NULL) AS leaf",
+        f"shiftrightunsigned(xxhash64('anchor', {lesser}), 11) / pow(2, 53) AS anchor",
+    )
+    marked, found = measured(stage, marked, leaves=F.count("leaf"))
+    return marked, found["leaves"]
+
+
+def _folded(vertices: DataFrame, marked: DataFrame) -> DataFrame:
+    stems = marked.selectExpr("leaf AS id", "if(leaf = source, target, source) AS stem").dropna()
+    gains = (
+        stems.join(vertices, "id")
+        .groupBy(F.col("stem").alias("id"))
+        .agg(F.expr("sum(mass) AS more_mass"), F.expr("sum(mass * mass) AS more_squares"))
+    )
+    sums = (f"{name} + coalesce(more_{name}, 0) AS {name}" for name in ("mass", "squares"))
+    return vertices.join(gains, "id", "left").selectExpr("id", "component", *sums)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tallyweave.graph import adjacency, betweenness, brandes
 from tallyweave.graph.cohesion import core_numbers, local_clustering
 from tallyweave.graph.communities import communities
-from tallyweave.graph.components import connected_components
+from tallyweave.graph.components import connected_components, smallest_reachable
 from tallyweave.graph.distances import pairs_within_distance, with_distances
 from tallyweave.graph.model import Graph, degree_table, graph_summary
 from tallyweave.graph.pagerank import pagerank
@@ -76,12 +76,12 @@ def test_filters_keep_vertices_and_drop_dangling_edges(spark):
     assert rows(square.with_min_weight(5).endpoints()) == [("0",), ("1",)]
 
 
-@pytest.mark.parametrize("max_task_edges", [0, 4, 1000])
-def test_betweenness_is_the_same_in_tasks_and_with_joins(spark, monkeypatch, max_task_edges):
-    monkeypatch.setattr(betweenness, "MAX_TASK_EDGES", max_task_edges)
+@pytest.mark.parametrize("edges_per_part", [12, 1000])
+def test_betweenness_is_the_same_however_the_graph_is_cut(spark, monkeypatch, edges_per_part):
+    monkeypatch.setattr(betweenness, "EDGES_PER_PART", edges_per_part)
     monkeypatch.setattr(betweenness, "MIN_EDGE_VISITS_PER_SHARD", 1)
     monkeypatch.setattr(betweenness, "MIN_SOURCES_PER_SHARD", 8)
-    monkeypatch.setattr(betweenness, "ROWS_PER_PARTITION", 300)
+    monkeypatch.setattr(betweenness, "SOURCES_PER_SHARED_PART", 2)
     graphs = {**SHAPES, "sample": SAMPLE}
     scored = betweenness.with_betweenness(several(spark, graphs)).vertices.collect()
     found = {name: {r.id: r.betweenness for r in scored if r.name == name} for name in graphs}
@@ -115,19 +115,48 @@ def test_sampled_betweenness_is_close_and_repeatable(spark):
     assert values(again.vertices, "betweenness") == estimate
 
 
-def test_sampling_gives_the_same_estimate_with_joins(spark, monkeypatch):
+def test_sampling_gives_the_same_estimate_in_parts(spark, monkeypatch):
     def estimate() -> dict:
-        graph = betweenness.with_estimated_betweenness(as_graph(spark, SAMPLE), sources=15)
+        graph = betweenness.with_estimated_betweenness(as_graph(spark, SAMPLE), 15, relative=9)
         return values(graph.vertices, "betweenness")
 
-    in_tasks = estimate()
-    monkeypatch.setattr(betweenness, "MAX_TASK_EDGES", 0)
-    assert estimate() == pytest.approx(in_tasks)
+    whole = estimate()
+    monkeypatch.setattr(betweenness, "EDGES_PER_PART", 15)
+    assert estimate() == pytest.approx(whole) != brute_force.betweenness(SAMPLE)
 
 
-def test_a_step_shuffles_only_its_messages(spark):
-    with adjacency.Adjacency(as_graph(spark, random_graph(3, 6000, 6000))) as placed:
-        first = placed.send(placed.degrees.select("id")).groupBy("id").count().checkpoint()
+@pytest.mark.parametrize("rim", [False, True], ids=["star", "wheel"])
+def test_many_small_components_do_not_use_up_the_sample(spark, rim):
+    spokes = [("hub", f"v{n}") for n in range(1000)]
+    circle = [(f"v{n}", f"v{(n + 1) % 1000}") for n in range(1000)] * rim
+    neighbours = neighbours_of([*spokes, *circle, *((f"a{n}", f"b{n}") for n in range(20_000))])
+    graph = betweenness.with_estimated_betweenness(as_graph(spark, neighbours).staged())
+    pairs_two_apart = 1000 * (999 - 2 * rim)
+    total = sum(values(graph.vertices, "betweenness").values())
+    assert total == pytest.approx(pairs_two_apart / (41_000 * 40_999))
+
+
+def test_a_sample_that_is_too_small_grows_until_it_is_precise(spark):
+    graph = as_graph(spark, random_graph(seed=8, vertices=3000, edges=5000)).staged()
+    exact = values(betweenness.with_betweenness(graph).vertices, "betweenness")
+    grown = betweenness.with_estimated_betweenness(graph, 64, absolute=0.005, relative=0.3)
+    estimate = values(grown.vertices, "betweenness")
+    assert estimate != exact
+    assert all(abs(estimate[v] - value) <= 0.005 + 0.3 * value for v, value in exact.items())
+
+
+def test_only_the_frontier_meets_its_arcs(spark):
+    with adjacency.Adjacency(as_graph(spark, SHAPES["star"]), frontier_only=True) as placed:
+        sent = placed.send(placed.degrees.selectExpr("id", "id AS sender", "id = '1' AS fresh"))
+        assert rows(sent.where("NOT own").select("sender", "id")) == [("1", "0")]
+        assert sent.where("own").count() == 5
+
+
+@pytest.mark.parametrize("frontier_only", [False, True])
+def test_a_step_shuffles_only_its_messages(spark, frontier_only):
+    with adjacency.Adjacency(as_graph(spark, random_graph(3, 6000, 6000)), frontier_only) as placed:
+        start = placed.send(placed.degrees.selectExpr("id", "degree > 1 AS fresh"))
+        first = start.groupBy("id").count().selectExpr("*", "count > 2 AS fresh").checkpoint()
         plan = executed_plan(placed.send(first).groupBy("id").sum("count"))
     assert plan.count("ENSURE_REQUIREMENTS") == 1
 
@@ -178,6 +207,13 @@ def test_components_include_a_chain_too_long_to_walk(spark):
     assert rows(connected_components(as_graph(spark, neighbours))) == sorted(expected)
 
 
+def test_edges_in_many_lots_give_the_same_components(spark):
+    ids = random.Random(7).sample(range(1000), 120)
+    pairs = [*pairwise(ids[:60]), *((ids[60], other) for other in ids[61:])]
+    found = smallest_reachable(spark.createDataFrame(pairs, "source LONG, target LONG"), 118, 40)
+    assert dict(found.collect()) == {v: min(part) for part in (ids[:60], ids[60:]) for v in part}
+
+
 def test_pairs_within_each_distance_are_close_and_repeatable(spark, monkeypatch):
     neighbours = random_graph(seed=5, vertices=1200, edges=1500)
     lengths = Counter(d for v in neighbours for d, _ in brute_force.search(neighbours, v).values())
