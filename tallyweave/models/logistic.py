@@ -85,7 +85,10 @@ def fit_logistic(
 
 
 def _maximise(points: DataFrame, inputs: list[str], ridge: float) -> np.ndarray | None:
-    """Newton steps from zero, halving any step that makes the likelihood worse."""
+    """Newton steps from zero, halving any step that makes the likelihood worse.
+
+    None means that the data have no unique optimum. Running out of passes is an error instead.
+    """
     accepted = step = np.zeros(len(inputs))
     best = -math.inf
     for _ in range(_MAX_PASSES):
@@ -104,7 +107,7 @@ def _maximise(points: DataFrame, inputs: list[str], ridge: float) -> np.ndarray
         accepted, best, step = trial, likelihood, np.linalg.solve(curvature, gradient)
         if np.abs(step).max() < _SETTLED_STEP:
             return accepted + step
-    return None
+    raise ArithmeticError(f"the logistic fit did not settle within {_MAX_PASSES} passes")
 
 
 def _derivatives(

@@ -5,29 +5,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-SCORE_STEPS = 10_000
+from tallyweave.operators.ranking import running_total
 
 
 def ranking_quality(df: DataFrame, score: str, outcome: str) -> DataFrame:
     """One row for scores in 0..1: ``examples, positives, auc, brier``.
 
-    ``auc`` is the chance that a positive outscores a negative, and null unless there are both.
-    Scores are counted in ``SCORE_STEPS`` steps, within which they tie, so the running total runs
-    over that many rows at most. ``brier`` is the mean squared error.
+    ``auc`` is the exact chance that a positive outscores a negative, a tie counting half, and null
+    unless there are both. ``brier`` is the mean squared error.
     """
     happened = F.col(outcome)
-    steps = df.groupBy(F.floor(F.col(score) * SCORE_STEPS).alias("step")).agg(
-        F.count_if(happened).alias("yes"),
-        F.count_if(~happened).alias("no"),
-        F.sum(F.pow(F.col(score) - happened.cast("int"), 2)).alias("error"),
+    levels = df.groupBy(F.col(score).alias("level")).agg(
+        F.count_if(happened).alias("yes"), F.count_if(~happened).alias("no")
     )
-    wins = """aggregate(
-        sort_array(collect_list(struct(step, yes, no))), struct(0D AS below, 0D AS wins),
-        (so_far, at) -> struct(so_far.below + at.no AS below,
-                               so_far.wins + at.yes * (so_far.below + at.no / 2) AS wins)).wins"""
-    return steps.selectExpr(
+    return running_total(levels, ["level"], "no", "below").selectExpr(
         "coalesce(sum(yes + no), 0) AS examples",
         "coalesce(sum(yes), 0) AS positives",
-        f"try_divide({wins}, double(sum(yes)) * sum(no)) AS auc",
-        "sum(error) / sum(yes + no) AS brier",
+        "try_divide(sum(yes * (below + no / 2)), double(sum(yes)) * sum(no)) AS auc",
+        "try_divide(sum(yes * pow(1 - level, 2) + no * pow(level, 2)), sum(yes + no)) AS brier",
     )

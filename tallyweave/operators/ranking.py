@@ -39,14 +39,32 @@ def number_rows(df: DataFrame, order: Sequence[ColumnOrName], name: str = "posit
     each range is collected, to tell the following ranges where to start counting.
     """
     ranges = checkpoint(df.orderBy(*order).withColumn("_id", F.monotonically_increasing_id()))
-    range_no = F.shiftright("_id", _PLACE_BITS).cast("int")
-    sizes = dict(ranges.groupBy(range_no).count().collect())
-    starts = accumulate((sizes.get(no, 0) for no in range(max(sizes, default=0))), initial=1)
-    start = F.expr(f"array({', '.join(f'{first}L' for first in starts)})")[range_no]
+    start = _before_range(ranges, F.count("*")) + 1
     place = F.col("_id").bitwiseAND((1 << _PLACE_BITS) - 1)
     return ranges.withColumn(name, start + place).drop("_id")
 
 
+def running_total(
+    df: DataFrame, order: Sequence[ColumnOrName], amount: str, name: str
+) -> DataFrame:
+    """Sort a table of any size and add the sum of an integer ``amount`` over the earlier rows.
+
+    As in ``number_rows``, only one total per range is collected.
+    """
+    ranges = checkpoint(df.orderBy(*order).withColumn("_id", F.monotonically_increasing_id()))
+    range_no = F.shiftright("_id", _PLACE_BITS).cast("int")
+    earlier = Window.partitionBy(range_no).orderBy("_id").rowsBetween(Window.unboundedPreceding, -1)
+    within = F.zeroifnull(F.sum(amount).over(earlier))
+    return ranges.withColumn(name, _before_range(ranges, F.sum(amount)) + within).drop("_id")
+
+
+def _before_range(ranges: DataFrame, total: Column) -> Column:
+    range_no = F.shiftright("_id", _PLACE_BITS).cast("int")
+    totals = dict(ranges.groupBy(range_no).agg(F.zeroifnull(total)).collect())
+    starts = accumulate((totals.get(no, 0) for no in range(max(totals, default=0))), initial=0)
+    return F.expr(f"array({', '.join(f'{first}L' for first in starts)})")[range_no]
+
+
 def total_before(
     df: DataFrame, by: Sequence[str], order: str, amount: ColumnOrName, name: str
 ) -> DataFrame:

@@ -8,9 +8,11 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from tallyweave.models import logistic
 from tallyweave.models.kmeans import kmeans
 from tallyweave.models.logistic import fit_logistic
 from tallyweave.models.quality import ranking_quality
+from tallyweave.workspace import side_session
 from tests.brute_force import area_under_curve
 from tests.comparison import rows
 
@@ -73,3 +75,16 @@ def test_quality_of_scores(spark):
 def test_kmeans_adds_the_centres_that_its_start_lacks(spark, points, expected):
     frame = spark.createDataFrame([(float(x),) for x in points], "x double")
     assert rows(kmeans(frame, ["x"], k=3, start=F.col("x") > 100)) == expected
+
+
+def test_a_fit_that_runs_out_of_passes_raises(spark, monkeypatch):
+    monkeypatch.setattr(logistic, "_MAX_PASSES", 2)
+    with pytest.raises(ArithmeticError, match="2 passes"):
+        fitted(spark, [(0, False)] * 9 + [(0, True), (1, False)] + [(1, True)] * 9)
+
+
+def test_scores_that_differ_ever_so_little_do_not_tie(spark):
+    session = side_session(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    scored = [(0.5 + n * 1e-12, n % 5 < n // 20) for n in range(100)]
+    quality = ranking_quality(session.createDataFrame(scored, "p double, y boolean"), "p", "y")
+    assert quality.first().auc == pytest.approx(area_under_curve(scored), abs=1e-12)
