@@ -1,4 +1,4 @@
-"""Each member's exact best partners by shared groups, without listing the pairs of any group.
+"""Each member's exact best partners by shared groups, without a table of the pairs.
 
 A *short* group sends its list of members to each of them. A member adds up the lists it gets and
 keeps its best few, so the work stays within a fixed multiple of the input.
@@ -7,12 +7,14 @@ In *long* groups, members with the same *profile*, the set of long groups they a
 told apart. Long groups are therefore compared profile by profile, and each profile puts forward
 only its first few members: any later one is beaten by those unless a short group speaks for it,
 and then it is found there. A group that holds everybody is one profile and costs next to nothing.
+A group with many profiles is cut into tiles. Every two tiles are scored as a matrix product in one
+task, which passes on only the best few per profile.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from functools import partial
+from collections.abc import Callable, Iterator, Sequence
+from functools import partial, reduce
 
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
@@ -30,21 +32,27 @@ LONG_GROUP = 1024
 MAX_ENTRIES_PER_MEMBER = 2_000_000
 
 _PAIR = ["member", "partner"]
+_MEETING = ["group", "down", "across"]
+_DEEPENING = 8
 _BARRED = -(2**62)
 _SHORT_SCORES = "member LONG, profile LONG, partner LONG, partner_profile LONG, score LONG"
 
 
 def top_partners(
-    memberships: DataFrame, k: int, exclude: DataFrame | None = None, long_group: int = LONG_GROUP
+    memberships: DataFrame,
+    k: int,
+    exclude: DataFrame | None = None,
+    long_group: int = LONG_GROUP,
+    strangers: bool = False,
 ) -> DataFrame:
     """``member, partner, score, position`` for the ``k`` best partners of every member.
 
     ``memberships`` has one row per ``group`` and ``member``. It may give each group a ``weight``
     (by default 1) and each member a ``prior``, both whole numbers that are not negative.
 
-    Partners are the other members of a member's groups, apart from the distinct ``member,
-    partner`` pairs of ``exclude``. The score is the weight of the shared groups plus the partner's
-    prior. Ties go to the higher prior and then to the smaller partner.
+    Partners are the other members of a member's groups, or with ``strangers`` all other members,
+    apart from the distinct ``member, partner`` pairs of ``exclude``. The score is the weight of the
+    shared groups plus the partner's prior. Ties go to the higher prior, then the smaller partner.
     """
     given = memberships.columns
     defaults = {"weight": F.lit(1), "prior": F.lit(0)}
@@ -54,22 +62,23 @@ def top_partners(
     members, any_long, any_busy = _numbered_members(sized, exclude)
     numbered = lookup(sized.drop("prior").withColumnRenamed("member", "name"), members, ["name"])
     if exclude is not None:
-        exclude = _translated(exclude, members.select("name", "member"))
+        exclude = stage(_translated(exclude, members.select("name", "member")))
 
     traits = [name for name, used in (("prior", "prior" in given), ("profile", any_long)) if used]
     lists = _lists_for_members(numbered.where("NOT long"), traits)
     if exclude is not None:
         lists = lists.unionByName(_barring_lists(exclude, members, traits))
-    scores = _short_scores(lists, traits, k, any_busy)
+    found = [_short_scores(lists, traits, k, any_busy)]
     if any_long:
-        overlaps = stage(_profile_overlaps(numbered.where("long"), long_group))
-        close = lookup(scores, overlaps, ["profile", "partner_profile"])
-        scores = (
-            close.selectExpr(*_PAIR, "score + coalesce(shared, 0) AS score")
-            .union(_long_scores(members.where("profile > 0"), overlaps, exclude, k))
-            .groupBy(*_PAIR)
-            .agg(F.max("score").alias("score"))
-        )
+        profiles, in_long = stage(_profiles(numbered.where("long"))), members.where("profile > 0")
+        shortlists = partial(_shortlists, profiles, in_long, long_group)
+        found[0] = _with_long_groups(found[0], profiles)
+        found += _deep_enough(in_long, shortlists, exclude, k)
+    if strangers:
+        found += _deep_enough(members, partial(_most_popular, members), exclude, k)
+    scores = reduce(DataFrame.union, (each.select(*_PAIR, "score") for each in found))
+    if len(found) > 1:
+        scores = scores.groupBy(*_PAIR).agg(F.max("score").alias("score"))
     return _translated(_best(scores, k), members.select("member", "name"))
 
 
@@ -79,11 +88,11 @@ def _with_group_size(memberships: DataFrame) -> DataFrame:
 
 
 def _numbered_members(sized: DataFrame, exclude: DataFrame | None) -> tuple[DataFrame, bool, bool]:
-    """``name, member, prior, profile, busy``, and whether there are any profiles or busy members.
+    """``name, member, prior, profile, reach, busy``, and whether any has a profile or is busy.
 
     ``member`` numbers them in tie-break order. A ``profile`` goes by its first member, or is 0
-    without long groups; profiles are told apart by a 128-bit hash of their groups. A ``busy``
-    member would be sent more than one task should hold.
+    without long groups; profiles are told apart by a 128-bit hash of their groups. The ``reach``
+    is their total weight. A ``busy`` member would be sent more than one task should hold.
     """
     if exclude is not None:
         barred = exclude.selectExpr("member", "1L AS size", "false AS long")
@@ -91,6 +100,7 @@ def _numbered_members(sized: DataFrame, exclude: DataFrame | None) -> tuple[Data
     halves = ", ".join(f"bit_xor(xxhash64({seed}, group)) FILTER (WHERE long)" for seed in (1, 2))
     members = sized.groupBy(F.col("member").alias("name")).agg(
         F.expr("max(prior) AS prior"),
+        F.expr("sum(if(long, weight, 0)) AS reach"),
         F.expr(f"sum(if(long, 0, size)) > {MAX_ENTRIES_PER_MEMBER} AS busy"),
         F.expr(f"if(bool_or(long), struct({halves}), NULL) AS hash"),
     )
@@ -112,7 +122,7 @@ def _translated(pairs: DataFrame, dictionary: DataFrame) -> DataFrame:
 
 
 def _best(scores: DataFrame, k: int, owner: str = "member") -> DataFrame:
-    return top_k(scores.select(owner, "partner", "score"), [F.desc("score"), "partner"], k, [owner])
+    return top_k(scores, [F.desc("score"), "partner"], k, [owner])
 
 
 def _spread(df: DataFrame, *keys: str) -> DataFrame:
@@ -130,10 +140,10 @@ def _lists_for_members(short: DataFrame, traits: Sequence[str]) -> DataFrame:
     return (
         _spread(short.where("size > 1"), "group")
         .groupBy("group", "weight")
-        .agg(F.collect_list(F.struct("member", "profile", "busy", "prior")).alias("list"))
+        .agg(F.collect_list(F.struct("member", "profile", "reach", "busy", "prior")).alias("list"))
         .withColumns({name: F.col(f"list.{field}") for name, field in columns.items()})
         .selectExpr("*", "posexplode(list) AS (place, own)")
-        .selectExpr("own.member", "own.profile", "own.busy", "weight", *others)
+        .selectExpr("own.member", "own.profile", "own.reach", "own.busy", "weight", *others)
     )
 
 
@@ -142,6 +152,7 @@ def _barring_lists(exclude: DataFrame, members: DataFrame, traits: Sequence[str]
     return lookup(exclude, members, ["member"]).selectExpr(
         "member",
         "profile",
+        "reach",
         "busy",
         f"{_BARRED}L AS weight",
         "array(partner) AS partners",
@@ -150,7 +161,7 @@ def _barring_lists(exclude: DataFrame, members: DataFrame, traits: Sequence[str]
 
 
 def _short_scores(lists: DataFrame, traits: Sequence[str], k: int, any_busy: bool) -> DataFrame:
-    """Scores from short groups that include each member's ``k`` best partners of each profile.
+    """Scores from short groups, for all the partners there that may be among a member's best.
 
     A member's lists are added up in one task, but those of a busy member by all tasks together.
     """
@@ -168,54 +179,90 @@ def _short_scores(lists: DataFrame, traits: Sequence[str], k: int, any_busy: boo
     return scores.union(for_busy.where("score >= 0"))
 
 
-def _profile_overlaps(long: DataFrame, tile_size: int) -> DataFrame:
-    """The ``shared`` weight of each two profiles, a profile with itself included.
-
-    A group with many profiles is hashed into tiles, and each pair of tiles is a row of its own.
-    """
-    tiles = (
-        _with_group_size(long.select("group", "weight", "profile").distinct())
-        .selectExpr("*", f"int(ceil(size / {tile_size})) AS tiles")
-        .groupBy("group", "weight", "tiles", F.expr("pmod(hash(profile), tiles) AS tile"))
-        .agg(F.collect_list("profile").alias("profiles"))
-    )
-    meetings = tiles.selectExpr("*", "explode(sequence(0, tiles - 1)) AS other_tile").join(
-        tiles.selectExpr("group", "tile AS other_tile", "profiles AS others"),
-        ["group", "other_tile"],
+def _profiles(long: DataFrame) -> DataFrame:
+    """Each ``profile`` with its first member's ``prior``, its ``groups`` and their ``weights``."""
+    numbers = number_rows(long.select("group").distinct(), ["group"], "number")
+    listed = F.sort_array(F.collect_list(F.struct("number", "weight")))
+    return (
+        lookup(long.where("member = profile"), numbers, ["group"])
+        .groupBy("profile", "prior")
+        .agg(listed["number"].alias("groups"), listed["weight"].alias("weights"))
     )
+
+
+def _with_long_groups(scores: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Add the weight of the long groups that each pair shares."""
+    theirs = profiles.selectExpr("profile", "groups AS theirs")
+    both = lookup(lookup(scores, profiles, ["profile"]), theirs, {"partner_profile": "profile"})
+    shared = """aggregate(array_intersect(groups, theirs), 0L,
+        (total, each) -> total + element_at(weights, int(array_position(groups, each))))"""
+    return both.selectExpr(*_PAIR, f"score + coalesce({shared}, 0) AS score")
+
+
+def _tiles(profiles: DataFrame, tile_size: int, name: str) -> DataFrame:
+    """The profiles of each long ``group``, hashed into sorted lists of about ``tile_size``."""
+    listed = profiles.select(F.explode("groups").alias("group"), F.struct("*").alias("entry"))
     return (
-        _spread(meetings, "group", "tile", "other_tile")
-        .selectExpr("weight", "others", "explode(profiles) AS profile")
-        .selectExpr("weight", "profile", "explode(others) AS partner_profile")
-        .groupBy("profile", "partner_profile")
-        .agg(F.sum("weight").alias("shared"))
+        _with_group_size(listed)
+        .selectExpr("*", f"int(ceil(size / {tile_size})) AS tiles")
+        .groupBy("group", "tiles", F.expr("pmod(hash(entry.profile), tiles) AS tile"))
+        .agg(F.sort_array(F.collect_list("entry")).alias(name))
     )
 
 
-def _long_scores(
-    members: DataFrame, overlaps: DataFrame, exclude: DataFrame | None, k: int
+def _facing(own: DataFrame, other: DataFrame, own_key: str, other_key: str) -> DataFrame:
+    """A copy of each tile for every tile of the other side, so that no key of their join is hot."""
+    counted = lookup(own.drop("tiles"), other["group", "tiles"].distinct(), ["group"], "inner")
+    copies = counted.withColumn(other_key, F.expr("explode(sequence(0, tiles - 1))"))
+    return _spread(copies.withColumnRenamed("tile", own_key).drop("tiles"), *_MEETING)
+
+
+def _shortlists(
+    profiles: DataFrame, members: DataFrame, tile_size: int, owners: DataFrame, depth: int
 ) -> DataFrame:
-    """Scores from long groups that include each member's ``k`` best partners by those alone."""
-
-    def offers(profiles: DataFrame, partners: DataFrame) -> DataFrame:
-        offered = profiles.join(partners, "partner_profile")
-        return offered.withColumn("score", F.expr("shared + prior"))
-
-    def allowed(scores: DataFrame) -> DataFrame:
-        others = scores.select(*_PAIR, "score").where("member != partner")
-        return others if exclude is None else others.join(exclude, _PAIR, "left_anti")
-
-    depth = k + 1 if exclude is None else 4 * k + 1
-    owners = members.select("member", "profile")
-    partners = members.selectExpr("member AS partner", "profile AS partner_profile", "prior")
-    leaders = top_k(partners, ["partner"], depth, ["partner_profile"])
-    shortlists = stage(_best(offers(overlaps, leaders), depth, "profile"))
-    scores = allowed(owners.join(shortlists, "profile"))
+    """For each of the owners, its ``depth`` best ``members`` by long groups alone."""
+    asking = _tiles(profiles.join(owners, "profile", "left_semi"), tile_size, "owners")
+    offered = _tiles(profiles, tile_size, "others")
+    meetings = _facing(asking, offered, "down", "across").join(
+        _facing(offered, asking, "across", "down"), _MEETING
+    )
+    rivals = meetings.mapInArrow(
+        partial(stripes.best_of_tiles, depth=depth),
+        "profile LONG, partner LONG, score LONG, shared LONG",
+    )
+    best = _best(rivals, depth, "profile").selectExpr("profile", "partner AS theirs", "shared")
+    partners = members.selectExpr("member AS partner", "profile AS theirs", "prior")
+    leaders = top_k(partners, ["partner"], depth, ["theirs"]).drop("position")
+    offers = best.join(leaders, "theirs")
+    offers = offers.selectExpr("profile", "partner", "shared + prior AS score")
+    return owners["member", "profile"].join(stage(_best(offers, depth, "profile")), "profile")
+
+
+def _most_popular(members: DataFrame, owners: DataFrame, depth: int) -> DataFrame:
+    """For each of the owners, the ``depth`` members with the highest priors, who are the first."""
+    places = owners.selectExpr("member", f"explode(sequence(1L, {depth})) AS position")
+    leaders = members.where(F.col("member") <= depth)
+    listed = leaders.selectExpr("member AS position", "member AS partner", "prior AS score")
+    return lookup(places, listed, ["position"], "inner")
+
+
+def _deep_enough(
+    owners: DataFrame,
+    shortlists: Callable[[DataFrame, int], DataFrame],
+    exclude: DataFrame | None,
+    k: int,
+) -> Iterator[DataFrame]:
+    """Allowed offers, from longer and longer shortlists for whoever is left with fewer than k."""
     if exclude is None:
-        return scores
-
-    # A member who is barred from most of a full shortlist goes through its long groups in full.
-    cut_short = lookup(owners, shortlists.where(f"position = {depth}"), ["profile"], "left_semi")
-    served = scores.groupBy("member").count().where(F.col("count") >= k)
-    starved = cut_short.join(served, "member", "left_anti")
-    return scores.union(allowed(offers(starved.join(overlaps, "profile"), partners)))
+        yield shortlists(owners, k + 1).where("member != partner")
+        return
+    depth, starved = 4 * k + 1, True
+    while starved:
+        barred = exclude.withColumn("barred", F.lit(True))
+        offers = shortlists(owners, depth).join(barred, _PAIR, "left")
+        is_allowed = F.expr("barred IS NULL AND member != partner")
+        yield offers.where(is_allowed)
+        is_starved = (F.count("*") == depth) & (F.count_if(is_allowed) < k)
+        wanting = offers.groupBy("member").agg(is_starved.alias("starved")).where("starved")
+        owners, found = measured(stage, owners.join(wanting, "member", "left_semi"), n=F.count("*"))
+        depth, starved = depth * _DEEPENING, found["n"] > 0

@@ -1,4 +1,4 @@
-"""Adding up the lists that were sent to each member, so that no pair ever becomes a row."""
+"""Scoring partners inside a task, so that only the best of the pairs ever become rows."""
 
 from __future__ import annotations
 
@@ -9,13 +9,15 @@ import pyarrow as pa
 
 # Members are numbered below 2**40, which leaves the bits above for the place within a batch.
 _MEMBER_BITS = 40
+_GROUPS_PER_PRODUCT = 2048
 
 
 def best_of_lists(batches: Iterable[pa.RecordBatch], k: int) -> Iterator[pa.RecordBatch]:
-    """Each member's ``k`` best partners of each profile, from lists that are sorted by member.
+    """Each member's partners that may be among its ``k`` best, from lists sorted by member.
 
-    A row has a ``member`` and its ``profile``, a ``weight``, and a list of ``partners`` with their
-    ``priors`` and ``profiles``; the last two may be absent. A negative sum rules a partner out.
+    A row has a ``member`` with its ``profile`` and the ``reach`` that long groups can add, a
+    ``weight``, and a list of ``partners`` with their ``priors`` and ``profiles``; the last two may
+    be absent. A negative sum rules a partner out.
     """
     unfinished = []
     for batch in batches:
@@ -28,6 +30,49 @@ def best_of_lists(batches: Iterable[pa.RecordBatch], k: int) -> Iterator[pa.Reco
     yield from (_best(batch, k) for batch in unfinished)
 
 
+def best_of_tiles(batches: Iterable[pa.RecordBatch], depth: int) -> Iterator[pa.RecordBatch]:
+    """For each of a ``group``'s ``owners``, the ``depth`` best of its ``others``.
+
+    Both are lists of profiles. A pair of profiles counts only in the first group that it shares.
+    """
+    for batch in batches:
+        for group, owners, others in zip(batch["group"], batch["owners"], batch["others"]):
+            shared, met_before = _overlaps(owners.values, others.values, group.as_py())
+            scores = np.where(met_before, -1, shared + others.values.field("prior").to_numpy())
+            best = np.argsort(-scores, axis=1, kind="stable")[:, :depth]
+            row, place = np.nonzero(np.take_along_axis(scores, best, 1) >= 0)
+            column = best[row, place]
+            yield pa.record_batch(
+                {
+                    "profile": owners.values.field("profile").take(row),
+                    "partner": others.values.field("profile").take(column),
+                    "score": scores[row, column],
+                    "shared": shared[row, column],
+                }
+            )
+
+
+def _overlaps(owners: pa.Array, others: pa.Array, group: int) -> tuple[np.ndarray, np.ndarray]:
+    """The weight that each two profiles share, and whether they share a group before this one."""
+    sides = [
+        (len(lists), lists.value_parent_indices().to_numpy(), lists.flatten().to_numpy())
+        for lists in (owners.field("groups"), others.field("groups"))
+    ]
+    common, at, _ = np.intersect1d(sides[0][2], sides[1][2], return_indices=True)
+    weights = owners.field("weights").flatten().to_numpy()[at]
+    shared, earlier = np.zeros((2, len(owners), len(others)))
+    for first in range(0, len(common), _GROUPS_PER_PRODUCT):
+        part, matrices = common[first : first + _GROUPS_PER_PRODUCT], []
+        for size, rows, groups in sides:
+            inside = np.isin(groups, part)
+            matrices.append(np.zeros((size, len(part))))
+            matrices[-1][rows[inside], np.searchsorted(part, groups[inside])] = 1
+        left, right = matrices
+        shared += (left * weights[first : first + _GROUPS_PER_PRODUCT]) @ right.T
+        earlier += left[:, part < group] @ right[:, part < group].T
+    return shared.astype(np.int64), earlier > 0
+
+
 def _best(lists: pa.RecordBatch, k: int) -> pa.RecordBatch:
     rows = np.repeat(np.arange(len(lists)), lists["partners"].value_lengths().to_numpy())
 
@@ -39,17 +84,19 @@ def _best(lists: pa.RecordBatch, k: int) -> pa.RecordBatch:
     owners = np.unique(lists["member"].to_numpy(), return_inverse=True)[1][rows]
     pairs = owners << _MEMBER_BITS | partners
     order = np.argsort(pairs)
-    starts = np.flatnonzero(_changes(pairs[order]))
+    starts = np.flatnonzero(np.diff(pairs[order], prepend=-1))
     found = order[starts]
     scores = np.add.reduceat(lists["weight"].to_numpy()[rows[order]], starts)
     found, scores = found[scores >= 0], (scores + entries("priors")[found])[scores >= 0]
 
     # The sort is stable, so ties stay in partner order, and narrow keys make it a radix sort.
-    keys = [scores.max(initial=0) - scores, profiles[found], owners[found]]
+    keys = [scores.max(initial=0) - scores, owners[found]]
     ranked = np.lexsort([key.astype(np.min_scalar_type(key.max(initial=0))) for key in keys])
-    places = np.arange(len(ranked))
-    is_first = _changes(keys[1][ranked]) | _changes(keys[2][ranked])
-    best = ranked[places - np.maximum.accumulate(places * is_first) < k]
+    found, scores, places = found[ranked], scores[ranked], np.arange(len(ranked))
+    last_sure = np.maximum.accumulate(places * (np.diff(owners[found], prepend=-1) != 0)) + k - 1
+    reach = lists["reach"].to_numpy()[rows[found]] * (profiles[found] > 0)
+    may_overtake = (reach > 0) & (scores + reach >= scores[np.minimum(last_sure, places)])
+    best = (places <= last_sure) | may_overtake
     return pa.record_batch(
         {
             "member": lists["member"].take(rows[found[best]]),
@@ -59,7 +106,3 @@ def _best(lists: pa.RecordBatch, k: int) -> pa.RecordBatch:
             "score": scores[best],
         }
     )
-
-
-def _changes(values: np.ndarray) -> np.ndarray:
-    return np.diff(values, prepend=-1) != 0

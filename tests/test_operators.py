@@ -6,6 +6,7 @@ import random
 from collections import Counter
 from itertools import accumulate, combinations, permutations
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -14,7 +15,7 @@ from tallyweave.operators.columns import MissingColumnsError, select_columns
 from tallyweave.operators.dedup import dedup_best, dedup_first, dedup_last
 from tallyweave.operators.pairs import cooccurrence_edges
 from tallyweave.operators.ranking import number_rows, top_k, total_before
-from tallyweave.workspace import side_session
+from tallyweave.workspace import side_session, stage
 from tests.comparison import executed_plan, rows
 
 
@@ -157,3 +158,21 @@ def test_a_member_barred_from_the_whole_shortlist_still_gets_partners(spark):
     exclude = spark.createDataFrame(sorted(barred), "member int, partner int")
     best = partners.top_partners(frame, 2, exclude, long_group=10)
     assert rows(best) == best_partners(memberships, 2, barred)
+
+
+def test_half_overlapping_long_lists_are_exact_without_a_table_of_pairs(spark, monkeypatch):
+    staged = []
+
+    def counting_stage(df):
+        table = stage(df)
+        staged.append(table.count())
+        return table
+
+    monkeypatch.setattr(partners, "stage", counting_stage)
+    listed = np.random.default_rng(1).random((3000, 16)) < 0.5
+    frame = spark.createDataFrame(np.argwhere(listed).tolist(), "member int, group int")
+    shared = listed.astype(float) @ listed.T - 99 * np.eye(3000)
+    best = np.argsort(-shared, axis=1, kind="stable")[:, :10].tolist()
+    expected = [(m, p, shared[m, p], n) for m in range(3000) for n, p in enumerate(best[m], 1)]
+    assert rows(partners.top_partners(frame, 10)) == sorted(row for row in expected if row[2])
+    assert max(staged) <= 11 * 3000
