@@ -1,7 +1,7 @@
 """Suggesting partners to artists, from a model of who comes to work with whom.
 
-Artists belong to *circles*: the collaborators of any one artist, and the artists with the same
-main genre. The model is additive in the circles that a pair shares and in how well connected the
+Artists belong to *circles*: the collaborators of any one artist, and the artists of any one
+genre. The model is additive in the circles that a pair shares and in how well connected the
 two are. That form lets ``top_partners`` find everyone's best suggestions exactly, without scoring
 all the pairs around a hub or within a large genre.
 """
@@ -19,7 +19,7 @@ from tallyweave.functions.text import normalize_text
 from tallyweave.graph.model import Graph
 from tallyweave.models.logistic import LogisticModel, fit_logistic
 from tallyweave.models.quality import ranking_quality
-from tallyweave.operators.joins import lookup
+from tallyweave.operators.joins import lookup, with_totals
 from tallyweave.operators.partners import top_partners
 from tallyweave.plans.music.network import ALL_GENRES, read_graph
 from tallyweave.sources.csv_files import export_csv
@@ -28,10 +28,10 @@ from tallyweave.workspace import measured, new_folder, run_together, stage
 log = logging.getLogger(__name__)
 
 SUGGESTIONS = 10
-FEATURES = ("shared_collaborators", "same_genre", "popularity")
+FEATURES = ("shared_collaborators", "shared_genres", "popularity")
 
-_HIDDEN_ONE_IN = 5
-_TESTED_ONE_IN = 4
+_IS_HIDDEN = "(pmod(xxhash64(source, target), 5) = 0)"
+_IS_TESTED = "(pmod(xxhash64(target, source), 4) = 0)"
 _STRANGERS_PER_ROOM = 64
 # Scores are whole millionths of the log-odds, so sums and ties do not depend on task order.
 _UNIT = 1_000_000
@@ -42,30 +42,39 @@ def fit_link_model(graph: Graph) -> tuple[LogisticModel, DataFrame]:
 
     A fifth of the edges are hidden and stand for future collaborations, so their features come
     from the rest of the graph. A quarter of all examples are kept out of the fit to measure it.
+    A feature that would count against a pair is dropped and the model fitted again without it.
     """
-    is_hidden = F.expr(f"pmod(xxhash64(source, target), {_HIDDEN_ONE_IN}) = 0")
-    visible = replace(graph, edges=graph.edges.where(~is_hidden))
+    visible = _visible(graph)
     artists, found = measured(stage, _profiles(visible), count=F.count("*"))
-    linked = graph.edges.where(is_hidden).selectExpr("source", "target", "true AS linked")
+    linked = graph.edges.where(_IS_HIDDEN).selectExpr("source", "target", "true AS linked")
     strangers = _chance_pairs(artists, found["count"])
     unlinked = strangers.join(graph.edges, ["source", "target"], "left_anti")
     pairs = linked.union(unlinked.withColumn("linked", F.lit(False)))
     examples = stage(_pair_features(pairs, visible, artists))
 
-    is_tested = F.expr(f"pmod(xxhash64(target, source), {_TESTED_ONE_IN}) = 0")
-    model = fit_logistic(examples.where(~is_tested), FEATURES, "linked", ridge=1.0)
-    tested = examples.where(is_tested).withColumn("score", model.probability())
+    features = list(FEATURES)
+    while True:
+        model = fit_logistic(examples.where(f"NOT {_IS_TESTED}"), features, "linked", ridge=1.0)
+        slopes = _slopes(model)
+        if min(slopes.values()) >= 0:
+            break
+        features.remove(min(slopes, key=slopes.get))
+    tested = examples.where(_IS_TESTED).withColumn("score", model.probability())
     return model, ranking_quality(tested, "score", "linked")
 
 
 def suggest_partners(graph: Graph, model: LogisticModel, k: int = SUGGESTIONS) -> DataFrame:
-    """``artist_id, position, partner_id, score``: the ``k`` best new partners in their circles.
+    """``artist_id, position, partner_id, score``: the ``k`` best new partners among all artists.
 
-    ``score`` is the model's chance that the pair is a collaboration rather than a chance pair. A
-    feature that the model finds to count against a pair is left out.
+    ``score`` is the model's chance that the pair is a collaboration rather than a chance pair. An
+    artist with empty circles gets the best-connected artists. A model that had nothing to learn
+    from scores every pair 0.5.
     """
-    intercept, *slopes = model.coefficients or (0.0, 1.0, 1.0, 1.0)
-    per_collaborator, per_genre, per_popularity = (max(slope, 0) * _UNIT for slope in slopes)
+    slopes = _slopes(model)
+    if min(slopes.values()) < 0:
+        raise ValueError("partners can be ranked only by a model without negative coefficients")
+    intercept = model.coefficients[0] if model.coefficients else 0.0
+    per_collaborator, per_genre, per_popularity = (slopes[name] * _UNIT for name in FEATURES)
     prior = f"bigint({per_popularity}D * log1p(degree)) AS prior"
     artists = stage(_profiles(graph).selectExpr("*", prior))
     priors = artists.select("id", "prior")
@@ -77,11 +86,11 @@ def suggest_partners(graph: Graph, model: LogisticModel, k: int = SUGGESTIONS) -
         f"bigint({per_collaborator}D / ln(degree)) AS weight",
         "prior",
     )
-    within_genres = artists.where("genre IS NOT NULL").selectExpr(
-        "'genre ' || genre", "id", f"bigint({per_genre}D)", "prior"
-    )
+    # A circle of their own makes a member even of an artist who has no other.
+    circles = "explode(array_append(transform(genres, genre -> 'genre ' || genre), 'alone ' || id))"
+    within_genres = artists.selectExpr(circles, "id", f"bigint({per_genre}D)", "prior")
     known = graph.arcs().selectExpr("id AS member", "neighbour AS partner")
-    best = top_partners(around_artists.union(within_genres), k, exclude=known)
+    best = top_partners(around_artists.union(within_genres), k, exclude=known, strangers=True)
     return lookup(best, priors, {"member": "id"}).selectExpr(
         "member AS artist_id",
         "position",
@@ -90,6 +99,14 @@ def suggest_partners(graph: Graph, model: LogisticModel, k: int = SUGGESTIONS) -
     )
 
 
+def held_out_recall(graph: Graph, model: LogisticModel, k: int = SUGGESTIONS) -> DataFrame:
+    """``recall``: how often a collaborator the model never saw is among an artist's suggestions."""
+    future = replace(graph, edges=graph.edges.where(f"{_IS_HIDDEN} AND {_IS_TESTED}")).arcs()
+    suggested = suggest_partners(_visible(graph), model, k)
+    found = lookup(future, suggested, {"id": "artist_id", "neighbour": "partner_id"})
+    return found.selectExpr("avg(double(position IS NOT NULL)) AS recall")
+
+
 def collaboration_link_model(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -98,16 +115,28 @@ def collaboration_link_model(
     model, quality = fit_link_model(graph)
     path = f"{output_dir or new_folder(spark, 'link-model')}/held_out_quality"
     suggestions, measures = run_together(
-        spark, lambda: suggest_partners(graph, model), lambda: export_csv(quality, path).first()
+        spark,
+        lambda: stage(suggest_partners(graph, model)),
+        lambda: export_csv(with_totals(quality, held_out_recall(graph, model)), path).first(),
     )
     log.info("link model on held-out pairs: %s", measures)
     return suggestions
 
 
+def _visible(graph: Graph) -> Graph:
+    return replace(graph, edges=graph.edges.where(f"NOT {_IS_HIDDEN}"))
+
+
+def _slopes(model: LogisticModel) -> dict[str, float]:
+    """The coefficient of each of ``FEATURES``, which is 0 for one that the model does not use."""
+    return dict.fromkeys(FEATURES, 0.0) | dict(zip(model.features, (model.coefficients or ())[1:]))
+
+
 def _profiles(graph: Graph) -> DataFrame:
-    """Each artist's degree and main genre, which is the first one listed."""
+    """Each artist's degree and distinct genres, without regard to case and padding."""
     genres = present_values(F.transform("genres", lambda genre: normalize_text(genre)))
-    return graph.with_degrees().vertices.select("id", "degree", F.get(genres, 0).alias("genre"))
+    vertices = graph.with_degrees().vertices
+    return vertices.select("id", "degree", F.array_distinct(genres).alias("genres"))
 
 
 def _chance_pairs(artists: DataFrame, artist_count: int) -> DataFrame:
@@ -125,7 +154,7 @@ def _pair_features(pairs: DataFrame, graph: Graph, artists: DataFrame) -> DataFr
     Shared ones are sought from the less connected end of each pair.
     """
     for end in ("source", "target"):
-        pairs = lookup(pairs, artists.toDF("id", f"{end}_degree", f"{end}_genre"), {end: "id"})
+        pairs = lookup(pairs, artists.toDF("id", f"{end}_degree", f"{end}_genres"), {end: "id"})
     sides = pairs.selectExpr(
         "source",
         "target",
@@ -144,6 +173,6 @@ def _pair_features(pairs: DataFrame, graph: Graph, artists: DataFrame) -> DataFr
         "target",
         "linked",
         "coalesce(shared, 0) AS shared_collaborators",
-        "double((source_genre = target_genre) IS TRUE) AS same_genre",
+        "double(size(array_intersect(source_genres, target_genres))) AS shared_genres",
         "log1p(source_degree) + log1p(target_degree) AS popularity",
     )

@@ -24,6 +24,7 @@ from tallyweave.plans.workplace.association_sql import RESPONDENTS
 from tallyweave.plans.workplace.attrition_sql import LEAVERS
 from tests import brute_force
 from tests.comparison import connect, csv_rows, rows, statement_for
+from tests.tables import odd_tables, write_tables
 
 
 @pytest.fixture(params=["stored_dir", "odd_dir"])
@@ -161,7 +162,7 @@ def test_genre_model_keeps_up_with_a_vote_of_collaborators(spark, stored_dir, tm
     learned = brute_force.area_under_curve([(held_out[a], labels[a]) for a in held_out])
     assert learned >= brute_force.area_under_curve([(vote(a), labels[a]) for a in held_out]) - 0.05
     reported = csv_rows(tmp_path / "held_out_quality")[0]
-    assert float(reported["auc"]) == pytest.approx(learned, abs=0.005)
+    assert float(reported["auc"]) == pytest.approx(learned, abs=1e-12)
 
 
 def test_held_out_genres_reach_no_score(spark, odd_dir):
@@ -203,10 +204,9 @@ def test_suggestions_are_the_best_of_all_pairs_under_the_model(spark, odd_dir):
         found = {}
         for other in tags.keys() - near[artist].keys() - {artist}:
             shared = sum(1 / math.log(len(near[c])) for c in near[artist] if c in near[other])
-            same_genre = bool(tags[artist]) and tags[artist][:1] == tags[other][:1]
+            genres = len(set(tags[artist]) & set(tags[other]))
             popularity = math.log1p(len(near[artist])) + math.log1p(len(near[other]))
-            if shared or same_genre:
-                found[other] = 1 / (1 + math.exp(3 - 2 * shared - same_genre - popularity / 2))
+            found[other] = 1 / (1 + math.exp(3 - 2 * shared - genres - popularity / 2))
         return found
 
     model = LogisticModel(link_model.FEATURES, (-3.0, 2.0, 1.0, 0.5), n=0)
@@ -217,3 +217,20 @@ def test_suggestions_are_the_best_of_all_pairs_under_the_model(spark, odd_dir):
         best = sorted(expected.values(), reverse=True)[:4]
         assert list(offered.values()) == pytest.approx(best, abs=1e-5)
         assert [expected[partner] for partner in offered] == pytest.approx(best, abs=1e-5)
+
+
+def test_every_artist_gets_suggestions_whatever_the_order_of_genres(spark, odd_dir, tmp_path):
+    suggestions = rows(link_model.collaboration_link_model(spark, odd_dir, str(tmp_path / "out")))
+    artists = [row[0] for row in fetch(odd_dir, ARTIST_VERTICES)]
+    near = brute_force.neighbours_of(fetch(odd_dir, COLLABORATION_EDGES), artists)
+    possible = {artist: min(len(near) - 1 - len(near[artist]), 10) for artist in near}
+    assert Counter(row[0] for row in suggestions) == Counter(possible)
+    (quality,) = csv_rows(tmp_path / "out" / "held_out_quality")
+    assert 0 <= float(quality["recall"]) <= 1
+
+    tables = odd_tables(seed=1)
+    entries = {id(e): e for batch in tables["artist_batches"] for e in batch["artists"] or [] if e}
+    for entry in entries.values():
+        entry["genres"] = entry["genres"] and entry["genres"][::-1]
+    reordered = write_tables(tmp_path / "reordered", **tables)
+    assert rows(link_model.collaboration_link_model(spark, reordered)) == suggestions
