@@ -2,12 +2,15 @@
 
 Two things can unseat the copy of a track that is being counted: an earlier copy that arrives
 late, and an error that fails its whole download. The job therefore stores, besides the edges,
-every copy that has arrived, the failed downloads, and each track's counted copy. A batch
-works out which tracks it affects and rewrites the weights of those alone.
+every copy that has arrived, the tracks of each download, the failed downloads, and each track's
+counted copy. These are bucketed by the key they are asked for, so a batch reads only the buckets
+of its own tracks and downloads, and rewrites the weights of those alone.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,8 +23,9 @@ from tallyweave.sources.incremental import IncrementalTable
 from tallyweave.sources.responses import DOWNLOAD, track_copies
 from tallyweave.sources.tables import stream_table
 from tallyweave.streaming.batches import run_batches
-from tallyweave.workspace import new_folder
+from tallyweave.workspace import checkpoint, new_folder, run_together
 
+_TRACK = ("track_id",)
 _DOWNLOAD = "crawl_id BIGINT, playlist_id STRING"
 _COPY = f"track_id STRING, {_DOWNLOAD}, response_id BIGINT, item_pos INT, artist_ids ARRAY<STRING>"
 
@@ -44,32 +48,43 @@ class EdgeLedger:
     """The tables in which the job keeps its state. ``edges`` is the result."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.news = IncrementalTable(spark, f"{folder}/news", _COPY)
-        self.failures = IncrementalTable(spark, f"{folder}/failures", _DOWNLOAD, _distinct)
-        self.counted = IncrementalTable(spark, f"{folder}/counted", f"{_COPY}, weight BIGINT", _net)
+        def table(name: str, schema: str, merge: Callable, key: tuple) -> IncrementalTable:
+            return IncrementalTable(spark, f"{folder}/{name}", schema, merge, key=key)
+
+        self.copies = table("copies", _COPY, _distinct, _TRACK)
+        self.listings = table("listings", f"{_DOWNLOAD}, track_id STRING", _distinct, DOWNLOAD)
+        self.failures = table("failures", _DOWNLOAD, _distinct, DOWNLOAD)
+        self.counted = table("counted", f"{_COPY}, weight BIGINT", _net, _TRACK)
         self.edges = edge_weights_table(spark, folder)
 
     def apply(self, load: int, news: DataFrame) -> None:
         """Take in a batch of ``page_news``. Applying the same load again gives the same tables."""
-        news = self.news.add(load, news)
-        errors = news.where("track_id IS NULL").select(*DOWNLOAD).distinct()
-        arrived, failed = news.where("track_id IS NOT NULL"), self.failures.add(load, errors)
-        changes = self.counted.add(load, self._changes(load, arrived, failed))
+        errors = news.where("track_id IS NULL")
+        arrived, failed = run_together(
+            news.sparkSession,
+            lambda: self.copies.add(load, news.where("track_id IS NOT NULL")),
+            lambda: self.failures.fold_in(load, errors),
+        )
+        changes, _ = run_together(
+            news.sparkSession,
+            lambda: self.counted.add(load, self.changes(load, arrived, failed)),
+            lambda: self.listings.fold_in(load, arrived),
+        )
         members = present_values("artist_ids")
         differences = cooccurrence_edges(changes, members, weight=F.col("weight"))
         self.edges.add(load, differences.where("weight != 0"))
 
-    def _changes(self, load: int, arrived: DataFrame, failed: DataFrame) -> DataFrame:
+    def changes(self, load: int, arrived: DataFrame, failed: DataFrame) -> DataFrame:
         """The copies that begin to count, with ``weight`` 1, and those that cease to, with -1."""
-        counted = self.counted.read(before=load).drop("weight")
-        orphans = lookup(counted, failed, DOWNLOAD, "left_semi").select("track_id")
-        affected = arrived.select("track_id").union(orphans).distinct()
-        incumbents = counted.join(affected, "track_id", "left_semi")
-        stand_ins = lookup(self.news.read(before=load), orphans, ["track_id"], "left_semi")
+        withdrawn = checkpoint(self.listings.find(failed, before=load))
+        affected = arrived.select(*_TRACK).union(withdrawn.select(*_TRACK))
+        incumbents = checkpoint(self.counted.find(affected, before=load).drop("weight"))
+        orphans = lookup(incumbents, failed, DOWNLOAD, "left_semi")
+        stand_ins = checkpoint(self.copies.find(orphans, before=load))
 
         contenders = arrived.unionByName(incumbents).unionByName(stand_ins)
-        valid = exclude_known(contenders, self.failures.read(before=load + 1), DOWNLOAD)
-        winners = dedup_first(valid, ["track_id"], ARRIVAL).selectExpr("*", "1L AS weight")
+        valid = exclude_known(contenders, self.failures.find(contenders, load + 1), DOWNLOAD)
+        winners = dedup_first(valid, _TRACK, ARRIVAL).selectExpr("*", "1L AS weight")
         return _net(winners.unionByName(incumbents.selectExpr("*", "-1L AS weight")))
 
 

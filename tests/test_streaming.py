@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
+import re
 import time
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from tallyweave.sources import incremental
 from tallyweave.sources.incremental import IncrementalTable
-from tallyweave.sources.tables import stream_table
+from tallyweave.sources.tables import SCHEMAS, stream_table
 from tallyweave.streaming import edge_weights, music, workplace
-from tests.comparison import assert_matches_sql, rows, statement_for
+from tests.comparison import assert_matches_sql, executed_plan, rows, statement_for
 from tests.tables import item, odd_tables, page, write_rows
 
 STREAMS = {
@@ -69,6 +71,29 @@ def test_edge_weights_follow_late_copies_and_late_errors(spark, tmp_path):
         assert rows(edges) == expected
 
 
+def test_a_small_late_batch_reads_little_of_the_history(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(incremental, "ROWS_PER_BUCKET", 20)
+    ledger, opened = edge_weights.EdgeLedger(spark, str(tmp_path)), set()
+
+    def deliver(load: int, pages: list[dict]) -> None:
+        table = spark.createDataFrame(pages, SCHEMAS["playlist_pages"])
+        ledger.apply(load, edge_weights.page_news(table))
+
+    def watched_find(*arguments, find=IncrementalTable.find, **options):
+        found = find(*arguments, **options)
+        if options and found.inputFiles():
+            opened.update(re.findall(r"bucket#\d+ INSET ([\d, ]+)", executed_plan(found)))
+        return found
+
+    deliver(0, [page(n, f"p{n}", item(f"t{n // 2}", "a", f"b{n % 2}")) for n in range(600)])
+    monkeypatch.setattr(IncrementalTable, "find", watched_find)
+    deliver(1, [page(900, "p4", error_text="gone"), page(901, "q", item("t9", "a", "c"))])
+    assert rows(ledger.edges.read()) == [("a", "b0", 299), ("a", "b1", 1)]
+    stored = {path.name.removeprefix("bucket=") for path in tmp_path.glob("copies/*0-*/bucket=*")}
+    assert len(stored) == 32 and opened
+    assert all(len(stored & set(buckets.split(", "))) <= 2 for buckets in opened)
+
+
 def test_a_running_stream_can_be_read_from_outside(spark, tmp_path):
     landing, out = tmp_path / "playlist_pages.parquet", str(tmp_path / "out")
     write_rows(landing / "0.parquet", "playlist_pages", [page(1, "p", item("t"), item("t"))])
