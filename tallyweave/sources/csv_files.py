@@ -7,13 +7,15 @@ import uuid
 from collections.abc import Mapping, Sequence
 from functools import partial
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from tallyweave.functions import quoted
 from tallyweave.functions.cell_types import NESTED_TYPES, convert_cell, inferred_type
-from tallyweave.functions.text import MISSING_MARKERS, null_if_missing
+from tallyweave.functions.csv_records import raw_fields
+from tallyweave.functions.text import MISSING_MARKERS, null_if_missing, strip
 from tallyweave.sources.files import replacing
 from tallyweave.workspace import run_together
 
@@ -30,6 +32,10 @@ _DIALECT = {
 ROWS_PER_FILE = 2_000_000
 
 
+class DamagedCsvError(ValueError):
+    """A file has records that cannot be read without guessing."""
+
+
 def write_csv(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> str:
     """Replace the table at ``path`` with ``df``, as a folder of files that each have the header.
 
@@ -57,7 +63,7 @@ def write_csv_tables(tables: Mapping[str, DataFrame], folder: str) -> dict[str,
 
 def export_csv(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` and return the written table, so that using it again recomputes nothing."""
-    return read_csv(df.sparkSession, write_csv(df, path), df.schema, markers=())
+    return read_csv(df.sparkSession, write_csv(df, path), df.schema, markers=(), checked=False)
 
 
 def read_csv(
@@ -65,9 +71,14 @@ def read_csv(
     path: str,
     schema: StructType | str | None = None,
     markers: Sequence[str] = MISSING_MARKERS,
+    checked: bool = True,
 ) -> DataFrame:
     """Read files that share one header; a file with another header fails the read.
 
+    Broken quoting would swallow later records and a surplus field would shift values, so either
+    raises ``DamagedCsvError`` with the file's name. A short record is filled up with nulls. The
+    check reads the files, and can be left out for those that ``write_csv`` wrote.
+
     Cells that equal one of the ``markers`` are null. Without markers only an unquoted empty
     field is, so whatever ``write_csv`` wrote comes back unchanged. Without a ``schema`` all
     columns are text; ``with_inferred_types`` can type those that are needed.
@@ -83,6 +94,12 @@ def read_csv(
     else:
         names = schema.names
     as_text = StructType([StructField(name, StringType()) for name in names])
+    if checked:
+        run_together(
+            spark,
+            partial(_check_records, spark, path, as_text, options),
+            partial(_check_quotes_are_closed, spark, path),
+        )
     text = spark.read.options(enforceSchema=_has_made_up_name(names), **options).csv(path, as_text)
     if markers:
         text = text.withColumns({n: null_if_missing(_cell(n), markers) for n in text.columns})
@@ -106,6 +123,33 @@ def is_parquet(path: str) -> bool:
     return path.rstrip("/").endswith(".parquet")
 
 
+def _check_records(spark: SparkSession, path: str, as_text: StructType, options: Mapping) -> None:
+    """Spark keeps the text of a record whose number of fields is not that of the header."""
+    schema = StructType([*as_text, StructField("_misfit", StringType())])
+    strict = {"columnNameOfCorruptRecord": "_misfit", "unescapedQuoteHandling": "RAISE_ERROR"}
+    records = spark.read.options(**options, **strict, columnPruning=False).csv(path, schema)
+    is_short = F.size(raw_fields(strip("_misfit"))) < len(as_text)
+    is_long = F.isnotnull(_cell(as_text.names[-1])) | ~is_short.eqNullSafe(True)
+    damaged = records.where(F.isnotnull("_misfit") & is_long)
+    try:
+        found = damaged.select("_metadata.file_path").first()
+    except Py4JJavaError as error:
+        if "TextParsingException" not in str(error):
+            raise
+        file = error.java_exception.getMessageParameters().get("path") or path
+        raise DamagedCsvError(f"{file} has a stray quote inside a quoted field") from None
+    if found:
+        raise DamagedCsvError(f"{found[0]} has a record with surplus fields or broken quoting")
+
+
+def _check_quotes_are_closed(spark: SparkSession, path: str) -> None:
+    """A quote left open in the last field gives a record of the right length, so count them."""
+    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
+    files = spark.read.text(path).groupBy("_metadata.file_path").agg(F.sum(quotes).alias("quotes"))
+    if found := files.where("quotes % 2 = 1").first():
+        raise DamagedCsvError(f"{found[0]} has a quote that is never closed")
+
+
 def _has_made_up_name(names: Sequence[str]) -> bool:
     """Spark adds its place to a blank or repeated heading, and can then not check headers."""
     stems = [n.removesuffix(str(i)).lower() for i, n in enumerate(names) if n.endswith(str(i))]

@@ -2,24 +2,57 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Mapping
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructField
 
+from tallyweave.sources.outputs import write_rejects
 from tallyweave.sources.tables import SCHEMAS
 from tallyweave.workspace import stage
 
 UNREADABLE = "unreadable response"
+UNATTRIBUTED = "unattributed_line"
+
+# The members that say which unit of work a response belongs to, and others worth saving.
+_UNIT_KEYS = ("crawl_id", "playlist_id", "term_pos")
+_RECOVERED = (*_UNIT_KEYS, "response_id", "page_no", "search_term")
+# A whole JSON string, or a number that is followed by something and so has not been cut short.
+_WHOLE_VALUE = r'("(?:[^"\\]++|\\.)*+"|-?\d++(?=\s*[,}]))'
 
 
 def read_landed(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table parsed once with its declared schema. Unknown members are ignored, absent ones null.
 
-    A damaged line becomes a failed request with whatever could be read of it, so the jobs report
-    and skip it like any other. In a table that has no ``error_text`` it fails the read instead.
+    A damaged line becomes a failed request, with the keys that can still be found in its text, so
+    the jobs report it and skip its whole download. A line whose keys are lost is also kept in the
+    column ``UNATTRIBUTED``. In a table that has no ``error_text`` it fails the read instead.
     """
     path, schema = f"{data_dir}/{name}.json", SCHEMAS[name]
     if "error_text" not in schema:
         return stage(spark.read.json(path, schema, mode="FAILFAST"))
     lines = spark.read.json(path, f"{schema}, damaged STRING", columnNameOfCorruptRecord="damaged")
+    keys = {f.name: F.coalesce(f.name, _recovered(f)) for f in lines.schema if f.name in _RECOVERED}
     error_text = F.coalesce("error_text", F.when(F.isnotnull("damaged"), UNREADABLE))
-    return stage(lines.withColumn("error_text", error_text).drop("damaged"))
+    is_lost = F.expr(" OR ".join(f"{key} IS NULL" for key in _UNIT_KEYS if key in keys))
+    failed = lines.withColumns({**keys, "error_text": error_text})
+    return stage(failed.withColumn(UNATTRIBUTED, F.when(is_lost, F.col("damaged"))).drop("damaged"))
+
+
+def report_unattributed(tables: Mapping[str, DataFrame], output_dir: str) -> None:
+    """Write the lines without keys of any landed tables to ``unattributed_lines``, and warn."""
+    lines = [
+        table.select(F.lit(name).alias("table_name"), F.col(UNATTRIBUTED).alias("line")).dropna()
+        for name, table in tables.items()
+        if UNATTRIBUTED in table.columns
+    ]
+    if lines:
+        what = "damaged lines belong to no known request"
+        write_rejects(reduce(DataFrame.union, lines), f"{output_dir}/unattributed_lines", what)
+
+
+def _recovered(field: StructField) -> Column:
+    value = F.regexp_extract("damaged", rf'[{{,]\s*"{field.name}"\s*:\s*{_WHOLE_VALUE}', 1)
+    return F.get(F.from_json(F.format_string("[%s]", value), ArrayType(field.dataType)), 0)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from xml.etree import ElementTree
 
 import pytest
@@ -12,7 +13,7 @@ from tallyweave.sources.csv_files import export_csv, read_csv, with_inferred_typ
 from tallyweave.sources.graphml import read_graphml, write_graphml
 from tallyweave.sources.incremental import IncrementalTable
 from tallyweave.sources.json_pages import parse_pages
-from tallyweave.sources.landed import UNREADABLE, read_landed
+from tallyweave.sources.landed import UNATTRIBUTED, UNREADABLE, read_landed
 from tallyweave.workspace import side_session
 from tests.comparison import csv_rows, rows
 from tests.tables import NAMES
@@ -66,6 +67,22 @@ def test_a_damaged_landed_line_is_a_failed_request(spark, tmp_path):
     assert rows(pages) == [(None, UNREADABLE), ("good", None), ("odd", UNREADABLE)]
 
 
+def test_whole_keys_are_recovered_from_a_cut_off_line(spark, tmp_path):
+    lines = [
+        '{"crawl_id": 7, "playlist_id":"a\\"\\u00e9", "items":[{',
+        '{"playlist_id":"p","crawl_id":1',
+    ]
+    (tmp_path / "playlist_pages.json").write_text("\n".join(lines))
+    pages = read_landed(spark, str(tmp_path), "playlist_pages")
+    found = rows(pages.select("crawl_id", "playlist_id", UNATTRIBUTED))
+    assert found == [(None, "p", lines[1]), (7, 'a"\xe9', None)]
+
+
+def test_short_records_are_filled_up(spark, tmp_path):
+    (tmp_path / "in.csv").write_text('a,b,c\n"1,\n2"\n3,4\n')
+    assert rows(read_csv(spark, str(tmp_path))) == [("1,\n2", None, None), ("3", "4", None)]
+
+
 def test_files_with_different_headers_are_not_mixed_up(spark, tmp_path):
     (tmp_path / "one.csv").write_text("a,b\n1,2\n")
     (tmp_path / "two.csv").write_text("b,a\n2,1\n")
@@ -140,3 +157,16 @@ def test_a_load_that_fails_does_not_count(spark, tally):
     with pytest.raises(PySparkException, match="DIVIDE_BY_ZERO"):
         tally.add(1, ones(spark, 3).selectExpr("key", "1 div (2 - key) AS n"))
     assert (tally.next_load(), rows(tally.read())) == (1, [(0, 1)])
+
+
+def test_small_loads_are_merged_without_a_large_one_and_then_retired(spark, tally, tmp_path):
+    earlier_run = replace(tally, compact_every=3)
+    earlier_run.add(0, ones(spark, 50_000))
+    earlier_run.add(1, ones(spark, 1))
+    for load in range(2, 9):
+        tally.add(load, ones(spark, 1))
+    assert rows(tally.read().where("key < 2")) == [(0, 9), (1, 1)]
+    left = {path.name.replace("00000000000", "") for path in tmp_path.iterdir()}
+    recent = {f"{load}-{kind}" for load in (6, 7, 8) for kind in ("changes", "since-1")}
+    assert left == {"0-changes", "1-changes", "5-since-1", *recent}
+    assert len(tally.superseded()) == len(left) - 2
