@@ -70,10 +70,10 @@ def playlist_item_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def page_chain_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each download is an unbroken chain of pages, and how many items it is short of."""
+def page_chains(pages: DataFrame) -> DataFrame:
+    """Each download's ``status`` ("complete", "incomplete" or "failed"), pages and items."""
     good_response = F.expr("if(error_text IS NULL, response_id, NULL)")
-    pages = read_table(spark, data_dir, "playlist_pages").groupBy(*DOWNLOAD, "page_no").agg(
+    pages = pages.groupBy(*DOWNLOAD, "page_no").agg(
         F.expr("bool_or(error_text IS NOT NULL) AS failed"),
         F.min_by(page_size(), good_response).alias("size"),
         F.min_by(F.expr("coalesce(next_url, '') = ''"), good_response).alias("is_last"),
@@ -83,11 +83,16 @@ def page_chain_audit(spark: SparkSession, data_dir: str) -> DataFrame:
              WHEN min(page_no) = 0 AND max(page_no) = count(*) - 1
                   AND min(if(is_last, page_no, NULL)) = max(page_no) THEN 'complete'
              ELSE 'incomplete' END"""
-    chains = pages.groupBy(*DOWNLOAD).agg(
+    return pages.groupBy(*DOWNLOAD).agg(
         F.expr(status).alias("status"),
         F.expr("count(size) AS page_count"),
         F.expr("coalesce(sum(size), 0) AS item_count"),
     )
+
+
+def page_chain_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each download is an unbroken chain of pages, and how many items it is short of."""
+    chains = page_chains(read_table(spark, data_dir, "playlist_pages"))
     announced = (
         read_table(spark, data_dir, "playlist_lookups")
         .where("error_text IS NULL")

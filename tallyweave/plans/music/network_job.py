@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, fields
 from functools import partial, reduce
@@ -10,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyweave.graph.model import Graph, degree_table, graph_summary
-from tallyweave.operators.joins import exclude_known, lookup
+from tallyweave.operators.joins import exclude_known, lookup, prefiltered
 from tallyweave.operators.ranking import top_k
 from tallyweave.plans.music.artists import artist_directory
 from tallyweave.plans.music.downloads import report_failed_downloads
@@ -22,18 +23,27 @@ from tallyweave.plans.music.network import (
     export_graphml,
 )
 from tallyweave.plans.music.playlists import CRAWL, run_selection
-from tallyweave.plans.music.structure import best_connectors, centrality_table
-from tallyweave.plans.music.tracks import collaboration_tracks, first_copies
+from tallyweave.plans.music.structure import TOP_CONNECTORS, best_connectors, centrality_table
+from tallyweave.plans.music.tracks import collaboration_tracks, first_copies, named_credits
 from tallyweave.plans.report import Report
 from tallyweave.sources.csv_files import read_csv, write_csv, write_csv_tables
+from tallyweave.sources.files import exists
+from tallyweave.sources.landed import report_unattributed
 from tallyweave.sources.responses import DOWNLOAD
 from tallyweave.sources.tables import read_table
 from tallyweave.workspace import checkpoint, new_folder, run_together, stage
 
+log = logging.getLogger(__name__)
+
 TOP_ARTISTS = 10
 
 # Crawls whose ids differ only in this many low bits share an output folder.
 CRAWL_BLOCK_BITS = 14
+_CRAWL_COLUMNS = {
+    "collaboration_tracks": "track_id track_name artist_ids artist_names",
+    "centrality": "artist_id artist_name betweenness degree weighted_degree genres",
+    "edges": "source target weight",
+}
 
 
 @dataclass(frozen=True)
@@ -64,11 +74,18 @@ def run_network_job(
     """Build one graph from the selected playlists of all crawls and write it to ``output_dir``.
 
     The CSV tables are ``collaboration_tracks``, ``centrality`` (highest betweenness first),
-    ``edges``, ``network_summary``, ``top_by_betweenness`` and ``top_by_degree``, and with
-    ``charts`` also ``degree_histogram``, ``leaderboards`` and ``plot_nodes``. Beside them go
-    ``network.graphml``, the ``selection`` and the tables of what had to be skipped.
+    ``edges``, ``network_summary``, ``run_totals``, ``top_by_betweenness``, ``betweenness_chart``
+    and ``top_by_degree``, and with ``charts`` also ``degree_histogram``, ``leaderboards`` and
+    ``plot_nodes``. Beside them go ``network.graphml``, the ``selection`` and the tables of what
+    had to be skipped. The totals are also logged.
     """
-    tracks, graph = _selected_graph(crawls, output_dir, settings, by=())
+    selection, tracks = read_selected_tracks(crawls, output_dir)
+    graph = artist_graph(tracks, artist_directory(crawls.artist_batches), settings).staged()
+
+    def about_the_run() -> dict[str, DataFrame]:
+        totals = checkpoint(_run_totals(selection, tracks, graph))
+        log.info("run totals: %s", totals.first().asDict())
+        return {"run_totals": totals}
 
     def about_edges() -> dict[str, DataFrame]:
         return {
@@ -89,16 +106,18 @@ def run_network_job(
         return {
             "centrality": centrality.orderBy(F.desc("betweenness"), "artist_id"),
             "top_by_betweenness": best_connectors(centrality, TOP_ARTISTS),
+            "betweenness_chart": best_connectors(centrality, TOP_CONNECTORS),
         }
 
     def publish(build: Callable[[], dict[str, DataFrame]]) -> Report:
         tables = build()
         return Report(tables, write_csv_tables(tables, output_dir))
 
+    builds = about_paths, about_degrees, about_edges, about_the_run
     document, *parts = run_together(
         tracks.sparkSession,
         lambda: export_graphml(graph, f"{output_dir}/network.graphml"),
-        *(partial(publish, build) for build in (about_paths, about_degrees, about_edges)),
+        *(partial(publish, build) for build in builds),
     )
     return reduce(Report.merged, parts, Report({}, {"graphml": document}))
 
@@ -112,7 +131,8 @@ def run_crawl_networks(
     ``crawl_id`` column. A folder per crawl would mean millions of tiny files, so they are
     partitioned by blocks of crawls, and ``read_crawl`` opens only the block that it needs.
     """
-    tracks, graph = _selected_graph(crawls, output_dir, settings, by=CRAWL)
+    _, tracks = read_selected_tracks(crawls, output_dir, CRAWL)
+    graph = artist_graph(tracks, artist_directory(crawls.artist_batches), settings, CRAWL).staged()
     tables = {
         "collaboration_tracks": collaboration_tracks(tracks, CRAWL),
         "centrality": checkpoint(centrality_table(graph)),
@@ -121,7 +141,8 @@ def run_crawl_networks(
     within_crawl = {"centrality": [F.desc("betweenness"), "artist_id"]}
 
     def write(name: str) -> str:
-        rows = tables[name].withColumn("crawl_block", F.shiftright("crawl_id", CRAWL_BLOCK_BITS))
+        rows = tables[name].select(*CRAWL, *_CRAWL_COLUMNS[name].split())
+        rows = rows.withColumn("crawl_block", F.shiftright("crawl_id", CRAWL_BLOCK_BITS))
         ordered = rows.orderBy("crawl_block", *CRAWL, *within_crawl.get(name, []))
         return write_csv(ordered, f"{output_dir}/{name}", partition_by=["crawl_block"])
 
@@ -130,9 +151,13 @@ def run_crawl_networks(
 
 
 def read_crawl(spark: SparkSession, table_path: str, crawl_id: int) -> DataFrame:
-    """One crawl's rows, as text, of a table that ``run_crawl_networks`` wrote."""
+    """One crawl's rows, as text, of a table that ``run_crawl_networks`` wrote; maybe none."""
     folder = f"{table_path}/crawl_block={crawl_id >> CRAWL_BLOCK_BITS}"
-    return read_csv(spark, folder, markers=()).where(F.col("crawl_id") == str(crawl_id))
+    if exists(spark, table_path) and not exists(spark, folder):
+        names = [*CRAWL, *_CRAWL_COLUMNS[table_path.rstrip("/").rpartition("/")[2]].split()]
+        return spark.createDataFrame([], ", ".join(f"{name} STRING" for name in names))
+    block = read_csv(spark, folder, markers=(), checked=False)
+    return block.where(F.col("crawl_id") == str(crawl_id))
 
 
 def collaboration_network_report(
@@ -151,18 +176,59 @@ def crawl_network_reports(
     return run_crawl_networks(Crawls.read(spark, data_dir), output_dir).tables["centrality"]
 
 
-def _selected_graph(
-    crawls: Crawls, output_dir: str, settings: NetworkSettings, by: Sequence[str]
-) -> tuple[DataFrame, Graph]:
-    """The distinct tracks of the selected playlists, in the order of selection, and their graph."""
+def network_run_digest(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Run the network job and return its five totals and the 20 artists of its main chart."""
+    output_dir = output_dir or new_folder(spark, "network")
+    tables = run_network_job(Crawls.read(spark, data_dir), output_dir).tables
+    names = tables["run_totals"].columns
+    listed = ", ".join(f"{n}, '{name}', string(NULL), {name}" for n, name in enumerate(names, 1))
+    totals = tables["run_totals"].selectExpr("'totals'", f"stack({len(names)}, {listed})")
+    connectors = tables["betweenness_chart"].selectExpr(
+        "'connectors'", "position", "artist_name", "artist_id", "betweenness"
+    )
+    return totals.union(connectors).toDF("section", "position", "label", "artist_id", "value")
+
+
+def read_selected_tracks(
+    crawls: Crawls, output_dir: str, by: Sequence[str] = ()
+) -> tuple[DataFrame, DataFrame]:
+    """The selection, and the distinct tracks of its playlists in the order of selection.
+
+    What has to be skipped is reported in ``output_dir``. Pages are filtered where they are read,
+    so the items of unselected playlists are never shuffled.
+    """
+    report_unattributed(vars(crawls), output_dir)
     selection = run_selection(
         crawls.curated_playlists, crawls.playlist_lookups, crawls.search_responses, output_dir
     )
+    errors = crawls.playlist_pages.where("error_text IS NOT NULL").select(*DOWNLOAD).distinct()
     positions = selection.groupBy(*DOWNLOAD).agg(F.min("position").alias("position"))
-    attempted = lookup(crawls.playlist_pages, positions, DOWNLOAD, "left_semi")
-    usable = exclude_known(positions, report_failed_downloads(attempted, output_dir), DOWNLOAD)
-    pages = lookup(crawls.playlist_pages, usable, DOWNLOAD, "inner")
+    failed = lookup(positions, errors, DOWNLOAD, "left_semi")
+    pages = pages_of(crawls.playlist_pages, exclude_known(positions, errors, DOWNLOAD))
     page_order = ["crawl_id", "position", "page_no"]
-    tracks = stage(first_copies(pages, ["track_name", "artists"], by, page_order))
-    directory = artist_directory(crawls.artist_batches)
-    return tracks, artist_graph(tracks, directory, settings, by).staged()
+    tracks, _ = run_together(
+        selection.sparkSession,
+        lambda: stage(first_copies(pages, ["track_name", "artists"], by, page_order)),
+        lambda: report_failed_downloads(pages_of(crawls.playlist_pages, failed), output_dir),
+    )
+    return selection, tracks
+
+
+def pages_of(pages: DataFrame, downloads: DataFrame) -> DataFrame:
+    """The pages of some distinct downloads, with those downloads' other columns."""
+    return lookup(prefiltered(pages, downloads, DOWNLOAD), downloads, DOWNLOAD, "inner")
+
+
+def _run_totals(selection: DataFrame, tracks: DataFrame, graph: Graph) -> DataFrame:
+    counted = {
+        "playlists": selection,
+        "named_artists": named_credits(tracks).select("id", "name").distinct(),
+        "collaboration_tracks": collaboration_tracks(tracks),
+        "vertices": graph.vertices,
+        "edges": graph.edges,
+    }
+    kinds = (rows.select(F.lit(name).alias("kind")) for name, rows in counted.items())
+    counts = (F.count_if(F.col("kind") == name).alias(name) for name in counted)
+    return reduce(DataFrame.union, kinds).agg(*counts)

@@ -8,17 +8,23 @@ from xml.etree import ElementTree
 import pytest
 
 from tallyweave.cli import main
+from tallyweave.operators.joins import prefiltered
 from tallyweave.plans.music import artists, deliveries, network, playlists
 from tallyweave.plans.music.network_job import (
     Crawls,
+    network_run_digest,
+    pages_of,
     read_crawl,
     run_crawl_networks,
     run_network_job,
 )
+from tallyweave.plans.music.refetch import plan_refetch
 from tallyweave.sources.incremental import IncrementalTable
+from tallyweave.sources.landed import UNREADABLE, read_landed
 from tallyweave.sources.responses import seed_table
 from tallyweave.sources.tables import SCHEMAS, read_table
-from tests.comparison import assert_same_rows, csv_rows, rows
+from tallyweave.workspace import side_session
+from tests.comparison import assert_same_rows, csv_rows, executed_plan, rows
 from tests.tables import batch, item, page, write_tables
 
 
@@ -135,6 +141,53 @@ def test_per_crawl_tables_can_be_read_by_crawl(spark, crawl_dir, tmp_path):
     written = read_crawl(spark, report.paths["centrality"], 1).collect()
     assert [row.artist_id for row in written] == list("cdabef")
     assert read_crawl(spark, report.paths["edges"], 2).isEmpty()
+    for path in report.paths.values():
+        unwritten = read_crawl(spark, path, 1 << 30)
+        assert unwritten.isEmpty() and unwritten.dtypes == read_crawl(spark, path, 1).dtypes
+
+
+def test_digest_has_the_totals_and_the_chart(spark, crawl_dir, tmp_path):
+    totals = dict(playlists=6, named_artists=8, collaboration_tracks=8, vertices=6, edges=5)
+    assert_same_rows(
+        rows(network_run_digest(spark, crawl_dir, str(tmp_path))),
+        [("totals", n, name, None, totals[name]) for n, name in enumerate(totals, 1)]
+        + [("connectors", n, row[1], row[0], row[2]) for n, row in enumerate(CENTRALITY, 1)],
+    )
+    assert [row["artist_id"] for row in csv_rows(tmp_path / "betweenness_chart")] == list("cdabef")
+
+
+def test_refetch_plan_lists_unfinished_downloads_and_unknown_artists(spark, tmp_path):
+    data_dir = write_tables(tmp_path, **CRAWL | {"artist_batches": [batch(1, a=None, c=[], x=[])]})
+    plan = plan_refetch(Crawls.read(spark, data_dir), str(tmp_path / "out"), per_lookup=2)
+    causes = {"p1": "incomplete", "p3": "failed", "q1": "absent", "q2": "absent"}
+    assert rows(plan) == [
+        *(("artist", n, id_, None, "absent") for n, id_ in zip((1, 1, 2, 2, 3), "bdefg")),
+        *(("playlist", n, id_, 1, causes[id_]) for n, id_ in enumerate(causes, 1)),
+    ]
+
+
+def test_unselected_pages_are_dropped_before_their_items_are_shuffled(spark, crawl_dir):
+    session = side_session(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    pages = read_table(session, crawl_dir, "playlist_pages")
+    wanted = session.createDataFrame([(1, "p2")], "crawl_id LONG, playlist_id STRING")
+    assert rows(prefiltered(pages, wanted, wanted.columns).select("response_id")) == [(2,)]
+    down_to_the_scan = executed_plan(pages_of(pages, wanted)).split("FileScan")[0]
+    assert "BroadcastHashJoin" in down_to_the_scan.rpartition("Exchange hashpartitioning")[2]
+
+
+def test_a_cut_off_landed_page_fails_its_download(spark, tmp_path, caplog):
+    for name, responses in CRAWL.items():
+        lines = [json.dumps({**response, "fetched_at": None}) for response in responses]
+        if name == "playlist_pages":
+            lines[3:4] = lines[3][:200], lines[3][:9]
+        (tmp_path / f"{name}.json").write_text("\n".join(lines))
+    out = tmp_path / "out"
+    report = run_network_job(Crawls.read(spark, str(tmp_path), read_landed), str(out))
+    assert rows(report.tables["edges"]) == [("a", "e", 1), ("a", "f", 1)]
+    failed = rows(spark.read.parquet(str(out / "failed_downloads")))
+    assert failed == [(1, "p1", UNREADABLE, 4), (1, "p3", "timeout", 1)]
+    unattributed = rows(spark.read.parquet(str(out / "unattributed_lines")))
+    assert unattributed == [("playlist_pages", '{"respons')] and "1 damaged lines" in caplog.text
 
 
 def test_command_line_reads_landed_json_with_other_settings(spark, tmp_path, capsys):
