@@ -15,8 +15,9 @@ from tallyweave.operators.columns import MissingColumnsError
 from tallyweave.plans.music.artists import HIP_HOP_KEYWORDS
 from tallyweave.plans.music.network import NetworkSettings
 from tallyweave.plans.music.network_job import Crawls, run_crawl_networks, run_network_job
-from tallyweave.plans.workplace.study import run_workplace_study
+from tallyweave.plans.workplace.study import METHODS, StudySettings, run_workplace_study
 from tallyweave.session import build_session
+from tallyweave.sources.csv_files import DamagedCsvError
 from tallyweave.sources.landed import read_landed
 from tallyweave.sources.outputs import write_table
 from tallyweave.sources.tables import read_table
@@ -35,7 +36,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     try:
         for table in args.run(build_session(args.master), args):
             table.show(truncate=40)
-    except (MissingColumnsError, FileExistsError) as error:
+    except (MissingColumnsError, DamagedCsvError, FileExistsError) as error:
         parser.exit(1, f"error: {error}\n")
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
@@ -44,7 +45,10 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 
 def _workplace(spark: SparkSession, args: argparse.Namespace) -> list[DataFrame]:
-    return [run_workplace_study(spark, args.attrition, args.responses, args.output, args.charts)]
+    settings = StudySettings(args.cohort, *args.cuts, args.method, dict(args.column))
+    places = args.attrition, args.responses, args.output
+    tables = run_workplace_study(spark, *places, args.charts, settings).tables
+    return [tables["written"], tables["findings"]]
 
 
 def _network(spark: SparkSession, args: argparse.Namespace) -> list[DataFrame]:
@@ -54,7 +58,8 @@ def _network(spark: SparkSession, args: argparse.Namespace) -> list[DataFrame]:
     if args.per_crawl:
         return [run_crawl_networks(crawls, args.output, settings).tables["centrality"]]
     tables = run_network_job(crawls, args.output, settings, args.charts).tables
-    return [tables[name] for name in ("network_summary", "top_by_betweenness", "top_by_degree")]
+    shown = "run_totals", "network_summary", "top_by_betweenness", "top_by_degree"
+    return [tables[name] for name in shown]
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> list[DataFrame]:
@@ -76,6 +81,25 @@ def _parser() -> argparse.ArgumentParser:
     workplace.add_argument("--responses", required=True, help="answers: CSV, or a .parquet path")
     workplace.add_argument("--output", required=True, help="folder for the report tables")
     workplace.add_argument("--charts", action="store_true", help="also write the chart tables")
+    usual = StudySettings()
+    workplace.add_argument("--cohort", default=usual.cohort, help="reason for leaving to profile")
+    workplace.add_argument(
+        "--cuts",
+        nargs=2,
+        type=float,
+        default=(usual.stress_cut, usual.satisfaction_cut),
+        metavar=("STRESS", "SATISFACTION"),
+        help="scores from which each counts as high",
+    )
+    workplace.add_argument("--method", choices=METHODS, default=usual.method, help="test statistic")
+    workplace.add_argument(
+        "--column",
+        nargs=2,
+        action="append",
+        default=[],
+        metavar=("NAME", "HEADING"),
+        help="your heading for a column such as stress_level; may be repeated",
+    )
     workplace.set_defaults(run=_workplace)
 
     network = commands.add_parser("network", help="build, measure and export the artist graph")

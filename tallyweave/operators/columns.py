@@ -42,6 +42,12 @@ def select_columns(
     return df.select(*(find(name).alias(name) for name in (*required, *optional)))
 
 
+def standard_names(df: DataFrame, columns: Mapping[str, str]) -> DataFrame:
+    """Offer each of the input's own ``columns``, the values, under its key. All must be there."""
+    select_columns(df, list(columns.values()))
+    return df.withColumns({name: F.col(quoted(own)) for name, own in columns.items()})
+
+
 def with_costly_column(df: DataFrame, name: str, value: Column) -> DataFrame:
     """Like ``withColumn``, but the value is computed once per row however it is used afterwards.
 

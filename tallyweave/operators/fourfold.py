@@ -84,6 +84,30 @@ def with_test(tables: DataFrame, correction: bool | Column = True) -> DataFrame:
     )
 
 
+def stratified_test(tables: DataFrame) -> DataFrame:
+    """One Cochran-Mantel-Haenszel test over all the tables, with the continuity correction.
+
+    Only the ``strata`` with both groups and both outcomes inform ``n``, the common ``odds_ratio``,
+    ``chi_square`` and ``p_value``. The ``crude_odds_ratio`` is that of all tables added up.
+    """
+    d, c, b, a = (F.col(name).cast("double") for name in COUNTS)
+    n, margins = a + b + c + d, (a + b) * (c + d) * (a + c) * (b + d)
+
+    def total(value: Column) -> Column:
+        return F.sum(F.when(margins > 0, value))
+
+    excess = F.greatest(F.abs(total((a * d - b * c) / n)) - 0.5, F.lit(0.0))
+    summed = tables.agg(
+        F.count_if(margins > 0).alias("strata"),
+        F.zeroifnull(total(F.expr(" + ".join(COUNTS)))).alias("n"),
+        F.try_divide(total(a * d / n), total(b * c / n)).alias("odds_ratio"),
+        (excess * excess / total(margins / (n * n * (n - 1)))).alias("chi_square"),
+        F.try_divide(F.sum(a) * F.sum(d), F.sum(b) * F.sum(c)).alias("crude_odds_ratio"),
+    )
+    p_value = chi_square_p_value("chi_square", F.lit(1)).alias("p_value")
+    return summed.select(*summed.columns[:-1], p_value, "crude_odds_ratio")
+
+
 def group_rows(tables: DataFrame, keep_empty: bool = False) -> DataFrame:
     """Each table's row once per group, with ``exposed, negatives, positives, total, rate``."""
     groups = tables.selectExpr(

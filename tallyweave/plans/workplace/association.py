@@ -34,16 +34,19 @@ _CELL_TABLES = {
 }
 
 
-def run_association_job(responses: DataFrame, output_dir: str, charts: bool = True) -> Report:
+def run_association_job(
+    responses: DataFrame, output_dir: str, charts: bool = True, correction: bool = True
+) -> Report:
     """Test access against low stress and write the report tables as CSV into ``output_dir``.
 
     The stress scale is told from the answers. Five tables are always written, each with a row per
     access group present: ``low_stress_rates``, ``observed_counts``, ``expected_counts``,
     ``residuals`` and ``cell_contributions``. The report also holds ``association_test``,
-    ``wilson_intervals`` and ``stress_composition``, which are written with ``charts``.
+    ``wilson_intervals`` and ``stress_composition``, which are written with ``charts``, and the
+    one-row ``test_result``. ``correction`` is Yates's.
     """
     tabulated = tabulate_low(recode(responses), "stress", F.col("access"))
-    table = checkpoint(fourfold.with_test(tabulated))
+    table = checkpoint(fourfold.with_test(tabulated, correction))
     rates = fourfold.group_rows(table).select(
         access_group(),
         "scale",
@@ -68,7 +71,9 @@ def run_association_job(responses: DataFrame, output_dir: str, charts: bool = Tr
         "wilson_intervals": _wilson_intervals(table),
         "stress_composition": _composition(table),
     }
-    return Report(tables, write_csv_tables(tables if charts else core, output_dir))
+    result = table.selectExpr("n", "chi_square", "if(n > 0, dof, NULL) AS dof", *TEST_COLUMNS[1:])
+    paths = write_csv_tables(tables if charts else core, output_dir)
+    return Report({**tables, "test_result": result}, paths)
 
 
 def association_report(
@@ -138,6 +143,13 @@ def stress_composition_stack(spark: SparkSession, data_dir: str) -> DataFrame:
     return _composition(low_stress_tables(read_answers(spark, data_dir)))
 
 
+def employer_adjusted_association(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether access goes with low stress among colleagues, or only because employers differ."""
+    employer = ["employer_id"]
+    tables = low_stress_tables(read_answers(spark, data_dir, employer), employer)
+    return fourfold.stratified_test(tables).withColumnRenamed("strata", "employers")
+
+
 def survey_association_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """A chi-square test and effect size for every pair of the five questions.
 

@@ -144,3 +144,21 @@ INDUSTRY_STRESS_TESTS = f"""
         FROM respondents),
     {pearson_tests("labelled", correction=True)}
     SELECT segment AS industry, * EXCLUDE segment FROM tests"""
+
+EMPLOYER_ADJUSTED_ASSOCIATION = f"""
+    WITH {RESPONDENTS},
+    strata AS (
+        SELECT count(*) FILTER (exposed = 'Access' AND positive)::DOUBLE AS a,
+            count(*) FILTER (exposed = 'Access' AND NOT positive)::DOUBLE AS b,
+            count(*) FILTER (exposed != 'Access' AND positive)::DOUBLE AS c,
+            count(*) FILTER (exposed != 'Access' AND NOT positive)::DOUBLE AS d, count(*) AS t
+        FROM respondents GROUP BY employer_id),
+    adjusted AS (
+        SELECT count(*) AS employers, coalesce(sum(t), 0)::BIGINT AS n, 1 AS dof,
+            sum(a * d / t) / nullif(sum(b * c / t), 0) AS odds_ratio,
+            pow(greatest(abs(sum(a - (a + b) * (a + c) / t)) - 0.5, 0), 2)
+                / sum((a + b) * (c + d) * (a + c) * (b + d) / t / t / (t - 1)) AS chi_square
+        FROM strata WHERE least(a + b, c + d, a + c, b + d) > 0)
+    SELECT employers, n, odds_ratio, chi_square, {upper_tail("chi_square", "dof")} AS p_value,
+        (SELECT sum(a) * sum(d) / nullif(sum(b) * sum(c), 0) FROM strata) AS crude_odds_ratio
+    FROM adjusted"""

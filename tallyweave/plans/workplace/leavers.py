@@ -26,6 +26,7 @@ HEADINGS = {
 }
 
 SCORES = ("stress", "satisfaction")
+RESIGNATION = "resignation"
 
 # The plausible range of both scores, and the stress and satisfaction from which each is high.
 SCORE_RANGE = (0.0, 10.0)
@@ -34,12 +35,12 @@ QUADRANT_CUTS = (5.0, 3.0)
 
 def resigned(reason: str = "reason") -> Column:
     """Whether the reason in that column is a resignation."""
-    return equals_caseless(reason, "resignation")
+    return equals_caseless(reason, RESIGNATION)
 
 
-def leaver_quadrant() -> Column:
+def leaver_quadrant(cuts: tuple[float, float] = QUADRANT_CUTS) -> Column:
     """A leaver's ``quadrant``, such as "Low Stress, High Satisfaction"."""
-    return quadrant(*SCORES, QUADRANT_CUTS, ("Stress", "Satisfaction")).alias("quadrant")
+    return quadrant(*SCORES, cuts, ("Stress", "Satisfaction")).alias("quadrant")
 
 
 def leavers(records: DataFrame, keep: Sequence[str] = ()) -> DataFrame:

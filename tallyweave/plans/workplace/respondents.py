@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +11,7 @@ from tallyweave.functions import ColumnOrName
 from tallyweave.functions.numbers import clip, to_number
 from tallyweave.functions.recode import ordinal_encode, relabel, yes_no_flag
 from tallyweave.operators import fourfold
-from tallyweave.operators.columns import select_columns
+from tallyweave.operators.columns import select_columns, standard_names
 from tallyweave.sources.csv_files import is_parquet, read_dataset, with_inferred_types
 from tallyweave.sources.tables import read_table
 
@@ -79,7 +79,12 @@ def read_answers(spark: SparkSession, data_dir: str, keep: Sequence[str] = ()) -
     return recode(read_table(spark, data_dir, "survey_responses"), keep)
 
 
-def open_responses(spark: SparkSession, path: str) -> DataFrame:
-    """The answers in a Parquet table or in CSV files, whose column types come from their cells."""
-    answers = answer_columns(read_dataset(spark, path))
+def open_responses(
+    spark: SparkSession, path: str, columns: Mapping[str, str] | None = None
+) -> DataFrame:
+    """The answers in a Parquet table or in CSV files, whose column types come from their cells.
+
+    ``columns`` gives the input's own name for any of the answers.
+    """
+    answers = answer_columns(standard_names(read_dataset(spark, path), columns or {}))
     return answers if is_parquet(path) else with_inferred_types(answers)

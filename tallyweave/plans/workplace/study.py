@@ -2,17 +2,52 @@
 
 from __future__ import annotations
 
-from functools import reduce
+import logging
+from collections.abc import Mapping
+from dataclasses import dataclass, field
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyweave.operators.columns import standard_names
+from tallyweave.operators.joins import with_totals
+from tallyweave.plans.report import Report
+from tallyweave.plans.workplace import leavers, respondents
 from tallyweave.plans.workplace.association import run_association_job
 from tallyweave.plans.workplace.attrition import run_attrition_job
-from tallyweave.plans.workplace.respondents import open_responses
 from tallyweave.sources.csv_files import read_csv, read_dataset
 from tallyweave.sources.tables import table_path
-from tallyweave.workspace import new_folder
+from tallyweave.workspace import checkpoint, new_folder, run_together
+
+log = logging.getLogger(__name__)
+
+METHODS = ("yates", "pearson")
+
+
+@dataclass(frozen=True)
+class StudySettings:
+    """Whom the study profiles, where it cuts their scores, and how it tests.
+
+    ``cohort`` is a reason for leaving, in any case and padding. ``columns`` maps the name that a
+    column has in the stored tables to the one it has in the inputs.
+    """
+
+    cohort: str = leavers.RESIGNATION
+    stress_cut: float = leavers.QUADRANT_CUTS[0]
+    satisfaction_cut: float = leavers.QUADRANT_CUTS[1]
+    method: str = METHODS[0]
+    columns: Mapping[str, str] = field(default_factory=dict)
+
+    def __post_init__(self) -> None:
+        if self.method not in METHODS:
+            raise ValueError(f"the method must be one of {METHODS}")
+        if unknown := self.columns.keys() - {*leavers.HEADINGS, *respondents.HEADINGS}:
+            raise ValueError(f"the study has no columns named {sorted(unknown)}")
+
+
+# The runs that ``workplace_study_findings`` puts side by side.
+COMPARED_RUNS = {"default": StudySettings(), "custom": StudySettings("layoff", 7, 4, "pearson")}
 
 
 def run_workplace_study(
@@ -21,29 +56,58 @@ def run_workplace_study(
     responses_path: str,
     output_dir: str,
     charts: bool = False,
-) -> DataFrame:
-    """Run both jobs into one folder and list it: ``table_name, row_count, column_count``.
+    settings: StudySettings = COMPARED_RUNS["default"],
+) -> Report:
+    """Run both jobs into one folder and log their ``findings``, the test result included.
 
-    Each input is a Parquet table or header CSV. Both are checked for their required columns before
-    anything is written, and an error in the first job stops the run. Rows are counted in the
-    written files. ``charts`` also writes the numbers behind the charts.
+    Each input is a Parquet table or header CSV. Both are checked for damage and for their required
+    columns before anything is written, and an error in the first job stops the run. ``charts``
+    also writes the numbers behind the charts. Besides the jobs' tables, the report holds the
+    findings and what was ``written``: ``table_name, row_count, column_count``, from the files.
     """
-    records, responses = read_dataset(spark, attrition_path), open_responses(spark, responses_path)
-    paths = run_attrition_job(records, output_dir, charts).paths
-    paths |= run_association_job(responses, output_dir, charts).paths
-    return reduce(DataFrame.union, (_shape(read_csv(spark, p), name) for name, p in paths.items()))
+
+    def own_names(headings: Mapping[str, str]) -> dict[str, str]:
+        return {name: own for name, own in settings.columns.items() if name in headings}
+
+    records = standard_names(read_dataset(spark, attrition_path), own_names(leavers.HEADINGS))
+    responses = respondents.open_responses(spark, responses_path, own_names(respondents.HEADINGS))
+    cuts = settings.stress_cut, settings.satisfaction_cut
+    report = run_attrition_job(records, output_dir, charts, settings.cohort, cuts).merged(
+        run_association_job(responses, output_dir, charts, settings.method == "yates")
+    )
+    findings = with_totals(report.tables["cohort_findings"], report.tables["test_result"])
+    findings = checkpoint(findings)
+    log.info("findings: %s", findings.first().asDict())
+    shapes = (_shape(read_csv(spark, at, checked=False), name) for name, at in report.paths.items())
+    more = {"findings": findings, "written": reduce(DataFrame.union, shapes)}
+    return report.merged(Report(more, {}))
 
 
 def workplace_study_run(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Run the workplace study on the stored tables and list the tables that it wrote."""
-    return run_workplace_study(
-        spark,
-        table_path(data_dir, "attrition_records"),
-        table_path(data_dir, "survey_responses"),
-        output_dir or new_folder(spark, "workplace-study"),
-    )
+    output_dir = output_dir or new_folder(spark, "workplace-study")
+    return run_workplace_study(spark, *_stored_inputs(data_dir), output_dir).tables["written"]
+
+
+def workplace_study_findings(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Run the study for resigners and, with other settings, for layoffs; return their findings."""
+    output_dir = output_dir or new_folder(spark, "workplace-studies")
+
+    def findings(run: str) -> DataFrame:
+        places = *_stored_inputs(data_dir), f"{output_dir}/{run}"
+        report = run_workplace_study(spark, *places, settings=COMPARED_RUNS[run])
+        return report.tables["findings"].select(F.lit(run).alias("run"), "*")
+
+    runs = (partial(findings, run) for run in COMPARED_RUNS)
+    return reduce(DataFrame.union, run_together(spark, *runs))
+
+
+def _stored_inputs(data_dir: str) -> list[str]:
+    return [table_path(data_dir, name) for name in ("attrition_records", "survey_responses")]
 
 
 def _shape(table: DataFrame, name: str) -> DataFrame:

@@ -6,13 +6,14 @@ from pathlib import Path
 
 import pytest
 
+from tallyweave.cli import main
 from tallyweave.operators.columns import MissingColumnsError
 from tallyweave.plans.workplace import uploads
 from tallyweave.plans.workplace.association import run_association_job
 from tallyweave.plans.workplace.attrition import run_attrition_job
 from tallyweave.plans.workplace.respondents import open_responses
 from tallyweave.plans.workplace.study import run_workplace_study
-from tallyweave.sources.csv_files import read_dataset
+from tallyweave.sources.csv_files import DamagedCsvError, read_dataset
 from tests.comparison import csv_rows, rows
 from tests.tables import write_tables
 
@@ -122,9 +123,9 @@ def test_without_the_access_column_the_tables_are_empty(spark, csv_file, tmp_pat
 
 def test_a_second_study_run_replaces_the_first(spark, csv_file, tmp_path):
     arguments = (spark, csv_file(EXPORT), csv_file(ANSWERS), str(tmp_path / "out"))
-    first = rows(run_workplace_study(*arguments))
+    first = rows(run_workplace_study(*arguments).tables["written"])
     (tmp_path / "out" / "residuals" / "part-left-by-a-stopped-run.csv").write_text("a\n1\n")
-    assert rows(run_workplace_study(*arguments)) == first
+    assert rows(run_workplace_study(*arguments).tables["written"]) == first
     assert {name for name, _, _ in first} == {path.name for path in (tmp_path / "out").iterdir()}
     assert len(first) == 7
 
@@ -137,6 +138,38 @@ def test_a_missing_column_stops_the_study_before_it_writes(spark, csv_file, tmp_
     assert not (tmp_path / "out").exists()
 
 
+@pytest.mark.parametrize("damaged", [0, 1], ids=["export", "answers"])
+@pytest.mark.parametrize(
+    "records",
+    [('"Layoff,3,5', '"Low,no'), ('Layoff,3,"5', 'Low,"no'), ("Layoff,3,5,2", "Low,,no")],
+    ids=["open quote first", "open quote last", "surplus field"],
+)
+@pytest.mark.parametrize("times", [1, 2])
+def test_a_damaged_file_stops_the_study_and_is_named(
+    spark, csv_file, tmp_path, damaged, records, times
+):
+    contents = [EXPORT, ANSWERS]
+    contents[damaged] = contents[damaged].replace("\n", f"\n{records[damaged]}\n", times)
+    inputs = list(map(csv_file, contents))
+    with pytest.raises(DamagedCsvError, match=Path(inputs[damaged]).name):
+        run_workplace_study(spark, *inputs, str(tmp_path / "out"))
+    assert not (tmp_path / "out").exists()
+
+
+def test_command_line_takes_settings_and_shows_the_test(spark, csv_file, tmp_path, capsys):
+    export = csv_file(EXPORT.replace("StressLevelScore", "Strain") + "retirement,7,2\n")
+    inputs = ["--attrition", export, "--responses", csv_file(ANSWERS), "--output", str(tmp_path)]
+    settings = "--cohort Retirement --cuts 7 4 --method pearson --column stress_level_score Strain"
+    main(["workplace", *inputs, *settings.split()])
+    names, values = (line.split("|")[1:-1] for line in capsys.readouterr().out.split("\n")[-6:-3:2])
+    found = {name.strip(): round(float(value), 4) for name, value in zip(names, values)}
+    assert found == {
+        **{"members": 2, "low_low": 0, "low_high": 1, "high_low": 1, "high_high": 0},
+        **{"slope": -0.5, "intercept": 5.5},
+        **{"n": 80, "chi_square": 5.3333, "dof": 1, "p_value": 0.0209, "cramers_v": 0.2582},
+    }
+
+
 def test_ingest_lists_the_files_and_lines_that_it_sets_aside(spark, tmp_path, caplog):
     files = {
         1: ['\ufeff"Stress_Level",Stress_Level', "3,Low", "", '"cut', "1,2,3", '"NA"', "-1"],
