@@ -21,8 +21,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyweave.graph.components import relabelled, smallest_reachable
 from tallyweave.llm.batches import Columns, map_batches
-from tallyweave.llm.classes import relabelled, smallest_reachable
 from tallyweave.llm.scratch import Scratch, materialize
 from tallyweave.llm.shingle_sets import BITMAP_BITS, shingle_sets
 from tallyweave.operators.joins import lookup
@@ -194,7 +194,7 @@ def _blocks(sets: DataFrame, percent: int) -> DataFrame:
 
 def _classes(found: list[Scratch]) -> DataFrame:
     links = reduce(DataFrame.union, (table.rows["left", "right"] for table in found))
-    return smallest_reachable(links, sum(table.count for table in found))
+    return smallest_reachable(links.toDF("source", "target"), sum(table.count for table in found))
 
 
 def _unsettled(rows: DataFrame) -> Scratch:

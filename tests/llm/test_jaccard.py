@@ -8,8 +8,8 @@ from itertools import combinations
 
 import pytest
 
+from tallyweave.graph.components import smallest_reachable
 from tallyweave.llm import jaccard
-from tallyweave.llm.classes import smallest_reachable
 from tests.llm.corpora import bag, documents, edited, odd_rows, prose, split
 
 
@@ -75,7 +75,8 @@ def test_a_large_group_of_near_copies_needs_few_comparisons(spark):
     join = jaccard.TiledJoin(docs, 5, 80, jaccard.TILE_SETS)
     found = join.best_links(join.blocks.selectExpr("*", "id AS label"))
     assert found.count < 2 * 1500
-    assert bag(smallest_reachable(found.rows, found.count).select("label")) == {(0,): 1500}
+    edges = found.rows.selectExpr("left AS source", "right AS target")
+    assert bag(smallest_reachable(edges, found.count).select("label")) == {(0,): 1500}
 
 
 def test_one_row_of_each_class_stays_with_its_columns(spark):
@@ -88,10 +89,3 @@ def test_one_row_of_each_class_stays_with_its_columns(spark):
 
 def test_no_documents_give_no_classes(spark):
     assert jaccard.near_duplicate_classes(documents(spark, [])).collect() == []
-
-
-def test_links_in_many_lots_give_the_same_classes(spark):
-    ids = random.Random(7).sample(range(1000), 120)
-    pairs = list(zip(ids[:59], ids[1:60])) + [(ids[60], other) for other in ids[61:]]
-    found = smallest_reachable(spark.createDataFrame(pairs, "left LONG, right LONG"), 118, 40)
-    assert dict(found.collect()) == classes(ids, pairs)
