@@ -9,8 +9,11 @@ therefore run on packed columns:
 4. The count table is joined to the cells, bucket by bucket.
 5. The counts return to their blocks. They need no keys, as a block can derive those again.
 
-Buckets are added as the corpus grows, so each has about ``KEYS_PER_BUCKET`` entries. A key that
-fills a third of the corpus still takes only one entry per block.
+Buckets are added as the corpus grows, so each has about ``KEYS_PER_BUCKET`` entries. Cutting a
+block into millions of cells would undo the packing, so it is cut into ``FAN_OUT`` at most. Where
+more buckets are needed, those cells are summed in salted *lots*, each lot is cut again like a
+block, and the counts come back the same way. Three such levels serve 10^15 words, and a key that
+fills a third of the corpus still takes only one entry per cell.
 """
 
 from __future__ import annotations
@@ -25,23 +28,32 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyweave.llm.batches import Columns, columns_of, ids_and_texts, map_batches, slices
+from tallyweave.llm.batches import (
+    Columns,
+    arrow_schema,
+    columns_of,
+    ids_and_texts,
+    map_batches,
+    record_batch,
+    slices,
+)
 from tallyweave.llm.scratch import Scratch, materialize
 from tallyweave.llm.words import Words, index_in, offsets, run_bounds, tally
 
 BLOCK_BYTES = 4 << 20
 KEYS_PER_BUCKET = 1 << 20
+FAN_OUT = 2_048
+
+_CELLS = "block BIGINT, bucket BIGINT, keys BINARY, counts BINARY"
 
 KeysOf = Callable[[Words], np.ndarray]
 
 
-def store_blocks(
-    docs: DataFrame, normalize: Callable[[pa.Array], list[bytes]], block_bytes: int = BLOCK_BYTES
-) -> Scratch:
+def store_blocks(docs: DataFrame, normalize: Callable[[pa.Array], list[bytes]]) -> Scratch:
     """Write ids and normalized texts as numbered blocks, and count their ``words``."""
 
     def pack(batch: pa.RecordBatch) -> Iterator[Columns]:
-        for part in slices(batch["text"], block_bytes):
+        for part in slices(batch["text"], BLOCK_BYTES):
             texts = normalize(batch["text"][part])
             block = pa.record_batch({"doc_id": batch["doc_id"][part], "text": pa.array(texts)})
             sink, options = pa.BufferOutputStream(), pa.ipc.IpcWriteOptions(compression="zstd")
@@ -54,36 +66,22 @@ def store_blocks(
     return materialize(numbered, words=F.zeroifnull(F.sum("words")))
 
 
-def count_keys(
-    blocks: Scratch,
-    keys_of: KeysOf,
-    corpus: Scratch | None = None,
-    keys_per_bucket: int = KEYS_PER_BUCKET,
-) -> Scratch:
+def count_keys(blocks: Scratch, keys_of: KeysOf, corpus: Scratch | None = None) -> Scratch:
     """For every key of the ``blocks``, its occurrences in the blocks of ``corpus``.
 
     Without a corpus they are its *other* occurrences in the blocks themselves. ``keys_of`` gives
     at most one key per word. Read the result with :func:`map_counted_blocks`.
     """
-    words = max(blocks.found["words"], (corpus or blocks).found["words"])
+    words = blocks.found["words"] + (corpus.found["words"] if corpus else 0)
     cores = blocks.rows.sparkSession.sparkContext.defaultParallelism
-    buckets = max(math.ceil(words / keys_per_bucket), 4 * cores)
-    cells = _cells(blocks.rows, keys_of, buckets)
-    counted, own = (cells, 1) if corpus is None else (_cells(corpus.rows, keys_of, buckets), 0)
-
-    def summed(bucket: pa.Table) -> pa.Table:
-        keys = np.concatenate(_unpacked_keys(bucket))
-        order = np.argsort(keys)
-        starts = run_bounds(keys[order])[:-1]
-        counts = np.concatenate([_unpack(cell) for cell in bucket["counts"].to_pylist()])
-        totals = np.add.reduceat(counts[order], starts) - own
-        keys, totals = keys[order[starts]][totals > 0], totals[totals > 0]
-        columns = {"keys": [_pack_keys(keys)], "counts": [_pack(totals)]}
-        return pa.table({"bucket": bucket["bucket"][:1], **columns})
-
-    table = counted.groupBy("bucket").applyInArrow(summed, "bucket INT, keys BINARY, counts BINARY")
-    sides = cells.groupBy("bucket").cogroup(table.groupBy("bucket"))
-    return materialize(sides.applyInArrow(_joined, "block BIGINT, bucket INT, counts BINARY"))
+    needed = max(math.ceil(words / KEYS_PER_BUCKET), min(4 * cores, FAN_OUT))
+    buckets = min(needed, FAN_OUT)
+    cells = _cells(blocks.rows, keys_of, buckets, counted=corpus is None)
+    if corpus:
+        unanswered = corpus.rows.withColumn("block", -1 - F.col("block"))
+        cells = cells.union(_cells(unanswered, keys_of, buckets, counted=True))
+    answers = _answered(cells, buckets, needed, own=int(corpus is None), by_position=True)
+    return materialize(answers.where("block >= 0").drop("keys"))
 
 
 class Counts:
@@ -124,30 +122,60 @@ def _opened(documents: pa.BinaryScalar) -> tuple[pa.Array, Words]:
     return block["doc_id"], Words(block["text"].to_pylist())
 
 
-def _cells(blocks: DataFrame, keys_of: KeysOf, buckets: int) -> DataFrame:
+def _cells(blocks: DataFrame, keys_of: KeysOf, buckets: int, counted: bool) -> DataFrame:
     def explode(batch: pa.RecordBatch) -> Iterator[Columns]:
         for block, documents in zip(batch["block"].to_pylist(), batch["documents"]):
             keys, counts = tally(keys_of(_opened(documents)[1]))
-            bucket = (keys >> 32) * np.uint64(buckets) >> 32
-            cells = [
-                (block, int(bucket[low]), _pack_keys(keys[low:high]), _pack(counts[low:high]))
-                for low, high in pairwise(run_bounds(bucket).tolist())
-            ]
-            yield columns_of(cells, 4)
-
-    return map_batches(blocks, explode, "block BIGINT, bucket INT, keys BINARY, counts BINARY")
-
-
-def _joined(cells: pa.Table, table: pa.Table) -> pa.Table:
-    """A left hash join of one bucket's cells to its counts, which are one row or none."""
-    nothing = np.empty(0, np.uint64)
-    asked = _unpacked_keys(cells)
-    known = np.concatenate([nothing, *_unpacked_keys(table)])
-    totals = np.concatenate([*map(_unpack, table["counts"].to_pylist()), np.zeros(1, np.uint64)])
-    counts = totals[index_in(np.concatenate([nothing, *asked]), known)]
-    cuts = pairwise(offsets([len(keys) for keys in asked]).tolist())
-    packed = pa.array([_pack(counts[low:high]) for low, high in cuts], pa.binary())
-    return pa.table({"block": cells["block"], "bucket": cells["bucket"], "counts": packed})
+            yield _cut(block, keys, counts * counted, buckets)
+
+    return map_batches(blocks, explode, _CELLS)
+
+
+def _cut(block: int, keys: np.ndarray, counts: np.ndarray, buckets: int) -> Columns:
+    """Ascending keys and their counts as cells. A bucket is a range of keys."""
+    bucket = (keys >> 32) * np.uint64(buckets) >> 32
+    cells = [
+        (block, int(bucket[low]), _pack_keys(keys[low:high]), _pack(counts[low:high]))
+        for low, high in pairwise(run_bounds(bucket).tolist())
+    ]
+    return columns_of(cells, 4)
+
+
+def _answered(
+    cells: DataFrame, buckets: int, needed: int, own: int, by_position: bool
+) -> DataFrame:
+    """The cells with their totals less ``own``: all ``by_position``, or the positive by key."""
+    schema, salts = arrow_schema(_CELLS), math.ceil(needed / buckets)
+    finer = buckets * min(salts, FAN_OUT)
+
+    def summed(lot: pa.Table) -> pa.Table:
+        keys = np.concatenate(_unpacked_keys(lot))
+        order = np.argsort(keys)
+        starts = run_bounds(keys[order])[:-1]
+        counts = np.concatenate([_unpack(cell) for cell in lot["counts"].to_pylist()])
+        keys, totals = keys[order[starts]], np.add.reduceat(counts[order], starts)
+        if salts == 1:
+            keys, totals = keys[totals > own], totals[totals > own] - own
+        return pa.table(record_batch(_cut(lot["lot"][0].as_py(), keys, totals, finer), schema))
+
+    def joined(lot: pa.Table, table: pa.Table) -> pa.Table:
+        nothing, asked = np.empty(0, np.uint64), _unpacked_keys(lot)
+        known = np.concatenate([nothing, *_unpacked_keys(table)])
+        totals = np.concatenate([*map(_unpack, table["counts"].to_pylist()), np.uint64([0])])
+        found = totals[index_in(np.concatenate([nothing, *asked]), known)]
+        answers = [
+            (None, _pack(n)) if by_position else (_pack_keys(keys[n > 0]), _pack(n[n > 0]))
+            for keys, n in zip(asked, np.split(found, offsets(list(map(len, asked)))[1:]))
+        ]
+        columns = lot["block"].to_numpy(), lot["bucket"].to_numpy(), *columns_of(answers, 2)
+        return pa.table(record_batch(columns, schema))
+
+    salt = F.pmod(F.xxhash64("block"), F.lit(salts))
+    lots = cells.withColumn("lot", F.col("bucket") * salts + salt).groupBy("lot")
+    table = lots.applyInArrow(summed, _CELLS)
+    if salts > 1:
+        table = _answered(table, finer, needed, own, by_position=False)
+    return lots.cogroup(table.groupBy("block")).applyInArrow(joined, _CELLS)
 
 
 def _pack(values: np.ndarray) -> bytes:

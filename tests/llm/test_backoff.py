@@ -8,6 +8,7 @@ from collections import Counter
 
 import pytest
 
+from tallyweave.llm import key_counts
 from tallyweave.llm.backoff import backoff_scores
 from tests.comparison import assert_same_rows, rows
 from tests.llm.corpora import documents, odd_rows, plain_words
@@ -41,13 +42,28 @@ def babble(seed: int, vocabulary: str) -> list[tuple]:
     return [(n, " ".join(rng.choices(vocabulary.split(), k=n % 17))) for n in range(60)]
 
 
-def test_own_counts_leave_the_scored_occurrence_out(spark):
+@pytest.fixture(params=["one level", "three levels"])
+def levels(request, monkeypatch):
+    """In the second run, blocks and buckets are so small that counts take several steps."""
+    if request.param == "three levels":
+        monkeypatch.setattr(key_counts, "BLOCK_BYTES", 100)
+        monkeypatch.setattr(key_counts, "KEYS_PER_BUCKET", 60)
+        monkeypatch.setattr(key_counts, "FAN_OUT", 3)
+
+
+def test_own_counts_leave_the_scored_occurrence_out(spark, levels):
+    docs = babble(1, "a b c d e f g") + babble(2, "d e f g h i")
+    found = rows(backoff_scores(documents(spark, docs), order=2))
+    assert_same_rows(found, brute_force(docs, docs, order=2, own=1))
+
+
+def test_odd_rows_are_counted_and_scored(spark):
     docs = babble(1, "The the cat, sat on a mat. dog É") + odd_rows(100)
     found = rows(backoff_scores(documents(spark, docs)))
     assert_same_rows(found, brute_force(docs, docs, order=3, own=1))
 
 
-def test_another_corpus_supplies_the_counts(spark):
+def test_another_corpus_supplies_the_counts(spark, levels):
     docs, corpus = babble(2, "a b c d unseen"), babble(3, "a b c d e f")
     found = rows(backoff_scores(documents(spark, docs), documents(spark, corpus), order=4))
     assert_same_rows(found, brute_force(docs, corpus, order=4, own=0))
