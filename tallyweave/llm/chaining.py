@@ -59,7 +59,8 @@ def chain_scores(fragments: Sequence[Fragment]) -> tuple[list[float], list[int]]
     """
     source_ends = sorted({source + length for _, source, length in fragments})
     tree = [(-np.inf, -1)] * (len(source_ends) + 1)
-    unfinished = sorted(((f[0] + f[2], f[1] + f[2], n) for n, f in enumerate(fragments)), reverse=True)
+    ends = ((a + n, b + n, number) for number, (a, b, n) in enumerate(fragments))
+    unfinished = sorted(ends, reverse=True)
     scores, predecessors = [], []
     for start, source, length in fragments:
         while unfinished[-1][0] <= start:

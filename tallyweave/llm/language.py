@@ -134,7 +134,8 @@ def _classify(texts: pa.Array, dictionaries: list[tuple[str, bytes]]) -> Columns
             rows.append((UNDETERMINED, None))
             continue
         text = b" ".join([b"", *words, b""])
-        pieces = [text[at : at + _PIECE_BYTES] + _FILLER for at in range(0, len(text), _PIECE_BYTES)]
+        cuts = range(0, len(text), _PIECE_BYTES)
+        pieces = [text[cut : cut + _PIECE_BYTES] + _FILLER for cut in cuts]
         overhead = len(compressors[0].compress(_FILLER)) * len(pieces)
         sizes = [max(sum(len(c.compress(p)) for p in pieces) - overhead, 1) for c in compressors]
         best, runner_up = sorted([*sizes, np.inf])[:2]

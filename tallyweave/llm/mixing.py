@@ -49,7 +49,7 @@ def mix(docs: DataFrame, weights: Weights, max_copies: int = MAX_COPIES) -> Data
 def with_copies(
     rows: DataFrame, weights: Weights, max_copies: int = MAX_COPIES, share: float = 1.0
 ) -> DataFrame:
-    """Add each row's ``rate`` and whole ``copies``, and its ``source_size`` and source's ``target``.
+    """Add each row's ``rate`` and whole ``copies``, with its ``source_size`` and ``target``.
 
     ``rows`` have a ``source`` and a ``size``. The sources divide ``share`` of the total size by
     weight. A target stops at ``max_copies`` times its source's size, and the excess goes to the

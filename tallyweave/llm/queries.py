@@ -23,6 +23,7 @@ from tallyweave.llm.scratch import materialize
 from tallyweave.llm.token_store import write_token_store
 from tallyweave.llm.tokenizing import Encoder
 from tallyweave.llm.toxicity import train_toxicity_model, with_toxicity
+from tallyweave.llm.winnowing import with_fingerprints
 from tallyweave.sources.tables import table_path
 from tallyweave.workspace import new_folder
 
@@ -50,6 +51,11 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return _decided(with_toxicity(docs["doc_id", "text"], model), held_out)
 
 
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's winnowed marks: the positions and hashes by which copies can be traced."""
+    return with_fingerprints(read_corpus_table(spark, data_dir, "documents"))["doc_id", "marks"]
+
+
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's trigram backoff score under the counts of the whole corpus."""
     return backoff_scores(read_corpus_table(spark, data_dir, "documents"))
@@ -109,7 +115,8 @@ def store_and_list_tokens(
     """
     spark = docs.sparkSession
     vocabulary = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
-    store = write_token_store(docs, Encoder(vocabulary, END_ID), path or new_folder(spark, "tokens"))
+    path = path or new_folder(spark, "tokens")
+    store = write_token_store(docs, Encoder(vocabulary, END_ID), path)
     return store.read(spark).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
 
 

@@ -26,7 +26,8 @@ NEAR_DUPLICATE_LINKS = f"""
 
 EXACTLY_REPEATED_WORDS = f"""
     WITH {_FOLDED},
-    placed AS (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS i FROM folded),
+    placed AS (
+        SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS i FROM folded),
     windows AS (
         SELECT doc_id, i, list(hash(word)) OVER (
             PARTITION BY doc_id ORDER BY i ROWS BETWEEN CURRENT ROW AND 49 FOLLOWING) AS passage
@@ -66,4 +67,5 @@ SOURCE_SIZES = f"""
     FROM (SELECT doc_id, source, len({_WORDS}) AS size FROM documents)"""
 
 VERBATIM_LEAKS = """
-    SELECT doc_id, item_id FROM documents JOIN benchmark ON contains(documents.text, benchmark.text)"""
+    SELECT doc_id, item_id
+    FROM documents JOIN benchmark ON contains(documents.text, benchmark.text)"""

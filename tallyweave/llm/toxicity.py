@@ -146,7 +146,7 @@ def _fit_weights(examples: DataFrame, cues: np.ndarray) -> tuple[np.ndarray, flo
     def describe(texts: pa.Array) -> Columns:
         rows, columns, values = _cue_values(texts, cues)
         bounds = offsets(np.bincount(rows, minlength=len(texts)))
-        return [pa.ListArray.from_arrays(bounds, each.astype(np.int16)) for each in (columns, values)]
+        return [pa.ListArray.from_arrays(bounds, np.int16(each)) for each in (columns, values)]
 
     texts = examples.withColumnRenamed("restored", "text")
     described = with_text_columns(texts, describe, "cues ARRAY<SHORT>, amounts ARRAY<SHORT>")

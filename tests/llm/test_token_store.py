@@ -51,7 +51,7 @@ def test_encoder_equals_the_tokenizer_whatever_it_remembers(monkeypatch, name, b
 @pytest.fixture(scope="module")
 def rows() -> list[tuple]:
     rng = random.Random(9)
-    return [(doc_id, text(rng, 25)) for doc_id in rng.sample(range(-900, 900), 900)] + odd_rows(1000)
+    return [(n, text(rng, 25)) for n in rng.sample(range(-900, 900), 900)] + odd_rows(1000)
 
 
 @pytest.fixture(scope="module")
