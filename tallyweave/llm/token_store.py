@@ -32,16 +32,24 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyweave.llm.batches import Columns, arrow_schema, ids_and_texts, map_batches, record_batch
+from tallyweave.llm.batches import (
+    Columns,
+    arrow_schema,
+    ids_and_texts,
+    map_batches,
+    record_batch,
+    share,
+    slices,
+)
 from tallyweave.llm.samples import lowest_draws, preselected
-from tallyweave.llm.scratch import Scratch, materialize
+from tallyweave.llm.scratch import materialize
 from tallyweave.llm.tokenizing import Encoder, with_token_ids
 from tallyweave.llm.words import offsets, run_bounds
 from tallyweave.sources.files import hadoop_path
 
 DICTIONARY_BYTES = 110 << 10
 SAMPLE_DOCUMENTS = 4_000
-SHARD_BYTES = 256 << 20
+SHARD_BYTES = 64 << 20
 LEVEL = 3
 
 _SAMPLE_BYTES_EACH = 4_096
@@ -58,10 +66,10 @@ def write_token_store(
 ) -> TokenStore:
     """Encode every ``text`` and write the ids to a new store at ``path``, which must not exist.
 
-    Every row is a document, also if its id is repeated; such rows are ordered by their bytes, and
-    null ids come last. A null text is empty, other columns are ignored, and no rows give an empty
-    store. The dictionary learns from at most ``sample_documents``. Shards are cut to hold about
-    ``shard_bytes`` before compression, or less to keep all cores busy.
+    Every row is a document, also if its id is repeated; such rows are ordered by a hash of their
+    texts, and null ids come last. A null text is empty, other columns are ignored, and no rows
+    give an empty store. The dictionary learns from at most ``sample_documents``. The texts are
+    shuffled once, into shards of about ``shard_bytes`` of text, or less to keep all cores busy.
     """
     spark = docs.sparkSession
     file_system, located = hadoop_path(spark, path)
@@ -70,25 +78,23 @@ def write_token_store(
     file_system.mkdirs(located)
     path = file_system.makeQualified(located).toString()
 
-    encoded = materialize(
-        with_token_ids(ids_and_texts(docs), encoder).drop("text"), size=F.sum(F.length("ids"))
-    )
-    size = encoded.found["size"] or 0
-    dictionary = _train_dictionary(encoded, sample_documents)
+    texts = ids_and_texts(docs)
+    documents, size = texts.agg(F.count("*"), F.zeroifnull(F.sum(F.octet_length("text")))).first()
+    dictionary = _train_dictionary(texts, documents, encoder, sample_documents)
     _write_file(path, "dictionary.zstd", dictionary)
     shards = max(math.ceil(size / shard_bytes), spark.sparkContext.defaultParallelism)
-    order = [F.col("doc_id").asc_nulls_last(), F.xxhash64("ids")]
-    ordered = encoded.rows.repartitionByRange(shards, *order).sortWithinPartitions(*order)
-    placed = materialize(_write_shards(ordered, path, dictionary, encoder.id_bytes))
-    encoded.discard()
+    order = [F.col("doc_id").asc_nulls_last(), F.xxhash64("text")]
+    ordered = texts.repartitionByRange(shards, *order).sortWithinPartitions(*order)
+    written = _write_shards(ordered, encoder, dictionary, path)
+    placed = materialize(written, tokens=F.zeroifnull(F.sum("n_tokens")))
     _with_store_starts(placed.rows).write.parquet(f"{path}/index.parquet")
     placed.discard()
 
     manifest = {
         "id_bytes": encoder.id_bytes,
         "end_id": encoder.end_id,
-        "documents": encoded.count,
-        "tokens": size // encoder.id_bytes,
+        "documents": documents,
+        "tokens": placed.found["tokens"],
         "dictionary_sha256": hashlib.sha256(dictionary).hexdigest(),
     }
     _write_file(path, "manifest.json", json.dumps(manifest, indent=2).encode())
@@ -144,11 +150,11 @@ class TokenStore:
                 yield np.frombuffer(packed, f"<u{self.manifest['id_bytes']}")
 
 
-def _train_dictionary(encoded: Scratch, sample_documents: int) -> bytes:
+def _train_dictionary(texts: DataFrame, total: int, encoder: Encoder, wanted: int) -> bytes:
     """A dictionary matters most at the start of a frame, so that is what it learns from."""
-    chosen = preselected(encoded.rows, "ids", sample_documents, encoded.count)
+    chosen = with_token_ids(preselected(texts, "text", wanted, total), encoder)
     openings = chosen.select("draw", F.substring("ids", 1, _SAMPLE_BYTES_EACH).alias("ids"))
-    samples = lowest_draws(openings, sample_documents).toArrow()["ids"].to_pylist()
+    samples = lowest_draws(openings, wanted).toArrow()["ids"].to_pylist()
     capacity = min(DICTIONARY_BYTES, sum(map(len, samples)) // 10)
     try:
         return zstandard.train_dictionary(capacity, samples, k=200, d=6, level=LEVEL).as_bytes()
@@ -157,28 +163,30 @@ def _train_dictionary(encoded: Scratch, sample_documents: int) -> bytes:
         return bytes(8) + b"".join(samples)[-DICTIONARY_BYTES:]
 
 
-def _write_shards(ordered: DataFrame, path: str, dictionary: bytes, id_bytes: int) -> DataFrame:
-    """Write each partition as a shard and tell where its documents lie, ``start`` being local."""
-    schema = arrow_schema(_PLACES)
+def _write_shards(ordered: DataFrame, encoder: Encoder, dictionary: bytes, path: str) -> DataFrame:
+    """Encode each partition into a shard and tell where its documents lie, counting from 0."""
+    schema, shared = arrow_schema(_PLACES), share(ordered, encoder)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if (first := next(batches, None)) is None:
+        parts = (batch[part] for batch in batches for part in slices(batch["text"]))
+        if (first := next(parts, None)) is None:
             return
         task = TaskContext.get()
         name = f"shard-{task.partitionId():07d}-{task.taskAttemptId()}.bin"
-        shared = zstandard.ZstdCompressionDict(dictionary)
-        compressor = zstandard.ZstdCompressor(LEVEL, shared, write_checksum=True, write_dict_id=False)
+        trained = zstandard.ZstdCompressionDict(dictionary)
+        writer = zstandard.ZstdCompressor(LEVEL, trained, write_checksum=True, write_dict_id=False)
         file_system, folder = _locate(path)
         tokens = 0
         with file_system.open_output_stream(f"{folder}/{name}") as file:
-            for batch in chain([first], batches):
-                packed = batch["ids"].to_pylist()
-                frames = [compressor.compress(ids) for ids in packed]
-                counts, lengths = [len(ids) // id_bytes for ids in packed], list(map(len, frames))
+            for part in chain([first], parts):
+                packed = shared.value.encode(part["text"])
+                counts = [len(ids) // shared.value.id_bytes for ids in packed]
+                frames = list(map(writer.compress, packed))
+                lengths = list(map(len, frames))
                 starts, places = tokens + offsets(counts)[:-1], file.tell() + offsets(lengths)[:-1]
                 file.write(b"".join(frames))
                 tokens += sum(counts)
-                columns = batch["doc_id"], starts, counts, [name] * len(frames), places, lengths
+                columns = part["doc_id"], starts, counts, [name] * len(part), places, lengths
                 yield record_batch(columns, schema)
 
     return ordered.mapInArrow(write, _PLACES)

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Sequence
+import re
+from collections.abc import Callable, Sequence
 from functools import cached_property
 from itertools import chain, pairwise
 from pathlib import Path
@@ -17,20 +18,24 @@ from tokenizers import Tokenizer
 from tallyweave.llm.batches import share, with_text_columns
 from tallyweave.llm.words import Words, offsets, ranges, utf8
 
-MAX_CACHED_TOKENS = 12_000_000
+MAX_CACHED_TOKENS = 10_000_000
 
 _WORDS_PER_CALL = 128
-_DIVIDER = "\x01"
-_PROBE = "The  cat's 12 toys,\n\tÉté.\x0b\x0c\r(x) "
+_DIVIDER = b"\x01"
+_PROBE = "The  cat's 12 toys,\n\tÉté is Here.\x0b\x0c\r(x) ".encode()
+_BRACKETED = re.compile(r"[<\[][^\s.,]*")
+
+# From texts to all their ids in one array, and the number of ids of each.
+_Encode = Callable[[Sequence[bytes]], tuple[np.ndarray, np.ndarray]]
 
 
 class Encoder:
     """A tokenizer that ends every text with ``end_id`` and packs ids into ``id_bytes`` each.
 
-    The vocabulary is read where the job is submitted and broadcast. If the tokenizer ignores
-    white space, a text's ids are those of its words in turn. Each worker then remembers the words
-    it has met, up to ``MAX_CACHED_TOKENS``, and runs the tokenizer only on new ones. Other
-    tokenizers are given whole texts.
+    The vocabulary is read where the job is submitted and broadcast. Calls to the tokenizer are
+    what costs, so a probe finds out which can be saved. If it ignores white space, a text's ids
+    are those of its words in turn, and each worker remembers the words it has met. If it also
+    ignores capitals and splits off punctuation, ``Word,`` is put together from ``word`` and ``,``.
     """
 
     def __init__(self, tokenizer_path: str, end_id: int) -> None:
@@ -38,41 +43,80 @@ class Encoder:
         self.end_id = end_id
         tokenizer = Tokenizer.from_str(self._definition)
         self.id_bytes = 2 if max(end_id, *tokenizer.get_vocab().values()) < 1 << 16 else 4
-        whole, self._divider, *by_word = _encode(tokenizer, [_PROBE, _DIVIDER, *_PROBE.split()])
-        self.by_word = whole == list(chain(*by_word))
-        self._forget()
+        self._divider = _ids(tokenizer, _DIVIDER)
 
-    @cached_property
-    def _tokenizer(self) -> Tokenizer:
-        # Spark already runs a task on every core.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        return Tokenizer.from_str(self._definition)
+        def keeps_ids(words: Sequence[bytes]) -> bool:
+            return _ids(tokenizer, _PROBE) == [i for word in words for i in _ids(tokenizer, word)]
+
+        added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+        self.by_word = all(map(_BRACKETED.fullmatch, added)) and keeps_ids(_PROBE.split())
+        self._by_bare_word = self.by_word and keeps_ids(list(map(_bare, _PROBE.split())))
 
     def encode(self, texts: pa.Array) -> list[bytes]:
         """The ids of each text and the end id, as little-endian unsigned integers."""
-        if self.by_word:
-            ids, bounds = self._encode_by_word(Words(utf8(texts)))
-        else:
-            ids, sizes = self._encode_each([text.decode() for text in utf8(texts)])
-            bounds = offsets(sizes)
+        ids, sizes = self._encode(utf8(texts))
         end = self.end_id.to_bytes(self.id_bytes, "little")
-        return [ids[low:high].tobytes() + end for low, high in pairwise(bounds.tolist())]
+        return [ids[low:high].tobytes() + end for low, high in pairwise(offsets(sizes).tolist())]
+
+    @cached_property
+    def _encode(self) -> _Encode:
+        # Spark already runs a task on every core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        tokenizer, kind = Tokenizer.from_str(self._definition), f"<u{self.id_bytes}"
+
+        def each(texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
+            encoded = [_ids(tokenizer, text) for text in texts]
+            sizes = np.fromiter(map(len, encoded), np.int64)
+            return np.fromiter(chain.from_iterable(encoded), kind), sizes
+
+        def many_per_call(words: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
+            firsts = range(0, len(words), _WORDS_PER_CALL)
+            groups = (words[first : first + _WORDS_PER_CALL] for first in firsts)
+            ids, _ = each([(b" %b " % _DIVIDER).join([*group, b""]) for group in groups])
+            divides = np.isin(ids, self._divider)
+            if len(self._divider) != 1 or divides.sum() != len(words):
+                return each(words)
+            return ids[~divides], np.diff(np.flatnonzero(divides), prepend=-1) - 1
+
+        if not self.by_word:
+            return each
+        cached = _WordCache(many_per_call, kind)
+        if not self._by_bare_word:
+            return cached
+        return _WordCache(lambda words: cached(list(map(_bare, words))), kind)
+
+
+def with_token_ids(docs: DataFrame, encoder: Encoder) -> DataFrame:
+    """Add ``ids``, the packed ids of the whole ``text``, replacing any column of that name.
+
+    No special tokens are added but the end id, which is all that a null or empty text gets.
+    """
+    shared = share(docs, encoder)
+    return with_text_columns(docs, lambda texts: [shared.value.encode(texts)], "ids BINARY")
+
+
+class _WordCache:
+    """Encodes texts word by word, and starts afresh when it holds ``MAX_CACHED_TOKENS``."""
+
+    def __init__(self, encode_new: _Encode, kind: str) -> None:
+        self._encode_new, self._kind = encode_new, kind
+        self._forget()
 
     def _forget(self) -> None:
-        """Empty the cache: ascending word hashes, and where in the pool each word's ids lie."""
-        self._hashes = np.empty(0, np.uint64)
+        """Keep no words. They are ascending hashes, each with the range of its ids in the pool."""
+        self._hashes, self._pool = np.empty(0, np.uint64), np.empty(0, self._kind)
         self._starts = self._sizes = np.empty(0, np.int32)
-        self._pool = np.empty(0, f"<u{self.id_bytes}")
 
-    def _encode_by_word(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
+    def __call__(self, texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
         if len(self._pool) > MAX_CACHED_TOKENS:
             self._forget()
+        words = Words(texts)
         codes, hashes = pd.factorize(words.hashes(), sort=True)
         example = np.empty(len(hashes), np.int64)
         example[codes] = np.arange(len(codes))
         slots = np.searchsorted(self._hashes, hashes)
         new = slots == np.searchsorted(self._hashes, hashes, side="right")
-        ids, sizes = self._encode_words(words.spell(example[new]))
+        ids, sizes = self._encode_new(words.spell(example[new]))
         self._hashes = np.insert(self._hashes, slots[new], hashes[new])
         self._starts = np.insert(self._starts, slots[new], len(self._pool) + offsets(sizes)[:-1])
         self._sizes = np.insert(self._sizes, slots[new], sizes)
@@ -80,35 +124,16 @@ class Encoder:
 
         slots += np.cumsum(new) - new
         sizes = self._sizes[slots][codes]
-        return self._pool[ranges(self._starts[slots][codes], sizes)], offsets(sizes)[words.bounds]
-
-    def _encode_words(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        """Encode many words per call, which costs less, with a divider to tell them apart."""
-        parts = [self._encode_each([])]
-        for first in range(0, len(words), _WORDS_PER_CALL):
-            group = [word.decode() for word in words[first : first + _WORDS_PER_CALL]]
-            ids, _ = self._encode_each([f" {_DIVIDER} ".join(["", *group, ""])])
-            divides = np.isin(ids, self._divider)
-            if len(self._divider) == 1 and divides.sum() == len(group) + 1:
-                parts.append((ids[~divides], np.diff(np.flatnonzero(divides)) - 1))
-            else:
-                parts.append(self._encode_each(group))
-        return tuple(map(np.concatenate, zip(*parts)))
-
-    def _encode_each(self, texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
-        encoded = [_encode(self._tokenizer, [text])[0] for text in texts]
-        ids = np.fromiter(chain.from_iterable(encoded), self._pool.dtype)
-        return ids, np.fromiter(map(len, encoded), np.int64)
-
+        ids = self._pool[ranges(self._starts[slots][codes], sizes)]
+        return ids, np.diff(offsets(sizes)[words.bounds])
 
-def with_token_ids(docs: DataFrame, encoder: Encoder) -> DataFrame:
-    """Add ``ids``, the packed ids of the whole ``text``, replacing any column of that name.
 
-    No special tokens are added but the end id, which is all that a null or empty text gets.
-    """
-    shared = share(docs, encoder)
-    return with_text_columns(docs, lambda texts: [shared.value.encode(texts)], "ids BINARY")
+def _bare(word: bytes) -> bytes:
+    """The word without an ASCII capital at its start, and apart from a comma or stop at its end."""
+    if word[:2].isalpha():
+        word = word[:1].lower() + word[1:]
+    return word[:-1] + b" " + word[-1:] if word[-1] in b".," and word[-2:-1].isalpha() else word
 
 
-def _encode(tokenizer: Tokenizer, texts: Sequence[str]) -> list[list[int]]:
-    return [each.ids for each in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+def _ids(tokenizer: Tokenizer, text: bytes) -> list[int]:
+    return tokenizer.encode_batch_fast([text.decode()], add_special_tokens=False)[0].ids
