@@ -20,10 +20,13 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterator, Sequence
+from functools import reduce
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -46,11 +49,31 @@ FAN_OUT = 2_048
 
 _CELLS = "block BIGINT, bucket BIGINT, keys BINARY, counts BINARY"
 
-KeysOf = Callable[[Words], np.ndarray]
+# From a block's ids and words to its distinct keys in ascending order, each with a number.
+_Entries = Callable[[pa.Array, Words], tuple[np.ndarray, np.ndarray]]
+
+
+class _Aggregate(NamedTuple):
+    """How to ``fold`` the numbers between bounds, and what to ``publish`` of a total, or 0."""
+
+    fold: Callable[[np.ndarray, np.ndarray], np.ndarray]
+    publish: Callable[[np.ndarray], np.ndarray]
+
+    def by_key(self, keys: np.ndarray, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        order = np.argsort(keys)
+        bounds = run_bounds(keys[order])
+        return keys[order[bounds[:-1]]], self.fold(numbers[order], bounds)
+
+
+# The greatest of even numbers. The lowest bit notes that there were several.
+_GREATEST_OF_SEVERAL = _Aggregate(
+    lambda numbers, bounds: np.maximum.reduceat(numbers, bounds[:-1]) | (np.diff(bounds) > 1),
+    lambda totals: (totals >> 1) * (totals & 1),
+)
 
 
 def store_blocks(docs: DataFrame, normalize: Callable[[pa.Array], list[bytes]]) -> Scratch:
-    """Write ids and normalized texts as numbered blocks, and count their ``words``."""
+    """Write ids and normalized texts as numbered blocks; measure ``words`` and ``last_id``."""
 
     def pack(batch: pa.RecordBatch) -> Iterator[Columns]:
         for part in slices(batch["text"], BLOCK_BYTES):
@@ -59,29 +82,55 @@ def store_blocks(docs: DataFrame, normalize: Callable[[pa.Array], list[bytes]])
             sink, options = pa.BufferOutputStream(), pa.ipc.IpcWriteOptions(compression="zstd")
             with pa.ipc.new_stream(sink, block.schema, options=options) as stream:
                 stream.write_batch(block)
-            yield [sink.getvalue().to_pybytes()], [len(Words(texts))]
+            last_id = pc.max(block["doc_id"]).as_py()
+            yield [sink.getvalue().to_pybytes()], [len(Words(texts))], [last_id]
 
-    blocks = map_batches(ids_and_texts(docs), pack, "documents BINARY, words BIGINT")
+    fields = "documents BINARY, words BIGINT, last_id BIGINT"
+    blocks = map_batches(ids_and_texts(docs), pack, fields)
     numbered = blocks.withColumn("block", F.monotonically_increasing_id())
-    return materialize(numbered, words=F.zeroifnull(F.sum("words")))
+    return materialize(numbered, words=F.zeroifnull(F.sum("words")), last_id=F.max("last_id"))
 
 
-def count_keys(blocks: Scratch, keys_of: KeysOf, corpus: Scratch | None = None) -> Scratch:
+def count_keys(
+    blocks: Scratch, keys_of: Callable[[Words], np.ndarray], corpus: Scratch | None = None
+) -> Scratch:
     """For every key of the ``blocks``, its occurrences in the blocks of ``corpus``.
 
     Without a corpus they are its *other* occurrences in the blocks themselves. ``keys_of`` gives
     at most one key per word. Read the result with :func:`map_counted_blocks`.
     """
-    words = blocks.found["words"] + (corpus.found["words"] if corpus else 0)
-    cores = blocks.rows.sparkSession.sparkContext.defaultParallelism
-    needed = max(math.ceil(words / KEYS_PER_BUCKET), min(4 * cores, FAN_OUT))
-    buckets = min(needed, FAN_OUT)
-    cells = _cells(blocks.rows, keys_of, buckets, counted=corpus is None)
+
+    def entries(weight: int) -> _Entries:
+        def weighted(_: pa.Array, words: Words) -> tuple[np.ndarray, np.ndarray]:
+            keys, counts = tally(keys_of(words))
+            return keys, counts * weight
+
+        return weighted
+
+    own = int(corpus is None)
+    sides = [(blocks.rows, entries(own))]
     if corpus:
-        unanswered = corpus.rows.withColumn("block", -1 - F.col("block"))
-        cells = cells.union(_cells(unanswered, keys_of, buckets, counted=True))
-    answers = _answered(cells, buckets, needed, own=int(corpus is None), by_position=True)
-    return materialize(answers.where("block >= 0").drop("keys"))
+        sides.append((corpus.rows.withColumn("block", -1 - F.col("block")), entries(1)))
+    total = _Aggregate(lambda n, bounds: np.add.reduceat(n, bounds[:-1]), lambda n: n - own)
+    return _exchange(sides, blocks.found["words"] + (corpus.found["words"] if corpus else 0), total)
+
+
+def first_holders(
+    blocks: Scratch, keys_of: Callable[[Words], tuple[np.ndarray, np.ndarray]]
+) -> Scratch:
+    """For every key that occurs more than once, the least id that has it, counted back.
+
+    The count is 1 for the blocks' ``last_id``, and 0 for a key that occurs once. ``keys_of`` gives
+    the keys and the text of each. No id may be null.
+    """
+    beyond_last = np.int64(blocks.found["last_id"] or 0).astype(np.uint64) + np.uint64([1])
+
+    def entries(ids: pa.Array, words: Words) -> tuple[np.ndarray, np.ndarray]:
+        keys, texts = keys_of(words)
+        seniority = beyond_last - ids.to_numpy().astype(np.uint64)
+        return _GREATEST_OF_SEVERAL.by_key(keys, 2 * seniority[texts])
+
+    return _exchange([(blocks.rows, entries)], blocks.found["words"], _GREATEST_OF_SEVERAL)
 
 
 class Counts:
@@ -122,11 +171,20 @@ def _opened(documents: pa.BinaryScalar) -> tuple[pa.Array, Words]:
     return block["doc_id"], Words(block["text"].to_pylist())
 
 
-def _cells(blocks: DataFrame, keys_of: KeysOf, buckets: int, counted: bool) -> DataFrame:
+def _exchange(sides: list[tuple[DataFrame, _Entries]], keys: int, total: _Aggregate) -> Scratch:
+    """Aggregate about that many ``keys``, and answer the blocks whose number is not negative."""
+    cores = sides[0][0].sparkSession.sparkContext.defaultParallelism
+    needed = max(math.ceil(keys / KEYS_PER_BUCKET), min(4 * cores, FAN_OUT))
+    buckets = min(needed, FAN_OUT)
+    cells = reduce(DataFrame.union, (_cells(*side, buckets) for side in sides))
+    answers = _answered(cells, buckets, needed, total, by_position=True)
+    return materialize(answers.where("block >= 0").drop("keys"))
+
+
+def _cells(blocks: DataFrame, entries: _Entries, buckets: int) -> DataFrame:
     def explode(batch: pa.RecordBatch) -> Iterator[Columns]:
         for block, documents in zip(batch["block"].to_pylist(), batch["documents"]):
-            keys, counts = tally(keys_of(_opened(documents)[1]))
-            yield _cut(block, keys, counts * counted, buckets)
+            yield _cut(block, *entries(*_opened(documents)), buckets)
 
     return map_batches(blocks, explode, _CELLS)
 
@@ -142,20 +200,18 @@ def _cut(block: int, keys: np.ndarray, counts: np.ndarray, buckets: int) -> Colu
 
 
 def _answered(
-    cells: DataFrame, buckets: int, needed: int, own: int, by_position: bool
+    cells: DataFrame, buckets: int, needed: int, total: _Aggregate, by_position: bool
 ) -> DataFrame:
-    """The cells with their totals less ``own``: all ``by_position``, or the positive by key."""
+    """The cells with what is published of their keys: all ``by_position``, or else by key."""
     schema, salts = arrow_schema(_CELLS), math.ceil(needed / buckets)
     finer = buckets * min(salts, FAN_OUT)
 
     def summed(lot: pa.Table) -> pa.Table:
-        keys = np.concatenate(_unpacked_keys(lot))
-        order = np.argsort(keys)
-        starts = run_bounds(keys[order])[:-1]
         counts = np.concatenate([_unpack(cell) for cell in lot["counts"].to_pylist()])
-        keys, totals = keys[order[starts]], np.add.reduceat(counts[order], starts)
+        keys, totals = total.by_key(np.concatenate(_unpacked_keys(lot)), counts)
         if salts == 1:
-            keys, totals = keys[totals > own], totals[totals > own] - own
+            totals = total.publish(totals)
+            keys, totals = keys[totals > 0], totals[totals > 0]
         return pa.table(record_batch(_cut(lot["lot"][0].as_py(), keys, totals, finer), schema))
 
     def joined(lot: pa.Table, table: pa.Table) -> pa.Table:
@@ -174,7 +230,7 @@ def _answered(
     lots = cells.withColumn("lot", F.col("bucket") * salts + salt).groupBy("lot")
     table = lots.applyInArrow(summed, _CELLS)
     if salts > 1:
-        table = _answered(table, finer, needed, own, by_position=False)
+        table = _answered(table, finer, needed, total, by_position=False)
     return lots.cogroup(table.groupBy("block")).applyInArrow(joined, _CELLS)
 
 

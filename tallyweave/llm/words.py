@@ -17,7 +17,7 @@ _IN_WORD = bytes(not bytes([byte]).isspace() for byte in range(256))
 _BLANK_PUNCTUATION = bytes(b if b > 127 or bytes([b]).isalnum() else 32 for b in range(256))
 _LONG_WORD_BYTES = 64
 # The multipliers of the SplitMix64 generator.
-_GOLDEN, _MIX_1, _MIX_2 = np.uint64([0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB])
+_MIX_1, _MIX_2 = np.uint64([0xBF58476D1CE4E5B9, 0x94D049BB133111EB])
 
 
 def utf8(texts: pa.Array) -> list[bytes]:
@@ -102,11 +102,15 @@ def scramble(values: np.ndarray) -> np.ndarray:
 
 
 def ngram_hashes(hashes: np.ndarray, n: int) -> np.ndarray:
-    """A hash of the ``n`` words from each word on, or of as many as the array still has."""
-    grams = hashes.copy()
-    for step in range(1, min(n, len(hashes))):
-        grams[:-step] *= _GOLDEN
-        grams[:-step] += hashes[step:]
+    """A hash of the ``n`` words from each word on, or of as many as the array still has.
+
+    Two overlapping runs make a longer one, so it takes only about log2(n) passes.
+    """
+    grams, length = hashes.copy(), 1
+    while length < n:
+        step = min(length, n - length)
+        grams[:-step] = scramble(grams[:-step]) + grams[step:]
+        length += step
     return grams
 
 
