@@ -45,6 +45,7 @@ from tallyweave.llm.samples import lowest_draws, preselected
 from tallyweave.llm.scratch import materialize
 from tallyweave.llm.tokenizing import Encoder, with_token_ids
 from tallyweave.llm.words import offsets, run_bounds
+from tallyweave.operators.joins import lookup
 from tallyweave.sources.files import hadoop_path
 
 DICTIONARY_BYTES = 110 << 10
@@ -109,7 +110,7 @@ class TokenStore:
         self.manifest = json.loads(_read_file(path, "manifest.json"))
         self._dictionary = _read_file(path, "dictionary.zstd")
         if hashlib.sha256(self._dictionary).hexdigest() != self.manifest["dictionary_sha256"]:
-            raise ValueError(f"the dictionary of {path} is not the one its shards were written with")
+            raise ValueError(f"the dictionary of {path} is not the one that wrote its shards")
 
     def read(self, spark: SparkSession) -> DataFrame:
         """Each document's ``doc_id``, ``start``, ``n_tokens`` and ``ids`` from the shards.
@@ -197,7 +198,7 @@ def _with_store_starts(placed: DataFrame) -> DataFrame:
     totals = sorted(placed.groupBy("shard").agg(F.sum("n_tokens")).collect())
     before = zip((shard for shard, _ in totals), offsets([n for _, n in totals]).tolist())
     shards = placed.sparkSession.createDataFrame(list(before), "shard STRING, before BIGINT")
-    joined = placed.join(F.broadcast(shards), "shard")
+    joined = lookup(placed, shards, ["shard"])
     return joined.withColumn("start", F.col("start") + F.col("before")).select(placed.columns)
 
 
