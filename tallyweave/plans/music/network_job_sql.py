@@ -20,11 +20,11 @@ CRAWL_NETWORK_REPORTS = f"""
 
 NETWORK_RUN_DIGEST = f"""
     WITH RECURSIVE {SELECTED_TRACKS}, {HIP_HOP}, {CENTRALITY},
-    spellings AS (SELECT DISTINCT unnest(artists, recursive := true) FROM firsts)
+    spellings AS (SELECT DISTINCT id, name FROM credited WHERE name != '')
     SELECT 'totals' AS section, position, label, NULL::VARCHAR AS artist_id, total::DOUBLE AS value
     FROM (VALUES
         (1, 'playlists', (SELECT count(*) FROM selection)),
-        (2, 'named_artists', (SELECT count(*) FROM spellings WHERE id != '' AND name != '')),
+        (2, 'named_artists', (SELECT count(*) FROM spellings)),
         (3, 'collaboration_tracks', (SELECT count(*) FROM firsts WHERE len(artists) >= 2)),
         (4, 'vertices', (SELECT count(*) FROM vertices)),
         (5, 'edges', (SELECT count(*) FROM edges))) AS totals(position, label, total)

@@ -7,8 +7,7 @@ CRAWL_REFETCH_PLAN = f"""
     WITH {SELECTED_TRACKS},
     audit AS ({PAGE_CHAIN_AUDIT}),
     unknown AS (
-        SELECT id FROM (SELECT unnest(artists, recursive := true) FROM firsts)
-        WHERE id != '' AND name != ''
+        SELECT id FROM credited WHERE name != ''
         EXCEPT SELECT unnest(artists).id FROM artist_batches)
     SELECT 'playlist' AS kind, row_number() OVER (ORDER BY crawl_id, playlist_id) AS request_no,
         playlist_id AS id, crawl_id, coalesce(status, 'absent') AS cause
