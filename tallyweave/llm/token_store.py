@@ -199,7 +199,8 @@ def _with_store_starts(placed: DataFrame) -> DataFrame:
     before = zip((shard for shard, _ in totals), offsets([n for _, n in totals]).tolist())
     shards = placed.sparkSession.createDataFrame(list(before), "shard STRING, before BIGINT")
     joined = lookup(placed, shards, ["shard"])
-    return joined.withColumn("start", F.col("start") + F.col("before")).select(placed.columns)
+    shifted = joined.withColumn("start", F.col("start") + F.col("before")).drop("before")
+    return shifted.sortWithinPartitions("start")
 
 
 def _locate(path: str) -> tuple[pyarrow.fs.FileSystem, str]:
