@@ -131,8 +131,9 @@ class IncrementalTable:
         return self._rows([span])
 
     def _retire(self, before: int) -> None:
-        old = {span for span in self._written if span.last < before}
-        for span in old and old - set(self._live(before)):
+        if not (old := {span for span in self._written if span.last < before}):
+            return
+        for span in old.difference(self._live(before)):
             file_system, folder = hadoop_path(self.spark, self._folder(span))
             file_system.delete(folder, True)
             self._written.remove(span)
