@@ -1,4 +1,4 @@
-"""Counting 64-bit keys, such as n-gram hashes, over a corpus and joining the counts back.
+"""Counting hashes, such as those of n-grams, over a corpus and joining the counts back.
 
 A row per n-gram would shuffle many times the size of the corpus. The same relational plan is
 therefore run on packed columns:
@@ -54,22 +54,21 @@ _Entries = Callable[[pa.Array, Words], tuple[np.ndarray, np.ndarray]]
 
 
 class _Aggregate(NamedTuple):
-    """How to ``fold`` the numbers between bounds, and what to ``publish`` of a total, or 0."""
+    """How to ``combine`` a key's numbers, and how much of the total is the asker's ``own``.
 
-    fold: Callable[[np.ndarray, np.ndarray], np.ndarray]
-    publish: Callable[[np.ndarray], np.ndarray]
+    A key's lowest bit is no part of its identity. It tells whether the key belongs in the table,
+    and is set at the latest when the key has been seen twice.
+    """
+
+    combine: np.ufunc
+    own: int = 0
 
     def by_key(self, keys: np.ndarray, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         order = np.argsort(keys)
-        bounds = run_bounds(keys[order])
-        return keys[order[bounds[:-1]]], self.fold(numbers[order], bounds)
-
-
-# The greatest of even numbers. The lowest bit notes that there were several.
-_GREATEST_OF_SEVERAL = _Aggregate(
-    lambda numbers, bounds: np.maximum.reduceat(numbers, bounds[:-1]) | (np.diff(bounds) > 1),
-    lambda totals: (totals >> 1) * (totals & 1),
-)
+        keys = keys[order]
+        bounds = run_bounds(keys | 1)
+        totals = self.combine.reduceat(numbers[order], bounds[:-1])
+        return keys[bounds[:-1]] | (np.diff(bounds) > 1), totals
 
 
 def store_blocks(docs: DataFrame, normalize: Callable[[pa.Array], list[bytes]]) -> Scratch:
@@ -102,7 +101,7 @@ def count_keys(
 
     def entries(weight: int) -> _Entries:
         def weighted(_: pa.Array, words: Words) -> tuple[np.ndarray, np.ndarray]:
-            keys, counts = tally(keys_of(words))
+            keys, counts = tally(keys_of(words) | 1)
             return keys, counts * weight
 
         return weighted
@@ -111,8 +110,8 @@ def count_keys(
     sides = [(blocks.rows, entries(own))]
     if corpus:
         sides.append((corpus.rows.withColumn("block", -1 - F.col("block")), entries(1)))
-    total = _Aggregate(lambda n, bounds: np.add.reduceat(n, bounds[:-1]), lambda n: n - own)
-    return _exchange(sides, blocks.found["words"] + (corpus.found["words"] if corpus else 0), total)
+    words = blocks.found["words"] + (corpus.found["words"] if corpus else 0)
+    return _exchange(sides, words, _Aggregate(np.add, own))
 
 
 def first_holders(
@@ -124,13 +123,14 @@ def first_holders(
     the keys and the text of each. No id may be null.
     """
     beyond_last = np.int64(blocks.found["last_id"] or 0).astype(np.uint64) + np.uint64([1])
+    most_senior = _Aggregate(np.maximum)
 
     def entries(ids: pa.Array, words: Words) -> tuple[np.ndarray, np.ndarray]:
         keys, texts = keys_of(words)
         seniority = beyond_last - ids.to_numpy().astype(np.uint64)
-        return _GREATEST_OF_SEVERAL.by_key(keys, 2 * seniority[texts])
+        return most_senior.by_key(keys >> 1 << 1, seniority[texts])
 
-    return _exchange([(blocks.rows, entries)], blocks.found["words"], _GREATEST_OF_SEVERAL)
+    return _exchange([(blocks.rows, entries)], blocks.found["words"], most_senior)
 
 
 class Counts:
@@ -141,7 +141,7 @@ class Counts:
 
     def of(self, keys: np.ndarray) -> np.ndarray:
         """The count of each key. These must be all the keys that the block was counted with."""
-        seen = np.flatnonzero(self._counts)
+        keys, seen = keys | 1, np.flatnonzero(self._counts)
         found = index_in(keys, tally(keys)[0][seen])
         return np.append(self._counts[seen].astype(np.int64), 0)[found]
 
@@ -210,12 +210,12 @@ def _answered(
         counts = np.concatenate([_unpack(cell) for cell in lot["counts"].to_pylist()])
         keys, totals = total.by_key(np.concatenate(_unpacked_keys(lot)), counts)
         if salts == 1:
-            totals = total.publish(totals)
-            keys, totals = keys[totals > 0], totals[totals > 0]
+            listed = (keys & 1 > 0) & (totals > total.own)
+            keys, totals = keys[listed], totals[listed] - total.own
         return pa.table(record_batch(_cut(lot["lot"][0].as_py(), keys, totals, finer), schema))
 
     def joined(lot: pa.Table, table: pa.Table) -> pa.Table:
-        nothing, asked = np.empty(0, np.uint64), _unpacked_keys(lot)
+        nothing, asked = np.empty(0, np.uint64), [keys | 1 for keys in _unpacked_keys(lot)]
         known = np.concatenate([nothing, *_unpacked_keys(table)])
         totals = np.concatenate([*map(_unpack, table["counts"].to_pylist()), np.uint64([0])])
         found = totals[index_in(np.concatenate([nothing, *asked]), known)]
