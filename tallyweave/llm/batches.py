@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 from tallyweave.functions import quoted
 from tallyweave.llm.words import run_bounds
 
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
 
 Columns = Sequence[Any]
 
@@ -72,6 +72,24 @@ class _WithCode:
         return pickle.loads, (cloudpickle.dumps(self._value),)
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system.
+
+    Workers live for the whole application. Left alone, Arrow's allocator and that of NumPy would
+    each keep the most that any step has ever needed.
+    """
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
+def releasing(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The batches of a task, with freed memory released before each and after the last."""
+    for batch in batches:
+        release_memory()
+        yield batch
+    release_memory()
+
+
 def map_batches(
     df: DataFrame, compute: Callable[[pa.RecordBatch], Iterable[Columns]], fields: str
 ) -> DataFrame:
@@ -79,7 +97,7 @@ def map_batches(
     schema = arrow_schema(fields)
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in releasing(batches):
             for columns in compute(batch):
                 yield record_batch(columns, schema)
 
@@ -96,7 +114,9 @@ def with_text_columns(
     schema = arrow_schema(fields)
 
     def evaluate(texts: pa.Array) -> pa.Array:
+        release_memory()
         parts = [record_batch(compute(texts[part]), schema) for part in slices(texts)]
+        release_memory()
         structs = [part.to_struct_array() for part in parts]
         return pa.chunked_array(structs, pa.struct(schema)).combine_chunks()
 

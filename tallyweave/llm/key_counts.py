@@ -43,7 +43,7 @@ from tallyweave.llm.batches import (
 from tallyweave.llm.scratch import Scratch, materialize
 from tallyweave.llm.words import Words, index_in, offsets, run_bounds, tally
 
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 3 << 20
 KEYS_PER_BUCKET = 1 << 20
 FAN_OUT = 2_048
 

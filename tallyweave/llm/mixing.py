@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyweave.functions import quoted
+from tallyweave.llm.batches import releasing
 from tallyweave.llm.scratch import materialize
 from tallyweave.llm.words import WORD_PATTERN
 from tallyweave.operators.joins import lookup
@@ -173,7 +174,7 @@ def _rounded(rated: DataFrame) -> DataFrame:
 
     def diffuse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         current, owed = None, 0.0
-        for batch in batches:
+        for batch in releasing(batches):
             copies = []
             columns = (batch[name].to_pylist() for name in ("source", "lot", "size", "rate"))
             for source, lot, size, rate in zip(*columns):

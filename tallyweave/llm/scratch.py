@@ -15,7 +15,7 @@ _STEP_SETTINGS = {
     # Once the table is written, nothing will read the shuffles that fed it.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.sql.execution.arrow.maxBytesPerBatch": str(16 << 20),
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(4 << 20),
 }
 # A row may hold megabytes, so the writer has to watch its row group from the first row on.
 _WRITER_OPTIONS = {"parquet.block.size": str(16 << 20), "parquet.page.size.row.check.min": "1"}

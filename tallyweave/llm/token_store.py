@@ -38,6 +38,7 @@ from tallyweave.llm.batches import (
     ids_and_texts,
     map_batches,
     record_batch,
+    releasing,
     share,
     slices,
 )
@@ -169,7 +170,7 @@ def _write_shards(ordered: DataFrame, encoder: Encoder, dictionary: bytes, path:
     schema, shared = arrow_schema(_PLACES), share(ordered, encoder)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = (batch[part] for batch in batches for part in slices(batch["text"]))
+        parts = (batch[part] for batch in releasing(batches) for part in slices(batch["text"]))
         if (first := next(parts, None)) is None:
             return
         task = TaskContext.get()
@@ -195,10 +196,9 @@ def _write_shards(ordered: DataFrame, encoder: Encoder, dictionary: bytes, path:
 
 def _with_store_starts(placed: DataFrame) -> DataFrame:
     """Count ``start`` from the first shard on. Only one total per shard is collected."""
-    totals = sorted(placed.groupBy("shard").agg(F.sum("n_tokens")).collect())
-    before = zip((shard for shard, _ in totals), offsets([n for _, n in totals]).tolist())
-    shards = placed.sparkSession.createDataFrame(list(before), "shard STRING, before BIGINT")
-    joined = lookup(placed, shards, ["shard"])
+    totals = placed.groupBy("shard").agg(F.sum("n_tokens").alias("n")).toArrow().sort_by("shard")
+    shards = pa.table({"shard": totals["shard"], "before": offsets(totals["n"].to_numpy())[:-1]})
+    joined = lookup(placed, placed.sparkSession.createDataFrame(shards), ["shard"])
     shifted = joined.withColumn("start", F.col("start") + F.col("before")).drop("before")
     return shifted.sortWithinPartitions("start")
 

@@ -80,10 +80,12 @@ class Encoder:
 
         if not self.by_word:
             return each
-        cached = _WordCache(many_per_call, kind)
+        cached = _WordCache(many_per_call, kind, MAX_CACHED_TOKENS)
         if not self._by_bare_word:
             return cached
-        return _WordCache(lambda words: cached(list(map(_bare, words))), kind)
+        # Whole words are cheap to put together again, so fewer of them are kept.
+        capacity = MAX_CACHED_TOKENS // 5
+        return _WordCache(lambda words: cached(list(map(_bare, words))), kind, capacity)
 
 
 def with_token_ids(docs: DataFrame, encoder: Encoder) -> DataFrame:
@@ -96,10 +98,10 @@ def with_token_ids(docs: DataFrame, encoder: Encoder) -> DataFrame:
 
 
 class _WordCache:
-    """Encodes texts word by word, and starts afresh when it holds ``MAX_CACHED_TOKENS``."""
+    """Encodes texts word by word, and starts afresh when it holds over ``capacity`` tokens."""
 
-    def __init__(self, encode_new: _Encode, kind: str) -> None:
-        self._encode_new, self._kind = encode_new, kind
+    def __init__(self, encode_new: _Encode, kind: str, capacity: int) -> None:
+        self._encode_new, self._kind, self._capacity = encode_new, kind, capacity
         self._forget()
 
     def _forget(self) -> None:
@@ -108,7 +110,7 @@ class _WordCache:
         self._starts = self._sizes = np.empty(0, np.int32)
 
     def __call__(self, texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        if len(self._pool) > MAX_CACHED_TOKENS:
+        if len(self._pool) > self._capacity:
             self._forget()
         words = Words(texts)
         codes, hashes = pd.factorize(words.hashes(), sort=True)
