@@ -94,7 +94,7 @@ def read_csv(
     else:
         names = schema.names
     as_text = StructType([StructField(name, StringType()) for name in names])
-    if checked:
+    if checked and names:
         run_together(
             spark,
             partial(_check_records, spark, path, as_text, options),

@@ -78,6 +78,11 @@ def test_whole_keys_are_recovered_from_a_cut_off_line(spark, tmp_path):
     assert found == [(None, "p", lines[1]), (7, 'a"\xe9', None)]
 
 
+def test_an_empty_file_has_no_columns(spark, tmp_path):
+    (tmp_path / "in.csv").write_text("")
+    assert read_csv(spark, str(tmp_path / "in.csv")).columns == []
+
+
 def test_short_records_are_filled_up(spark, tmp_path):
     (tmp_path / "in.csv").write_text('a,b,c\n"1,\n2"\n3,4\n')
     assert rows(read_csv(spark, str(tmp_path))) == [("1,\n2", None, None), ("3", "4", None)]
