@@ -7,6 +7,7 @@ from __future__ import annotations
 
 from bisect import bisect_right
 from collections.abc import Iterator, Sequence
+from heapq import heappop, heappush
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -126,6 +127,54 @@ def align(
         )
 
 
+def passage_through(
+    at: int,
+    source_at: int,
+    words: list[int],
+    source: list[int],
+    min_words: int,
+    min_identity: float,
+) -> Passage | None:
+    """Of the passages that pair these two equal words, the one with the most edits to spare."""
+    before = _ends(words[:at][::-1], source[:source_at][::-1], min_words, min_identity)
+    after = _ends(words[at:], source[source_at:], min_words, min_identity)
+    size, source_size, edits = before[:, :, None] + after[:, None, :]
+    longer = np.maximum(size, source_size)
+    valid = (size >= min_words) & (1 - edits / longer >= min_identity)
+    if not valid.any():
+        return None
+    spare = np.where(valid, (1 - min_identity) * longer - edits, -np.inf)
+    first, last = np.unravel_index(spare.argmax(), spare.shape)
+    (a, b, left), (end_a, end_b, right) = before[:, first].tolist(), after[:, last].tolist()
+    return Passage(at - a, at + end_a, source_at - b, source_at + end_b, left + right)
+
+
+def _ends(words: list[int], source: list[int], min_words: int, min_identity: float) -> np.ndarray:
+    """Both lengths and the edits of the alignments from the starts to the end of a shared run.
+
+    The search ends with one that is a passage by itself. It drops those so far behind that only a
+    part which is a passage by itself could make up for it.
+    """
+    allowance, queue = 1 - min_identity, [(0, 0, 0)]
+    ends: dict[tuple[int, int], int] = {}
+    while queue:
+        edits, a, b = heappop(queue)
+        while a < len(words) and b < len(source) and words[a] == source[b]:
+            a, b = a + 1, b + 1
+        if (a, b) in ends or edits > allowance * (max(a, b) + 2 * min_words):
+            continue
+        ends[a, b] = edits
+        if a >= min_words and 1 - edits / max(a, b) >= min_identity:
+            break
+        ahead: dict[int, list[int]] = {}
+        for source_skip, word in enumerate(source[b : b + MAX_GAP_EDITS + 1]):
+            ahead.setdefault(word, []).append(source_skip)
+        for skip, word in enumerate(words[a : a + MAX_GAP_EDITS + 1]):
+            for source_skip in ahead.get(word, ()):
+                heappush(queue, (edits + max(skip, source_skip), a + skip, b + source_skip))
+    return np.array([(*end, edits) for end, edits in ends.items()]).T
+
+
 def _gap(earlier: Fragment, later: Fragment) -> int:
     return max(later[0] - earlier[0], later[1] - earlier[1]) - earlier[2]
 
