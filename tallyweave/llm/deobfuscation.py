@@ -7,6 +7,7 @@ corpus prices the letters on a path, and the Viterbi algorithm finds the cheapes
 
 from __future__ import annotations
 
+import string
 from array import array
 from collections.abc import Iterator
 from functools import cache
@@ -25,7 +26,7 @@ from tallyweave.llm.batches import (
     valid_text,
     with_text_columns,
 )
-from tallyweave.llm.words import Words, run_bounds, utf8
+from tallyweave.llm.words import Words, ranges, run_bounds, utf8
 
 # The letters that each sign may stand for.
 LOOKALIKES = {
@@ -49,6 +50,10 @@ _CONTEXT_MASK = (1 << _BITS * (_ORDER - 1)) - 1
 _BEAM_COST = 16.0
 _MIN_BACKOFF = 0.05
 _MIN_SPACED_LETTERS = 3
+# Most spaces are meant, so two words must be this much likelier as one before they may be joined.
+_MIN_JOIN_GAIN = 4.0
+_BREAKS = SPACERS + string.whitespace
+_IS_BREAK = bytes(chr(b) in _BREAKS for b in range(256))
 
 _LETTER, _SIGN, _INNER_SIGN = 1, 2, 4
 _INNER_SIGNS = SPACERS + "!|"
@@ -77,6 +82,24 @@ class CharacterModel:
         gram = context << _BITS | symbol
         return gram & _CONTEXT_MASK, self._costs[gram]
 
+    def gains(self, symbols: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """The cost saved by dropping each range alone: one letter, or what parts two words."""
+        costs, contexts = np.frombuffer(self._costs, np.float32), np.zeros(len(starts), np.int32)
+        in_word = np.ones(len(starts), np.bool_)
+        for back in range(_ORDER - 1):
+            earlier = symbols[starts - back - 1] * in_word
+            contexts |= earlier.astype(np.int32) << _BITS * back
+            in_word = earlier > 0
+        written = contexts << _BITS | symbols[starts]
+        gains, in_word = costs[written], np.ones(len(starts), np.bool_)
+        written *= symbols[starts] > 0
+        for ahead in range(_ORDER - 1):
+            later = symbols[ends + ahead]
+            written, contexts = ((c & _CONTEXT_MASK) << _BITS | later for c in (written, contexts))
+            gains += (costs[written] - costs[contexts]) * in_word
+            in_word &= later > 0
+        return gains
+
     def decode(self, written: bytes) -> bytes:
         """The likeliest original of a stretch of lower-case text."""
         paths: dict[int, tuple[float, tuple]] = {0: (0.0, ())}
@@ -98,7 +121,7 @@ class CharacterModel:
         """Each text in lower case, with its suspicious stretches decoded. A null is empty."""
         parts = utf8(pc.utf8_lower(texts))
         words, decode = Words(parts), cache(self.decode)
-        starts, ends = _suspicious(words)
+        starts, ends = _suspicious(words, self)
         owners = np.searchsorted(words.text_starts, starts, side="right") - 1
         runs = run_bounds(owners).tolist()
         for low, high in zip(runs, runs[1:]):
@@ -142,7 +165,7 @@ def lattice(written: bytes) -> Iterator[list[tuple[bytes, float]]]:
         options += [(letter.encode(), LOOKALIKE_COST) for letter in LOOKALIKES.get(sign, "")]
         if at >= closing_punctuation:
             options = [(itself, 0.0)]
-        elif sign in SPACERS + " ":
+        elif sign in _BREAKS:
             options.append((b"", SPACER_COST))
         elif at and written[at - 1] == byte < 128 and _KINDS[byte]:
             in_long_run = itself * 3 in written[max(at - 2, 0) : at + 2]
@@ -161,8 +184,9 @@ def _grams(texts: pa.Array) -> np.ndarray:
     return grams
 
 
-def _suspicious(words: Words) -> tuple[np.ndarray, np.ndarray]:
-    """The byte ranges of words with signs among letters or a letter thrice, and of spaced words."""
+def _suspicious(words: Words, model: CharacterModel) -> tuple[np.ndarray, np.ndarray]:
+    """The byte ranges of words with signs among letters or repeated letters, and of split words."""
+    symbols = np.frombuffer(words.data.translate(_SYMBOLS), np.uint8)
     data = np.frombuffer(words.data, np.uint8)
     kinds = np.frombuffer(words.data.translate(_KINDS), np.uint8)
     before, kind, after = kinds[:-2], kinds[1:-1], kinds[2:]
@@ -173,13 +197,36 @@ def _suspicious(words: Words) -> tuple[np.ndarray, np.ndarray]:
     odd_bytes = np.flatnonzero(sign_at_letter | inner_sign | thrice) + 1
     marked[np.searchsorted(words.starts, odd_bytes, side="right") - 1] = True
 
-    opens = _LETTER | _SIGN
-    single = (kinds[words.starts] & opens > 0) & (kinds[words.starts + 1] & opens == 0)
-    sizes = words.ends - words.starts
+    # With one doubled letter a word has two readings, and the gain tells which one would win.
+    doubles = np.flatnonzero((kind == _LETTER) & (data[:-2] == data[1:-1])) + 1
+    doubled = np.searchsorted(words.starts, doubles, side="right") - 1
+    marked[doubled[model.gains(symbols, doubles, doubles + 1) > DOUBLE_COST]] = True
+    marked[doubled[1:][np.diff(doubled) == 0]] = True
+
     continues = np.zeros(len(words) + 1, np.bool_)
-    continues[1:-1] = single[:-1] & single[1:] & (np.diff(words.starts) == 2) & (sizes[1:] <= 2)
-    continues[words.bounds] = False
+    left, right = np.searchsorted(words.starts, _splits(words, kinds, symbols, model), side="right")
+    continues[ranges(left, right - left)] = True
     stretches = np.flatnonzero(~continues)
     first, lengths = stretches[:-1], np.diff(stretches)
-    chosen = (lengths >= _MIN_SPACED_LETTERS) | marked[first]
+    chosen = (lengths > 1) | marked[first]
     return words.starts[first[chosen]], words.ends[(first + lengths - 1)[chosen]]
+
+
+def _splits(
+    words: Words, kinds: np.ndarray, symbols: np.ndarray, model: CharacterModel
+) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes on both sides of each break among spaced letters or within a likely word."""
+    in_piece = kinds & (_LETTER | _SIGN) > 0
+    edges = np.flatnonzero(in_piece[1:] != in_piece[:-1]) + 1
+    starts, ends = edges[::2], edges[1::2]
+    walls = np.flatnonzero(~(in_piece | np.frombuffer(words.data.translate(_IS_BREAK), np.bool_)))
+    joinable = np.ones(len(starts) + 1, np.bool_)
+    joinable[np.searchsorted(starts, np.append(walls, words.text_starts))] = False
+    joinable, single = joinable[1:-1], ends - starts == 1
+    spaced = joinable & single[:-1] & single[1:]
+    run_sizes = np.diff(run_bounds(spaced))
+    spaced &= np.repeat(run_sizes + 1 >= _MIN_SPACED_LETTERS, run_sizes)
+    lows, highs = ends[:-1], starts[1:]
+    joinable &= (symbols[lows - 1] > 0) & (symbols[highs] > 0)
+    split = spaced | joinable & (model.gains(symbols, lows, highs) > _MIN_JOIN_GAIN)
+    return lows[split] - 1, highs[split]

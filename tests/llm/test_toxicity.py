@@ -70,6 +70,17 @@ def test_held_out_texts_are_told_apart_in_disguise_too(model):
     assert model.score(pa.array([around(rng, "") for _ in range(300)])).max() < 0.3
 
 
+# These spellings are made up for the test.
+@pytest.mark.parametrize(
+    "written",
+    ["id iot", "id i ot", "i  d  i  o  t", "i\td\ni o t", "i. d. i. o. t.", "iidiot", "idioot"],
+)
+def test_split_words_and_doubled_letters_are_restored(model, written):
+    texts = pa.array([f"ka {written} lo"])
+    assert model.characters.restore(texts)[0].as_py().replace(".", "") == "ka idiot lo"
+    assert model.score(texts)[0] > 0.7
+
+
 def test_odd_rows_score_low(spark, model):
     found = with_toxicity(documents(spark, odd_rows(0)), model).collect()
     assert len(found) == len(odd_rows(0)) and all(0 < row.score < 0.3 for row in found)
