@@ -1,4 +1,4 @@
-"""The operators applied to a data folder with the tables ``documents``, ``labels``, ``benchmark``.
+"""The operators applied to a folder of ``documents``, ``labels``, ``benchmark``, ``embeddings``.
 
 Models leave a fold of the documents out of their training, marked ``held_out``, so that their
 accuracy can be measured on the result.
@@ -13,13 +13,16 @@ from pyspark.sql import functions as F
 
 from tallyweave.llm.backoff import backoff_scores
 from tallyweave.llm.decontamination import with_leaks
+from tallyweave.llm.hard_negatives import mine_hard_negatives
 from tallyweave.llm.jaccard import near_duplicate_classes
 from tallyweave.llm.language import train_dictionaries, with_language
+from tallyweave.llm.manifest import build_manifest
 from tallyweave.llm.mixing import with_copies, word_count
 from tallyweave.llm.passages import remove_repeated_passages
 from tallyweave.llm.quality import MAX_EXAMPLES, train_quality_model, with_quality
 from tallyweave.llm.samples import labelled_sample
 from tallyweave.llm.scratch import materialize
+from tallyweave.llm.suffix_index import remove_repeated_strings
 from tallyweave.llm.token_store import write_token_store
 from tallyweave.llm.tokenizing import Encoder
 from tallyweave.llm.toxicity import train_toxicity_model, with_toxicity
@@ -31,6 +34,7 @@ DECISION_THRESHOLD = 0.3
 SOURCE_WEIGHTS = (1, 2, 3)
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_ID = 2
+ANCHOR_EVERY = 100
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -105,6 +109,30 @@ def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "rejected")
 
 
+def hard_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten hard negatives for each of the five positives of every hundredth embedding."""
+    embeddings = read_corpus_table(spark, data_dir, "embeddings")
+    return mine_hard_negatives(embeddings, F.col("vec_id") % ANCHOR_EVERY == 0)
+
+
+def repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each document loses when all strings of 200 bytes that occur twice are removed."""
+    return remove_repeated_strings(read_corpus_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        "n_bytes",
+        "n_removed",
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def document_proofs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The Merkle root of the documents, and for each of them the proof that it is part of it."""
+    manifest = build_manifest(read_corpus_table(spark, data_dir, "documents"))
+    proofs = manifest.proofs().selectExpr("id AS doc_id", "leaf", "subroot", "proof")
+    return proofs.withColumn("root", F.lit(manifest.root).cast("string"))
+
+
 def store_and_list_tokens(
     docs: DataFrame, path: str | None = None, tokenizer_dir: str | None = None
 ) -> DataFrame:

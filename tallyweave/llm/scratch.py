@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 from typing import Any
 
@@ -16,6 +17,8 @@ _STEP_SETTINGS = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.execution.arrow.maxBytesPerBatch": str(4 << 20),
+    # Let a join rely on the order of a table that ``materialize_sorted`` wrote.
+    "spark.sql.legacy.bucketedTableScan.outputOrdering": "true",
 }
 # A row may hold megabytes, so the writer has to watch its row group from the first row on.
 _WRITER_OPTIONS = {"parquet.block.size": str(16 << 20), "parquet.page.size.row.check.min": "1"}
@@ -50,3 +53,27 @@ def materialize(df: DataFrame, **aggregates: Column) -> Scratch:
     file_system.deleteOnExit(written)
     found = dict(found)
     return Scratch(spark.read.schema(df.schema).parquet(path), found.pop("_rows"), found, path)
+
+
+def materialize_sorted(df: DataFrame, key: str, buckets: int) -> Scratch:
+    """Like ``materialize``, into ``buckets`` files that are hashed and sorted by ``key``.
+
+    Two such tables join on the key without a shuffle or a sort. ``df`` should end in an aggregate
+    or a join on the key, whose tasks then write one bucket each.
+    """
+    spark, name = df.sparkSession, f"scratch_{uuid.uuid4().hex}"
+    path = new_folder(spark, "scratch")
+    aligned = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": str(buckets)}
+
+    def write(rows: DataFrame) -> None:
+        writer = rows.write.bucketBy(buckets, key).sortBy(key)
+        writer.saveAsTable(name, "parquet", path=path, **_WRITER_OPTIONS)
+
+    session = side_session(spark, _STEP_SETTINGS | aligned)
+    _, found = measured(write, in_session(session, df), rows=F.count("*"))
+    file_system, written = hadoop_path(spark, path)
+    file_system.deleteOnExit(written)
+    # The DataFrame keeps the layout, so the catalog need not keep the name.
+    rows = in_session(spark, session.table(name))
+    session.sql(f"DROP TABLE {name}")
+    return Scratch(rows, found["rows"], {}, path)
