@@ -1,10 +1,12 @@
 """Betweenness centrality: how often a vertex lies on the shortest paths between others.
 
-Graphs of every size get the same plan. Components are labelled and hanging trees are folded away,
-as their paths can be counted by formula. What is left of a component is cut two ways: its edges
-into *parts* of bounded size, and its sources into *shards*. A task searches one part from one
-shard. Parts then exchange what they found at the vertices they share and search again, until
-nothing changes. Pass a staged graph, as it is read several times.
+The graph is first split at its cut vertices. Pairs that a cut vertex separates are counted by
+formula, and each block is searched on its own, with every vertex standing for the *mass* that
+hangs from it (Puzis et al., 2012). Bridges and cliques need no search at all.
+
+The arcs of a block are dealt into *parts* of bounded size, and those of a hub over several. They
+are placed once. The search then goes level by level for many sources at a time, and only its
+frontier moves between the parts. Pass a staged graph, as it is read several times.
 """
 
 from __future__ import annotations
@@ -12,42 +14,32 @@ from __future__ import annotations
 import math
 from dataclasses import replace
 
-from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyweave.graph import brandes
+from tallyweave.graph.blocks import split_into_blocks
+from tallyweave.graph.brandes import REPLICATE_SLOTS, SOURCES_PER_SHARD
 from tallyweave.graph.model import Graph
-from tallyweave.graph.reduction import reduced
+from tallyweave.graph.rounds import end_round, sized_for_rounds
+from tallyweave.graph.sweeps import Parts
 from tallyweave.operators.joins import lookup
-from tallyweave.workspace import checkpoint, measured, shuffle_partitions, stage
-
-# The helper travels with the job, so executors need not have this package installed.
-cloudpickle.register_pickle_by_value(brandes)
-
-EDGES_PER_PART = 500_000
-SOURCES_PER_SHARED_PART = 8
-TASKS_PER_PARTITION = 4
+from tallyweave.workspace import measured, shuffle_partitions
 
-# A shard has to do this much to be worth a task and its own copy of a part.
-MIN_EDGE_VISITS_PER_SHARD = 1_000_000
-MIN_SOURCES_PER_SHARD = 256
+MAX_ARCS_PER_PART = 100_000
+# Parts are no smaller than it takes for any two of them to share about this many arcs.
+ARCS_BETWEEN_PARTS = 1024
+# One sweep takes as many sources as keep a part's arcs times sources, 8 bytes each, below this.
+CELLS_PER_PART = 1 << 25
 
 FIRST_SAMPLE = 2048
-REPLICATES = 16
+REPLICATES = REPLICATE_SLOTS - 1
 STANDARD_ERRORS = 4
 
+_HUBS_PER_PART = 4
+_SHARDS_PER_LOT = 16
 # Decimals add up to the same total in any order, so reruns agree to the last digit.
 _TOTAL_DEPENDENCY = "double(sum(CAST(dependency AS DECIMAL(38, 16)))) AS dependency"
-_CELLS = f"ARRAY<STRUCT<{', '.join(f'{name}: DOUBLE' for name in brandes.CELL)}>>"
-_COMBINED_CELLS = f"""
-    aggregate(sort_array(collect_list(cells)), CAST(array() AS {_CELLS}), (so_far, more) ->
-        zip_with(so_far, more, (a, b) -> if(a IS NULL OR b IS NULL, coalesce(a, b), struct(
-            least(a.distance, b.distance) AS distance,
-            if(a.distance > b.distance, 0, a.paths) + if(b.distance > a.distance, 0, b.paths)
-                AS paths,
-            a.owed + b.owed AS owed,
-            greatest(a.weight, b.weight) AS weight)))) AS cells"""
 
 
 def with_betweenness(graph: Graph, normalized: bool = True) -> Graph:
@@ -56,7 +48,8 @@ def with_betweenness(graph: Graph, normalized: bool = True) -> Graph:
     It sums, over pairs of other vertices, the share of their shortest paths that pass through the
     vertex. ``normalized`` divides by the number of such pairs, connected or not.
     """
-    return _annotated(graph, *_dependencies(_core(graph), math.inf), normalized)
+    search = _Search(graph)
+    return _annotated(graph, search.blocks, search.dependencies(math.inf), normalized)
 
 
 def with_estimated_betweenness(
@@ -64,42 +57,134 @@ def with_estimated_betweenness(
 ) -> Graph:
     """The graph with normalised ``betweenness`` estimated from a sample of sources.
 
-    Trees and components of at most ``sources`` vertices are exact. Of a larger component about
-    that many vertices are drawn by hash, in proportion to their mass (Brandes and Pich 2007). They
-    are dealt into ``REPLICATES`` groups, whose spread gives a standard error. The sample is doubled
-    until ``STANDARD_ERRORS`` of them are within ``absolute`` plus ``relative`` of every value, and
-    within ``relative`` of each component's sum.
+    What cut vertices separate and blocks of at most ``sources`` vertices are exact. Of a larger
+    block about that many vertices are drawn by hash, in proportion to their mass (Brandes and Pich
+    2007). They are dealt into ``REPLICATES`` groups, whose spread gives a standard error. The
+    sample is doubled until ``STANDARD_ERRORS`` of them are within ``absolute`` plus ``relative`` of
+    every value, and within ``relative`` of each block's sum.
     """
     if graph.by:
         raise ValueError("this measure takes a single graph")
-    core, n = _core(graph), graph.vertices.count()
+    search, n = _Search(graph), graph.vertices.count()
     while True:
-        vertices, dependencies = _dependencies(core, sources)
-        sampled = vertices.where("replicates > 1").select("component").distinct()
-        parts = lookup(dependencies, sampled, ["component"], "left_semi")
-        too_rough = _too_rough(parts, "id", absolute * (n - 1) * (n - 2), relative).union(
-            _too_rough(parts, "component", 0, relative)
-        )
-        if too_rough.isEmpty():
-            return _annotated(graph, vertices, dependencies, normalized=True)
+        found = search.dependencies(sources)
+        too_rough = _too_rough(found, "id", absolute * (n - 1) * (n - 2), relative)
+        if too_rough.union(_too_rough(found, "block", 0, relative)).isEmpty():
+            return _annotated(graph, search.blocks, found, normalized=True)
         sources *= 2
 
 
+class _Search:
+    """The blocks of a graph, and how much of them one part and one sweep may hold."""
+
+    def __init__(self, graph: Graph) -> None:
+        spark, edges = graph.edges.sparkSession, graph.edges.count()
+        ends = graph.edges.select([_joint_id(graph, end).alias(end) for end in ("source", "target")])
+        self.blocks = split_into_blocks(sized_for_rounds(ends, edges))
+        per_core = 2 * edges // spark.sparkContext.defaultParallelism
+        worthwhile = math.isqrt(2 * edges * ARCS_BETWEEN_PARTS)
+        self._capacity = min(max(per_core, worthwhile) + 1, MAX_ARCS_PER_PART)
+        self._shards_per_sweep = max(CELLS_PER_PART // (self._capacity * SOURCES_PER_SHARD), 1)
+        self._most_tasks = shuffle_partitions(spark)
+
+    def dependencies(self, sources: float) -> DataFrame:
+        """The ``dependency`` of each ``id`` of a ``block`` on each ``replicate`` of the sources."""
+        vertices, found = measured(
+            end_round,
+            self._planned(sources),
+            whole=F.expr(f"ceil(sum(if(parts = 1, degree, 0)) / {self._capacity})"),
+            shared=F.expr("bigint(rint(sum(if(parts = 1, 0, parts / size))))"),
+            sweeps=F.expr("max(if(parts = 1, 0, sweep + 1))"),
+        )
+        totals = vertices.limit(0).selectExpr("number", "0L AS replicate", "0D AS dependency")
+        if found["whole"]:
+            whole = vertices.where("parts = 1")
+            notes = self._parts(whole, found["whole"]).step(_start(whole), brandes.search_alone)
+            totals = _added(totals, notes)
+        if found["shared"]:
+            shared = vertices.where("parts > 1")
+            with self._parts(shared, found["shared"]) as parts:
+                for sweep in range(found["sweeps"] or 0):
+                    notes = parts.sweep(_start(shared.where(F.col("sweep") == sweep)))
+                    totals = end_round(_added(totals, notes))
+        return end_round(totals.join(vertices["number", "block", "id"], "number"))
+
+    def _planned(self, sources: float) -> DataFrame:
+        """The vertices of the blocks to search, each with a ``number`` and its role.
+
+        A vertex has ``copies`` in the parts from its ``home`` on. A source has a ``weight``, a
+        ``shard`` and a ``sweep``. Replicate 0 is of the sources that were certain to be drawn.
+        """
+        vertices = self.blocks.vertices
+        sizes = vertices.groupBy("block").agg(F.expr("count(*) AS size"), F.expr("sum(degree) arcs"))
+        searched = lookup(vertices, sizes.where("arcs < size * (size - 1D)"), ["block"], "inner")
+        placed = searched.withColumn("sources", F.lit(float(sources))).selectExpr(
+            *("block", "id", "mass", "degree", "size"),
+            f"int(ceil(arcs / {self._capacity})) AS parts",
+            "pmod(hash(id), parts) AS home",
+            f"least(ceil({_HUBS_PER_PART} * degree / {self._capacity}), parts) AS copies",
+            "if(size > sources, least(sources * mass / component_size, 1), 1) AS chance",
+            "shiftrightunsigned(xxhash64(id), 11) / pow(2, 53) < chance AS drawn",
+            f"if(size > sources, {REPLICATE_SLOTS}, 1) AS replicates",
+            f"if(chance < 1, 1 + pmod(hash(1, id), {REPLICATES}), 0) AS replicate",
+            f"ceil(least(size, sources) / replicates / {_SHARDS_PER_LOT * SOURCES_PER_SHARD}) lots",
+            "if(drawn, pmod(xxhash64(2, id), lots), hash(id)) AS lot",
+        )
+        rank = "row_number() OVER (PARTITION BY block, drawn, replicate, lot ORDER BY id) - 1"
+        turns = placed.selectExpr("*", f"lot + lots * (({rank}) div {SOURCES_PER_SHARD}) AS turn")
+        return turns.selectExpr(
+            *("block", "id", "mass", "degree", "size", "parts", "home", "copies"),
+            "monotonically_increasing_id() AS number",
+            "mass / chance AS weight",
+            f"if(drawn, turn * {REPLICATE_SLOTS} + replicate, NULL) AS shard",
+            f"if(drawn, (turn * replicates + replicate) div {self._shards_per_sweep}, NULL) sweep",
+        )
+
+    def _parts(self, vertices: DataFrame, count: int) -> Parts:
+        heads = vertices.selectExpr("block", "id", "number AS head", "home", "copies")
+        arcs = lookup(self.blocks.arcs(), vertices, ["block", "id"], "inner").selectExpr(
+            *("block", "neighbour", "parts", "mass", "degree"),
+            "int((home + pmod(hash(id, neighbour), copies)) % parts) AS part",
+            "number AS tail",
+            "xxhash64(id) AS hash",
+        )
+        addressed = lookup(arcs, heads, {"block": "block", "neighbour": "id"}).drop("neighbour")
+        return Parts(addressed, min(count, self._most_tasks))
+
+
+def _start(vertices: DataFrame) -> DataFrame:
+    """For every part and shard, a note with one path to each source and one with their weights."""
+    shards = (
+        vertices.where("shard IS NOT NULL")
+        .groupBy("block", "parts", "shard")
+        .agg(F.expr("sort_array(collect_list(struct(id, number, weight))) AS sources"))
+        .selectExpr("*", "explode(sequence(0, parts - 1)) AS part")
+    )
+    kinds = shards.selectExpr("*", f"explode(array({brandes.SENT}, {brandes.WEIGHTS})) AS kind")
+    return kinds.selectExpr(
+        *("block", "part", "shard", "kind"),
+        "0 AS origin",
+        "sources.number AS vertices",
+        "transform(sources, (each, slot) -> shiftleft(1L, slot)) AS masks",
+        f"transform(sources, each -> if(kind = {brandes.SENT}, 1, each.weight)) AS values",
+    )
+
+
+def _added(totals: DataFrame, notes: DataFrame) -> DataFrame:
+    more = notes.selectExpr("shard", "inline(arrays_zip(vertices, values))").where("values > 0")
+    both = totals.union(more["vertices", "shard", "values"])
+    return both.groupBy("number", "replicate").agg(F.expr(_TOTAL_DEPENDENCY))
+
+
 def _joint_id(graph: Graph, column: str) -> Column:
     """Separate graphs are searched as one whose vertices carry their graph's key."""
     return F.to_json(F.struct(*graph.by, F.col(column).alias("id"))) if graph.by else F.col(column)
 
 
-def _core(graph: Graph) -> Graph:
-    return reduced(graph.edges.select([_joint_id(graph, e).alias(e) for e in ("source", "target")]))
-
-
-def _annotated(
-    graph: Graph, vertices: DataFrame, dependencies: DataFrame, normalized: bool
-) -> Graph:
-    # A vertex separates each branch that hangs from it from the others and from all the rest.
-    in_trees = vertices.selectExpr("id", "(mass - 1) * (2 * size - mass - 1) - squares")
-    parts = dependencies.select("id", "dependency").union(in_trees)
+def _annotated(graph: Graph, blocks: Graph, dependencies: DataFrame, normalized: bool) -> Graph:
+    # A vertex separates what lies in and beyond each of its blocks from all the rest.
+    separated = blocks.vertices.selectExpr("id", "double(component_size - mass) * (mass - 1)")
+    parts = dependencies.select("id", "dependency").union(separated)
     totals = parts.groupBy(F.col("id").alias("joint_id")).agg(F.expr(_TOTAL_DEPENDENCY))
     counted = graph.with_vertex_count().vertices
     joined = counted.join(totals, _joint_id(graph, "id") == F.col("joint_id"), "left")
@@ -117,105 +202,3 @@ def _too_rough(parts: DataFrame, key: str, absolute: float, relative: float) ->
     variance = (REPLICATES * F.sum(drawn * drawn) - F.pow(F.sum(drawn), 2)) / (REPLICATES - 1)
     allowed = (absolute + relative * F.sum("dependency")) / STANDARD_ERRORS
     return replicates.groupBy(key).agg((variance > allowed * allowed).alias("rough")).where("rough")
-
-
-def _dependencies(core: Graph, sources: float) -> tuple[DataFrame, DataFrame]:
-    """The planned vertices, and their ``dependency`` on each ``replicate`` of the sources."""
-    most_tasks = shuffle_partitions(core.edges.sparkSession)
-    wave = F.expr(f"shard div greatest({TASKS_PER_PARTITION * most_tasks} div parts, 1)")
-    vertices, found = measured(
-        stage,
-        _planned(core, sources, most_tasks),
-        last_wave=F.max(wave),
-        tasks=F.sum(F.expr("if(id = component, parts * shards, 0)")),
-    )
-    described = vertices.withColumn("end", F.struct(*brandes.END))
-    targets = lookup(core.edges, described.selectExpr("id", "end AS far_end"), {"target": "id"})
-    copies = lookup(targets, described.drop("shard"), {"source": "id"}).selectExpr(
-        "component",
-        "explode(sequence(0L, shards - 1)) AS shard",
-        "floor(anchor * parts) AS part",
-        "parts",
-        "end AS source",
-        "far_end AS target",
-    )
-    replicates = vertices.where("id = component").select("component", "replicates")
-    tasks, totals = min(found["tasks"] or 1, most_tasks), None
-    # Waves only bound what is held at a time; every shard is in exactly one.
-    for wave_no in range((found["last_wave"] or 0) + 1):
-        settled = _search_until_settled(copies.where(wave == wave_no).drop("parts"), tasks)
-        parts = lookup(settled, replicates, ["component"]).selectExpr(
-            "component", "id", "shard % replicates AS replicate", "dependency"
-        )
-        if totals is not None:
-            summed = totals.union(parts).groupBy("component", "id", "replicate")
-            parts = checkpoint(summed.agg(F.expr(_TOTAL_DEPENDENCY)))
-        totals = parts
-    return vertices, totals
-
-
-def _planned(core: Graph, sources: float, most_tasks: int) -> DataFrame:
-    """The vertices with their component's ``size``, ``parts`` and ``shards``, and their own role.
-
-    A source has a ``weight``, a ``shard`` and a ``slot`` in it; other vertices have slot -1.
-    """
-    spans = core.arcs().groupBy("id").agg(
-        F.expr("count(*) AS arcs"), F.expr("min(anchor) AS low"), F.expr("max(anchor) AS high")
-    )
-    vertices = core.vertices.join(spans, "id", "left")
-    searches = F.least(F.count("arcs"), F.lit(sources))
-    for_a_task = F.try_divide(F.lit(2 * MIN_EDGE_VISITS_PER_SHARD), F.sum("arcs"))
-    worthwhile = F.least(
-        searches / F.greatest(for_a_task, F.lit(MIN_SOURCES_PER_SHARD)), F.lit(most_tasks)
-    )
-    parts = F.ceil(F.sum("arcs") / (2 * EDGES_PER_PART))
-    wanted = F.when(parts > 1, searches / SOURCES_PER_SHARED_PART).otherwise(worthwhile)
-    replicates = F.when(F.count("arcs") > sources, REPLICATES + 1).otherwise(1)
-    components = vertices.groupBy("component").agg(
-        F.count("*").alias("size"),
-        parts.alias("parts"),
-        replicates.alias("replicates"),
-        (F.ceil(wanted / replicates) * replicates).alias("shards"),
-    )
-
-    chance = F.when(F.col("replicates") > 1, F.lit(sources) * F.col("mass") / F.col("size"))
-    is_source = "arcs > 0 AND shiftrightunsigned(xxhash64(id), 11) / pow(2, 53) < chance"
-    replicate = f"if(chance < 1, 1 + pmod(hash(id), {REPLICATES}), 0)"
-    shard = f"{replicate} + replicates * pmod(hash(id, id), shards div replicates)"
-    drawn = (
-        lookup(vertices, components, ["component"])
-        .withColumn("chance", F.least(chance, F.lit(1.0)))
-        .selectExpr(
-            "* EXCEPT (arcs, low, high, chance)",
-            "floor(low * parts) < floor(high * parts) AS shared",
-            "mass / chance AS weight",
-            f"if({is_source}, {shard}, NULL) AS shard",
-        )
-    )
-    peers = Window.partitionBy("component", "shard", F.expr("if(shard IS NULL, id, NULL)"))
-    slot = F.when(F.isnull("shard"), 0).otherwise(F.row_number().over(peers.orderBy("id"))) - 1
-    return drawn.withColumn("slot", slot)
-
-
-def _search_until_settled(copies: DataFrame, tasks: int) -> DataFrame:
-    """Search every part from every shard, again and again while the shared vertices change."""
-    keys = ["component", "shard", "part"]
-    nothing_known = copies.limit(0).selectExpr(
-        *keys, "component AS id", f"CAST(NULL AS {_CELLS}) AS cells"
-    )
-    schema = nothing_known.selectExpr(*keys, "id", "0D AS dependency", "cells").schema.toNullable()
-    task = F.pmod(F.hash("component", "part") + F.col("shard"), F.lit(tasks)).cast("int")
-    known, checksum = nothing_known, None
-    while True:
-        rows = copies.unionByName(known, allowMissingColumns=True).withColumn("task", task)
-        placed = rows.repartitionById(tasks, "task").groupBy("task", *keys)
-        found, now = measured(
-            checkpoint,
-            placed.applyInArrow(brandes.search_part, schema),
-            checksum=F.expr("bit_xor(if(cells IS NULL, NULL, xxhash64(id, shard, part, cells)))"),
-        )
-        if now["checksum"] == checksum:
-            return found.drop("cells")
-        gathered = found.where("cells IS NOT NULL").groupBy("component", "shard", "id")
-        combined = gathered.agg(F.collect_list("part").alias("part"), F.expr(_COMBINED_CELLS))
-        known, checksum = combined.withColumn("part", F.explode("part")), now["checksum"]

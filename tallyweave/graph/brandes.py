@@ -1,129 +1,175 @@
-"""One task's share of a betweenness computation (Brandes 2001), vectorised with NumPy."""
+"""One part's share of a step in the search for shortest paths (Brandes, 2001).
+
+The sources of a *shard* are searched from together, and a *cell* is a vertex as seen from one of
+them. Parts talk in *notes*, which list vertices, a bit mask of sources for each, and the values of
+those cells.
+"""
 
 from __future__ import annotations
 
-from itertools import count
+from collections import defaultdict
+from collections.abc import Callable, Iterator
+from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-
-# How each end of an edge is described.
-END = ("id", "mass", "weight", "shard", "slot", "shared")
-# What is known of a vertex per source: how far away it is, by how many shortest paths, what the
-# vertices beyond owe it per path, and the weight of the source.
-CELL = ("distance", "paths", "owed", "weight")
-
-# A search keeps a few words per arc and source, so past this size it takes 8 sources and not 64.
-_MANY_ARCS = 300_000
-
-
-def search_part(rows: pa.Table) -> pa.Table:
-    """Search one part's edges from one shard's sources: each vertex's ``dependency`` and ``cells``.
-
-    ``rows`` are the edges, and the known cells of the vertices shared with other parts. Such a
-    vertex passes on only what is known of it. What reaches it here goes to a double, its *inlet*,
-    and is returned to be combined with what the other parts find.
-    """
-    edges, known = rows.filter(rows["source"].is_valid()), rows.filter(rows["id"].is_valid())
-    ends = pa.concat_arrays(edges["source"].chunks + edges["target"].chunks)
-    # Sorted ids and arcs make the sums independent of the order in which rows arrive.
-    ids = pc.unique(ends.field("id")).sort()
-    tails, n = pc.index_in(ends.field("id"), ids).to_numpy().astype(np.intp), len(ids)
-    described = ends.take(np.unique(tails, return_index=True)[1])
-    mass, weight, shard, slot, shared = (np.asarray(described.field(name)) for name in END[1:])
-    slot = np.where(shard == rows["shard"][0].as_py(), slot, -1)
-    heads = np.where(shared, n - 1 + np.cumsum(shared), np.arange(n))[np.roll(tails, len(edges))]
-    arcs = np.bincount(tails, minlength=n + shared.sum()), heads[np.lexsort((heads, tails))]
-
-    width, lists = 64 if len(tails) <= _MANY_ARCS else 8, known["cells"].combine_chunks()
-    row = lists.value_parent_indices().to_numpy()
-    place = np.arange(len(row)) - np.searchsorted(row, row)
-    slots = max(slot.max(), place.max(initial=-1)) + 1
-    cells = _blank_cells(shared.sum(), -(-slots // width) * width)
-    owner = pc.index_in(known["id"], ids.filter(shared)).to_numpy()[row]
-    cells[:, owner, place] = [field.to_numpy() for field in lists.flatten().flatten()]
-
-    totals = np.zeros(n)
-    for first in range(0, slots, width):
-        is_source = slot // width == first // width
-        entries, batch = np.flatnonzero(shared | is_source), cells[:, :, first : first + width]
-        told, columns = _blank_cells(len(entries), width), slot[is_source] - first
-        told[:, shared[entries]] = batch
-        told[:, is_source[entries], columns] = np.broadcast_arrays(0, 1, 0, weight[is_source])
-        paths, inlet_distance, levels = _search(entries, told[0], told[1], *arcs, n)
-
-        per_path = np.zeros_like(paths)
-        per_path[:n] = (mass * ~shared)[:, None] / np.maximum(paths[:n], 1)
-        distance, all_paths, owed, _ = told[:, shared[entries]]
-        beyond = mass[shared, None] / np.maximum(all_paths, 1) + owed
-        per_path[n:] = beyond * (inlet_distance == distance)
-        gained = _walk_back(per_path, levels)[:n]
-        gained[is_source, columns] = 0
-        totals += np.einsum("vs,vs,s->v", paths[:n], gained, told[3].max(0))
-        batch[:] = np.broadcast_arrays(inlet_distance, paths[n:], gained[shared], told[3].max(0))
-
-    found = pa.StructArray.from_arrays([field[:, :slots].ravel() for field in cells], CELL)
-    list_bounds = np.append(0, np.cumsum(shared)) * slots
-    lists = pa.ListArray.from_arrays(list_bounds, found, mask=pa.array(~shared))
-    keys = {name: pa.repeat(rows[name][0], n) for name in ("component", "shard", "part")}
-    result = pa.table({**keys, "id": ids, "dependency": totals, "cells": lists})
-    return result.filter(shared | (totals > 0))
-
-
-def _blank_cells(vertices: int, slots: int) -> np.ndarray:
-    cells = np.zeros((len(CELL), vertices, slots))
-    cells[0] = np.inf
-    return cells
-
-
-def _search(
-    entries: np.ndarray,
-    distance: np.ndarray,
-    entering: np.ndarray,
-    degree: np.ndarray,
-    neighbours: np.ndarray,
-    first_inlet: int,
-) -> tuple[np.ndarray, np.ndarray, list[tuple[np.ndarray, np.ndarray]]]:
-    """Search for many sources at once, each one a bit (Then et al. 2014).
-
-    The ``entering`` paths join in at the ``entries`` when their ``distance`` comes up. Gives the
-    shortest paths per vertex and source, the distances of the inlets, and for each distance the
-    steps that paths take, as pairs of cells ``vertex * width + source``.
-    """
-    width, list_end = distance.shape[1], np.cumsum(degree)
-    paths = np.zeros((len(degree), width))
-    paths[entries] = entering
-    reach = np.full((len(degree) - first_inlet, width), np.inf)
-    seen, arrived = np.zeros((2, len(degree)), f"<u{width // 8}")
-    cells, levels, last = paths.ravel(), [], distance[distance < np.inf].max(initial=0)
-
-    for level in count():
-        arrived[entries] |= np.packbits(distance == level, bitorder="little").view(seen.dtype)
-        seen |= arrived
-        if not len(frontier := np.flatnonzero(arrived)) and level >= last:
-            return paths, reach, levels
-        fan_out = degree[frontier]
-        tails = np.repeat(frontier, fan_out)
-        slots = np.arange(len(tails)) + np.repeat(list_end[frontier] - np.cumsum(fan_out), fan_out)
-        heads = neighbours[slots]
-        pioneers = arrived[tails] & ~seen[heads]
-        used = np.flatnonzero(pioneers != 0)
-        tails, heads, pioneers = tails[used], heads[used], pioneers[used]
-
-        bits = np.flatnonzero(np.unpackbits(pioneers.view(np.uint8), bitorder="little").view(bool))
-        arc, source = bits // width, bits & (width - 1)
-        parents, children = (tails * width)[arc] + source, (heads * width)[arc] + source
-        np.add.at(cells, children, cells[parents])
-        reach.flat[children[children >= first_inlet * width] - first_inlet * width] = level + 1
-        levels.append((parents, children))
-        arrived[frontier] = 0
-        np.bitwise_or.at(arrived, heads, pioneers)
-
-
-def _walk_back(per_path: np.ndarray, levels: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
-    """What each vertex is owed per path, if every vertex starts by owing ``per_path``."""
-    owed = per_path.flatten()
-    for parents, children in reversed(levels):
-        np.add.at(owed, parents, owed[children])
-    return owed.reshape(per_path.shape) - per_path
+
+SOURCES_PER_SHARD = 64
+# A shard's number leaves as its remainder the replicate that its dependencies are added to.
+REPLICATE_SLOTS = 17
+
+# What a note holds: values sent over the arcs, the cells reached so far, the paths to the cells at
+# one distance, the weights of a shard's sources, or the vertices' summed dependencies.
+SENT, SEEN, LEVEL, WEIGHTS, TOTALS = range(5)
+
+_NO_INTEGERS, _NO_VALUES = np.empty(0, np.int64), np.empty(0)
+_INTEGERS = pa.list_(pa.int64())
+_TYPES = pa.int32(), pa.int64(), pa.int32(), pa.int32(), _INTEGERS, _INTEGERS, pa.list_(pa.float64())
+
+
+class Note(NamedTuple):
+    """For one ``part``. The ``origin`` is the part that sent it, or the distance of a level."""
+
+    part: int
+    shard: int
+    kind: int
+    origin: int
+    vertices: np.ndarray = _NO_INTEGERS
+    masks: np.ndarray = _NO_INTEGERS
+    values: np.ndarray = _NO_VALUES
+
+
+class Part:
+    """The arcs that leave some vertices of a block. Those of a hub are shared among its copies."""
+
+    def __init__(self, arcs: pa.Table) -> None:
+        def column(name: str) -> np.ndarray:
+            return arcs[name].to_numpy()[order]
+
+        # A fixed order of the vertices makes the sums the same in every run.
+        order = np.lexsort([arcs[name].to_numpy() for name in ("tail", "hash")])
+        self.number = arcs["part"][0].as_py()
+        self._starts = np.flatnonzero(np.diff(column("tail"), prepend=-1))
+        self._degrees = np.diff(self._starts, append=len(order))
+        self.vertices, self.mass, degrees = (
+            column(name)[self._starts] for name in ("tail", "mass", "degree")
+        )
+        self.share, self._ascending = self._degrees / degrees, np.argsort(self.vertices)
+
+        self._heads, at, self._head_of = np.unique(column("head"), True, True)
+        copies = column("copies")[at]
+        holders = _ranges(column("home")[at], copies) % arcs["parts"][0].as_py()
+        by_holder = np.argsort(holders, kind="stable")
+        self._holders, self._held = holders[by_holder], np.arange(len(at)).repeat(copies)[by_holder]
+
+    def receive(self, notes: list[Note]) -> np.ndarray:
+        """The sum of what was sent to each cell of this part."""
+        sent = [note for note in notes if note.kind == SENT] or [Note(0, 0, SENT, 0)]
+        vertices, masks, values = (np.concatenate(lists) for lists in list(zip(*sent))[4:])
+        n = len(self.vertices)
+        own = self._ascending[np.searchsorted(self.vertices, vertices, sorter=self._ascending) % n]
+        own[self.vertices[own] != vertices] = n
+        row, source = np.divmod(_cells(masks), SOURCES_PER_SHARD)
+        cells = own[row] * SOURCES_PER_SHARD + source
+        return np.bincount(cells, values, n * SOURCES_PER_SHARD)[: n * SOURCES_PER_SHARD]
+
+    def send(self, shard: int, cells: np.ndarray, values: np.ndarray) -> Iterator[Note]:
+        """Pass the values of some cells over their arcs, summed for each vertex that they reach."""
+        tails, sources = np.divmod(cells, SOURCES_PER_SHARD)
+        degrees = self._degrees[tails]
+        reached = (self._head_of * SOURCES_PER_SHARD)[_ranges(self._starts[tails], degrees)]
+        reached += sources.repeat(degrees)
+        sums = np.bincount(reached, values.repeat(degrees), len(self._heads) * SOURCES_PER_SHARD)
+        masks = _masks(sums > 0)
+        routes = np.flatnonzero(masks[self._held])
+        holders, held = self._holders[routes], self._held[routes]
+        for low, high in pairwise(np.flatnonzero(np.diff(holders, prepend=-1, append=-1)).tolist()):
+            heads = held[low:high]
+            rows = sums.reshape(-1, SOURCES_PER_SHARD)[heads]
+            contents = self._heads[heads], masks[heads], rows[rows > 0]
+            yield Note(int(holders[low]), shard, SENT, self.number, *contents)
+
+
+def advance(part: Part, notes: list[Note], distance: int) -> Iterator[Note]:
+    """Keep the paths that reach a cell for the first time as a level, and send them on."""
+    yield from (note for note in notes if note.kind in (LEVEL, WEIGHTS))
+    for shard, received in _by_shard(notes, SENT, SEEN):
+        paths = part.receive(received)
+        seen = next((note.masks for note in received if note.kind == SEEN), 0)
+        fresh = _masks(paths > 0) & ~seen
+        yield Note(part.number, shard, SEEN, 0, masks=fresh | seen)
+        if len(cells := _cells(fresh)):
+            yield Note(part.number, shard, LEVEL, distance, masks=fresh, values=paths[cells])
+            yield from part.send(shard, cells, paths[cells])
+
+
+def retreat(part: Part, notes: list[Note]) -> Iterator[Note]:
+    """Add what the cells of a level are owed to the totals, and send on what they owe per path."""
+    weights = {note.shard: note for note in notes if note.kind == WEIGHTS}
+    totals = {note.shard: note.values for note in notes if note.kind == TOTALS}
+    for shard, received in _by_shard(notes, SENT, LEVEL):
+        if level := next((note for note in received if note.kind == LEVEL), None):
+            cells = _cells(level.masks)
+            owed, (own, sources) = part.receive(received)[cells], np.divmod(cells, SOURCES_PER_SHARD)
+            gained = np.bincount(own, owed * level.values, len(part.vertices)) * part.share
+            totals[shard % REPLICATE_SLOTS] = totals.get(shard % REPLICATE_SLOTS, 0) + gained
+            if level.origin > 1:
+                pairs = weights[shard].values[sources] * part.mass[own]
+                yield from part.send(shard, cells, owed + pairs / level.values)
+    yield from weights.values()
+    for replicate, values in totals.items():
+        yield Note(part.number, replicate, TOTALS, 0, part.vertices, values=values)
+
+
+def search_alone(part: Part, notes: list[Note]) -> Iterator[Note]:
+    """All steps at once for a part that is a whole block, and so has nobody to wait for."""
+    totals: list[Note] = []
+    for _, passed in _by_shard(notes, SENT, WEIGHTS):
+        levels = []
+        while any(note.kind == SENT for note in passed):
+            found = list(advance(part, passed, len(levels)))
+            levels.append([note for note in found if note.kind == LEVEL])
+            passed = [note for note in found if note.kind != LEVEL]
+        passed += totals
+        for level in reversed(levels[1:]):
+            passed = list(retreat(part, passed + level))
+        totals = [note for note in passed if note.kind == TOTALS]
+    yield from totals
+
+
+def on_tables(step: Callable[..., Iterator[Note]], **arguments: int) -> Callable:
+    """A step as a function from one part's arcs and notes to the notes that it writes."""
+
+    def run(arcs: pa.Table, rows: pa.Table) -> pa.Table:
+        if not (len(arcs) and len(rows)):
+            return pa.table({})
+        rows = rows.sort_by([("shard", "ascending"), ("origin", "ascending")])
+        numbers = (rows[name].to_pylist() for name in Note._fields[:4])
+        lists = ([cell.values.to_numpy() for cell in rows[name]] for name in Note._fields[4:])
+        notes = list(step(Part(arcs), list(map(Note, *numbers, *lists)), **arguments))
+        columns = [pa.array([note[at] for note in notes], kind) for at, kind in enumerate(_TYPES)]
+        return pa.table([pa.repeat(arcs["block"][0], len(notes)), *columns], ["block", *Note._fields])
+
+    return run
+
+
+def _by_shard(notes: list[Note], *kinds: int) -> list[tuple[int, list[Note]]]:
+    shards = defaultdict(list)
+    for note in notes:
+        if note.kind in kinds:
+            shards[note.shard].append(note)
+    return list(shards.items())
+
+
+def _masks(cells: np.ndarray) -> np.ndarray:
+    return np.packbits(cells, bitorder="little").view("<i8")
+
+
+def _cells(masks: np.ndarray) -> np.ndarray:
+    return np.flatnonzero(np.unpackbits(masks.view(np.uint8), bitorder="little").view(np.bool_))
+
+
+def _ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    ends = np.cumsum(sizes)
+    return np.arange(ends[-1]) + (starts + sizes - ends).repeat(sizes)

@@ -1,35 +1,24 @@
-"""Connected components, by union-find within bounded lots of edges and contraction between."""
+"""Connected components by alternating large stars and small stars (Kiveris et al., 2014)."""
 
 from __future__ import annotations
 
-import math
-import sys
-from itertools import count
-
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyweave.graph.model import Graph
+from tallyweave.graph.rounds import end_round, sized_for_rounds
 from tallyweave.operators.joins import lookup
-from tallyweave.workspace import measured, stage
-
-# The in-task helper travels with the job, so executors need not have this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-EDGES_PER_LOT = 1_000_000
+from tallyweave.workspace import measured
 
 
 def connected_components(graph: Graph) -> DataFrame:
     """Each vertex's ``component_id``, its smallest id, with the component's size and edges."""
     if graph.by:
         raise ValueError("this measure takes a single graph")
+    labels = smallest_reachable(sized_for_rounds(graph.edges, graph.edges.count()))
     alone = graph.with_degrees().vertices.withColumn("label", F.col("id"))
     return describe_groups(
-        relabelled(alone, smallest_reachable(graph.edges, graph.edges.count()), "label"),
+        relabelled(alone, labels, "label"),
         component_id=F.min("id"),
         component_size=F.count("*"),
         component_edges=F.expr("sum(degree) div 2"),
@@ -42,32 +31,27 @@ def describe_groups(labelled: DataFrame, **aggregates: Column) -> DataFrame:
     return lookup(labelled, groups, ["label"]).select("id", *aggregates)
 
 
-def smallest_reachable(edges: DataFrame, total: int, per_lot: int = EDGES_PER_LOT) -> DataFrame:
-    """Each ``id`` among the ends of ``total`` edges, with the least id it reaches as ``label``.
+def smallest_reachable(edges: DataFrame) -> DataFrame:
+    """Each ``id`` that an edge links to another, with the least id it reaches as ``label``.
 
-    The edges are dealt at random into lots, so a hub burdens no task. Each lot is resolved in a
-    task, each vertex joins the largest class that any lot found for it, and the edges that still
-    connect two classes go into the next round. A round removes a constant share of the vertices,
-    so the number of rounds is logarithmic even for a long chain.
+    A round first relinks the higher neighbours of each vertex to its lowest one, and then the
+    lower neighbours. Neither step adds an edge or changes what is connected, and even a long chain
+    becomes a star around its least id in about logarithmically many rounds. Neighbours are only
+    aggregated and looked up, so no task has to hold those of a hub.
     """
-    labels, schema = None, edges.selectExpr("source AS id", "source AS label", "0L AS size").schema
-    for round_no in count():
-        lots = max(math.ceil(total / per_lot), 1)
-        lot = F.pmod(F.xxhash64("source", "target", F.lit(round_no)), F.lit(lots)).alias("lot")
-        dealt = edges.select("source", "target", lot).groupBy("lot")
-        merged = dealt.applyInArrow(_union_find, schema.toNullable())
-        if lots > 1:
-            best = F.struct("size", F.xxhash64("label", F.lit(round_no)))
-            merged = merged.groupBy("id").agg(F.max_by("label", best).alias("label"))
-        step = stage(merged.select("id", "label"))
-        labels = step if labels is None else stage(relabelled(labels, step, "label"))
-        if lots == 1:
-            return labels
-        moved = relabelled(relabelled(edges, step, "source"), step, "target")
-        ends = "least(source, target) AS source", "greatest(source, target) AS target"
-        between = moved.where("source != target").selectExpr(*ends).distinct()
-        edges, found = measured(stage, between, total=F.count("*"))
-        total = found["total"]
+    ends = "greatest(source, target) AS high", "least(source, target) AS low"
+    links, moved = edges.where("source != target").selectExpr(*ends), True
+    while moved:
+        large = lookup(links, _lowest_neighbours(links), {"low": "high"}).selectExpr(
+            "high", "coalesce(lowest, low) AS low", "lowest IS NOT NULL AS moved"
+        )
+        small = lookup(large, _lowest_neighbours(large), ["high"]).selectExpr(
+            "if(low = lowest, high, low) AS high", "lowest AS low", "moved OR low > lowest AS moved"
+        )
+        distinct = small.groupBy("high", "low").agg(F.expr("bool_or(moved) AS moved"))
+        links, found = measured(end_round, distinct, moved=F.count_if("moved"))
+        moved = found["moved"]
+    return links.selectExpr("explode(array(high, low)) AS id", "low AS label").distinct()
 
 
 def relabelled(df: DataFrame, labels: DataFrame, column: str) -> DataFrame:
@@ -76,15 +60,5 @@ def relabelled(df: DataFrame, labels: DataFrame, column: str) -> DataFrame:
     return joined.withColumn(column, F.coalesce("_label", column)).drop("_label")
 
 
-def _union_find(edges: pa.Table) -> pa.Table:
-    ends = pa.chunked_array(edges["source"].chunks + edges["target"].chunks)
-    ids = pc.unique(ends).sort()
-    left, right = pc.index_in(ends, ids).to_numpy().reshape(2, -1)
-    parent = np.arange(len(ids), dtype=left.dtype)
-    while len(left):
-        np.minimum.at(parent, np.maximum(left, right), np.minimum(left, right))
-        while not np.array_equal(grandparent := parent[parent], parent):
-            parent = grandparent
-        left, right = parent[left], parent[right]
-        left, right = left[left != right], right[left != right]
-    return pa.table({"id": ids, "label": ids.take(parent), "size": np.bincount(parent)[parent]})
+def _lowest_neighbours(links: DataFrame) -> DataFrame:
+    return links.groupBy("high").agg(F.expr("min(low) AS lowest"))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyweave.functions.arrays import join_tags
 from tallyweave.graph.betweenness import with_betweenness, with_estimated_betweenness
+from tallyweave.graph.blocks import cut_vertices
 from tallyweave.graph.cohesion import core_numbers, local_clustering
 from tallyweave.graph.communities import communities
 from tallyweave.graph.components import connected_components
@@ -69,6 +70,15 @@ def network_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return _by_artist(connected_components(_graph(spark, data_dir)))
 
 
+def network_cut_artists(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What falls apart when any one hip-hop artist is taken out of the network.
+
+    Gives the ``pieces`` that the rest of their component then forms, the artists ``cut_off`` from
+    the largest piece, and the ``broken_pairs`` of artists who can no longer reach each other.
+    """
+    return _by_artist(cut_vertices(_graph(spark, data_dir)))
+
+
 def paths_from_top_artist(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each hip-hop artist's distance from the best-connected one, and the paths of that length."""
     graph = _graph(spark, data_dir)

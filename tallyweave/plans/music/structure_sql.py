@@ -71,3 +71,18 @@ ARTIST_CLUSTERING = f"""
     SELECT id AS artist_id, degree, coalesce(found, 0) AS triangles,
         2 * triangles / greatest(degree * (degree - 1), 1) AS clustering
     FROM degrees LEFT JOIN closed USING (id)"""
+
+NETWORK_CUT_ARTISTS = f"""
+    WITH RECURSIVE {GRAPH},
+    reached(removed, origin, id) AS (
+        SELECT id, neighbour, neighbour FROM arcs
+        UNION
+        SELECT removed, origin, neighbour FROM reached JOIN arcs USING (id)
+        WHERE neighbour <> removed),
+    remains AS (
+        SELECT DISTINCT removed, min(id) AS piece, count(*) AS size
+        FROM reached GROUP BY removed, origin)
+    SELECT id AS artist_id, count(size) AS pieces,
+        coalesce(sum(size) - max(size), 0)::BIGINT AS cut_off,
+        coalesce((sum(size) * sum(size) - sum(size * size)) // 2, 0)::BIGINT AS broken_pairs
+    FROM vertices LEFT JOIN remains ON id = removed GROUP BY id"""

@@ -70,6 +70,13 @@ def betweenness(neighbours: Neighbours) -> dict[str, float]:
     }
 
 
+def pieces_without(neighbours: Neighbours, vertex: str) -> list[int]:
+    """The sizes of the groups that the rest of a vertex's component forms without it."""
+    rest = neighbours | {vertex: {}}
+    groups = {frozenset(search(rest, other)) for other in neighbours[vertex]}
+    return [len(group - {vertex}) for group in groups]
+
+
 def core_numbers(neighbours: Neighbours) -> dict[str, int]:
     left, cores, level = set(neighbours), {}, 0
     while left:

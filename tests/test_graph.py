@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 from collections import Counter
 from dataclasses import replace
 from functools import reduce
@@ -12,7 +13,8 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyweave.graph import adjacency, betweenness, brandes
+from tallyweave.graph import adjacency, betweenness, forest, rounds, sweeps
+from tallyweave.graph.blocks import cut_vertices
 from tallyweave.graph.cohesion import core_numbers, local_clustering
 from tallyweave.graph.communities import communities
 from tallyweave.graph.components import connected_components, smallest_reachable
@@ -31,6 +33,20 @@ SHAPES = {
     "pair": neighbours_of([(0, 1)]),
     "single": neighbours_of([], [0]),
 }
+# Rings of two to six vertices, each hanging from a vertex of an earlier one.
+CACTUS = neighbours_of(
+    pair
+    for n in range(1, 15)
+    for pair in pairwise([f"c{n // 3}.0", *(f"c{n}.{at}" for at in range(n % 5 + 1)), f"c{n // 3}.0"])
+)
+
+
+@pytest.fixture
+def counted_rounds(monkeypatch) -> list:
+    """A list that gains an entry for each round of joins."""
+    ended, checkpoint = [], rounds.checkpoint
+    monkeypatch.setattr(rounds, "checkpoint", lambda df: ended.append(df) or checkpoint(df))
+    return ended
 
 
 @pytest.fixture(params=["plain", "salted"])
@@ -76,13 +92,10 @@ def test_filters_keep_vertices_and_drop_dangling_edges(spark):
     assert rows(square.with_min_weight(5).endpoints()) == [("0",), ("1",)]
 
 
-@pytest.mark.parametrize("edges_per_part", [12, 1000])
-def test_betweenness_is_the_same_however_the_graph_is_cut(spark, monkeypatch, edges_per_part):
-    monkeypatch.setattr(betweenness, "EDGES_PER_PART", edges_per_part)
-    monkeypatch.setattr(betweenness, "MIN_EDGE_VISITS_PER_SHARD", 1)
-    monkeypatch.setattr(betweenness, "MIN_SOURCES_PER_SHARD", 8)
-    monkeypatch.setattr(betweenness, "SOURCES_PER_SHARED_PART", 2)
-    graphs = {**SHAPES, "sample": SAMPLE}
+@pytest.mark.parametrize("arcs_per_part", [7, 1000])
+def test_betweenness_is_the_same_however_the_graph_is_cut(spark, monkeypatch, arcs_per_part):
+    monkeypatch.setattr(betweenness, "MAX_ARCS_PER_PART", arcs_per_part)
+    graphs = {**SHAPES, "sample": SAMPLE, "cactus": CACTUS}
     scored = betweenness.with_betweenness(several(spark, graphs)).vertices.collect()
     found = {name: {r.id: r.betweenness for r in scored if r.name == name} for name in graphs}
     assert found["path"] == pytest.approx({"0": 0, "1": 0.5, "2": 2 / 3, "3": 0.5, "4": 0})
@@ -91,10 +104,42 @@ def test_betweenness_is_the_same_however_the_graph_is_cut(spark, monkeypatch, ed
         assert found[name] == pytest.approx(brute_force.betweenness(neighbours), rel=1e-12, abs=0)
 
 
-def test_the_narrow_search_of_large_graphs_gives_the_same_values(spark, monkeypatch):
-    monkeypatch.setattr(brandes, "_MANY_ARCS", 0)
-    scored = betweenness.with_betweenness(as_graph(spark, SAMPLE)).vertices
-    assert values(scored, "betweenness") == pytest.approx(brute_force.betweenness(SAMPLE))
+def test_all_sweeps_share_one_placing_of_the_arcs_and_shuffle_only_notes(spark, monkeypatch):
+    monkeypatch.setattr(betweenness, "MAX_ARCS_PER_PART", 40)
+    monkeypatch.setattr(betweenness, "CELLS_PER_PART", 1)
+    swept = []
+
+    def watched(parts, notes, sweep=sweeps.Parts.sweep):
+        swept.append(parts)
+        if len(swept) == 1:
+            step = parts.step(notes.checkpoint(), sweeps.brandes.advance, distance=0)
+            assert re.match(r".*\nFlatMapCoGroups.*\n:- InMemoryTableScan", executed_plan(step))
+            assert max(n for _, n in parts._arcs.groupBy("part").count().collect()) < 70
+        return sweep(parts, notes)
+
+    monkeypatch.setattr(sweeps.Parts, "sweep", watched)
+    fan = neighbours_of([*pairwise(range(70)), *(("hub", n) for n in range(70))])
+    scored = betweenness.with_betweenness(as_graph(spark, fan)).vertices
+    assert values(scored, "betweenness") == pytest.approx(brute_force.betweenness(fan))
+    assert len(swept) == 2 and swept[0] is swept[1]
+
+
+def test_cut_vertices_are_those_that_removing_each_vertex_shows(spark, monkeypatch):
+    monkeypatch.setattr(forest, "_CHUNK_BITS", 3)
+    monkeypatch.setattr(rounds, "MIN_ROWS_PER_PARTITION", 200)
+    neighbours, expected = random_graph(seed=9, vertices=300, edges=260) | CACTUS, []
+    for vertex in neighbours:
+        sizes = brute_force.pieces_without(neighbours, vertex)
+        broken = sum(a * b for a, b in combinations(sizes, 2))
+        expected.append((vertex, len(sizes), sum(sizes) - max(sizes, default=0), broken))
+    assert rows(cut_vertices(as_graph(spark, neighbours))) == sorted(expected)
+
+
+def test_a_long_chain_is_measured_in_few_rounds(spark, counted_rounds):
+    chain = as_graph(spark, neighbours_of(pairwise(range(3000))))
+    found = values(betweenness.with_betweenness(chain, normalized=False).vertices, "betweenness")
+    assert found == {str(n): n * (2999 - n) for n in range(3000)}
+    assert len(counted_rounds) < 40
 
 
 def test_unnormalised_betweenness_counts_unordered_pairs(spark):
@@ -121,7 +166,7 @@ def test_sampling_gives_the_same_estimate_in_parts(spark, monkeypatch):
         return values(graph.vertices, "betweenness")
 
     whole = estimate()
-    monkeypatch.setattr(betweenness, "EDGES_PER_PART", 15)
+    monkeypatch.setattr(betweenness, "MAX_ARCS_PER_PART", 30)
     assert estimate() == pytest.approx(whole) != brute_force.betweenness(SAMPLE)
 
 
@@ -207,11 +252,14 @@ def test_components_include_a_chain_too_long_to_walk(spark):
     assert rows(connected_components(as_graph(spark, neighbours))) == sorted(expected)
 
 
-def test_edges_in_many_lots_give_the_same_components(spark):
-    ids = random.Random(7).sample(range(1000), 120)
-    pairs = [*pairwise(ids[:60]), *((ids[60], other) for other in ids[61:])]
-    found = smallest_reachable(spark.createDataFrame(pairs, "source LONG, target LONG"), 118, 40)
-    assert dict(found.collect()) == {v: min(part) for part in (ids[:60], ids[60:]) for v in part}
+def test_chains_and_stars_find_their_least_id_in_few_rounds(spark, counted_rounds):
+    ids = random.Random(7).sample(range(1000), 400)
+    parts = ids[:250], range(1000, 1250), ids[250:]
+    pairs = [*pairwise(parts[0]), *pairwise(parts[1]), *((ids[250], v) for v in parts[2])] * 2
+    edges = spark.createDataFrame(pairs, "source LONG, target LONG")
+    found = smallest_reachable(rounds.sized_for_rounds(edges, 5_000))
+    assert rows(found) == sorted((v, min(part)) for part in parts for v in part)
+    assert len(counted_rounds) <= 10
 
 
 def test_pairs_within_each_distance_are_close_and_repeatable(spark, monkeypatch):
