@@ -194,7 +194,7 @@ def _blocks(sets: DataFrame, percent: int) -> DataFrame:
 
 def _classes(found: list[Scratch]) -> DataFrame:
     links = reduce(DataFrame.union, (table.rows["left", "right"] for table in found))
-    return smallest_reachable(links.toDF("source", "target"), sum(table.count for table in found))
+    return smallest_reachable(links.toDF("source", "target"))
 
 
 def _unsettled(rows: DataFrame) -> Scratch:

@@ -76,7 +76,7 @@ def test_a_large_group_of_near_copies_needs_few_comparisons(spark):
     found = join.best_links(join.blocks.selectExpr("*", "id AS label"))
     assert found.count < 2 * 1500
     edges = found.rows.selectExpr("left AS source", "right AS target")
-    assert bag(smallest_reachable(edges, found.count).select("label")) == {(0,): 1500}
+    assert bag(smallest_reachable(edges).select("label")) == {(0,): 1500}
 
 
 def test_one_row_of_each_class_stays_with_its_columns(spark):
