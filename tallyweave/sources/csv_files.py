@@ -7,17 +7,16 @@ import uuid
 from collections.abc import Mapping, Sequence
 from functools import partial
 
-from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from tallyweave.functions import quoted
 from tallyweave.functions.cell_types import NESTED_TYPES, convert_cell, inferred_type
-from tallyweave.functions.csv_records import raw_fields
-from tallyweave.functions.text import MISSING_MARKERS, null_if_missing, strip
+from tallyweave.functions.text import MISSING_MARKERS, null_if_missing
+from tallyweave.sources.csv_blocks import DamagedCsvError, is_sound, read_records
 from tallyweave.sources.files import replacing
-from tallyweave.workspace import run_together
+from tallyweave.workspace import in_session, measured, run_together, stage
 
 log = logging.getLogger(__name__)
 
@@ -28,14 +27,10 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
-# A file whose fields may hold line breaks is read by a single task, so no file grows past this.
+# An unchecked read takes each file in a single task, so no file grows past this.
 ROWS_PER_FILE = 2_000_000
 
 
-class DamagedCsvError(ValueError):
-    """A file has records that cannot be read without guessing."""
-
-
 def write_csv(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> str:
     """Replace the table at ``path`` with ``df``, as a folder of files that each have the header.
 
@@ -75,15 +70,15 @@ def read_csv(
 ) -> DataFrame:
     """Read files that share one header; a file with another header fails the read.
 
-    Broken quoting would swallow later records and a surplus field would shift values, so either
-    raises ``DamagedCsvError`` with the file's name. A short record is filled up with nulls. The
-    check reads the files, and can be left out for those that ``write_csv`` wrote.
+    A file of any size is read by many tasks and parsed once, into a staged table. Broken quoting
+    would swallow later records and a surplus field would shift values, so either raises
+    ``DamagedCsvError`` with the file's name. A short record is filled up with nulls, and a quote
+    inside an unquoted field is text. Files that ``write_csv`` wrote need not be ``checked``; they
+    are then read lazily, one task to a file.
 
     Cells that equal one of the ``markers`` are null. Without markers only an unquoted empty
     field is, so whatever ``write_csv`` wrote comes back unchanged. Without a ``schema`` all
     columns are text; ``with_inferred_types`` can type those that are needed.
-
-    In a file whose records end in CRLF, Spark reads a CRLF inside a cell as LF.
     """
     # Spark reads ``nullValue`` as null even in quotes. A value that no cell has keeps "" empty.
     options = {"multiLine": True, "nullValue": uuid.uuid4().hex, **_DIALECT}
@@ -93,14 +88,11 @@ def read_csv(
         names = spark.read.options(**options).csv(path).columns
     else:
         names = schema.names
-    as_text = StructType([StructField(name, StringType()) for name in names])
     if checked and names:
-        run_together(
-            spark,
-            partial(_check_records, spark, path, as_text, options),
-            partial(_check_quotes_are_closed, spark, path),
-        )
-    text = spark.read.options(enforceSchema=_has_made_up_name(names), **options).csv(path, as_text)
+        text = in_session(spark, _checked_cells(read_records(spark, path), names, options))
+    else:
+        as_text = StructType([StructField(name, StringType()) for name in names])
+        text = spark.read.csv(path, as_text, enforceSchema=_has_made_up_name(names), **options)
     if markers:
         text = text.withColumns({n: null_if_missing(_cell(n), markers) for n in text.columns})
     return text if schema is None else _converted(text, schema)
@@ -123,31 +115,33 @@ def is_parquet(path: str) -> bool:
     return path.rstrip("/").endswith(".parquet")
 
 
-def _check_records(spark: SparkSession, path: str, as_text: StructType, options: Mapping) -> None:
-    """Spark keeps the text of a record whose number of fields is not that of the header."""
-    schema = StructType([*as_text, StructField("_misfit", StringType())])
-    strict = {"columnNameOfCorruptRecord": "_misfit", "unescapedQuoteHandling": "RAISE_ERROR"}
-    records = spark.read.options(**options, **strict, columnPruning=False).csv(path, schema)
-    is_short = F.size(raw_fields(strip("_misfit"))) < len(as_text)
-    is_long = F.isnotnull(_cell(as_text.names[-1])) | ~is_short.eqNullSafe(True)
-    damaged = records.where(F.isnotnull("_misfit") & is_long)
-    try:
-        found = damaged.select("_metadata.file_path").first()
-    except Py4JJavaError as error:
-        if "TextParsingException" not in str(error):
-            raise
-        file = error.java_exception.getMessageParameters().get("path") or path
-        raise DamagedCsvError(f"{file} has a stray quote inside a quoted field") from None
-    if found:
-        raise DamagedCsvError(f"{found[0]} has a record with surplus fields or broken quoting")
-
-
-def _check_quotes_are_closed(spark: SparkSession, path: str) -> None:
-    """A quote left open in the last field gives a record of the right length, so count them."""
-    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
-    files = spark.read.text(path).groupBy("_metadata.file_path").agg(F.sum(quotes).alias("quotes"))
-    if found := files.where("quotes % 2 = 1").first():
-        raise DamagedCsvError(f"{found[0]} has a quote that is never closed")
+def _checked_cells(records: DataFrame, names: Sequence[str], options: Mapping) -> DataFrame:
+    """Parse the records with Spark's parser, and look for damage in the same pass."""
+    fields = [f"field{place}" for place in range(len(names))]
+    as_text = ", ".join(f"{field} STRING" for field in fields)
+    settings = {key: str(value) for key, value in options.items()}
+    parsed = records.select(
+        F.from_csv("record", as_text, settings).alias("cells"),
+        F.when(~is_sound("record", len(names)), F.col("file")).alias("damaged"),
+        F.expr("if(is_header, file, NULL) AS headed"),
+    )
+    fitting = (
+        F.lower(F.coalesce(f"cells.{field}", F.lit(""))).isin(*_headings(name, place))
+        for place, (field, name) in enumerate(zip(fields, names))
+    )
+    misheaded = F.when(F.isnotnull("headed") & ~F.array_min(F.array(*fitting)), F.col("headed"))
+    parsed, found = measured(stage, parsed, damaged=F.min("damaged"), misheaded=F.min(misheaded))
+    if found["misheaded"]:
+        raise DamagedCsvError(f"{found['misheaded']}: the header does not conform to {names}")
+    if file := found["damaged"]:
+        raise DamagedCsvError(f"{file} has a record with surplus fields or broken quoting")
+    return parsed.where("headed IS NULL").select("cells.*").toDF(*names)
+
+
+def _headings(name: str, place: int) -> list[Column]:
+    """The headings that can give a column its name; see ``_has_made_up_name``."""
+    repeated = "" if name == f"_c{place}" else name.removesuffix(str(place))
+    return [F.lower(F.lit(heading)) for heading in {name, repeated}]
 
 
 def _has_made_up_name(names: Sequence[str]) -> bool:

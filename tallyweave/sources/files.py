@@ -20,6 +20,20 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(located)
 
 
+def first_bytes(spark: SparkSession, file: str, size: int) -> bytes:
+    """The start of one of a DataFrame's ``inputFiles``, decompressed if its name says so."""
+    located = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(spark._jvm.java.net.URI(file))
+    settings = spark._jsc.hadoopConfiguration()
+    codecs = getattr(spark._jvm, "org.apache.hadoop.io.compress.CompressionCodecFactory")(settings)
+    stream = located.getFileSystem(settings).open(located)
+    try:
+        if codec := codecs.getCodec(located):
+            stream = codec.createInputStream(stream)
+        return bytes(stream.readNBytes(size))
+    finally:
+        stream.close()
+
+
 def replacing(df: DataFrame, path: str) -> DataFrameWriter:
     """A writer that replaces an earlier result at ``path``, and refuses to replace anything else.
 
