@@ -12,6 +12,7 @@ from tallyweave.functions import quoted
 from tallyweave.workspace import checkpoint, measured
 
 MAX_BROADCAST_BYTES = 64 << 20
+MAX_PUSHED_VALUES = 1_000
 PREFILTER_WORDS = 1 << 22
 _BYTES_PER_ROW = 48
 
@@ -62,6 +63,19 @@ def prefiltered(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> Data
     return rows.join(F.broadcast(bitmap), is_set, "left_semi")
 
 
+def matching(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows of a large stored table whose keys, which are not null, occur in ``wanted``.
+
+    Up to ``MAX_PUSHED_VALUES`` values of the first key are handed to the scan, which then skips
+    what Parquet's statistics rule out. Beyond that the rows are ``prefiltered``.
+    """
+    wanted = wanted.select(*keys).distinct()
+    few = [value for (value,) in wanted.select(keys[0]).distinct().take(MAX_PUSHED_VALUES + 1)]
+    if len(few) > MAX_PUSHED_VALUES:
+        return lookup(prefiltered(rows, wanted, keys), wanted, keys, "left_semi")
+    return lookup(rows.where(F.col(keys[0]).isin(few)), wanted, keys, "left_semi")
+
+
 def without_failed_units(rows: DataFrame, unit: Sequence[str], error: str) -> DataFrame:
     """Drop every row of each unit of work in which any row has a non-null ``error``.
 

@@ -1,183 +1,68 @@
-"""Parquet tables that are updated load by load, safely against retries and interruptions."""
+"""Parquet tables that are written load by load, safely against retries and interruptions."""
 
 from __future__ import annotations
 
-import re
 from collections.abc import Callable
-from dataclasses import dataclass, field
-from functools import reduce
-from typing import NamedTuple
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tallyweave.operators.joins import lookup
-from tallyweave.sources.files import finished_folders, hadoop_path, replacing
+from tallyweave.operators.dedup import dedup_last
+from tallyweave.sources.files import finished_folders, replacing
 
-ROWS_PER_BUCKET = 100_000
-MAX_BUCKET_BITS = 16
-
-_FOLDER_NAME = re.compile(r"(\d+)-(changes|whole|since-(\d+))")
-_FROM_THE_START = -1
-
-
-class _Span(NamedTuple):
-    """A subfolder that holds the loads from ``first`` to ``last``."""
-
-    first: int
-    last: int
-
-    @property
-    def name(self) -> str:
-        kinds = {self.last: "changes", _FROM_THE_START: "whole"}
-        return f"{self.last:012d}-{kinds.get(self.first, f'since-{self.first:012d}')}"
+Merge = Callable[[DataFrame], DataFrame]
 
 
 @dataclass(frozen=True)
 class IncrementalTable:
-    """A folder with one Parquet subfolder per numbered load, for one writer at a time.
-
-    A load writes only its own rows, so its cost does not grow with the table. It counts once
-    Spark has marked its folder complete, and writing the same number again replaces it; a load
-    that is repeated after a failure therefore never counts twice.
+    """A Parquet table that is partitioned by the number of each ``load``, for one writer at a time.
 
-    ``merge`` folds rows of equal key into one, such as by summing them or by keeping the newest,
-    and must not depend on how they are grouped into loads. It is applied on reading. Once there
-    are ``compact_every`` subfolders, the newest ones of like size are merged into one, so a row is
-    rewritten only logarithmically often. Without ``merge`` loads are simply appended.
+    A load counts once Spark has marked its folder complete, and writing the same number again
+    replaces it, so a load that is repeated after a failure never counts twice.
 
-    The table deletes the subfolders that it wrote itself in this run once they have been superseded
-    for ``compact_every`` loads, which gives readers time to finish. It leaves those of earlier
-    runs, and lists them in ``superseded``.
-
-    With a ``key``, each subfolder is divided into hash buckets of about ``ROWS_PER_BUCKET``, so
-    that ``find`` can read a few keys without reading the table.
+    On reading, ``merge`` folds the rows that several loads have for one key into one. Without it
+    loads are simply appended. With ``snapshots``, each load is the whole table and the last counts.
     """
 
     spark: SparkSession
     path: str
     schema: str
-    merge: Callable[[DataFrame], DataFrame] | None = None
-    compact_every: int = 16
-    key: tuple[str, ...] = ()
-    _written: set[_Span] = field(default_factory=set, init=False, repr=False, compare=False)
+    merge: Merge | None = None
+    snapshots: bool = False
 
     def next_load(self) -> int:
         """The number after that of the last complete load."""
-        return max((span.last for span in self._finished()), default=-1) + 1
+        return max(self._loads(), default=-1) + 1
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table as it is now, or as it was before the load of that number."""
-        spans = self._live(before)
-        return self._merged(self._rows(spans), spans)
-
-    def find(self, wanted: DataFrame, before: int | None = None) -> DataFrame:
-        """Like ``read``, for the keys that occur in ``wanted``. Only their buckets are opened."""
-        if not (spans := self._live(before)):
-            return self._rows(spans)
-        keys = wanted.select(*self.key).distinct()
-        finest = keys.select(self._bucket(MAX_BUCKET_BITS)).distinct().collect()
-        buckets = {bucket >> up for (bucket,) in finest for up in range(MAX_BUCKET_BITS + 1)}
-        rows = self._rows(spans if buckets else [], f"bucket IN ({', '.join(map(str, buckets))})")
-        return self._merged(lookup(rows, keys, self.key, "left_semi"), spans)
-
-    def superseded(self) -> list[str]:
-        """The subfolders that ``read`` no longer needs."""
-        return [self._folder(span) for span in sorted({*self._finished()} - {*self._live(None)})]
+        loads = [load for load in self._loads() if before is None or load < before]
+        return self._rows(loads[-1:] if self.snapshots else loads)
 
     def add(self, load: int, rows: DataFrame) -> DataFrame:
         """Store a load, which has at most one row per key, and return it as stored."""
-        earlier = self._live(before=load) if self.merge else []
-        stored = self._write(_Span(load, load), rows)
-        if len(earlier) >= self.compact_every:
-            self._compact([*earlier, _Span(load, load)])
-        return stored
-
-    def fold_in(self, load: int, rows: DataFrame) -> DataFrame:
-        """Like ``add`` for rows that may repeat keys, which are merged first."""
-        return self.add(load, self.merge(self._own_columns(rows)))
-
-    def replace(self, load: int, rows: DataFrame) -> DataFrame:
-        """Store a load that is the whole new table, and return it as stored."""
-        return self._write(_Span(_FROM_THE_START, load), rows)
-
-    def _compact(self, spans: list[_Span]) -> None:
-        """Merge the newest two subfolders, and older ones while they are not much larger."""
-        sizes, start = [self._size(span) for span in spans], len(spans) - 2
-        while start and sizes[start - 1] <= 2 * sum(sizes[start:]):
-            start -= 1
-        merged = _Span(spans[start].first if start else _FROM_THE_START, spans[-1].last)
-        self._write(merged, self.merge(self._rows(spans[start:])))
-
-    def _write(self, span: _Span, rows: DataFrame) -> DataFrame:
-        def save(df: DataFrame, *partitions: str) -> None:
-            writer = replacing(df, self._folder(span)).partitionBy(*partitions)
-            writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-            writer.parquet(self._folder(span))
-
-        rows = self._own_columns(rows)
-        if not self.key:
-            save(rows)
-        else:
-            try:
-                bits = (rows.persist().count() // ROWS_PER_BUCKET).bit_length()
-                bucketed = rows.withColumn("bucket", self._bucket(min(bits, MAX_BUCKET_BITS)))
-                save(bucketed.hint("rebalance", "bucket"), "bucket")
-            finally:
-                rows.unpersist()
-        self._written.add(span)
-        self._retire(before=span.last - self.compact_every)
-        return self._rows([span])
-
-    def _retire(self, before: int) -> None:
-        if not (old := {span for span in self._written if span.last < before}):
-            return
-        for span in old.difference(self._live(before)):
-            file_system, folder = hadoop_path(self.spark, self._folder(span))
-            file_system.delete(folder, True)
-            self._written.remove(span)
-
-    def _bucket(self, bits: int) -> Column:
-        """A 1 and the leading bits of the key's hash, so a bucket's parent is half its number."""
-        leading = F.shiftrightunsigned(F.xxhash64(*self.key), 64 - MAX_BUCKET_BITS)
-        return F.shiftright(leading + (1 << MAX_BUCKET_BITS), MAX_BUCKET_BITS - bits).cast("int")
-
-    def _merged(self, rows: DataFrame, spans: list[_Span]) -> DataFrame:
-        return self.merge(rows) if self.merge and len(spans) > 1 else rows
-
-    def _own_columns(self, rows: DataFrame) -> DataFrame:
-        return rows.select(*StructType.fromDDL(self.schema).names)
-
-    def _folder(self, span: _Span) -> str:
-        return f"{self.path}/{span.name}"
-
-    def _size(self, span: _Span) -> int:
-        file_system, folder = hadoop_path(self.spark, self._folder(span))
-        return file_system.getContentSummary(folder).getLength()
-
-    def _finished(self) -> list[_Span]:
-        names = filter(None, map(_FOLDER_NAME.fullmatch, finished_folders(self.spark, self.path)))
-        return [
-            _Span(_FROM_THE_START if kind == "whole" else int(first or last), int(last))
-            for last, kind, first in (name.groups() for name in names)
-        ]
-
-    def _live(self, before: int | None) -> list[_Span]:
-        """The widest subfolders that together hold every load once, oldest first."""
-        live = []
-        for span in sorted(self._finished(), key=lambda span: (-span.last, span.first)):
-            if before is None or span.last < before:
-                live.append(span)
-                before = span.first
-        return live[::-1]
-
-    def _rows(self, spans: list[_Span], buckets: str = "true") -> DataFrame:
-        if not spans:
+        folder = self._folder(load)
+        writer = replacing(rows.select(*StructType.fromDDL(self.schema).names), folder)
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(folder)
+        return self._rows([load])
+
+    def _folder(self, load: int) -> str:
+        return f"{self.path}/load={load}"
+
+    def _loads(self) -> list[int]:
+        return sorted(int(n.removeprefix("load=")) for n in finished_folders(self.spark, self.path))
+
+    def _rows(self, loads: list[int]) -> DataFrame:
+        if not loads:
             # The limit tells the optimizer that there are no rows, so it drops joins with them.
             return self.spark.createDataFrame([], self.schema).limit(0)
-        if not self.key:
-            return self.spark.read.schema(self.schema).parquet(*map(self._folder, spans))
-        reader = self.spark.read.schema(f"{self.schema}, bucket INT")
-        parts = (reader.parquet(self._folder(span)).where(buckets) for span in spans)
-        return reduce(DataFrame.union, parts).drop("bucket")
+        reader = self.spark.read.schema(f"{self.schema}, load BIGINT").option("basePath", self.path)
+        rows = reader.parquet(*map(self._folder, loads))
+        merged = self.merge(rows) if self.merge and len(loads) > 1 else rows
+        return merged.select(*rows.columns[:-1])
+
+
+def latest_per(*keys: str) -> Merge:
+    """The merge for loads that hold the new row of each key that has changed."""
+    return lambda rows: dedup_last(rows, keys, ["load"])

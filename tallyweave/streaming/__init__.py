@@ -5,6 +5,7 @@ returns the stored table. Called again with the same folder, it goes on where it
 ``poll_interval`` it keeps running instead. Other applications read the result meanwhile through
 the matching ``*_table`` function.
 
-Rows may come any time late and must still count, so no job sets a watermark. State that lasts,
-such as the response ids seen, belongs in RocksDB; see ``session.RECOMMENDED_SETTINGS``.
+Rows may come any time late and must still count, so no job sets a watermark. What a job knows per
+key, such as a track's first copy, is in Spark's state store, and a batch stores the rows that it
+changed. That state lasts, so it belongs in RocksDB; see ``session.RECOMMENDED_SETTINGS``.
 """

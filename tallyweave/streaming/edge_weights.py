@@ -1,22 +1,20 @@
 """Collaboration weights that stay right when later pages overturn earlier ones.
 
-Two things can unseat the copy of a track that is being counted: an earlier copy that arrives
-late, and an error that fails its whole download. The job therefore stores, besides the edges,
-every copy that has arrived, the tracks of each download, the failed downloads, and each track's
-counted copy. These are bucketed by the key they are asked for, so a batch reads only the buckets
-of its own tracks and downloads, and rewrites the weights of those alone.
+Spark's state store keeps each track's first copy so far. That settles a new track, and a repeat of
+one whose first copy stands, without a look at what is stored. Two things can unseat a copy: an
+earlier one that arrives late, and an error that fails its whole download. For those the job also
+stores every copy, the failed downloads and the copies that it has counted, and looks up only the
+tracks and downloads in dispute.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyweave.functions.arrays import present_values
 from tallyweave.operators.dedup import dedup_first
-from tallyweave.operators.joins import exclude_known, lookup
+from tallyweave.operators.joins import exclude_known, lookup, matching
 from tallyweave.operators.pairs import cooccurrence_edges
 from tallyweave.plans.music.tracks import ARRIVAL
 from tallyweave.sources.incremental import IncrementalTable
@@ -25,7 +23,7 @@ from tallyweave.sources.tables import stream_table
 from tallyweave.streaming.batches import run_batches
 from tallyweave.workspace import checkpoint, new_folder, run_together
 
-_TRACK = ("track_id",)
+_TRACK = ["track_id"]
 _DOWNLOAD = "crawl_id BIGINT, playlist_id STRING"
 _COPY = f"track_id STRING, {_DOWNLOAD}, response_id BIGINT, item_pos INT, artist_ids ARRAY<STRING>"
 
@@ -37,55 +35,68 @@ def edge_weights_table(spark: SparkSession, folder: str) -> IncrementalTable:
 
 
 def page_news(pages: DataFrame) -> DataFrame:
-    """A row for each copy of a track, and a row without a track for each failed page."""
+    """Rows whose ``kind`` is a "copy" of a track, an "error", or a track's "first" copy so far.
+
+    The last are a streaming aggregate, and also have the track's number of ``copies``.
+    """
     copies = track_copies(pages, ["artists"], DOWNLOAD)
-    copies = copies.withColumn("artist_ids", F.col("artists.id")).drop("artists")
-    errors = pages.where("error_text IS NOT NULL").select(*DOWNLOAD)
-    return copies.unionByName(errors, allowMissingColumns=True)
+    listed = track_copies(pages, [], DOWNLOAD)
+    kinds = {
+        "copy": copies.withColumn("artist_ids", F.col("artists.id")).drop("artists"),
+        "error": pages.where("error_text IS NOT NULL").select(*DOWNLOAD),
+        "first": dedup_first(listed, _TRACK, ARRIVAL, copies=F.count("*")),
+    }
+    news, *others = (rows.withColumn("kind", F.lit(kind)) for kind, rows in kinds.items())
+    for rows in others:
+        news = news.unionByName(rows, allowMissingColumns=True)
+    return news
 
 
 class EdgeLedger:
-    """The tables in which the job keeps its state. ``edges`` is the result."""
+    """The tables that the job stores. ``edges`` is the result."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        def table(name: str, schema: str, merge: Callable, key: tuple) -> IncrementalTable:
-            return IncrementalTable(spark, f"{folder}/{name}", schema, merge, key=key)
-
-        self.copies = table("copies", _COPY, _distinct, _TRACK)
-        self.listings = table("listings", f"{_DOWNLOAD}, track_id STRING", _distinct, DOWNLOAD)
-        self.failures = table("failures", _DOWNLOAD, _distinct, DOWNLOAD)
-        self.counted = table("counted", f"{_COPY}, weight BIGINT", _net, _TRACK)
+        self.copies = IncrementalTable(spark, f"{folder}/copies", _COPY)
+        self.failures = IncrementalTable(spark, f"{folder}/failures", _DOWNLOAD)
+        self.counted = IncrementalTable(spark, f"{folder}/counted", f"{_COPY}, weight BIGINT")
         self.edges = edge_weights_table(spark, folder)
 
     def apply(self, load: int, news: DataFrame) -> None:
         """Take in a batch of ``page_news``. Applying the same load again gives the same tables."""
-        errors = news.where("track_id IS NULL")
-        arrived, failed = run_together(
-            news.sparkSession,
-            lambda: self.copies.add(load, news.where("track_id IS NOT NULL")),
-            lambda: self.failures.fold_in(load, errors),
-        )
-        changes, _ = run_together(
-            news.sparkSession,
-            lambda: self.counted.add(load, self.changes(load, arrived, failed)),
-            lambda: self.listings.fold_in(load, arrived),
-        )
+        try:
+            news.persist().count()
+            copies = news.where("kind = 'copy'").sortWithinPartitions(*_TRACK)
+            arrived, failed = run_together(
+                news.sparkSession,
+                lambda: self.copies.add(load, copies),
+                lambda: self.failures.add(load, news.where("kind = 'error'").distinct()),
+            )
+            changes = self._changes(load, arrived, failed, news.where("kind = 'first'"))
+            changes = self.counted.add(load, changes.sortWithinPartitions(*_TRACK))
+        finally:
+            news.unpersist()
         members = present_values("artist_ids")
         differences = cooccurrence_edges(changes, members, weight=F.col("weight"))
         self.edges.add(load, differences.where("weight != 0"))
 
-    def changes(self, load: int, arrived: DataFrame, failed: DataFrame) -> DataFrame:
+    def _changes(
+        self, load: int, arrived: DataFrame, failed: DataFrame, firsts: DataFrame
+    ) -> DataFrame:
         """The copies that begin to count, with ``weight`` 1, and those that cease to, with -1."""
-        withdrawn = checkpoint(self.listings.find(failed, before=load))
-        affected = arrived.select(*_TRACK).union(withdrawn.select(*_TRACK))
-        incumbents = checkpoint(self.counted.find(affected, before=load).drop("weight"))
-        orphans = lookup(incumbents, failed, DOWNLOAD, "left_semi")
-        stand_ins = checkpoint(self.copies.find(orphans, before=load))
-
-        contenders = arrived.unionByName(incumbents).unionByName(stand_ins)
-        valid = exclude_known(contenders, self.failures.find(contenders, load + 1), DOWNLOAD)
-        winners = dedup_first(valid, _TRACK, ARRIVAL).selectExpr("*", "1L AS weight")
-        return _net(winners.unionByName(incumbents.selectExpr("*", "-1L AS weight")))
+        failures = self.failures.read(before=load + 1)
+        contenders, incumbents = arrived, arrived.limit(0)
+        if load:
+            known = _known_tracks(arrived, firsts, failures)
+            counted = self.counted.read(before=load)
+            orphans = checkpoint(_net(matching(counted, failed, DOWNLOAD)))
+            challenged = _net(matching(counted, known.where("disputed"), _TRACK))
+            incumbents = checkpoint(orphans.union(challenged).distinct().drop("weight"))
+            stand_ins = matching(self.copies.read(before=load), orphans, _TRACK)
+            rivals = exclude_known(arrived, known.where("NOT disputed"), _TRACK)
+            contenders = rivals.union(incumbents).union(stand_ins)
+        winners = dedup_first(exclude_known(contenders, failures, DOWNLOAD), _TRACK, ARRIVAL)
+        gains, losses = winners.selectExpr("*", "1L weight"), incumbents.selectExpr("*", "-1L weight")
+        return _net(gains.unionByName(losses))
 
 
 def maintain_edge_weights(
@@ -93,7 +104,7 @@ def maintain_edge_weights(
 ) -> DataFrame:
     """Keep the ``edge_weights_table`` current."""
     ledger = EdgeLedger(pages.sparkSession, folder)
-    run_batches(page_news(pages), ledger.apply, folder, poll_interval=poll_interval)
+    run_batches(page_news(pages), ledger.apply, folder, "update", poll_interval)
     return ledger.edges.read()
 
 
@@ -105,11 +116,16 @@ def stream_edge_weights(
     return maintain_edge_weights(pages, output_dir or new_folder(spark, "edge-stream"))
 
 
-def _distinct(rows: DataFrame) -> DataFrame:
-    return rows.distinct()
+def _known_tracks(arrived: DataFrame, firsts: DataFrame, failures: DataFrame) -> DataFrame:
+    """The batch's tracks that came before, ``disputed`` if their first copy is new or failed."""
+    own = arrived.groupBy(*_TRACK).agg(F.expr("count(*) AS own"), F.expr("min(response_id) AS earliest"))
+    marks = failures.distinct().selectExpr("*", "true AS failed")
+    known = lookup(firsts.join(own, _TRACK).where("copies > own"), marks, DOWNLOAD)
+    disputed = "response_id = earliest OR failed IS NOT NULL AS disputed"
+    return checkpoint(known.selectExpr(*_TRACK, disputed))
 
 
 def _net(rows: DataFrame) -> DataFrame:
     """Add up the weights of otherwise equal rows and drop those that come to 0."""
-    totals = rows.groupBy(*rows.drop("weight").columns).agg(F.sum("weight").alias("weight"))
-    return totals.where("weight != 0")
+    keys = rows.drop("weight", "load").columns
+    return rows.groupBy(*keys).agg(F.sum("weight").alias("weight")).where("weight != 0")

@@ -11,7 +11,7 @@ from tallyweave.operators.joins import lookup
 from tallyweave.plans.music.artists import is_hip_hop, read_directory
 from tallyweave.plans.music.playlists import best_hits
 from tallyweave.plans.music.tracks import ARRIVAL, is_collaboration
-from tallyweave.sources.incremental import IncrementalTable
+from tallyweave.sources.incremental import IncrementalTable, latest_per
 from tallyweave.sources.json_pages import parse_pages
 from tallyweave.sources.responses import page_size, search_hits, track_copies
 from tallyweave.sources.tables import PAGE_ITEMS, stream_table
@@ -67,13 +67,12 @@ def maintain_page_tables(
 
 def track_registry_table(spark: SparkSession, folder: str) -> IncrementalTable:
     """Each track's first copy and its number of copies."""
-    first_copy = ["track_name", "playlist_id", *ARRIVAL]
     return IncrementalTable(
         spark,
         f"{folder}/registry",
         "track_id STRING, track_name STRING, playlist_id STRING, response_id LONG, item_pos INT,"
         " copies LONG",
-        lambda rows: dedup_first(rows, ["track_id"], ARRIVAL, first_copy, copies=F.sum("copies")),
+        latest_per("track_id"),
     )
 
 
@@ -83,25 +82,21 @@ def maintain_track_registry(
     """Keep the ``track_registry_table`` current.
 
     A failed page is ignored and undoes nothing. A copy that was fetched earlier but arrives later
-    takes over as the first.
+    takes over as the first. Each track's row lives in Spark's state store, and a batch reads and
+    stores only those of its own tracks.
     """
     answered = pages.where("error_text IS NULL")
     copies = track_copies(answered, ["track_name"], ["playlist_id"], distinct=True)
-    counted = copies.selectExpr("*", "1L AS copies")
+    registry = dedup_first(copies, ["track_id"], ARRIVAL, copies=F.count("*"))
     table = track_registry_table(pages.sparkSession, folder)
-    run_batches(counted, table.fold_in, folder, poll_interval=poll_interval)
+    run_batches(registry, table.add, folder, "update", poll_interval)
     return table.read()
 
 
 def weekly_items_table(spark: SparkSession, folder: str) -> IncrementalTable:
     """Each week's items, collaborations and items that credit a hip-hop artist."""
-    sums = [F.sum(name).alias(name) for name in _WEEKLY_COUNTS]
-    return IncrementalTable(
-        spark,
-        f"{folder}/weeks",
-        "week_start DATE, " + ", ".join(f"{name} LONG" for name in _WEEKLY_COUNTS),
-        lambda rows: rows.groupBy("week_start").agg(*sums),
-    )
+    schema = "week_start DATE, " + ", ".join(f"{name} LONG" for name in _WEEKLY_COUNTS)
+    return IncrementalTable(spark, f"{folder}/weeks", schema, snapshots=True)
 
 
 def maintain_hip_hop_share(
@@ -120,7 +115,8 @@ def maintain_hip_hop_share(
             F.expr("max(bigint(collaboration)) AS collaborations"),
             F.expr("coalesce(max(hip_hop), 0) AS hip_hop_items"),
         )
-        table.fold_in(load, items)
+        weeks = items.drop(*ARRIVAL).unionByName(table.read(before=load)).groupBy("week_start")
+        table.add(load, weeks.agg(*(F.sum(name).alias(name) for name in _WEEKLY_COUNTS)))
 
     answered = pages.where("error_text IS NULL")
     dated = answered.withColumn("week_start", F.trunc("fetched_at", "week"))
@@ -141,17 +137,17 @@ def best_hits_table(spark: SparkSession, folder: str) -> IncrementalTable:
         f"{folder}/best_hits",
         "playlist_id STRING, name STRING, followers LONG, tracks LONG, crawl_id LONG,"
         " search_term STRING, term_pos INT, hit_pos INT",
-        best_hits,
+        latest_per("playlist_id"),
     )
 
 
 def maintain_best_search_hits(
     responses: DataFrame, folder: str, poll_interval: str | None = None
 ) -> DataFrame:
-    """Keep the ``best_hits_table`` current. A repeat cannot beat itself, so no state is needed."""
+    """Keep the ``best_hits_table`` current. Spark's state store holds the hit to beat per playlist."""
     table = best_hits_table(responses.sparkSession, folder)
-    hits = search_hits(responses, distinct=False)
-    run_batches(hits, table.fold_in, folder, poll_interval=poll_interval)
+    best = best_hits(search_hits(responses, distinct=False).drop("owner", "description"))
+    run_batches(best, table.add, folder, "update", poll_interval)
     return table.read().drop("term_pos", "hit_pos")
 
 

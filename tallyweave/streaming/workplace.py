@@ -7,23 +7,22 @@ from pyspark.sql import functions as F
 
 from tallyweave.functions.statistics import wilson_interval
 from tallyweave.operators import fourfold
-from tallyweave.operators.dedup import dedup_last
 from tallyweave.operators.summaries import group_summary
 from tallyweave.plans.workplace.leavers import SCORES, leavers
 from tallyweave.plans.workplace.respondents import access_group, low_stress_tables, recode
-from tallyweave.sources.incremental import IncrementalTable
+from tallyweave.sources.incremental import IncrementalTable, latest_per
 from tallyweave.sources.tables import stream_table
 from tallyweave.streaming.batches import run_batches
 from tallyweave.workspace import new_folder
 
 
 def attrition_summary_table(spark: SparkSession, folder: str) -> IncrementalTable:
-    """Leavers and mean scores per employer and reason. Counts only grow, so the largest is new."""
+    """Leavers and mean scores per employer and reason."""
     return IncrementalTable(
         spark,
         f"{folder}/summary",
         "employer_id LONG, reason STRING, leavers LONG, avg_stress DOUBLE, avg_satisfaction DOUBLE",
-        merge=lambda rows: dedup_last(rows, ["employer_id", "reason"], ["leavers"]),
+        latest_per("employer_id", "reason"),
     )
 
 
@@ -45,6 +44,7 @@ def weekly_low_stress_table(spark: SparkSession, folder: str) -> IncrementalTabl
         f"{folder}/weeks",
         "week_start DATE, access_group STRING, respondents LONG, low_stress LONG, rate DOUBLE,"
         " lower_bound DOUBLE, upper_bound DOUBLE",
+        snapshots=True,
     )
 
 
@@ -71,7 +71,7 @@ def maintain_weekly_low_stress(
         upper.alias("upper_bound"),
     )
     table = weekly_low_stress_table(responses.sparkSession, folder)
-    run_batches(weeks, table.replace, folder, "complete", poll_interval)
+    run_batches(weeks, table.add, folder, "complete", poll_interval)
     return table.read()
 
 
@@ -82,6 +82,7 @@ def association_test_table(spark: SparkSession, folder: str) -> IncrementalTable
         f"{folder}/test",
         "no_access_not_low LONG, no_access_low LONG, access_not_low LONG, access_low LONG,"
         " chi_square DOUBLE, p_value DOUBLE, cramers_v DOUBLE",
+        snapshots=True,
     )
 
 
@@ -101,7 +102,7 @@ def maintain_association_test(
         )
 
     table = association_test_table(spark, folder)
-    run_batches(tested(responses), table.replace, folder, "complete", poll_interval)
+    run_batches(tested(responses), table.add, folder, "complete", poll_interval)
     if table.next_load() == 0:
         return tested(spark.createDataFrame([], responses.schema))
     return table.read()

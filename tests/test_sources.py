@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
+import csv
+import gzip
+import io
+import random
 from xml.etree import ElementTree
 
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from tallyweave.sources.csv_blocks import DamagedCsvError, read_records
 from tallyweave.sources.csv_files import export_csv, read_csv, with_inferred_types
 from tallyweave.sources.graphml import read_graphml, write_graphml
-from tallyweave.sources.incremental import IncrementalTable
+from tallyweave.sources.incremental import IncrementalTable, latest_per
 from tallyweave.sources.json_pages import parse_pages
 from tallyweave.sources.landed import UNATTRIBUTED, UNREADABLE, read_landed
 from tallyweave.workspace import side_session
@@ -49,9 +53,50 @@ def test_types_are_inferred_after_markers_become_null(spark, tmp_path):
     ]
 
 
-def test_a_file_with_crlf_records_is_read_with_plain_line_feeds(spark, tmp_path):
-    (tmp_path / "in.csv").write_bytes(b'a,b\r\n"x\r\ny",z\r\n\r\n')
-    assert rows(read_csv(spark, str(tmp_path / "in.csv"))) == [("x\ny", "z")]
+@pytest.mark.parametrize(("ending", "name"), [("\r\n", "in.csv"), ("\r", "in 1.csv.gz")])
+def test_records_may_end_otherwise_and_cells_keep_their_breaks(spark, tmp_path, ending, name):
+    content = ending.join(["a,b", '"x\r\ny\rz",z', "", ""]).encode()
+    (tmp_path / name).write_bytes(gzip.compress(content) if name.endswith(".gz") else content)
+    assert rows(read_csv(spark, str(tmp_path))) == [("x\r\ny\rz", "z")]
+
+
+@pytest.fixture
+def small_blocks(spark):
+    return side_session(spark, {"spark.sql.files.maxPartitionBytes": "300"})
+
+
+@pytest.mark.parametrize("marks", [1, 2])
+def test_one_file_is_read_by_many_tasks_and_inch_marks_are_text(small_blocks, tmp_path, marks):
+    expected = [(str(n), '5" disk' if n < marks else "plain") for n in range(300)]
+    (tmp_path / "in.csv").write_text("\n".join(["a,b", *map(",".join, expected)]))
+    tasks = read_records(small_blocks, str(tmp_path)).groupBy(F.spark_partition_id()).count()
+    assert max(records for _, records in tasks.collect()) < 40
+    assert rows(read_csv(small_blocks, str(tmp_path))) == sorted(expected)
+
+
+def test_records_that_cross_blocks_are_read_as_by_one_sequential_reader(small_blocks, tmp_path):
+    rng, expected = random.Random(1), []
+    bare = ["x", '5" disk', 'a""b"', " é ", "#"]
+    inner = ["\n", "\n\n", "\r\n", '""', ",", ',""', "y", "1,2,3\n"]
+
+    def field(quoted: bool) -> str:
+        return f'"{"".join(rng.choices(inner, k=4))}"' if quoted else rng.choice(bare)
+
+    for name in ("one.csv", "two.csv"):
+        shares = [0.5] * 70 + [0] * 60 + [0.5] * 20
+        records = [",".join(field(rng.random() < share) for _ in "abc") for share in shares]
+        records[30:30] = ['x,"' + "a,b,c\n" * 150 + '",y', f'x,"{"z" * 700}\n",y']
+        content = "\n".join(['a,"b\nb",c', *records])
+        (tmp_path / name).write_bytes(f"\n{content}".encode())
+        expected += list(map(tuple, csv.reader(io.StringIO(content, newline=""))))[1:]
+    found = read_csv(small_blocks, str(tmp_path), markers=())
+    assert found.columns == ["a", "b\nb", "c"] and rows(found) == sorted(expected)
+
+
+def test_a_quote_left_open_many_blocks_before_the_end_is_noticed(small_blocks, tmp_path):
+    (tmp_path / "in.csv").write_text('a,b\n1,5" disk\n2,"open\n' + "3,plain\n" * 200)
+    with pytest.raises(DamagedCsvError, match="in.csv has a quote that is never closed"):
+        read_csv(small_blocks, str(tmp_path))
 
 
 @pytest.mark.parametrize("header", [",a,b", "b,a,B"])
@@ -140,21 +185,19 @@ def tally(spark, tmp_path):
     def merge(counts):
         return counts.groupBy("key").agg(F.sum("n").alias("n"))
 
-    return IncrementalTable(spark, str(tmp_path), "key bigint, n bigint", merge, compact_every=2)
+    return IncrementalTable(spark, str(tmp_path), "key bigint, n bigint", merge)
 
 
 def ones(spark, keys: int):
     return spark.range(keys, numPartitions=1).selectExpr("id AS key", "1L AS n")
 
 
-def test_loads_count_once_when_repeated_and_across_compaction(spark, tally, tmp_path):
+def test_loads_count_once_when_repeated(spark, tally):
     assert (tally.next_load(), rows(tally.read())) == (0, [])
     for load in (0, 1, 1, 2, 2, 3):
         tally.add(load, ones(spark, load + 1))
     assert rows(tally.read()) == [(0, 4), (1, 3), (2, 2), (3, 1)]
     assert rows(tally.read(before=2)) == [(0, 2), (1, 1)]
-    live = {path.split("/")[-2].lstrip("0") for path in tally.read().inputFiles()}
-    assert live == {"2-whole", "3-changes"}
 
 
 def test_a_load_that_fails_does_not_count(spark, tally):
@@ -164,14 +207,9 @@ def test_a_load_that_fails_does_not_count(spark, tally):
     assert (tally.next_load(), rows(tally.read())) == (1, [(0, 1)])
 
 
-def test_small_loads_are_merged_without_a_large_one_and_then_retired(spark, tally, tmp_path):
-    earlier_run = replace(tally, compact_every=3)
-    earlier_run.add(0, ones(spark, 50_000))
-    earlier_run.add(1, ones(spark, 1))
-    for load in range(2, 9):
-        tally.add(load, ones(spark, 1))
-    assert rows(tally.read().where("key < 2")) == [(0, 9), (1, 1)]
-    left = {path.name.replace("00000000000", "") for path in tmp_path.iterdir()}
-    recent = {f"{load}-{kind}" for load in (6, 7, 8) for kind in ("changes", "since-1")}
-    assert left == {"0-changes", "1-changes", "5-since-1", *recent}
-    assert len(tally.superseded()) == len(left) - 2
+def test_later_loads_replace_their_keys_or_the_whole_table(spark, tmp_path):
+    place = spark, str(tmp_path), "key bigint, n bigint"
+    for load, keys in ((9, 2), (10, 1)):
+        IncrementalTable(*place).add(load, ones(spark, keys).withColumn("n", F.col("n") * -load))
+    assert rows(IncrementalTable(*place, latest_per("key")).read()) == [(0, -10), (1, -9)]
+    assert rows(IncrementalTable(*place, snapshots=True).read()) == [(0, -10)]

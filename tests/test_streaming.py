@@ -9,9 +9,8 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tallyweave.sources import incremental
 from tallyweave.sources.incremental import IncrementalTable
-from tallyweave.sources.tables import SCHEMAS, stream_table
+from tallyweave.sources.tables import stream_table
 from tallyweave.streaming import edge_weights, music, workplace
 from tests.comparison import assert_matches_sql, executed_plan, rows, statement_for
 from tests.tables import item, odd_tables, page, write_rows
@@ -52,7 +51,6 @@ def test_stream_resumes_after_a_stop_and_after_a_crash(spark, tmp_path, monkeypa
     deliver(1)
     with monkeypatch.context() as patched, pytest.raises(StreamingQueryException, match="stopped"):
         patched.setattr(IncrementalTable, "add", crash_after(IncrementalTable.add))
-        patched.setattr(IncrementalTable, "replace", crash_after(IncrementalTable.replace))
         run_and_check()
     run_and_check()
 
@@ -71,27 +69,37 @@ def test_edge_weights_follow_late_copies_and_late_errors(spark, tmp_path):
         assert rows(edges) == expected
 
 
-def test_a_small_late_batch_reads_little_of_the_history(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(incremental, "ROWS_PER_BUCKET", 20)
-    ledger, opened = edge_weights.EdgeLedger(spark, str(tmp_path)), set()
+def test_a_batch_looks_up_only_what_it_disputes(spark, tmp_path, monkeypatch):
+    pushed = []
 
-    def deliver(load: int, pages: list[dict]) -> None:
-        table = spark.createDataFrame(pages, SCHEMAS["playlist_pages"])
-        ledger.apply(load, edge_weights.page_news(table))
+    def deliver(number: int, pages: list[dict]) -> list[tuple]:
+        pushed.clear()
+        write_rows(tmp_path / "playlist_pages.parquet" / f"{number}.parquet", "playlist_pages", pages)
+        return rows(edge_weights.stream_edge_weights(spark, str(tmp_path), str(tmp_path / "out")))
 
-    def watched_find(*arguments, find=IncrementalTable.find, **options):
-        found = find(*arguments, **options)
-        if options and found.inputFiles():
-            opened.update(re.findall(r"bucket#\d+ INSET ([\d, ]+)", executed_plan(found)))
+    def watched(*arguments, matching=edge_weights.matching):
+        found = matching(*arguments)
+        if found.inputFiles():
+            pushed.append(re.search(r"EqualTo\((\w+,\w+)\)", executed_plan(found))[1])
         return found
 
+    monkeypatch.setattr(edge_weights, "matching", watched)
     deliver(0, [page(n, f"p{n}", item(f"t{n // 2}", "a", f"b{n % 2}")) for n in range(600)])
-    monkeypatch.setattr(IncrementalTable, "find", watched_find)
-    deliver(1, [page(900, "p4", error_text="gone"), page(901, "q", item("t9", "a", "c"))])
-    assert rows(ledger.edges.read()) == [("a", "b0", 299), ("a", "b1", 1)]
-    stored = {path.name.removeprefix("bucket=") for path in tmp_path.glob("copies/*0-*/bucket=*")}
-    assert len(stored) == 32 and opened
-    assert all(len(stored & set(buckets.split(", "))) <= 2 for buckets in opened)
+    repeats = [page(700 + n, "q", item(f"t{n}", "a", "c")) for n in range(301)]
+    assert deliver(1, repeats) == [("a", "b0", 300), ("a", "c", 1)] and not pushed
+    late = [page(1100, "p4", error_text="gone"), page(1101, "q", item("t9", "a", "c"))]
+    assert deliver(2, late) == [("a", "b0", 299), ("a", "b1", 1), ("a", "c", 1)]
+    assert pushed == ["crawl_id,1", "track_id,t2"]
+
+
+def test_the_registry_lives_in_the_state_store_and_a_batch_stores_its_own_tracks(spark, tmp_path):
+    landing, out = tmp_path / "playlist_pages.parquet", tmp_path / "out"
+    for number, listed in enumerate([page(5, "p", item("t"), item("u")), page(2, "q", item("u"))]):
+        write_rows(landing / f"{number}.parquet", "playlist_pages", [listed])
+        music.stream_track_registry(spark, str(tmp_path), str(out))
+    state = spark.read.format("statestore").load(str(out / "progress"))
+    assert rows(state.select("key.track_id")) == [("t",), ("u",)]
+    assert rows(spark.read.parquet(str(out / "registry/load=1"))) == [("u", "song u", "q", 2, 0, 2)]
 
 
 def test_a_running_stream_can_be_read_from_outside(spark, tmp_path):
