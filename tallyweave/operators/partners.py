@@ -7,8 +7,12 @@ In *long* groups, members with the same *profile*, the set of long groups they a
 told apart. Long groups are therefore compared profile by profile, and each profile puts forward
 only its first few members: any later one is beaten by those unless a short group speaks for it,
 and then it is found there. A group that holds everybody is one profile and costs next to nothing.
-A group with many profiles is cut into tiles. Every two tiles are scored as a matrix product in one
-task, which passes on only the best few per profile.
+
+A group with many profiles is cut into tiles, and two tiles are scored as a matrix product in one
+task. A pair counts in the smallest group that it shares, so there its score is bounded by either
+profile's *tail*, the weight of its groups from that one up. Every profile first meets the most
+promising ones of its groups, which sets the score to beat. Of the other tiles it meets only those
+whose bounds can beat it, and in the largest groups, where tails are shortest, hardly any can.
 """
 
 from __future__ import annotations
@@ -17,7 +21,7 @@ from collections.abc import Callable, Iterator, Sequence
 from functools import partial, reduce
 
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyweave.operators import stripes
@@ -32,7 +36,8 @@ LONG_GROUP = 1024
 MAX_ENTRIES_PER_MEMBER = 2_000_000
 
 _PAIR = ["member", "partner"]
-_MEETING = ["group", "down", "across"]
+# Spark applies a limit of up to this many rows per group before it shuffles.
+_MAX_LEADERS = 1000
 _DEEPENING = 8
 _BARRED = -(2**62)
 _SHORT_SCORES = "member LONG, profile LONG, partner LONG, partner_profile LONG, score LONG"
@@ -70,8 +75,10 @@ def top_partners(
         lists = lists.unionByName(_barring_lists(exclude, members, traits))
     found = [_short_scores(lists, traits, k, any_busy)]
     if any_long:
-        profiles, in_long = stage(_profiles(numbered.where("long"))), members.where("profile > 0")
-        shortlists = partial(_shortlists, profiles, in_long, long_group)
+        profiles, seen = measured(stage, _profiles(numbered.where("long")), count=F.count("*"))
+        in_long = members.where("profile > 0")
+        rivals = partial(_best_rivals, profiles, seen["count"], long_group)
+        shortlists = partial(_shortlists, rivals, in_long)
         found[0] = _with_long_groups(found[0], profiles)
         found += _deep_enough(in_long, shortlists, exclude, k)
     if strangers:
@@ -180,8 +187,11 @@ def _short_scores(lists: DataFrame, traits: Sequence[str], k: int, any_busy: boo
 
 
 def _profiles(long: DataFrame) -> DataFrame:
-    """Each ``profile`` with its first member's ``prior``, its ``groups`` and their ``weights``."""
-    numbers = number_rows(long.select("group").distinct(), ["group"], "number")
+    """Each ``profile`` with its first member's ``prior``, its ``groups`` and their ``weights``.
+
+    Groups are numbered from the smallest up.
+    """
+    numbers = number_rows(long["size", "group"].distinct(), ["size", "group"], "number").drop("size")
     listed = F.sort_array(F.collect_list(F.struct("number", "weight")))
     return (
         lookup(long.where("member = profile"), numbers, ["group"])
@@ -199,38 +209,84 @@ def _with_long_groups(scores: DataFrame, profiles: DataFrame) -> DataFrame:
     return both.selectExpr(*_PAIR, f"score + coalesce({shared}, 0) AS score")
 
 
-def _tiles(profiles: DataFrame, tile_size: int, name: str) -> DataFrame:
-    """The profiles of each long ``group``, hashed into sorted lists of about ``tile_size``."""
-    listed = profiles.select(F.explode("groups").alias("group"), F.struct("*").alias("entry"))
-    return (
-        _with_group_size(listed)
-        .selectExpr("*", f"int(ceil(size / {tile_size})) AS tiles")
-        .groupBy("group", "tiles", F.expr("pmod(hash(entry.profile), tiles) AS tile"))
-        .agg(F.sort_array(F.collect_list("entry")).alias(name))
+def _best_rivals(
+    profiles: DataFrame, count: int, tile_size: int, owners: DataFrame, depth: int
+) -> DataFrame:
+    """For the owners' profiles, the ``depth`` best of all ``count`` profiles."""
+    tail = "aggregate(slice(entry.weights, place + 1, size(entry.weights)), 0L, (a, b) -> a + b)"
+    entries = profiles.selectExpr("struct(*) AS entry", "posexplode(groups) AS (place, group)")
+    entries = entries.selectExpr("group", "entry", "entry.profile", f"{tail} AS tail")
+    offered = entries.withColumns(
+        {"lift": _rank("entry.prior", "profile"), "top": _rank("tail + entry.prior", "profile")}
     )
+    leading = min(tile_size, _MAX_LEADERS)
+    leaders = top_k(offered, [F.desc("top")], leading, ["group"])
+    asking = entries.join(owners, "profile", "left_semi")
+    dealt = _with_group_size(asking).groupBy(
+        "group", F.expr(f"pmod(hash(profile), ceil(size / {tile_size})) AS tile")
+    )
+    first_tiles = leaders.groupBy("group").agg(_listed("others"))
+    found = _scored(lookup(dealt.agg(_listed("owners")), first_tiles, ["group"]), depth)
+    if count <= leading:
+        return _best(found, depth, "profile")
 
+    found = stage(_best(found, depth, "profile"))
+    floors = found.where(F.col("position") == depth).select("profile", _rank("score", "partner"))
+    asking = lookup(asking, floors.toDF("profile", "floor"), ["profile"])
+    asking = asking.withColumn("floor", F.coalesce("floor", _rank("-1", "0")))
+    asking = asking.withColumn("need", _rank("floor.score - tail", "-floor.precedence"))
+    others = offered.join(leaders, ["group", "profile"], "left_anti")
+    further = _scored(_promising_meetings(asking, stage(others), tile_size), depth)
+    return _best(found.drop("position").union(further), depth, "profile")
 
-def _facing(own: DataFrame, other: DataFrame, own_key: str, other_key: str) -> DataFrame:
-    """A copy of each tile for every tile of the other side, so that no key of their join is hot."""
-    counted = lookup(own.drop("tiles"), other["group", "tiles"].distinct(), ["group"], "inner")
-    copies = counted.withColumn(other_key, F.expr("explode(sequence(0, tiles - 1))"))
-    return _spread(copies.withColumnRenamed("tile", own_key).drop("tiles"), *_MEETING)
 
+def _rank(score: str, partner: str) -> Column:
+    """A value that is the greater, the better an offer is."""
+    return F.expr(f"struct(bigint({score}) AS score, -bigint({partner}) AS precedence)")
 
-def _shortlists(
-    profiles: DataFrame, members: DataFrame, tile_size: int, owners: DataFrame, depth: int
-) -> DataFrame:
-    """For each of the owners, its ``depth`` best ``members`` by long groups alone."""
-    asking = _tiles(profiles.join(owners, "profile", "left_semi"), tile_size, "owners")
-    offered = _tiles(profiles, tile_size, "others")
-    meetings = _facing(asking, offered, "down", "across").join(
-        _facing(offered, asking, "across", "down"), _MEETING
-    )
-    rivals = meetings.mapInArrow(
+
+def _listed(name: str) -> Column:
+    return F.sort_array(F.collect_list("entry")).alias(name)
+
+
+def _promising_meetings(asking: DataFrame, offered: DataFrame, tile_size: int) -> DataFrame:
+    """The pairs of tiles in which some offer may beat some ``floor``.
+
+    It cannot unless its ``top`` score does, and its prior, the ``lift``, makes up what the asker's
+    own tail would ``need``. Only the tiles' bounds are compared, and lists are fetched afterwards.
+    """
+    may_win = "top > floor AND lift > need"
+    highest = [F.max(name).alias(name) for name in ("top", "lift")]
+    lowest = [F.min(name).alias(name) for name in ("floor", "need")]
+    hopeful = lookup(asking, offered.groupBy("group").agg(*highest), ["group"]).where(may_win)
+    owners = _sorted_tiles(hopeful, "floor", tile_size, _listed("owners"), *lowest)
+    others = _sorted_tiles(offered, "top", tile_size, _listed("others"), *highest)
+    bounds = others.drop("others").withColumnRenamed("tile", "facing")
+    pairs = owners.drop("owners").join(bounds, "group").where(may_win).select("tile", "facing")
+    with_owners = lookup(pairs, owners["tile", "group", "owners"], ["tile"])
+    return lookup(with_owners, others["tile", "others"], {"facing": "tile"})
+
+
+def _sorted_tiles(entries: DataFrame, order: str, tile_size: int, *aggregates: Column) -> DataFrame:
+    """Aggregates over each numbered ``tile`` of a ``group``, which holds like values of ``order``."""
+    numbered = number_rows(entries, ["group", order, "profile"])
+    tiles = numbered.groupBy("group", F.expr(f"position div {tile_size} AS lot"))
+    return stage(tiles.agg(F.min("position").alias("tile"), *aggregates).drop("lot"))
+
+
+def _scored(meetings: DataFrame, depth: int) -> DataFrame:
+    """For each of a meeting's ``owners``, the best of its ``others``."""
+    return _spread(meetings, *meetings.drop("owners", "others").columns).mapInArrow(
         partial(stripes.best_of_tiles, depth=depth),
         "profile LONG, partner LONG, score LONG, shared LONG",
     )
-    best = _best(rivals, depth, "profile").selectExpr("profile", "partner AS theirs", "shared")
+
+
+def _shortlists(
+    rivals: Callable[[DataFrame, int], DataFrame], members: DataFrame, owners: DataFrame, depth: int
+) -> DataFrame:
+    """For each of the owners, its ``depth`` best ``members`` by long groups alone."""
+    best = rivals(owners, depth).selectExpr("profile", "partner AS theirs", "shared")
     partners = members.selectExpr("member AS partner", "profile AS theirs", "prior")
     leaders = top_k(partners, ["partner"], depth, ["theirs"]).drop("position")
     offers = best.join(leaders, "theirs")

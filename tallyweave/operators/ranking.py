@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from itertools import accumulate
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyweave.functions import ColumnOrName
@@ -14,6 +14,7 @@ from tallyweave.workspace import checkpoint
 
 # ``monotonically_increasing_id`` keeps a row's place within its partition in this many bits.
 _PLACE_BITS = 33
+_RUN_BLOCK = 1 << 16
 
 
 def top_k(
@@ -89,3 +90,23 @@ def total_before(
     within = blocked.withColumn(name, earlier(amount, block, order))
     joined = lookup(within, block_starts, block)
     return joined.withColumn(name, F.col(name) + F.col("_start")).drop("_block", "_start")
+
+
+def consecutive_runs(
+    df: DataFrame, by: Sequence[str], position: str, **combine: Callable[[str], Column]
+) -> DataFrame:
+    """The ``first`` and ``last`` position of each run of consecutive ones within a segment.
+
+    Positions are distinct within a segment and not negative. ``combine`` names further columns,
+    each with an aggregate that can be applied to its own results. Runs are found within blocks of
+    65,536 positions, and then only those that touch the edge of a block are brought together.
+    """
+    ends = (F.col(position).alias(end) for end in ("first", "last"))
+    runs, combine = df.select(*by, *ends, *combine), {"first": F.min, "last": F.max, **combine}
+    at_an_edge = f"first % {_RUN_BLOCK} = 0 OR (last + 1) % {_RUN_BLOCK} = 0"
+    covered = F.expr("sum(last - first + 1)").over(Window.partitionBy(*by, "_in").orderBy("first"))
+    for scope in (f"first div {_RUN_BLOCK}", f"if({at_an_edge}, NULL, first)"):
+        gaps = runs.withColumn("_in", F.expr(scope)).withColumn("_gaps", F.col("last") - covered)
+        merged = gaps.groupBy(*by, "_in", "_gaps").agg(*(f(n).alias(n) for n, f in combine.items()))
+        runs = merged.drop("_in", "_gaps")
+    return runs

@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tallyweave.operators import joins, partners
+from tallyweave.operators import joins, partners, ranking
 from tallyweave.operators.columns import MissingColumnsError, select_columns
 from tallyweave.operators.dedup import dedup_best, dedup_first, dedup_last
 from tallyweave.operators.pairs import cooccurrence_edges
@@ -176,3 +176,37 @@ def test_half_overlapping_long_lists_are_exact_without_a_table_of_pairs(spark, m
     expected = [(m, p, shared[m, p], n) for m in range(3000) for n, p in enumerate(best[m], 1)]
     assert rows(partners.top_partners(frame, 10)) == sorted(row for row in expected if row[2])
     assert max(staged) <= 11 * 3000
+
+
+def test_tiles_that_cannot_reach_a_shortlist_never_meet(spark, monkeypatch):
+    meetings = []
+
+    def counting(tiles, depth, scored=partners._scored):
+        meetings.append(tiles.count())
+        return scored(tiles, depth)
+
+    monkeypatch.setattr(partners, "_scored", counting)
+    listed = np.random.default_rng(2).random((3000, 14)) < np.linspace(0.1, 0.7, 14)
+    frame = spark.createDataFrame(np.argwhere(listed).tolist(), "member int, group int")
+    shared = listed.astype(float) @ listed.T - 99 * np.eye(3000)
+    best = np.argsort(-shared, axis=1, kind="stable")[:, :3].tolist()
+    expected = [(m, p, shared[m, p], n) for m in range(3000) for n, p in enumerate(best[m], 1)]
+    found = partners.top_partners(frame, 3, long_group=40)
+    assert rows(found) == sorted(row for row in expected if row[2])
+    all_pairs = (np.ceil(np.unique(listed, axis=0).sum(0) / 40) ** 2).sum()
+    assert sum(meetings) < all_pairs / 5
+
+
+def test_runs_are_joined_across_blocks(spark, monkeypatch):
+    monkeypatch.setattr(ranking, "_RUN_BLOCK", 4)
+    runs = [("a", 0, 0), ("a", 2, 13), ("a", 15, 16), ("a", 18, 18), ("b", 1, 2), ("b", 4, 7)]
+    listed = [(key, at, at) for key, first, last in runs for at in range(first, last + 1)]
+    frame = spark.createDataFrame(listed, "key string, at long, total long")
+    found = ranking.consecutive_runs(frame, ["key"], "at", total=F.sum)
+    assert rows(found) == [(key, a, b, sum(range(a, b + 1))) for key, a, b in runs]
+
+
+@pytest.mark.parametrize("wanted", [0, 3, 1500])
+def test_matching_finds_few_keys_and_many(spark, wanted):
+    keys = spark.range(wanted).selectExpr("id * 2 AS id")
+    assert rows(joins.matching(spark.range(4000), keys.union(keys), ["id"])) == rows(keys)
