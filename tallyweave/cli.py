@@ -17,7 +17,7 @@ from tallyweave.plans.music.network import NetworkSettings
 from tallyweave.plans.music.network_job import Crawls, run_crawl_networks, run_network_job
 from tallyweave.plans.workplace.study import METHODS, StudySettings, run_workplace_study
 from tallyweave.session import build_session
-from tallyweave.sources.csv_files import DamagedCsvError
+from tallyweave.sources.csv_blocks import DamagedCsvError
 from tallyweave.sources.landed import read_landed
 from tallyweave.sources.outputs import write_table
 from tallyweave.sources.tables import read_table
@@ -53,6 +53,7 @@ def _workplace(spark: SparkSession, args: argparse.Namespace) -> list[DataFrame]
 
 def _network(spark: SparkSession, args: argparse.Namespace) -> list[DataFrame]:
     crawls = Crawls.read(spark, args.data, read_landed if args.json else read_table)
+    crawls = crawls.only(args.crawls) if args.crawls else crawls
     keywords = tuple(args.keyword or HIP_HOP_KEYWORDS)
     settings = NetworkSettings(args.min_weight, not args.all_genres, keywords)
     if args.per_crawl:
@@ -62,6 +63,11 @@ def _network(spark: SparkSession, args: argparse.Namespace) -> list[DataFrame]:
     return [tables[name] for name in shown]
 
 
+def _archive(spark: SparkSession, args: argparse.Namespace) -> list[DataFrame]:
+    Crawls.read(spark, args.data, read_landed if args.json else read_table).archive(args.output)
+    return []
+
+
 def _query(spark: SparkSession, args: argparse.Namespace) -> list[DataFrame]:
     query = all_queries()[args.name]
     result = query(spark, args.data, *([args.output] if writes_output(query) else []))
@@ -109,11 +115,25 @@ def _parser() -> argparse.ArgumentParser:
     network.add_argument("--min-weight", type=int, default=1, help="tracks that an edge needs")
     network.add_argument("--all-genres", action="store_true", help="switch the genre filter off")
     network.add_argument("--keyword", action="append", help="genre text to keep; may be repeated")
+    network.add_argument(
+        "--crawls",
+        nargs=2,
+        type=int,
+        action="append",
+        metavar=("FIRST", "LAST"),
+        help="use only this range of crawl ids; may be repeated",
+    )
     scope = network.add_mutually_exclusive_group()
     scope.add_argument("--charts", action="store_true", help="also write the chart tables")
     scope.add_argument("--per-crawl", action="store_true", help="build a graph for each crawl")
     network.set_defaults(run=_network)
 
+    archive = commands.add_parser("archive", help="lay the crawl tables out by crawl")
+    archive.add_argument("--data", required=True, help="folder that holds the five crawl tables")
+    archive.add_argument("--output", required=True, help="new data folder")
+    archive.add_argument("--json", action="store_true", help="the tables are landed JSON lines")
+    archive.set_defaults(run=_archive)
+
     query = commands.add_parser("query", help="run one query and show its first rows")
     query.add_argument("name", choices=all_queries(), metavar="NAME")
     query.add_argument("--data", required=True, help="folder that holds the tables")

@@ -32,8 +32,12 @@ def read_good_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def download_totals(pages: DataFrame) -> DataFrame:
-    """Each download's first ``error_text``, if any, and its ``item_count``; repeats count once."""
-    sizes = pages.select(*DOWNLOAD, "response_id", "error_text", page_size())
+    """Each download's first ``error_text``, if any, and its ``item_count``; repeats count once.
+
+    Pages may come with their ``size`` in place of their items.
+    """
+    size = "size" if "size" in pages.columns else page_size()
+    sizes = pages.select(*DOWNLOAD, "response_id", "error_text", size)
     return sizes.distinct().groupBy(*DOWNLOAD).agg(
         F.expr("min_by(error_text, if(error_text IS NULL, NULL, response_id)) AS error_text"),
         F.sum("size").alias("item_count"),
@@ -46,21 +50,25 @@ def report_failed_downloads(pages: DataFrame, output_dir: str) -> DataFrame:
     return write_rejects(failed, f"{output_dir}/failed_downloads", "failed downloads were skipped")
 
 
-def playlist_item_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every download as one list of items, numbered from 1 across its pages.
+def page_offsets(pages: DataFrame) -> DataFrame:
+    """For each page of a good download, the ``response_id`` that counts and its ``offset``.
 
-    Of a page that was fetched more than once, the first response counts. Positions come from a
-    running total over page sizes, so the items themselves are never sorted.
+    Of a page that was fetched more than once, the first response counts. Offsets are a running
+    total over page sizes, so the items themselves are never sorted.
     """
-    pages = read_table(spark, data_dir, "playlist_pages")
     sizes = pages.select(*DOWNLOAD, "page_no", "response_id", "error_text", page_size())
     chosen = good_pages(sizes).groupBy(*DOWNLOAD, "page_no").agg(
         F.min("response_id").alias("response_id"),
         F.min_by("size", "response_id").alias("size"),
     )
-    offsets = total_before(checkpoint(chosen), DOWNLOAD, "page_no", "size", "offset")
+    return total_before(checkpoint(chosen), DOWNLOAD, "page_no", "size", "offset")
+
+
+def playlist_item_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every download as one list of items, numbered from 1 across its ``page_offsets``."""
+    pages = read_table(spark, data_dir, "playlist_pages")
     contents = slim_pages(pages, ["track_name", "credits"], distinct=True)
-    return page_items(contents.join(offsets, "response_id")).selectExpr(
+    return page_items(contents.join(page_offsets(pages), "response_id")).selectExpr(
         *DOWNLOAD,
         "offset + item_pos + 1 AS position",
         "page_no",

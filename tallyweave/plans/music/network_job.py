@@ -4,14 +4,15 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass, fields
+from dataclasses import dataclass, fields, replace
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyweave.graph.model import Graph, degree_table, graph_summary
-from tallyweave.operators.joins import exclude_known, lookup, prefiltered
+from tallyweave.operators.dedup import dedup_first
+from tallyweave.operators.joins import lookup, prefiltered
 from tallyweave.operators.ranking import top_k
 from tallyweave.plans.music.artists import artist_directory
 from tallyweave.plans.music.downloads import report_failed_downloads
@@ -24,21 +25,28 @@ from tallyweave.plans.music.network import (
 )
 from tallyweave.plans.music.playlists import CRAWL, run_selection
 from tallyweave.plans.music.structure import TOP_CONNECTORS, best_connectors, centrality_table
-from tallyweave.plans.music.tracks import collaboration_tracks, first_copies, named_credits
+from tallyweave.plans.music.tracks import ARRIVAL, collaboration_tracks, named_credits
 from tallyweave.plans.report import Report
+from tallyweave.sources.crawl_blocks import (
+    CRAWL_BLOCK_BITS,
+    CrawlRange,
+    covering_ranges,
+    in_crawls,
+    with_crawl_block,
+    write_by_crawl,
+)
 from tallyweave.sources.csv_files import read_csv, write_csv, write_csv_tables
 from tallyweave.sources.files import exists
 from tallyweave.sources.landed import report_unattributed
-from tallyweave.sources.responses import DOWNLOAD
-from tallyweave.sources.tables import read_table
-from tallyweave.workspace import checkpoint, new_folder, run_together, stage
+from tallyweave.sources.outputs import write_table
+from tallyweave.sources.responses import DOWNLOAD, slim_pages
+from tallyweave.sources.tables import read_table, table_path
+from tallyweave.workspace import checkpoint, measured, new_folder, run_together, stage
 
 log = logging.getLogger(__name__)
 
 TOP_ARTISTS = 10
 
-# Crawls whose ids differ only in this many low bits share an output folder.
-CRAWL_BLOCK_BITS = 14
 _CRAWL_COLUMNS = {
     "collaboration_tracks": "track_id track_name artist_ids artist_names",
     "centrality": "artist_id artist_name betweenness degree weighted_degree genres",
@@ -67,6 +75,20 @@ class Crawls:
         reads = (partial(reader, spark, data_dir, field.name) for field in fields(cls))
         return cls(*run_together(spark, *reads))
 
+    def only(self, ranges: Sequence[CrawlRange]) -> Crawls:
+        """Those ranges of crawls. The artists' details are shared by all crawls and stay."""
+        tables = {name: table for name, table in vars(self).items() if "crawl_id" in table.columns}
+        return replace(self, **{name: in_crawls(table, ranges) for name, table in tables.items()})
+
+    def archive(self, data_dir: str) -> None:
+        """Write the tables to a new data folder, laid out so that jobs can skip crawls."""
+        spark = self.playlist_pages.sparkSession
+        if any(exists(spark, table_path(data_dir, name)) for name in vars(self)):
+            raise FileExistsError(f"{data_dir} already holds crawl tables")
+        for name, table in vars(self).items():
+            write = write_by_crawl if "crawl_id" in table.columns else write_table
+            write(table, table_path(data_dir, name))
+
 
 def run_network_job(
     crawls: Crawls, output_dir: str, settings: NetworkSettings = HIP_HOP, charts: bool = False
@@ -128,8 +150,7 @@ def run_crawl_networks(
     """Run the network job for each crawl on its own, all crawls in one pass.
 
     ``collaboration_tracks``, ``centrality`` and ``edges`` are written as CSV sorted by their
-    ``crawl_id`` column. A folder per crawl would mean millions of tiny files, so they are
-    partitioned by blocks of crawls, and ``read_crawl`` opens only the block that it needs.
+    ``crawl_id`` column, in blocks of crawls, and ``read_crawl`` opens only the block that it needs.
     """
     _, tracks = read_selected_tracks(crawls, output_dir, CRAWL)
     graph = artist_graph(tracks, artist_directory(crawls.artist_batches), settings, CRAWL).staged()
@@ -141,8 +162,7 @@ def run_crawl_networks(
     within_crawl = {"centrality": [F.desc("betweenness"), "artist_id"]}
 
     def write(name: str) -> str:
-        rows = tables[name].select(*CRAWL, *_CRAWL_COLUMNS[name].split())
-        rows = rows.withColumn("crawl_block", F.shiftright("crawl_id", CRAWL_BLOCK_BITS))
+        rows = with_crawl_block(tables[name].select(*CRAWL, *_CRAWL_COLUMNS[name].split()))
         ordered = rows.orderBy("crawl_block", *CRAWL, *within_crawl.get(name, []))
         return write_csv(ordered, f"{output_dir}/{name}", partition_by=["crawl_block"])
 
@@ -196,24 +216,25 @@ def read_selected_tracks(
 ) -> tuple[DataFrame, DataFrame]:
     """The selection, and the distinct tracks of its playlists in the order of selection.
 
-    What has to be skipped is reported in ``output_dir``. Pages are filtered where they are read,
-    so the items of unselected playlists are never shuffled.
+    What has to be skipped is reported in ``output_dir``. The scans leave out the crawls that
+    select nothing, and the items of unselected playlists are never shuffled. Items are read once,
+    after a look at the pages' errors alone.
     """
     report_unattributed(vars(crawls), output_dir)
     selection = run_selection(
         crawls.curated_playlists, crawls.playlist_lookups, crawls.search_responses, output_dir
     )
-    errors = crawls.playlist_pages.where("error_text IS NOT NULL").select(*DOWNLOAD).distinct()
-    positions = selection.groupBy(*DOWNLOAD).agg(F.min("position").alias("position"))
-    failed = lookup(positions, errors, DOWNLOAD, "left_semi")
-    pages = pages_of(crawls.playlist_pages, exclude_known(positions, errors, DOWNLOAD))
-    page_order = ["crawl_id", "position", "page_no"]
-    tracks, _ = run_together(
-        selection.sparkSession,
-        lambda: stage(first_copies(pages, ["track_name", "artists"], by, page_order)),
-        lambda: report_failed_downloads(pages_of(crawls.playlist_pages, failed), output_dir),
+    positions, crawl_ids = measured(
+        checkpoint,
+        selection.groupBy(*DOWNLOAD).agg(F.min("position").alias("position")),
+        low=F.min("crawl_id"),
+        high=F.max("crawl_id"),
     )
-    return selection, tracks
+    pages = in_crawls(crawls.playlist_pages, covering_ranges(positions, **crawl_ids))
+    errors = pages.where("error_text IS NOT NULL").selectExpr(*DOWNLOAD, "true AS failed").distinct()
+    found = stage(_tracks_and_losses(pages_of(pages, stage(lookup(positions, errors, DOWNLOAD))), by))
+    report_failed_downloads(found.where("lost IS NOT NULL").select("lost.*"), output_dir)
+    return selection, found.where("lost IS NULL").drop("lost")
 
 
 def pages_of(pages: DataFrame, downloads: DataFrame) -> DataFrame:
@@ -221,6 +242,18 @@ def pages_of(pages: DataFrame, downloads: DataFrame) -> DataFrame:
     return lookup(prefiltered(pages, downloads, DOWNLOAD), downloads, DOWNLOAD, "inner")
 
 
+def _tracks_and_losses(pages: DataFrame, by: Sequence[str]) -> DataFrame:
+    """In one aggregate, each track's first copy and each page that is ``lost`` as ``failed``."""
+    kept, page_order = ["track_name", "artists"], ["crawl_id", "position", "page_no"]
+    slim = slim_pages(pages, kept, [*page_order, "playlist_id", "error_text", "failed"])
+    page = "crawl_id, playlist_id, response_id, error_text, coalesce(array_size(tracks), 0) AS size"
+    items = slim.selectExpr("*", f"if(failed, struct({page}), NULL) AS lost").selectExpr(
+        "* EXCEPT (tracks)", "posexplode_outer(if(failed, NULL, tracks)) AS (item_pos, track)"
+    )
+    counting = items.select("*", "track.*").where("failed OR track_id != ''")
+    return dedup_first(counting, [*by, "track_id", "lost"], [*page_order, *ARRIVAL], kept)
+
+
 def _run_totals(selection: DataFrame, tracks: DataFrame, graph: Graph) -> DataFrame:
     counted = {
         "playlists": selection,

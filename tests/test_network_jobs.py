@@ -9,16 +9,18 @@ import pytest
 
 from tallyweave.cli import main
 from tallyweave.operators.joins import prefiltered
-from tallyweave.plans.music import artists, deliveries, network, playlists
+from tallyweave.plans.music import artists, curation, deliveries, network, playlists
 from tallyweave.plans.music.network_job import (
     Crawls,
     network_run_digest,
     pages_of,
     read_crawl,
+    read_selected_tracks,
     run_crawl_networks,
     run_network_job,
 )
 from tallyweave.plans.music.refetch import plan_refetch
+from tallyweave.sources import crawl_blocks
 from tallyweave.sources.incremental import IncrementalTable
 from tallyweave.sources.landed import UNREADABLE, read_landed
 from tallyweave.sources.responses import seed_table
@@ -175,6 +177,59 @@ def test_unselected_pages_are_dropped_before_their_items_are_shuffled(spark, cra
     assert "BroadcastHashJoin" in down_to_the_scan.rpartition("Exchange hashpartitioning")[2]
 
 
+@pytest.mark.parametrize("layout", ["crawl_block", "crawl_id"])
+def test_the_pages_of_unselected_crawls_are_never_opened(spark, tmp_path, layout):
+    idle, second, unwanted = 1 << 20, 2 << 20, 3 << 20
+    tables = {name: list(listed) for name, listed in CRAWL.items()}
+    for crawl_id in (idle, second, unwanted):
+        own = {"crawl_id": crawl_id, "playlist_id": "p", "list_pos": 0, "response_id": crawl_id}
+        tables["curated_playlists"].append(own)
+        tables["playlist_lookups"].append(own | {"error_text": "gone" if crawl_id == idle else None})
+        tables["playlist_pages"].append(page(crawl_id, "p", item(f"of {crawl_id}"), crawl_id=crawl_id))
+    data_dir, archive = write_tables(tmp_path / "raw", **tables), tmp_path / "archive"
+    main(["archive", "--data", data_dir, "--output", str(archive)])
+    pages = archive / "playlist_pages.parquet"
+    if layout == "crawl_id":
+        read_table(spark, data_dir, "playlist_pages").write.parquet(str(pages), "overwrite", layout)
+
+    # These files are spoilt on purpose, so that opening one would fail the job.
+    shift = crawl_blocks.CRAWL_BLOCK_BITS * (layout == "crawl_block")
+    for crawl_id in (idle, unwanted):
+        (file,) = pages.glob(f"{layout}={crawl_id >> shift}/part-*")
+        file.write_bytes(b"not Parquet")
+    crawls = Crawls.read(spark, str(archive)).only([(0, second)])
+    _, tracks = read_selected_tracks(crawls, str(tmp_path / "out"))
+    assert rows(tracks.select("track_id")) == sorted([(f"of {second}",), *((f"t{n}",) for n in range(1, 11))])
+
+
+def test_ranges_cover_all_crawls_and_leave_out_the_widest_gaps(spark, monkeypatch):
+    monkeypatch.setattr(crawl_blocks, "MAX_RANGES", 3)
+    ids = spark.createDataFrame([(n,) for n in (-9, 1, 2, 2, 4, 50, 53)], "crawl_id LONG")
+    assert crawl_blocks.covering_ranges(ids, -9, 53) == [(-9, -9), (1, 4), (50, 53)]
+
+
+def test_a_playlist_is_credited_with_what_only_it_supplies(spark, crawl_dir):
+    assert rows(curation.playlist_network_contribution(spark, crawl_dir)) == [
+        ("p1", 10, 9, 6, 5, 3, 3),
+        ("p2", 2, 2, 3, 2, 0, 0),
+        ("unselected", 1, 1, 2, 1, 0, 0),
+    ]
+
+
+def test_only_complete_downloads_end_or_extend_a_stay(spark, tmp_path):
+    listed = {1: "abb", 2: "ba", 3: "", 4: "c", 5: "a", 6: "", 8: "ca"}
+    flaws = {3: {"error_text": "timeout"}, 4: {"next_url": "more"}}
+    pages = [page(n, "p", *map(item, listed[n]), crawl_id=n, **flaws.get(n, {})) for n in listed]
+    data_dir = write_tables(tmp_path, playlist_pages=[*pages, pages[0], page(9, "q", item("a"))])
+    assert rows(curation.playlist_track_history(spark, data_dir)) == [
+        ("p", "a", 1, 5, 6, 3, 1),
+        ("p", "a", 8, 8, None, 1, 2),
+        ("p", "b", 1, 2, 5, 2, 1),
+        ("p", "c", 8, 8, None, 1, 1),
+        ("q", "a", 1, 1, None, 1, 1),
+    ]
+
+
 def test_a_cut_off_landed_page_fails_its_download(spark, tmp_path, caplog):
     for name, responses in CRAWL.items():
         lines = [json.dumps({**response, "fetched_at": None}) for response in responses]
