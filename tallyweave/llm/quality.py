@@ -4,29 +4,40 @@ Web text is a mixture of good text, with prior ``p``, and the rest. The loss on
 estimated as the loss on the mixture less ``p`` times that on trusted text. A small network
 minimises this unbiased risk, kept from going negative as Kiryo et al. (2017) propose, and ``p``
 comes from best-bin estimation (Garg et al., 2021).
+
+Only the trusted texts are sampled. The features of all unlabelled ones are stored once, in random
+*lots*. In each of a few passes every lot descends the risk from the same parameters, and an
+aggregate averages where they arrive (Zinkevich et al., 2010). The scaling and the prior are exact
+aggregates over all lots.
 """
 
 from __future__ import annotations
 
 import string
-from collections.abc import Callable
+import zlib
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tallyweave.llm.batches import with_text_columns
+from tallyweave.llm.batches import Columns, map_batches, share, with_text_columns
 from tallyweave.llm.descent import minimize, sigmoid
 from tallyweave.llm.samples import lowest_draws, preselected
+from tallyweave.llm.scratch import materialize
 from tallyweave.llm.words import Words, ngram_hashes, tally, utf8
 
 MAX_EXAMPLES = 20_000
+TEXTS_PER_LOT = 4_096
 
 _BYTE_CLASSES = (string.ascii_uppercase, string.digits, ".,", "!?", string.punctuation, "\n")
 _MEMBERSHIP = np.array([[chr(byte) in each for each in _BYTE_CLASSES] for byte in range(256)])
 _FEATURES = len(_BYTE_CLASSES) + 8
-_HIDDEN_UNITS, _STEPS, _RATE, _WEIGHT_DECAY = 16, 300, 0.03, 0.3
+_HIDDEN_UNITS, _STEPS_PER_PASS, _WEIGHT_DECAY = 16, 75, 0.3
+# The rate of each pass. The ranking stops early, as one that overfits blurs the prior.
+_RISK_RATES, _RANKING_RATES = (0.04, 0.04, 0.03, 0.01), (0.01, 0.005)
 _CONFIDENCE = 0.1
 
 # From the logits of the trusted and of the unlabelled examples to the loss's slope in each.
@@ -49,31 +60,67 @@ class QualityModel:
         return sigmoid(logits) * (features[:, 0] > 0)
 
 
+class Mixture:
+    """The :func:`text_features` of all distinct unlabelled texts, as a table with a row per lot."""
+
+    def __init__(self, docs: DataFrame) -> None:
+        features = materialize(_with_features(docs.select("text").dropna()).drop("text"))
+        lot = F.pmod(F.xxhash64("features"), F.lit(features.count // TEXTS_PER_LOT + 1))
+        matrix = F.flatten(F.sort_array(F.collect_set("features"))).alias("matrix")
+        lots = features.rows.groupBy(lot).agg(matrix).select("matrix")
+        # A lot costs far more than its size, by which Spark would pack it.
+        spread = lots.repartition(docs.sparkSession.sparkContext.defaultParallelism)
+        self._lots = materialize(spread, numbers=F.zeroifnull(F.sum(F.size("matrix"))))
+        features.discard()
+
+    def __len__(self) -> int:
+        return self._lots.found["numbers"] // _FEATURES
+
+    def mean(self, compute: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
+        """The vector that ``compute`` makes of each lot's matrix, averaged by their rows."""
+        shared = share(self._lots.rows, compute)
+
+        def each_lot(batch: pa.RecordBatch) -> Iterator[Columns]:
+            for matrix in batch["matrix"]:
+                rows = matrix.values.to_numpy().reshape(-1, _FEATURES)
+                vector = shared.value(rows)
+                yield np.arange(len(vector)), vector * len(rows)
+
+        parts = map_batches(self._lots.rows, each_lot, "place LONG, part DOUBLE")
+        # Decimals add up to the same total in any order, so reruns agree.
+        totals = parts.groupBy("place").agg(F.expr("double(sum(CAST(part AS DECIMAL(38, 12))))"))
+        found = np.array([total for _, total in sorted(totals.collect())]) / len(self)
+        shared.destroy()
+        return found
+
+
 def train_quality_model(
     trusted: DataFrame,
     unlabelled: DataFrame,
     max_examples: int = MAX_EXAMPLES,
     prior: float | None = None,
 ) -> QualityModel:
-    """Fit the model to the whole ``text`` of at most ``max_examples`` rows of each table.
+    """Fit the model to the whole ``text`` of all unlabelled rows and ``max_examples`` trusted ones.
 
     The share of good text among the unlabelled is estimated unless ``prior`` gives it. Copies
     count once and null texts not at all. If either table has fewer than two texts there is nothing
     to learn, and all texts with words score 0.5.
     """
-    good, mixed = (_sampled_features(docs, max_examples) for docs in (trusted, unlabelled))
+    good, mixed = _sampled_features(trusted, max_examples), Mixture(unlabelled)
     if min(len(good), len(mixed)) < 2:
         return QualityModel(0.5, np.zeros(_FEATURES), np.ones(_FEATURES), 0 * _initial_parameters())
-    center, scale = mixed.mean(0), mixed.std(0) + 0.01
-    good, mixed = (good - center) / scale, (mixed - center) / scale
-    prior = estimate_prior(good, mixed) if prior is None else prior
-    return QualityModel(prior, center, scale, _fit(good, mixed, non_negative_risk_slopes(prior)))
+    center, squares = np.split(mixed.mean(lambda rows: np.hstack([rows, rows**2]).mean(0)), 2)
+    scale = np.sqrt(np.maximum(squares - center**2, 0)) + 0.01
+    prior = estimate_prior(good, mixed, center, scale) if prior is None else prior
+    parameters = _fit(good, mixed, center, scale, non_negative_risk_slopes(prior), _RISK_RATES)
+    return QualityModel(prior, center, scale, parameters)
 
 
 def with_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     """Add the ``score``, from 0 to 1, of each whole ``text``, replacing any such column.
 
-    A null or wordless text scores 0. Rows are scored independently and without a shuffle.
+    A null or wordless text scores 0. Rows are scored independently and without a shuffle, and a
+    task needs about 30 times the size of its longest text.
     """
     return with_text_columns(docs, lambda texts: [model.score(texts)], "score DOUBLE")
 
@@ -108,7 +155,12 @@ def text_features(texts: pa.Array) -> np.ndarray:
     return np.column_stack([lengths, np.sqrt(np.column_stack(shares))])
 
 
-def estimate_prior(good: np.ndarray, mixed: np.ndarray) -> float:
+def estimate_prior(
+    good: np.ndarray,
+    mixed: Mixture | np.ndarray,
+    center: np.ndarray | float = 0.0,
+    scale: np.ndarray | float = 1.0,
+) -> float:
     """The share of the mixture that is distributed like the good examples.
 
     Half the examples train a ranking of good over mixed. The top of the ranking holds only good
@@ -119,11 +171,19 @@ def estimate_prior(good: np.ndarray, mixed: np.ndarray) -> float:
     def tell_apart(of_good: np.ndarray, of_mixed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         return -sigmoid(-of_good) / len(of_good), sigmoid(of_mixed) / len(of_mixed)
 
-    parameters = _fit(good[::2], mixed[::2], tell_apart)
-    cuts, others = (np.sort(_forward(parameters, rows[1::2])[0]) for rows in (good, mixed))
+    def ranked(rows: np.ndarray) -> np.ndarray:
+        return np.sort(_forward(parameters, (rows[1::2] - center) / scale)[0])
+
+    def shares_above(rows: np.ndarray) -> np.ndarray:
+        scores = ranked(rows)
+        return (len(scores) - np.searchsorted(scores, [-np.inf, *cuts])) / len(rows)
+
+    parameters = _fit(good, mixed, center, scale, tell_apart, _RANKING_RATES, every=2)
+    cuts = ranked(good)
+    held_out, *above = _mean(mixed, shares_above)
     good_above = 1 - np.searchsorted(cuts, cuts) / len(cuts)
-    mixed_above = 1 - np.searchsorted(others, cuts) / len(others)
-    slack = sum(np.sqrt(np.log(4 / _CONFIDENCE) / (2 * len(each))) for each in (cuts, others))
+    mixed_above, sizes = np.array(above) / held_out, np.array([len(cuts), held_out * len(mixed)])
+    slack = np.sqrt(np.log(4 / _CONFIDENCE) / (2 * sizes)).sum()
     best = np.argmin((mixed_above + slack) / good_above)
     return float(np.clip(mixed_above[best] / good_above[best], 0.01, 0.99))
 
@@ -141,11 +201,16 @@ def non_negative_risk_slopes(prior: float) -> _Slopes:
     return slopes
 
 
+def _mean(mixed: Mixture | np.ndarray, compute: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
+    return mixed.mean(compute) if isinstance(mixed, Mixture) else compute(mixed)
+
+
+def _with_features(texts: DataFrame) -> DataFrame:
+    return with_text_columns(texts, lambda t: [list(text_features(t))], "features ARRAY<DOUBLE>")
+
+
 def _sampled_features(docs: DataFrame, max_examples: int) -> np.ndarray:
-    texts = preselected(docs.select("text"), "text", max_examples).dropna()
-    described = with_text_columns(
-        texts, lambda each: [list(text_features(each))], "features ARRAY<DOUBLE>"
-    )
+    described = _with_features(preselected(docs.select("text"), "text", max_examples).dropna())
     sample = lowest_draws(described.drop("text"), max_examples).toArrow()
     return sample["features"].combine_chunks().flatten().to_numpy().reshape(-1, _FEATURES)
 
@@ -161,7 +226,29 @@ def _forward(parameters: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.n
     return np.einsum("ru,u->r", hidden, units[-1]) + parameters[-1], hidden
 
 
-def _fit(good: np.ndarray, mixed: np.ndarray, slopes: _Slopes) -> np.ndarray:
+def _fit(
+    good: np.ndarray,
+    mixed: Mixture | np.ndarray,
+    center: np.ndarray | float,
+    scale: np.ndarray | float,
+    slopes: _Slopes,
+    rates: tuple[float, ...],
+    every: int = 1,
+) -> np.ndarray:
+    """Descend on ``every`` so many rows. Each lot faces its own draw of the trusted examples."""
+
+    def descend(rows: np.ndarray) -> np.ndarray:
+        drawn = np.random.default_rng(zlib.crc32(rows.tobytes())).permutation(good[::every])
+        sides = ((side - center) / scale for side in (drawn[:TEXTS_PER_LOT], rows[::every]))
+        return minimize(_gradient(*sides, slopes), parameters, _STEPS_PER_PASS, rate)
+
+    parameters = _initial_parameters()
+    for rate in rates:
+        parameters = _mean(mixed, descend)
+    return parameters
+
+
+def _gradient(good: np.ndarray, mixed: np.ndarray, slopes: _Slopes) -> Callable:
     rows = np.concatenate([good, mixed])
     with_bias = np.column_stack([rows, np.ones(len(rows))])
 
@@ -173,4 +260,4 @@ def _fit(good: np.ndarray, mixed: np.ndarray, slopes: _Slopes) -> np.ndarray:
         of_loss = np.concatenate([inputs.ravel(), errors @ hidden, [errors.sum()]])
         return of_loss + _WEIGHT_DECAY / len(good) * parameters
 
-    return minimize(gradient, _initial_parameters(), _STEPS, _RATE)
+    return gradient

@@ -47,6 +47,25 @@ def test_the_prior_of_overlapping_classes_is_estimated(prior):
     assert quality.estimate_prior(trusted, mixed) == pytest.approx(prior, abs=0.06)
 
 
+def test_all_lots_count_and_rare_junk_is_learnt_whatever_the_sample(spark, monkeypatch):
+    monkeypatch.setattr(quality, "TEXTS_PER_LOT", 1_000)
+    rng = random.Random(4)
+
+    def numbers() -> str:
+        return " ".join(str(rng.getrandbits(14)) for _ in range(rng.randint(40, 150)))
+
+    web = [*(good(rng) for _ in range(3000)), *(junk(rng) for _ in range(900))]
+    web += [numbers() for _ in range(20)]
+    trusted = documents(spark, [(n, good(rng)) for n in range(300)])
+    model = quality.train_quality_model(trusted, documents(spark, list(enumerate(web * 2))), 200)
+    features = np.unique(quality.text_features(pa.array(web)), axis=0)
+    assert model.center == pytest.approx(features.mean(0))
+    assert model.scale == pytest.approx(features.std(0) + 0.01)
+    assert model.prior == pytest.approx(3000 / len(features), abs=0.06)
+    assert (model.score(pa.array([numbers() for _ in range(50)])) < 0.3).all()
+    assert (model.score(pa.array([good(rng) for _ in range(300)])) >= 0.3).mean() > 0.98
+
+
 def test_slopes_are_those_of_the_risk_and_turn_round_below_zero():
     def parts(logits: np.ndarray) -> tuple[float, float]:
         as_good, as_bad = np.logaddexp(0, -logits), np.logaddexp(0, logits)
