@@ -7,8 +7,7 @@ from __future__ import annotations
 
 from bisect import bisect_right
 from collections.abc import Iterator, Sequence
-from heapq import heappop, heappush
-from itertools import pairwise
+from itertools import groupby, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -16,9 +15,9 @@ import numpy as np
 from tallyweave.llm.edit_distance import edit_distance
 
 GAP_COST = 0.1
-MAX_GAP_EDITS = 10
 
-_RESYNC_WORDS = 2
+# An extension ends once it has fallen this many edits behind its best.
+_GIVE_UP = 10
 _SKIPS = sorted(((a, b) for a in range(4) for b in range(4) if a or b), key=lambda s: (max(s), s))
 
 Fragment = tuple[int, int, int]
@@ -96,107 +95,86 @@ def chains(fragments: Sequence[Fragment], max_gap: int) -> Iterator[list[Fragmen
 
 
 def align(
-    chain: Sequence[Fragment], words: list[int], source: list[int], min_identity: float
+    chain: Sequence[Fragment],
+    words: list[int],
+    source: list[int],
+    min_words: int,
+    min_identity: float,
 ) -> Iterator[Passage]:
-    """The passages along a chain that are at least ``min_identity`` alike.
+    """The passages along a chain that have ``min_words`` and are ``min_identity`` alike.
 
-    The gaps between fragments are aligned by edit distance. A chain is split at every gap of more
-    than ``MAX_GAP_EDITS`` and then at its worst gaps until the parts are alike enough, and each
-    part is extended at both ends for as long as that pays.
+    The gaps between fragments are aligned by edit distance. A gap with more edits than a shortest
+    passage may have is original text, and is bridged only between parts too short to stand alone.
     """
-    chain = [(a, b, n) for a, b, n in chain if words[a : a + n] == source[b : b + n]]
     gaps = [
         edit_distance(words[a + n : next_a], source[b + n : next_b])
         for (a, b, n), (next_a, next_b, _) in pairwise(chain)
     ]
-    cuts = [0, *(at + 1 for at, edits in enumerate(gaps) if edits > MAX_GAP_EDITS), len(chain)]
-    parts = list(pairwise(cuts)) if chain else []
-    while parts:
-        low, high = parts.pop()
-        (a, b, _), (last_a, last_b, n), inner = chain[low], chain[high - 1], gaps[low : high - 1]
-        core = Passage(a, last_a + n, b, last_b + n, sum(inner))
-        if core.identity < min_identity:
-            worst = low + inner.index(max(inner)) + 1
-            parts += [(low, worst), (worst, high)]
-            continue
-        before = _extension(words[:a][::-1], source[:b][::-1], min_identity)
-        after = _extension(words[core.end :], source[core.source_end :], min_identity)
-        edits = core.edits + before[2] + after[2]
-        yield Passage(
-            a - before[0], core.end + after[0], b - before[1], core.source_end + after[1], edits
-        )
 
+    def passages(low: int, high: int) -> list[Passage]:
+        found = _alike_parts(chain[low:high], gaps[low : high - 1], words, source, min_identity)
+        return [each for each in found if each.end - each.start >= min_words]
+
+    wide = (at + 1 for at, edits in enumerate(gaps) if 1 - edits / min_words < min_identity)
+    parts = [(*bounds, passages(*bounds)) for bounds in pairwise([0, *wide, len(chain)])]
+    for stands_alone, run in groupby(parts, lambda part: bool(part[2])):
+        lows, highs, found = zip(*run)
+        if stands_alone:
+            yield from (each for of_part in found for each in of_part)
+        elif len(found) > 1:
+            yield from passages(lows[0], highs[-1])
 
-def passage_through(
-    at: int,
-    source_at: int,
+
+def _alike_parts(
+    chain: Sequence[Fragment],
+    gaps: list[int],
     words: list[int],
     source: list[int],
-    min_words: int,
     min_identity: float,
-) -> Passage | None:
-    """Of the passages that pair these two equal words, the one with the most edits to spare."""
-    before = _ends(words[:at][::-1], source[:source_at][::-1], min_words, min_identity)
-    after = _ends(words[at:], source[source_at:], min_words, min_identity)
-    size, source_size, edits = before[:, :, None] + after[:, None, :]
-    longer = np.maximum(size, source_size)
-    valid = (size >= min_words) & (1 - edits / longer >= min_identity)
-    if not valid.any():
-        return None
-    spare = np.where(valid, (1 - min_identity) * longer - edits, -np.inf)
-    first, last = np.unravel_index(spare.argmax(), spare.shape)
-    (a, b, left), (end_a, end_b, right) = before[:, first].tolist(), after[:, last].tolist()
-    return Passage(at - a, at + end_a, source_at - b, source_at + end_b, left + right)
-
-
-def _ends(words: list[int], source: list[int], min_words: int, min_identity: float) -> np.ndarray:
-    """Both lengths and the edits of the alignments from the starts to the end of a shared run.
-
-    The search ends with one that is a passage by itself. It drops those so far behind that only a
-    part which is a passage by itself could make up for it.
-    """
-    allowance, queue = 1 - min_identity, [(0, 0, 0)]
-    ends: dict[tuple[int, int], int] = {}
-    while queue:
-        edits, a, b = heappop(queue)
-        while a < len(words) and b < len(source) and words[a] == source[b]:
-            a, b = a + 1, b + 1
-        if (a, b) in ends or edits > allowance * (max(a, b) + 2 * min_words):
+) -> Iterator[Passage]:
+    """Split a chain at its worst gaps until the parts are alike enough, and extend their ends."""
+    parts = [(0, len(chain))]
+    while parts:
+        low, high = parts.pop()
+        (a, b, _), (last_a, last_b, n), inner = chain[low], chain[high - 1], gaps[low : high - 1]
+        core = Passage(a, last_a + n, b, last_b + n, sum(inner))
+        if core.identity < min_identity:
+            worst = max(range(len(inner)), key=lambda at: (inner[at], -abs(2 * at - len(inner))))
+            parts += [(low, low + worst + 1), (low + worst + 1, high)]
             continue
-        ends[a, b] = edits
-        if a >= min_words and 1 - edits / max(a, b) >= min_identity:
-            break
-        ahead: dict[int, list[int]] = {}
-        for source_skip, word in enumerate(source[b : b + MAX_GAP_EDITS + 1]):
-            ahead.setdefault(word, []).append(source_skip)
-        for skip, word in enumerate(words[a : a + MAX_GAP_EDITS + 1]):
-            for source_skip in ahead.get(word, ()):
-                heappush(queue, (edits + max(skip, source_skip), a + skip, b + source_skip))
-    return np.array([(*end, edits) for end, edits in ends.items()]).T
+        a, b, before = _extension(words, source, a - 1, b - 1, -1, min_identity)
+        end, source_end, after = _extension(words, source, last_a + n, last_b + n, 1, min_identity)
+        yield Passage(a + 1, end, b + 1, source_end, core.edits + before + after)
 
 
 def _gap(earlier: Fragment, later: Fragment) -> int:
     return max(later[0] - earlier[0], later[1] - earlier[1]) - earlier[2]
 
 
-def _extension(words: list[int], source: list[int], min_identity: float) -> tuple[int, int, int]:
-    """How far two sequences go on alike from their starts: both lengths and the edits.
+def _extension(
+    words: list[int], source: list[int], a: int, b: int, step: int, min_identity: float
+) -> tuple[int, int, int]:
+    """Where two sequences cease to be alike from ``a`` and ``b`` on, and the edits up to there.
 
     A mismatch is bridged by the smallest skip after which the sequences agree again. The end is
     the point at which the matches have outweighed the edits most.
     """
-    a = b = edits = 0
-    best, best_score = (0, 0, 0), 0.0
+
+    def equal(at: int, source_at: int) -> bool:
+        inside = 0 <= at < len(words) and 0 <= source_at < len(source)
+        return inside and words[at] == source[source_at]
+
+    origin, edits, best, best_score = (a, b), 0, (a, b, 0), 0.0
     while True:
-        while a < len(words) and b < len(source) and words[a] == source[b]:
-            a, b = a + 1, b + 1
-        if (score := (1 - min_identity) * min(a, b) - edits) > best_score:
+        while equal(a, b):
+            a, b = a + step, b + step
+        score = (1 - min_identity) * min(abs(a - origin[0]), abs(b - origin[1])) - edits
+        if score > best_score:
             best, best_score = (a, b, edits), score
-        for skip, source_skip in _SKIPS:
-            ahead = words[a + skip : a + skip + _RESYNC_WORDS]
-            at = b + source_skip
-            if len(ahead) == _RESYNC_WORDS and ahead == source[at : at + _RESYNC_WORDS]:
-                a, b, edits = a + skip, at, edits + max(skip, source_skip)
+        for skip, source_skip in _SKIPS if score > best_score - _GIVE_UP else ():
+            at, source_at = a + step * skip, b + step * source_skip
+            if equal(at, source_at) and equal(at + step, source_at + step):
+                a, b, edits = at, source_at, edits + max(skip, source_skip)
                 break
         else:
             return best

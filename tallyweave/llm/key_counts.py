@@ -26,7 +26,6 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -51,6 +50,8 @@ _CELLS = "block BIGINT, bucket BIGINT, keys BINARY, counts BINARY"
 
 # From a block's ids and words to its distinct keys in ascending order, each with a number.
 _Entries = Callable[[pa.Array, Words], tuple[np.ndarray, np.ndarray]]
+# How the stored bytes of some texts become words.
+_Reader = Callable[[list[bytes]], Words]
 
 
 class _Aggregate(NamedTuple):
@@ -72,22 +73,27 @@ class _Aggregate(NamedTuple):
 
 
 def store_blocks(docs: DataFrame, normalize: Callable[[pa.Array], list[bytes]]) -> Scratch:
-    """Write ids and normalized texts as numbered blocks; measure ``words`` and ``last_id``."""
+    """Write ids and normalized texts as numbered blocks, and measure their ``words``."""
+    return store_sequences(ids_and_texts(docs), normalize, Words)
+
+
+def store_sequences(
+    rows: DataFrame, to_bytes: Callable[[pa.Array], list[bytes]], reader: _Reader
+) -> Scratch:
+    """Like :func:`store_blocks`, for an id and anything that ``reader`` turns into words."""
 
     def pack(batch: pa.RecordBatch) -> Iterator[Columns]:
-        for part in slices(batch["text"], BLOCK_BYTES):
-            texts = normalize(batch["text"][part])
-            block = pa.record_batch({"doc_id": batch["doc_id"][part], "text": pa.array(texts)})
+        for part in slices(batch[1], BLOCK_BYTES):
+            texts = to_bytes(batch[1][part])
+            block = pa.record_batch({"doc_id": batch[0][part], "text": pa.array(texts)})
             sink, options = pa.BufferOutputStream(), pa.ipc.IpcWriteOptions(compression="zstd")
             with pa.ipc.new_stream(sink, block.schema, options=options) as stream:
                 stream.write_batch(block)
-            last_id = pc.max(block["doc_id"]).as_py()
-            yield [sink.getvalue().to_pybytes()], [len(Words(texts))], [last_id]
+            yield [sink.getvalue().to_pybytes()], [len(reader(texts))]
 
-    fields = "documents BINARY, words BIGINT, last_id BIGINT"
-    blocks = map_batches(ids_and_texts(docs), pack, fields)
+    blocks = map_batches(rows, pack, "documents BINARY, words BIGINT")
     numbered = blocks.withColumn("block", F.monotonically_increasing_id())
-    return materialize(numbered, words=F.zeroifnull(F.sum("words")), last_id=F.max("last_id"))
+    return materialize(numbered, words=F.zeroifnull(F.sum("words")))
 
 
 def count_keys(
@@ -111,26 +117,21 @@ def count_keys(
     if corpus:
         sides.append((corpus.rows.withColumn("block", -1 - F.col("block")), entries(1)))
     words = blocks.found["words"] + (corpus.found["words"] if corpus else 0)
-    return _exchange(sides, words, _Aggregate(np.add, own))
+    return _exchange(sides, words, _Aggregate(np.add, own), Words)
 
 
-def first_holders(
-    blocks: Scratch, keys_of: Callable[[Words], tuple[np.ndarray, np.ndarray]]
-) -> Scratch:
-    """For every key that occurs more than once, the least id that has it, counted back.
+def greatest_per_key(blocks: Scratch, entries_of: _Entries, reader: _Reader) -> Scratch:
+    """For every key that occurs more than once the greatest number given with it, and else 0.
 
-    The count is 1 for the blocks' ``last_id``, and 0 for a key that occurs once. ``keys_of`` gives
-    the keys and the text of each. No id may be null.
+    ``entries_of`` gives about one key per word in any order, each with a positive number.
     """
-    beyond_last = np.int64(blocks.found["last_id"] or 0).astype(np.uint64) + np.uint64([1])
-    most_senior = _Aggregate(np.maximum)
+    greatest = _Aggregate(np.maximum)
 
     def entries(ids: pa.Array, words: Words) -> tuple[np.ndarray, np.ndarray]:
-        keys, texts = keys_of(words)
-        seniority = beyond_last - ids.to_numpy().astype(np.uint64)
-        return most_senior.by_key(keys >> 1 << 1, seniority[texts])
+        keys, numbers = entries_of(ids, words)
+        return greatest.by_key(keys >> 1 << 1, numbers)
 
-    return _exchange([(blocks.rows, entries)], blocks.found["words"], most_senior)
+    return _exchange([(blocks.rows, entries)], blocks.found["words"], greatest, reader)
 
 
 class Counts:
@@ -151,6 +152,7 @@ def map_counted_blocks(
     counted: Sequence[Scratch],
     compute: Callable[[pa.Array, Words, list[Counts]], Columns],
     fields: str,
+    reader: _Reader = Words,
 ) -> DataFrame:
     """The rows that ``compute`` makes of each block's ids, words and counts of each kind."""
     joined = blocks.rows.select("block", "documents")
@@ -161,30 +163,33 @@ def map_counted_blocks(
 
     def each_block(batch: pa.RecordBatch) -> Iterator[Columns]:
         for documents, *cells in zip(*batch.columns):
-            yield compute(*_opened(documents), [Counts(kind.as_py() or []) for kind in cells])
+            counts = [Counts(kind.as_py() or []) for kind in cells]
+            yield compute(*_opened(documents, reader), counts)
 
     return map_batches(joined.drop("block"), each_block, fields)
 
 
-def _opened(documents: pa.BinaryScalar) -> tuple[pa.Array, Words]:
+def _opened(documents: pa.BinaryScalar, reader: _Reader) -> tuple[pa.Array, Words]:
     block = pa.ipc.open_stream(documents.as_py()).read_next_batch()
-    return block["doc_id"], Words(block["text"].to_pylist())
+    return block["doc_id"], reader(block["text"].to_pylist())
 
 
-def _exchange(sides: list[tuple[DataFrame, _Entries]], keys: int, total: _Aggregate) -> Scratch:
+def _exchange(
+    sides: list[tuple[DataFrame, _Entries]], keys: int, total: _Aggregate, reader: _Reader
+) -> Scratch:
     """Aggregate about that many ``keys``, and answer the blocks whose number is not negative."""
     cores = sides[0][0].sparkSession.sparkContext.defaultParallelism
     needed = max(math.ceil(keys / KEYS_PER_BUCKET), min(4 * cores, FAN_OUT))
     buckets = min(needed, FAN_OUT)
-    cells = reduce(DataFrame.union, (_cells(*side, buckets) for side in sides))
+    cells = reduce(DataFrame.union, (_cells(*side, buckets, reader) for side in sides))
     answers = _answered(cells, buckets, needed, total, by_position=True)
     return materialize(answers.where("block >= 0").drop("keys"))
 
 
-def _cells(blocks: DataFrame, entries: _Entries, buckets: int) -> DataFrame:
+def _cells(blocks: DataFrame, entries: _Entries, buckets: int, reader: _Reader) -> DataFrame:
     def explode(batch: pa.RecordBatch) -> Iterator[Columns]:
         for block, documents in zip(batch["block"].to_pylist(), batch["documents"]):
-            yield _cut(block, *entries(*_opened(documents)), buckets)
+            yield _cut(block, *entries(*_opened(documents, reader)), buckets)
 
     return map_batches(blocks, explode, _CELLS)
 

@@ -1,15 +1,14 @@
 """The stretches of a corpus in which a passage could repeat or be repeated.
 
-An alignment with ``e`` edits is ``e + 1`` runs of shared words, and each run occurs at least twice
-in the corpus. Where such runs are too short to add up to a passage, no comparison can find one.
-That rules out most text, stock phrases amid original text included, before any pair is formed.
+However its edits are spread, a passage leaves several short runs of words intact, and each of them
+occurs at least twice in the corpus. Text that is far from any such cluster needs no comparison.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Sequence
-from functools import partial
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -24,16 +23,51 @@ from tallyweave.llm.words import Words, ascii_lower, ngram_hashes, offsets, run_
 
 SYMBOL_BYTES = 4
 
-# Longer runs are taken to be shared if all their parts of this length are.
-_LONGEST_COUNTED = 4
-_ROUNDING = 1e-9
+
+@dataclass(frozen=True)
+class PassageSettings:
+    """What counts as a repeated passage, and how densely to look for one. Lengths are in words.
+
+    Any ``dense_words + window - 1`` words that two documents share hold a common minimizer.
+    """
+
+    min_words: int = 50
+    min_identity: float = 0.8
+    window: int = 12
+    max_gap: int = 50
+
+    def __post_init__(self) -> None:
+        if min(self.min_words, self.window) < 1 or not 0 < self.min_identity < 1:
+            raise ValueError("lengths must be positive, and min_identity between 0 and 1")
+
+    @property
+    def edits(self) -> int:
+        """The edits that a shortest passage may have."""
+        return math.floor(round((1 - self.min_identity) * self.min_words, 9))
+
+    @property
+    def dense_words(self) -> int:
+        """The length of an unedited run that every passage has, however its edits are spread."""
+        runs = (1 - self.min_identity) * self.min_words + 1
+        return math.ceil(round(self.min_identity * self.min_words / runs, 9))
+
+    @property
+    def intact_grams(self) -> int:
+        """How many runs of ``dense_words``, overlapping or not, every passage has at least."""
+        return max(self.min_words + 1 - (self.edits + 1) * self.dense_words, 1)
+
+    @property
+    def margin(self) -> int:
+        """How far beyond its outermost shared runs a passage is looked for."""
+        return self.min_words + self.edits
 
 
 class Symbols(Words):
-    """Several sequences of words of which only a 32-bit hash each is left."""
+    """Sequences of words, each cut down to a 31-bit hash and whether it begins a ``shared`` run."""
 
     def __init__(self, packed: Sequence[bytes]) -> None:
-        self.values = np.frombuffer(b"".join(packed), np.uint32)
+        flagged = np.frombuffer(b"".join(packed), np.uint32)
+        self.values, self.shared = (flagged >> 1).view(np.int32), flagged & 1 > 0
         self.bounds = offsets([len(each) // SYMBOL_BYTES for each in packed])
         self.counts = np.diff(self.bounds)
 
@@ -45,60 +79,44 @@ class Symbols(Words):
         return scramble(self.values.astype(np.uint64))
 
 
-def find_stretches(texts: DataFrame, min_words: int, min_identity: float) -> Scratch:
+def find_stretches(texts: DataFrame, settings: PassageSettings) -> Scratch:
     """Each numbered ``stretch``: its ``doc_id``, that text's ``digest``, ``start``, ``symbols``."""
-    blocks, lengths = store_blocks(texts, ascii_lower), range(2, _LONGEST_COUNTED + 1)
-
-    def grams(words: Words, n: int) -> np.ndarray:
-        return ngram_hashes(words.hashes(), n)[words.begin_ngram(n)]
+    blocks, k = store_blocks(texts, ascii_lower), settings.dense_words
 
     def cut_out(ids: pa.Array, words: Words, answers: list[Counts]) -> Columns:
-        hashes, owners = words.hashes(), words.owners()
-        shared = [words.begin_ngram(n) for n in (1, *lengths)]
-        for n, whole, counts in zip(lengths, shared[1:], answers):
-            whole[whole] = counts.of(ngram_hashes(hashes, n)[whole]) > 0
-        possible = may_align(words, shared, min_words, min_identity)
-        bounds, symbols = run_bounds(np.where(possible, owners, -1)), hashes.astype(np.uint32)
-        kept = possible[bounds[:-1]]
-        lows, highs = bounds[:-1][kept], bounds[1:][kept]
-        rows = owners[lows]
-        digests = {row: digest(symbols[slice(*words.bounds[row : row + 2])]) for row in set(rows)}
+        hashes, shared = words.hashes(), words.begin_ngram(k)
+        shared[shared] = answers[0].of(ngram_hashes(hashes, k)[shared]) > 0
+        rows, lows, highs = stretch_bounds(words, shared, settings)
+        symbols = hashes.astype(np.uint32) << 1 | shared
+        digests = {row: digest(hashes[slice(*words.bounds[row : row + 2])]) for row in set(rows)}
         packed = [symbols[low:high].tobytes() for low, high in zip(lows, highs)]
         return ids.take(rows), [digests[row] for row in rows], lows - words.bounds[rows], packed
 
-    counted = [count_keys(blocks, partial(grams, n=n)) for n in lengths]
+    counted = count_keys(blocks, lambda each: ngram_hashes(each.hashes(), k)[each.begin_ngram(k)])
     fields = "doc_id BIGINT, digest BIGINT, start INT, symbols BINARY"
-    found = map_counted_blocks(blocks, counted, cut_out, fields)
+    found = map_counted_blocks(blocks, [counted], cut_out, fields)
     stretches = materialize(found.withColumn("stretch", F.monotonically_increasing_id()))
-    for table in (blocks, *counted):
-        table.discard()
+    blocks.discard()
+    counted.discard()
     return stretches
 
 
-def digest(symbols: np.ndarray) -> int:
-    """Tells apart the texts of rows that share an id."""
-    return xxhash.xxh3_64_intdigest(symbols.tobytes()) >> 1
+def stretch_bounds(
+    words: Words, shared: np.ndarray, settings: PassageSettings
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The text, first word and end of each stretch around enough ``shared`` runs."""
+    at, margin = np.flatnonzero(shared), settings.margin
+    nearby = np.searchsorted(at, at + margin) - np.searchsorted(at, at - margin)
+    at = at[nearby >= settings.intact_grams]
+    rows = np.searchsorted(words.bounds, at, side="right") - 1
+    lows = np.maximum(at - margin, words.bounds[rows])
+    highs = np.minimum(at + settings.dense_words + margin, words.bounds[rows + 1])
+    bounds = run_bounds(np.cumsum(lows >= np.roll(highs, 1)))
+    rows, lows, highs = rows[bounds[:-1]], lows[bounds[:-1]], highs[bounds[1:] - 1]
+    long_enough = highs - lows >= settings.min_words - settings.edits
+    return rows[long_enough], lows[long_enough], highs[long_enough]
 
 
-def may_align(
-    words: Words, shared: Sequence[np.ndarray], min_words: int, min_identity: float
-) -> np.ndarray:
-    """Whether each word could be in a passage, if ``shared[n - 1]`` marks the n-grams of others.
-
-    It tries up to twice the edits of a shortest passage. An alignment with more can be halved, and
-    then one half is alike enough.
-    """
-    at, longest = np.arange(len(words)), len(shared)
-    next_unshared = np.minimum.accumulate(np.where(shared[-1], len(words), at)[::-1])[::-1]
-    runs = np.where(shared[-1], next_unshared - at + longest - 1, np.sum(shared, 0))
-    text_ends = np.repeat(words.bounds[1:], words.counts)
-    # An edit may or may not use up a word. Past the end of its text a run has no successor.
-    kept, skipped = (np.where(to < text_ends, to, len(words)) for to in (at + runs, at + runs + 1))
-    matched, reach = np.append(runs, 0).astype(np.int32), np.zeros(len(words), np.int32)
-    usual = math.ceil((1 - min_identity) * min_words - _ROUNDING)
-    for edits in range(1, 2 * usual + 2):
-        matched[:-1] = runs + np.maximum(matched[kept], matched[skipped])
-        if edits >= usual - 1:
-            needed = min_identity * max(min_words, edits / (1 - min_identity)) - _ROUNDING
-            reach = np.where(matched[:-1] >= needed, matched[:-1] + edits, reach)
-    return np.maximum.accumulate(np.minimum(at + reach, text_ends)) > at
+def digest(hashes: np.ndarray) -> int:
+    """Tells apart the texts of rows that share an id."""
+    return xxhash.xxh3_64_intdigest(hashes.tobytes()) >> 1
