@@ -115,7 +115,8 @@ class AnchorTree:
                 inside = low[eligible & (low >= window.low) & (high <= window.high)]
                 overlapping |= (high >= max(window.low, _kth(inside, k))) & (low <= window.high)
             chosen = np.flatnonzero(overlapping & eligible)
-            scores = np.einsum("ij,j->i", candidates.matrix.take(chosen, 0), self.anchors.matrix[at])
+            vectors = candidates.matrix.take(chosen, axis=0)
+            scores = np.einsum("ij,j->i", vectors, self.anchors.matrix[at])
             low[chosen] = high[chosen] = scores
             pending += [(child, low, high) for child in self.children[at]]
             yield at, chosen, scores

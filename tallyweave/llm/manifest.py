@@ -185,9 +185,8 @@ def _layers(nodes: DataFrame, widest: int, shape: Shape) -> list[DataFrame]:
     layers, size = [], shape.block_size
     while not layers or widest > size ** len(layers):
         layers.append(materialize(_blocks(nodes, len(layers) * shape.block_levels, shape)).rows)
-        nodes = layers[-1].selectExpr(
-            "tree", f"(width + {size - 1}) div {size} AS width", "block AS position", "top AS digest"
-        )
+        width = f"(width + {size - 1}) div {size} AS width"
+        nodes = layers[-1].selectExpr("tree", width, "block AS position", "top AS digest")
     return layers
 
 
@@ -220,7 +219,7 @@ def _descended(layers: list[DataFrame], known: DataFrame, shape: Shape) -> DataF
 
 
 def _members(blocks: DataFrame, shape: Shape) -> DataFrame:
-    """A row per bottom node: its ``digest``, ``place`` in the block and ``position`` in the tree."""
+    """Each bottom node's ``digest``, ``place`` in the block and ``position`` in the tree."""
     members = blocks.selectExpr("*", "posexplode(digests) AS (place, digest)")
     return members.withColumn("position", F.expr(f"block * {shape.block_size} + place"))
 
@@ -233,7 +232,8 @@ def _with_paths(members: DataFrame, shape: Shape) -> DataFrame:
         run = f"get(runs, {up})[int(place div {below})]"
         before = f"int(place div {n**up} % {n} * {_DIGEST_CHARS})"
         return f"""struct(tree, level + {up + 1} AS level, position div {below} AS index,
-            left({run}, {before}) AS left, substring({run}, {before} + {_DIGEST_CHARS + 1}) AS right)"""
+            left({run}, {before}) AS left,
+            substring({run}, {before} + {_DIGEST_CHARS + 1}) AS right)"""
 
     inside = f"slice(array({', '.join(map(step, range(shape.block_levels)))}), 1, size(runs))"
     return members.withColumn("path", F.expr(f"concat({inside}, above)"))

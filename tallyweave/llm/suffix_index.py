@@ -79,12 +79,12 @@ class SuffixIndex:
         self._ties: list[Scratch] = []
 
     def add(self, docs: DataFrame) -> None:
-        """Index a batch with ``doc_id`` and ``text``, and note where it matches itself or others."""
+        """Index a batch with ``doc_id`` and ``text``, and note what it matches, itself too."""
         self._merge_levels()
         data = F.coalesce(F.col("text").cast("string").cast("binary"), F.lit(b""))
         row = F.monotonically_increasing_id() + self._next_row
-        numbered = docs.select(F.col("doc_id").cast("long"), data, row).toDF("doc_id", "data", "row")
-        texts = materialize(numbered, beyond=F.max("row") + 1)
+        numbered = docs.select(F.col("doc_id").cast("long"), data, row)
+        texts = materialize(numbered.toDF("doc_id", "data", "row"), beyond=F.max("row") + 1)
         suffixes = materialize(_sampled_suffixes(texts.rows, self._min_bytes))
 
         only = F.struct(*(F.max(name).alias(name) for name in _PLACE))
@@ -230,9 +230,8 @@ def _fully_sorted(pieces: DataFrame, lots: int, min_bytes: int) -> DataFrame:
 
 def _bands(pieces: DataFrame, width: int, min_bytes: int) -> DataFrame:
     """The pieces cut by the offset of the anchor in their windows, ``width`` offsets to a band."""
-    bands = pieces.selectExpr(
-        "*", f"explode(sequence(int((lead - windows + 1) div {width} * {width}), lead, {width})) low"
-    ).selectExpr(
+    lows = f"sequence(int((lead - windows + 1) div {width} * {width}), lead, {width})"
+    bands = pieces.selectExpr("*", f"explode({lows}) AS low").selectExpr(
         "*",
         f"least(lead, low + {width - 1}) AS high",
         "high - greatest(low, lead - windows + 1) + 1 AS reach",

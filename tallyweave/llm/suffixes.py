@@ -24,8 +24,8 @@ _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 class Pieces(NamedTuple):
     """Pieces, each with the ``prefix`` of the suffix at its anchor and a ``digest`` of its bytes.
 
-    A piece has ``windows`` windows from byte ``start`` of text ``owner``, and its anchor is ``lead``
-    bytes in. If equal pieces follow it directly, ``reach`` counts their windows too.
+    A piece has ``windows`` windows from byte ``start`` of text ``owner``, and its anchor is
+    ``lead`` bytes in. If equal pieces follow it directly, ``reach`` counts their windows too.
     """
 
     prefix: list[bytes]

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import random
 from collections import Counter
+from operator import mul
 
 import numpy as np
 import pytest
@@ -32,7 +33,7 @@ def brute_force(rows: list[tuple], every: int) -> Counter:
     }
     found = Counter()
     for anchor, (label, vector) in usable.items():
-        scores = {n: sum(a * b for a, b in zip(vector, usable[n][1])) for n in usable if n != anchor}
+        scores = {n: sum(map(mul, vector, usable[n][1])) for n in usable if n != anchor}
         ranked = sorted(scores, key=lambda n: (-scores[n], n)) if anchor % every == 0 else []
         for positive in [n for n in ranked if usable[n][0] == label][:5]:
             others, score = (n for n in ranked if usable[n][0] != label), scores[positive]

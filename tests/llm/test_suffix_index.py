@@ -40,7 +40,7 @@ def brute_force(rows: list[tuple], size: int = 200) -> Counter:
 
 
 def results(df) -> Counter:
-    return Counter((*row[:3], tuple(map(tuple, row.spans)), bytes(row.kept)) for row in df.collect())
+    return Counter((*r[:3], tuple(map(tuple, r.spans)), bytes(r.kept)) for r in df.collect())
 
 
 @settings(deadline=None)
