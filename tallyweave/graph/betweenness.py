@@ -79,7 +79,7 @@ class _Search:
 
     def __init__(self, graph: Graph) -> None:
         spark, edges = graph.edges.sparkSession, graph.edges.count()
-        ends = graph.edges.select([_joint_id(graph, end).alias(end) for end in ("source", "target")])
+        ends = graph.edges.select([_joint_id(graph, e).alias(e) for e in ("source", "target")])
         self.blocks = split_into_blocks(sized_for_rounds(ends, edges))
         per_core = 2 * edges // spark.sparkContext.defaultParallelism
         worthwhile = math.isqrt(2 * edges * ARCS_BETWEEN_PARTS)
@@ -116,7 +116,8 @@ class _Search:
         ``shard`` and a ``sweep``. Replicate 0 is of the sources that were certain to be drawn.
         """
         vertices = self.blocks.vertices
-        sizes = vertices.groupBy("block").agg(F.expr("count(*) AS size"), F.expr("sum(degree) arcs"))
+        totals = F.expr("count(*) AS size"), F.expr("sum(degree) AS arcs")
+        sizes = vertices.groupBy("block").agg(*totals)
         searched = lookup(vertices, sizes.where("arcs < size * (size - 1D)"), ["block"], "inner")
         placed = searched.withColumn("sources", F.lit(float(sources))).selectExpr(
             *("block", "id", "mass", "degree", "size"),

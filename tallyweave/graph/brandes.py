@@ -24,8 +24,8 @@ REPLICATE_SLOTS = 17
 SENT, SEEN, LEVEL, WEIGHTS, TOTALS = range(5)
 
 _NO_INTEGERS, _NO_VALUES = np.empty(0, np.int64), np.empty(0)
-_INTEGERS = pa.list_(pa.int64())
-_TYPES = pa.int32(), pa.int64(), pa.int32(), pa.int32(), _INTEGERS, _INTEGERS, pa.list_(pa.float64())
+_INTEGERS, _VALUES = pa.list_(pa.int64()), pa.list_(pa.float64())
+_TYPES = pa.int32(), pa.int64(), pa.int32(), pa.int32(), _INTEGERS, _INTEGERS, _VALUES
 
 
 class Note(NamedTuple):
@@ -111,7 +111,8 @@ def retreat(part: Part, notes: list[Note]) -> Iterator[Note]:
     for shard, received in _by_shard(notes, SENT, LEVEL):
         if level := next((note for note in received if note.kind == LEVEL), None):
             cells = _cells(level.masks)
-            owed, (own, sources) = part.receive(received)[cells], np.divmod(cells, SOURCES_PER_SHARD)
+            own, sources = np.divmod(cells, SOURCES_PER_SHARD)
+            owed = part.receive(received)[cells]
             gained = np.bincount(own, owed * level.values, len(part.vertices)) * part.share
             totals[shard % REPLICATE_SLOTS] = totals.get(shard % REPLICATE_SLOTS, 0) + gained
             if level.origin > 1:
@@ -149,7 +150,8 @@ def on_tables(step: Callable[..., Iterator[Note]], **arguments: int) -> Callable
         lists = ([cell.values.to_numpy() for cell in rows[name]] for name in Note._fields[4:])
         notes = list(step(Part(arcs), list(map(Note, *numbers, *lists)), **arguments))
         columns = [pa.array([note[at] for note in notes], kind) for at, kind in enumerate(_TYPES)]
-        return pa.table([pa.repeat(arcs["block"][0], len(notes)), *columns], ["block", *Note._fields])
+        block = pa.repeat(arcs["block"][0], len(notes))
+        return pa.table([block, *columns], ["block", *Note._fields])
 
     return run
 

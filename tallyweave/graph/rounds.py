@@ -41,4 +41,5 @@ def end_round(df: DataFrame) -> DataFrame:
     estimate = kept._jdf.queryExecution().analyzed().stats().sizeInBytes()
     if len(str(estimate)) <= _MAX_ESTIMATE_DIGITS:
         return kept
-    return DataFrame(spark._jsparkSession.createDataFrame(kept._jdf.rdd(), kept._jdf.schema()), spark)
+    unmeasured = spark._jsparkSession.createDataFrame(kept._jdf.rdd(), kept._jdf.schema())
+    return DataFrame(unmeasured, spark)

@@ -191,7 +191,8 @@ def _profiles(long: DataFrame) -> DataFrame:
 
     Groups are numbered from the smallest up.
     """
-    numbers = number_rows(long["size", "group"].distinct(), ["size", "group"], "number").drop("size")
+    groups = long["size", "group"].distinct()
+    numbers = number_rows(groups, groups.columns, "number").drop("size")
     listed = F.sort_array(F.collect_list(F.struct("number", "weight")))
     return (
         lookup(long.where("member = profile"), numbers, ["group"])
@@ -268,7 +269,7 @@ def _promising_meetings(asking: DataFrame, offered: DataFrame, tile_size: int) -
 
 
 def _sorted_tiles(entries: DataFrame, order: str, tile_size: int, *aggregates: Column) -> DataFrame:
-    """Aggregates over each numbered ``tile`` of a ``group``, which holds like values of ``order``."""
+    """Aggregates over each numbered ``tile`` of a ``group``, cut along ``order``."""
     numbered = number_rows(entries, ["group", order, "profile"])
     tiles = numbered.groupBy("group", F.expr(f"position div {tile_size} AS lot"))
     return stage(tiles.agg(F.min("position").alias("tile"), *aggregates).drop("lot"))

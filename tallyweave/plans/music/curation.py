@@ -44,7 +44,8 @@ def playlist_network_contribution(spark: SparkSession, data_dir: str) -> DataFra
     )
     artists = listings.selectExpr("playlist_id", "explode(members) AS id").distinct()
     edges = cooccurrence_edges(listings, "members", _PLAYLIST)
-    supplies = [*_supplied(artists, ["id"], "artists"), *_supplied(edges, ["source", "target"], "edges")]
+    supplies = _supplied(artists, ["id"], "artists")
+    supplies += _supplied(edges, ["source", "target"], "edges")
     counts = align_columns([track_counts, *supplies], _PLAYLIST).fillna(0)
     return counts.select(*track_counts.columns, "artists", "edges", "sole_artists", "sole_edges")
 
@@ -80,7 +81,7 @@ def track_stays(pages: DataFrame) -> DataFrame:
 def playlist_track_history(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Write when each track entered each playlist, how long and high it stayed, and when it left."""
+    """Write when each track entered a playlist, how long and high it stayed and when it left."""
     output_dir = output_dir or new_folder(spark, "history")
     stays = track_stays(read_table(spark, data_dir, "playlist_pages"))
     return write_table(stays, f"{output_dir}/track_history")

@@ -231,8 +231,9 @@ def read_selected_tracks(
         high=F.max("crawl_id"),
     )
     pages = in_crawls(crawls.playlist_pages, covering_ranges(positions, **crawl_ids))
-    errors = pages.where("error_text IS NOT NULL").selectExpr(*DOWNLOAD, "true AS failed").distinct()
-    found = stage(_tracks_and_losses(pages_of(pages, stage(lookup(positions, errors, DOWNLOAD))), by))
+    errors = pages.where("error_text IS NOT NULL").selectExpr(*DOWNLOAD, "true AS failed")
+    downloads = stage(lookup(positions, errors.distinct(), DOWNLOAD))
+    found = stage(_tracks_and_losses(pages_of(pages, downloads), by))
     report_failed_downloads(found.where("lost IS NOT NULL").select("lost.*"), output_dir)
     return selection, found.where("lost IS NULL").drop("lost")
 

@@ -24,6 +24,7 @@ _ENDS_INSIDE = rf'\A(?:(?:{_OPEN_FIELD}"|(?!"))[^,]*+,)*+{_OPEN_FIELD}\z'
 _SOUND_FIELD = rf'(?:{_OPEN_FIELD}"[ \t]*+|(?!")[^,\uFFFF]*+)'
 
 _BLOCK = ["file", "block"]
+_RECORD = ["file", "header", "line_no", "record"]
 _BYTES_PER_BLOCK = 96
 _SNIFFED_BYTES = 1 << 16
 _IS_BLANK = r"record IN ('', '\r')"
@@ -60,8 +61,7 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
             chosen = F.broadcast(chosen)
         return lines.join(chosen, _BLOCK).where(F.lit(ragged in found["kinds"]))
 
-    kept = "file", "header", "line_no", "record"
-    records = of_blocks(False)[kept].union(_joined_up(of_blocks(True), separator)[kept])
+    records = of_blocks(False)[_RECORD].union(_joined_up(of_blocks(True), separator))
     return records.where(f"NOT {_IS_BLANK}").selectExpr(
         r"if(endswith(record, '\r'), left(record, length(record) - 1), record) AS record",
         "file",
@@ -142,7 +142,9 @@ def _joined_up(lines: DataFrame, separator: str) -> DataFrame:
     block = "PARTITION BY file, block"
     begun = "max(if(begins_inside, NULL, line_no))"
     placed = _with_quote_state(lines, f"{block} ORDER BY line_no", "entered_inside").selectExpr(
-        "*", f"{begun} OVER ({block} ORDER BY line_no) AS begun", f"{begun} OVER ({block}) AS latest"
+        "*",
+        f"{begun} OVER ({block} ORDER BY line_no) AS begun",
+        f"{begun} OVER ({block}) AS latest",
     )
     pieces = placed.where("begins_inside OR ends_inside").groupBy(
         "file",
@@ -155,5 +157,4 @@ def _joined_up(lines: DataFrame, separator: str) -> DataFrame:
         in_order[0]["line_no"].alias("line_no"),
         F.array_join(in_order["record"], separator).alias("record"),
     )
-    whole = placed.where("NOT (begins_inside OR ends_inside)")["file", "header", "line_no", "record"]
-    return whole.union(joined[whole.columns])
+    return placed.where("NOT (begins_inside OR ends_inside)")[_RECORD].union(joined[_RECORD])

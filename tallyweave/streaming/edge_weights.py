@@ -95,8 +95,8 @@ class EdgeLedger:
             rivals = exclude_known(arrived, known.where("NOT disputed"), _TRACK)
             contenders = rivals.union(incumbents).union(stand_ins)
         winners = dedup_first(exclude_known(contenders, failures, DOWNLOAD), _TRACK, ARRIVAL)
-        gains, losses = winners.selectExpr("*", "1L weight"), incumbents.selectExpr("*", "-1L weight")
-        return _net(gains.unionByName(losses))
+        losses = incumbents.selectExpr("*", "-1L AS weight")
+        return _net(winners.selectExpr("*", "1L AS weight").unionByName(losses))
 
 
 def maintain_edge_weights(
@@ -118,7 +118,8 @@ def stream_edge_weights(
 
 def _known_tracks(arrived: DataFrame, firsts: DataFrame, failures: DataFrame) -> DataFrame:
     """The batch's tracks that came before, ``disputed`` if their first copy is new or failed."""
-    own = arrived.groupBy(*_TRACK).agg(F.expr("count(*) AS own"), F.expr("min(response_id) AS earliest"))
+    in_batch = F.expr("count(*) AS own"), F.expr("min(response_id) AS earliest")
+    own = arrived.groupBy(*_TRACK).agg(*in_batch)
     marks = failures.distinct().selectExpr("*", "true AS failed")
     known = lookup(firsts.join(own, _TRACK).where("copies > own"), marks, DOWNLOAD)
     disputed = "response_id = earliest OR failed IS NOT NULL AS disputed"

@@ -144,7 +144,7 @@ def best_hits_table(spark: SparkSession, folder: str) -> IncrementalTable:
 def maintain_best_search_hits(
     responses: DataFrame, folder: str, poll_interval: str | None = None
 ) -> DataFrame:
-    """Keep the ``best_hits_table`` current. Spark's state store holds the hit to beat per playlist."""
+    """Keep the ``best_hits_table`` current. Spark's state store holds each hit to beat."""
     table = best_hits_table(responses.sparkSession, folder)
     best = best_hits(search_hits(responses, distinct=False).drop("owner", "description"))
     run_batches(best, table.add, folder, "update", poll_interval)

@@ -34,11 +34,8 @@ SHAPES = {
     "single": neighbours_of([], [0]),
 }
 # Rings of two to six vertices, each hanging from a vertex of an earlier one.
-CACTUS = neighbours_of(
-    pair
-    for n in range(1, 15)
-    for pair in pairwise([f"c{n // 3}.0", *(f"c{n}.{at}" for at in range(n % 5 + 1)), f"c{n // 3}.0"])
-)
+RINGS = [[f"c{n // 3}.0", *(f"c{n}.{at}" for at in range(n % 5 + 1))] for n in range(1, 15)]
+CACTUS = neighbours_of(pair for ring in RINGS for pair in pairwise([*ring, ring[0]]))
 
 
 @pytest.fixture

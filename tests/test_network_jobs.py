@@ -184,8 +184,8 @@ def test_the_pages_of_unselected_crawls_are_never_opened(spark, tmp_path, layout
     for crawl_id in (idle, second, unwanted):
         own = {"crawl_id": crawl_id, "playlist_id": "p", "list_pos": 0, "response_id": crawl_id}
         tables["curated_playlists"].append(own)
-        tables["playlist_lookups"].append(own | {"error_text": "gone" if crawl_id == idle else None})
-        tables["playlist_pages"].append(page(crawl_id, "p", item(f"of {crawl_id}"), crawl_id=crawl_id))
+        tables["playlist_lookups"].append(own | {"error_text": {idle: "gone"}.get(crawl_id)})
+        tables["playlist_pages"].append(page(crawl_id, "p", item(f"t{crawl_id}")) | own)
     data_dir, archive = write_tables(tmp_path / "raw", **tables), tmp_path / "archive"
     main(["archive", "--data", data_dir, "--output", str(archive)])
     pages = archive / "playlist_pages.parquet"
@@ -199,7 +199,7 @@ def test_the_pages_of_unselected_crawls_are_never_opened(spark, tmp_path, layout
         file.write_bytes(b"not Parquet")
     crawls = Crawls.read(spark, str(archive)).only([(0, second)])
     _, tracks = read_selected_tracks(crawls, str(tmp_path / "out"))
-    assert rows(tracks.select("track_id")) == sorted([(f"of {second}",), *((f"t{n}",) for n in range(1, 11))])
+    assert rows(tracks.select("track_id")) == sorted((f"t{n}",) for n in (*range(1, 11), second))
 
 
 def test_ranges_cover_all_crawls_and_leave_out_the_widest_gaps(spark, monkeypatch):

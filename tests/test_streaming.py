@@ -70,11 +70,11 @@ def test_edge_weights_follow_late_copies_and_late_errors(spark, tmp_path):
 
 
 def test_a_batch_looks_up_only_what_it_disputes(spark, tmp_path, monkeypatch):
-    pushed = []
+    landing, pushed = tmp_path / "playlist_pages.parquet", []
 
     def deliver(number: int, pages: list[dict]) -> list[tuple]:
         pushed.clear()
-        write_rows(tmp_path / "playlist_pages.parquet" / f"{number}.parquet", "playlist_pages", pages)
+        write_rows(landing / f"{number}.parquet", "playlist_pages", pages)
         return rows(edge_weights.stream_edge_weights(spark, str(tmp_path), str(tmp_path / "out")))
 
     def watched(*arguments, matching=edge_weights.matching):
