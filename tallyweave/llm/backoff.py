@@ -38,7 +38,8 @@ def backoff_scores(
     to a count of one. Scores are not normalised, so the perplexity is good for ranking only.
 
     A null or wordless text has 0 words, score 0 and no perplexity. Every row is scored and
-    counted, also under a null or repeated id. Other columns are ignored.
+    counted, also under a null or repeated id, and an empty table gives no rows. A text is never
+    split, so a task holds a few dozen times its longest one. Other columns are ignored.
     """
     if order < 1 or not 0 < factor <= 1:
         raise ValueError("order must be at least 1, and factor above 0 and at most 1")

@@ -42,7 +42,9 @@ def with_leaks(
     passage, the first on ties: its ``start`` and ``end`` in words from 0, and its ``edits``.
 
     Null and wordless texts neither have nor cause leaks, repeated items count once, every row of
-    ``docs`` is judged by itself, and columns with the two new names are replaced.
+    ``docs`` is judged by itself, and columns with the two new names are replaced. An empty table
+    stays empty, and without items nothing leaks. A text is never split, so a task holds a few dozen
+    times its longest one.
 
     The items are measured and broadcast in shards of about ``shard_bytes``. The corpus is scanned
     once per shard and never shuffled.

@@ -65,7 +65,8 @@ def near_duplicate_classes(
 
     A null or wordless text has no shingles and no links. A row with a null id has no links and a
     null component. Rows that share an id each get the class of their own text, and sets that are
-    first seen under the same id are one class. Other columns are ignored.
+    first seen under the same id are one class. An empty table gives no rows. A text is never split,
+    so a task holds a few dozen times its longest one. Other columns are ignored.
 
     Classes need only a spanning set of links. Each set first tries its most promising partner in
     each tile, which joins up a group of near copies in linear time. A last pass then tests all

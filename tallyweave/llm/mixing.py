@@ -60,7 +60,8 @@ def with_copies(
     The null source is a source too, and the last. A null size is 0, and a row of size 0 is taken
     once. Repeated rows are separate documents. Columns with the new names are replaced. The
     result does not depend on the partitioning, and a source misses its target by at most half a
-    document per lot of ``DOCUMENTS_PER_LOT``, usually by half of one of its shortest.
+    document per lot of ``DOCUMENTS_PER_LOT``, usually by half of one of its shortest. An empty
+    table stays empty.
     """
     values = list(weights.values() if isinstance(weights, Mapping) else weights)
     if not values or min(values) < 0 or max_copies < 1 or share < 0:

@@ -23,7 +23,8 @@ _POSITION_MASK = (1 << 31) - 1
 def with_fingerprints(docs: DataFrame, k: int = K_WORDS, window: int = WINDOW) -> DataFrame:
     """Add the ``marks`` that :func:`winnow` selects from each ``text``, replacing any such column.
 
-    Rows are independent, so nothing is shuffled and repeated rows get equal marks.
+    Rows are independent, so nothing is shuffled, repeated rows get equal marks and an empty table
+    stays empty. A text is never split, so a task holds a few dozen times its longest one.
     """
     return docs.withColumn("marks", winnow(F.col("text"), k, window))
 
