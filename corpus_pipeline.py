@@ -31,17 +31,26 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold an item of the folder's ``benchmark`` table."""
+    """Drop the documents that hold an item of the folder's ``benchmark`` table.
+
+    Null and empty texts hold none, and stay.
+    """
     return without_leaks(docs, read_corpus_table(spark, sf_dir, "benchmark"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop or repeat documents until the sources, the null source too, have their weights."""
+    """Drop or repeat documents until the sources, the null source too, have their weights.
+
+    Null and empty texts weigh nothing, and are kept once.
+    """
     return mix(docs, SOURCE_WEIGHTS)
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Write every row, repeats included, to a token store in the shared folder and list it."""
+    """Write every row, repeats included, to a token store in the shared folder and list it.
+
+    A null or empty text is stored as the end id alone.
+    """
     return store_and_list_tokens(docs)
 
 

@@ -14,7 +14,7 @@ from __future__ import annotations
 import math
 from dataclasses import replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tallyweave.graph import brandes
@@ -36,6 +36,7 @@ FIRST_SAMPLE = 2048
 REPLICATES = REPLICATE_SLOTS - 1
 STANDARD_ERRORS = 4
 
+_KINDS = {"whole": "parts = 1", "shared": "parts > 1"}
 _HUBS_PER_PART = 4
 _SHARDS_PER_LOT = 16
 # Decimals add up to the same total in any order, so reruns agree to the last digit.
@@ -75,37 +76,36 @@ def with_estimated_betweenness(
 
 
 class _Search:
-    """The blocks of a graph, and how much of them one part and one sweep may hold."""
+    """The blocks of a graph, and how many of their arcs a part may hold."""
 
     def __init__(self, graph: Graph) -> None:
         spark, edges = graph.edges.sparkSession, graph.edges.count()
         ends = graph.edges.select([_joint_id(graph, e).alias(e) for e in ("source", "target")])
         self.blocks = split_into_blocks(sized_for_rounds(ends, edges))
-        per_core = 2 * edges // spark.sparkContext.defaultParallelism
+        self._cores = spark.sparkContext.defaultParallelism
+        self._most_tasks = max(shuffle_partitions(spark), self._cores)
         worthwhile = math.isqrt(2 * edges * ARCS_BETWEEN_PARTS)
-        self._capacity = min(max(per_core, worthwhile) + 1, MAX_ARCS_PER_PART)
-        self._shards_per_sweep = max(CELLS_PER_PART // (self._capacity * SOURCES_PER_SHARD), 1)
-        self._most_tasks = shuffle_partitions(spark)
+        self._capacity = min(max(2 * edges // self._cores, worthwhile) + 1, MAX_ARCS_PER_PART)
 
     def dependencies(self, sources: float) -> DataFrame:
         """The ``dependency`` of each ``id`` of a ``block`` on each ``replicate`` of the sources."""
         vertices, found = measured(
             end_round,
             self._planned(sources),
-            whole=F.expr(f"ceil(sum(if(parts = 1, degree, 0)) / {self._capacity})"),
-            shared=F.expr("bigint(rint(sum(if(parts = 1, 0, parts / size))))"),
-            sweeps=F.expr("max(if(parts = 1, 0, sweep + 1))"),
+            **{name: _workload(test) for name, test in _KINDS.items()},
         )
         totals = vertices.limit(0).selectExpr("number", "0L AS replicate", "0D AS dependency")
-        if found["whole"]:
-            whole = vertices.where("parts = 1")
-            notes = self._parts(whole, found["whole"]).step(_start(whole), brandes.search_alone)
-            totals = _added(totals, notes)
-        if found["shared"]:
-            shared = vertices.where("parts > 1")
-            with self._parts(shared, found["shared"]) as parts:
-                for sweep in range(found["sweeps"] or 0):
-                    notes = parts.sweep(_start(shared.where(F.col("sweep") == sweep)))
+        if found["whole"].turns:
+            whole = vertices.where(_KINDS["whole"])
+            tasks = math.ceil(found["whole"].arcs / max(self._capacity, found["whole"].largest))
+            parts = self._parts(whole, tasks, self._lanes(tasks, found["whole"])[0])
+            totals = _added(totals, parts.step(_start(whole), brandes.search_alone))
+        if turns := found["shared"].turns:
+            shared, tasks = vertices.where(_KINDS["shared"]), found["shared"].parts
+            lanes, per_sweep = self._lanes(tasks, found["shared"])
+            with self._parts(shared, tasks, lanes) as parts:
+                for sweep in range(math.ceil(turns / per_sweep)):
+                    notes = parts.sweep(_start(shared.where(f"turn div {per_sweep} = {sweep}")))
                     totals = end_round(_added(totals, notes))
         return end_round(totals.join(vertices["number", "block", "id"], "number"))
 
@@ -113,15 +113,19 @@ class _Search:
         """The vertices of the blocks to search, each with a ``number`` and its role.
 
         A vertex has ``copies`` in the parts from its ``home`` on. A source has a ``weight``, a
-        ``shard`` and a ``sweep``. Replicate 0 is of the sources that were certain to be drawn.
+        ``shard`` and that shard's ``turn``. Replicate 0 is of the sources that were certain.
         """
         vertices = self.blocks.vertices
-        totals = F.expr("count(*) AS size"), F.expr("sum(degree) AS arcs")
-        sizes = vertices.groupBy("block").agg(*totals)
+        # A block without hubs may be very deep, so it is cut no further than memory demands.
+        capacity = f"if(max(degree) > log2(count(*)), {self._capacity}, {MAX_ARCS_PER_PART})"
+        sizes = vertices.groupBy("block").agg(
+            F.expr("count(*) AS size"),
+            F.expr("sum(degree) AS arcs"),
+            F.expr(f"int(ceil(sum(degree) / {capacity})) AS parts"),
+        )
         searched = lookup(vertices, sizes.where("arcs < size * (size - 1D)"), ["block"], "inner")
         placed = searched.withColumn("sources", F.lit(float(sources))).selectExpr(
-            *("block", "id", "mass", "degree", "size"),
-            f"int(ceil(arcs / {self._capacity})) AS parts",
+            *("block", "id", "mass", "degree", "size", "arcs", "parts"),
             "pmod(hash(id), parts) AS home",
             f"least(ceil({_HUBS_PER_PART} * degree / {self._capacity}), parts) AS copies",
             "if(size > sources, least(sources * mass / component_size, 1), 1) AS chance",
@@ -132,16 +136,22 @@ class _Search:
             "if(drawn, pmod(xxhash64(2, id), lots), hash(id)) AS lot",
         )
         rank = "row_number() OVER (PARTITION BY block, drawn, replicate, lot ORDER BY id) - 1"
-        turns = placed.selectExpr("*", f"lot + lots * (({rank}) div {SOURCES_PER_SHARD}) AS turn")
+        turns = placed.selectExpr("*", f"lot + lots * (({rank}) div {SOURCES_PER_SHARD}) AS nth")
         return turns.selectExpr(
-            *("block", "id", "mass", "degree", "size", "parts", "home", "copies"),
+            *("block", "id", "mass", "degree", "size", "arcs", "parts", "home", "copies"),
             "monotonically_increasing_id() AS number",
             "mass / chance AS weight",
-            f"if(drawn, turn * {REPLICATE_SLOTS} + replicate, NULL) AS shard",
-            f"if(drawn, (turn * replicates + replicate) div {self._shards_per_sweep}, NULL) sweep",
+            f"if(drawn, nth * {REPLICATE_SLOTS} + replicate, NULL) AS shard",
+            "if(drawn, nth * replicates + replicate, NULL) AS turn",
         )
 
-    def _parts(self, vertices: DataFrame, count: int) -> Parts:
+    def _lanes(self, tasks: int, workload: Row) -> tuple[int, int]:
+        """Idle cores take what would be further sweeps: the lanes, and the shards in a sweep."""
+        shards = max(CELLS_PER_PART // (workload.largest * SOURCES_PER_SHARD), 1)
+        lanes = max(min(self._cores // tasks, math.ceil(workload.turns / shards)), 1)
+        return lanes, lanes * shards
+
+    def _parts(self, vertices: DataFrame, count: int, lanes: int) -> Parts:
         heads = vertices.selectExpr("block", "id", "number AS head", "home", "copies")
         arcs = lookup(self.blocks.arcs(), vertices, ["block", "id"], "inner").selectExpr(
             *("block", "neighbour", "parts", "mass", "degree"),
@@ -150,7 +160,16 @@ class _Search:
             "xxhash64(id) AS hash",
         )
         addressed = lookup(arcs, heads, {"block": "block", "neighbour": "id"}).drop("neighbour")
-        return Parts(addressed, min(count, self._most_tasks))
+        return Parts(addressed, min(count, self._most_tasks), lanes)
+
+
+def _workload(test: str) -> Column:
+    """The ``arcs`` and ``parts`` of some blocks, the ``largest`` part and the most ``turns``."""
+    return F.expr(f"""struct(
+        sum(if({test}, degree, 0)) AS arcs,
+        bigint(rint(sum(if({test}, parts / size, 0)))) AS parts,
+        max(if({test}, arcs div parts, 0)) AS largest,
+        max(if({test}, turn + 1, 0)) AS turns)""")
 
 
 def _start(vertices: DataFrame) -> DataFrame:
@@ -173,7 +192,7 @@ def _start(vertices: DataFrame) -> DataFrame:
 
 def _added(totals: DataFrame, notes: DataFrame) -> DataFrame:
     more = notes.selectExpr("shard", "inline(arrays_zip(vertices, values))").where("values > 0")
-    both = totals.union(more["vertices", "shard", "values"])
+    both = totals.union(more.selectExpr("vertices", f"shard % {REPLICATE_SLOTS}", "values"))
     return both.groupBy("number", "replicate").agg(F.expr(_TOTAL_DEPENDENCY))
 
 

@@ -29,7 +29,10 @@ _TYPES = pa.int32(), pa.int64(), pa.int32(), pa.int32(), _INTEGERS, _INTEGERS, _
 
 
 class Note(NamedTuple):
-    """For one ``part``. The ``origin`` is the part that sent it, or the distance of a level."""
+    """For one ``part``. The ``origin`` is the part that sent it, or the distance of a level.
+
+    A level never leaves its part, and lists its vertices by their places there.
+    """
 
     part: int
     shard: int
@@ -58,69 +61,80 @@ class Part:
         self.share, self._ascending = self._degrees / degrees, np.argsort(self.vertices)
 
         self._heads, at, self._head_of = np.unique(column("head"), True, True)
-        copies = column("copies")[at]
-        holders = _ranges(column("home")[at], copies) % arcs["parts"][0].as_py()
-        by_holder = np.argsort(holders, kind="stable")
-        self._holders, self._held = holders[by_holder], np.arange(len(at)).repeat(copies)[by_holder]
+        self._homes, self._copies = column("home")[at], column("copies")[at]
+        self._parts = arcs["parts"][0].as_py()
 
-    def receive(self, notes: list[Note]) -> np.ndarray:
-        """The sum of what was sent to each cell of this part."""
+    def receive(
+        self, notes: list[Note], places: np.ndarray | None = None
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Places of vertices, by default all that were sent anything, and their cells' sums."""
         sent = [note for note in notes if note.kind == SENT] or [Note(0, 0, SENT, 0)]
         vertices, masks, values = (np.concatenate(lists) for lists in list(zip(*sent))[4:])
         n = len(self.vertices)
         own = self._ascending[np.searchsorted(self.vertices, vertices, sorter=self._ascending) % n]
-        own[self.vertices[own] != vertices] = n
-        row, source = np.divmod(_cells(masks), SOURCES_PER_SHARD)
-        cells = own[row] * SOURCES_PER_SHARD + source
-        return np.bincount(cells, values, n * SOURCES_PER_SHARD)[: n * SOURCES_PER_SHARD]
-
-    def send(self, shard: int, cells: np.ndarray, values: np.ndarray) -> Iterator[Note]:
-        """Pass the values of some cells over their arcs, summed for each vertex that they reach."""
-        tails, sources = np.divmod(cells, SOURCES_PER_SHARD)
-        degrees = self._degrees[tails]
-        reached = (self._head_of * SOURCES_PER_SHARD)[_ranges(self._starts[tails], degrees)]
-        reached += sources.repeat(degrees)
-        sums = np.bincount(reached, values.repeat(degrees), len(self._heads) * SOURCES_PER_SHARD)
-        masks = _masks(sums > 0)
-        routes = np.flatnonzero(masks[self._held])
-        holders, held = self._holders[routes], self._held[routes]
+        # A copy of a hub may have been dealt none of its arcs, and is then unknown here.
+        known = self.vertices[own] == vertices
+        places = np.unique(own[known]) if places is None else places
+        rows = np.full(n + 1, len(places))
+        rows[places] = np.arange(len(places))
+        listed, sources = np.divmod(_cells(masks), SOURCES_PER_SHARD)
+        cells = (rows[np.where(known, own, n)] * SOURCES_PER_SHARD)[listed] + sources
+        size = len(places) * SOURCES_PER_SHARD
+        return places, np.bincount(cells, values, size)[:size]
+
+    def send(self, level: Note) -> Iterator[Note]:
+        """Pass the values of a level over its arcs, summed for each vertex that they reach."""
+        degrees = self._degrees[level.vertices]
+        arcs = _ranges(self._starts[level.vertices], degrees)
+        heads, rows = np.unique(self._head_of[arcs], return_inverse=True)
+        tails, sources = np.divmod(_cells(level.masks), SOURCES_PER_SHARD)
+        fans, firsts = degrees[tails], (np.cumsum(degrees) - degrees)[tails]
+        cells = (rows * SOURCES_PER_SHARD)[_ranges(firsts, fans)]
+        cells += sources.repeat(fans)
+        sums = np.bincount(cells, level.values.repeat(fans), len(heads) * SOURCES_PER_SHARD)
+
+        holders = _ranges(self._homes[heads], self._copies[heads]) % self._parts
+        order = np.argsort(holders, kind="stable")
+        holders, held = holders[order], np.arange(len(heads)).repeat(self._copies[heads])[order]
         for low, high in pairwise(np.flatnonzero(np.diff(holders, prepend=-1, append=-1)).tolist()):
-            heads = held[low:high]
-            rows = sums.reshape(-1, SOURCES_PER_SHARD)[heads]
-            contents = self._heads[heads], masks[heads], rows[rows > 0]
-            yield Note(int(holders[low]), shard, SENT, self.number, *contents)
+            values = sums.reshape(-1, SOURCES_PER_SHARD)[held[low:high]]
+            contents = self._heads[heads[held[low:high]]], _masks(values > 0), values[values > 0]
+            yield Note(int(holders[low]), level.shard, SENT, self.number, *contents)
 
 
 def advance(part: Part, notes: list[Note], distance: int) -> Iterator[Note]:
     """Keep the paths that reach a cell for the first time as a level, and send them on."""
     yield from (note for note in notes if note.kind in (LEVEL, WEIGHTS))
+    nothing = np.zeros(len(part.vertices), np.int64)
     for shard, received in _by_shard(notes, SENT, SEEN):
-        paths = part.receive(received)
-        seen = next((note.masks for note in received if note.kind == SEEN), 0)
-        fresh = _masks(paths > 0) & ~seen
-        yield Note(part.number, shard, SEEN, 0, masks=fresh | seen)
-        if len(cells := _cells(fresh)):
-            yield Note(part.number, shard, LEVEL, distance, masks=fresh, values=paths[cells])
-            yield from part.send(shard, cells, paths[cells])
+        places, paths = part.receive(received)
+        seen = next((note.masks for note in received if note.kind == SEEN), nothing).copy()
+        fresh = _masks(paths > 0) & ~seen[places]
+        seen[places] |= fresh
+        yield Note(part.number, shard, SEEN, 0, masks=seen)
+        if fresh.any():
+            contents = places[fresh != 0], fresh[fresh != 0], paths[_cells(fresh)]
+            level = Note(part.number, shard, LEVEL, distance, *contents)
+            yield from (level, *part.send(level))
 
 
 def retreat(part: Part, notes: list[Note]) -> Iterator[Note]:
     """Add what the cells of a level are owed to the totals, and send on what they owe per path."""
     weights = {note.shard: note for note in notes if note.kind == WEIGHTS}
-    totals = {note.shard: note.values for note in notes if note.kind == TOTALS}
+    totals = {note.shard % REPLICATE_SLOTS: note for note in notes if note.kind == TOTALS}
     for shard, received in _by_shard(notes, SENT, LEVEL):
         if level := next((note for note in received if note.kind == LEVEL), None):
-            cells = _cells(level.masks)
-            own, sources = np.divmod(cells, SOURCES_PER_SHARD)
-            owed = part.receive(received)[cells]
+            cells, replicate = _cells(level.masks), shard % REPLICATE_SLOTS
+            own, sources = level.vertices[cells // SOURCES_PER_SHARD], cells % SOURCES_PER_SHARD
+            owed = part.receive(received, level.vertices)[1][cells]
             gained = np.bincount(own, owed * level.values, len(part.vertices)) * part.share
-            totals[shard % REPLICATE_SLOTS] = totals.get(shard % REPLICATE_SLOTS, 0) + gained
+            gained += totals[replicate].values if replicate in totals else 0
+            totals[replicate] = Note(part.number, shard, TOTALS, 0, part.vertices, values=gained)
             if level.origin > 1:
                 pairs = weights[shard].values[sources] * part.mass[own]
-                yield from part.send(shard, cells, owed + pairs / level.values)
+                yield from part.send(level._replace(values=owed + pairs / level.values))
     yield from weights.values()
-    for replicate, values in totals.items():
-        yield Note(part.number, replicate, TOTALS, 0, part.vertices, values=values)
+    yield from totals.values()
 
 
 def search_alone(part: Part, notes: list[Note]) -> Iterator[Note]:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import re
 
 from pyspark.sql import DataFrame
 
@@ -10,7 +11,7 @@ from tallyweave.workspace import checkpoint, in_session, shuffle_partitions, sid
 
 MIN_ROWS_PER_PARTITION = 2_500
 # Spark splits no partition of a smaller table, so it cannot repay adaptive planning and compiling.
-MIN_ROWS_TO_ADAPT = 2_000_000
+MIN_ROWS_TO_ADAPT = 500_000
 
 _MAX_ESTIMATE_DIGITS = 300
 
@@ -38,8 +39,8 @@ def end_round(df: DataFrame) -> DataFrame:
     Every join multiplies the estimates, so over the rounds their digits would grow exponentially.
     """
     spark, kept = df.sparkSession, checkpoint(df)
-    estimate = kept._jdf.queryExecution().analyzed().stats().sizeInBytes()
-    if len(str(estimate)) <= _MAX_ESTIMATE_DIGITS:
+    exponent = re.search(r"E\+(\d+)", kept._jdf.queryExecution().analyzed().stats().toString())
+    if not exponent or int(exponent[1]) < _MAX_ESTIMATE_DIGITS:
         return kept
     unmeasured = spark._jsparkSession.createDataFrame(kept._jdf.rdd(), kept._jdf.schema())
     return DataFrame(unmeasured, spark)

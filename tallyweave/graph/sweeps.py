@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyweave.graph import brandes
-from tallyweave.graph.brandes import LEVEL, SEEN, SENT, TOTALS, WEIGHTS
+from tallyweave.graph.brandes import LEVEL, REPLICATE_SLOTS, SEEN, SENT, TOTALS, WEIGHTS
 from tallyweave.workspace import checkpoint, in_session, measured, side_session
 
 # The helper travels with the job, so executors need not have this package installed.
@@ -27,14 +27,20 @@ _KEYS = ["task", "block", "part"]
 class Parts:
     """Arcs that are dealt out to ``tasks`` once and cached, so that a step shuffles only notes.
 
-    Use it as a context manager, which releases the cache.
+    Where parts are fewer than cores, several ``lanes`` of tasks each have the arcs and take their
+    turn of the shards. Use it as a context manager, which releases the cache.
     """
 
-    def __init__(self, arcs: DataFrame, tasks: int) -> None:
+    def __init__(self, arcs: DataFrame, tasks: int, lanes: int) -> None:
         # Hubs are already spread over several parts, so there is nothing to adapt.
-        settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": tasks}
-        self._spark, self._tasks = side_session(arcs.sparkSession, settings), tasks
-        self._arcs = self._dealt(in_session(self._spark, arcs)).sortWithinPartitions(*_KEYS)
+        settings = {
+            "spark.sql.adaptive.enabled": "false",
+            "spark.sql.shuffle.partitions": str(tasks * lanes),
+        }
+        self._tasks, self._lanes = tasks, lanes
+        arcs = in_session(side_session(arcs.sparkSession, settings), arcs)
+        copies = arcs.selectExpr("*", f"explode(sequence(0, {lanes - 1})) AS lane")
+        self._arcs = self._dealt(copies, "lane").sortWithinPartitions(*_KEYS)
 
     def __enter__(self) -> Parts:
         self._arcs.persist()
@@ -45,7 +51,8 @@ class Parts:
 
     def step(self, notes: DataFrame, action: Callable, **arguments: int) -> DataFrame:
         """The notes that the parts write when each applies ``action`` to those addressed to it."""
-        met = self._arcs.groupBy(*_KEYS).cogroup(self._dealt(notes).groupBy(*_KEYS))
+        lane = f"(shard div {REPLICATE_SLOTS} + shard % {REPLICATE_SLOTS}) % {self._lanes}"
+        met = self._arcs.groupBy(*_KEYS).cogroup(self._dealt(notes, lane).groupBy(*_KEYS))
         return met.applyInArrow(brandes.on_tables(action, **arguments), notes.schema.toNullable())
 
     def sweep(self, notes: DataFrame) -> DataFrame:
@@ -74,6 +81,7 @@ class Parts:
             notes = notes if done % STEPS_BACK_PER_CHECKPOINT else checkpoint(notes)
         return notes.where(f"kind = {TOTALS}")
 
-    def _dealt(self, df: DataFrame) -> DataFrame:
-        task = f"int(pmod(bigint(hash(block)) + part, {self._tasks})) AS task"
-        return df.selectExpr("*", task).repartitionById(self._tasks, "task")
+    def _dealt(self, df: DataFrame, lane: str) -> DataFrame:
+        task = f"int({lane} * {self._tasks} + pmod(bigint(hash(block)) + part, {self._tasks}))"
+        addressed = df.selectExpr("*", f"{task} AS task")
+        return addressed.repartitionById(self._tasks * self._lanes, "task")
