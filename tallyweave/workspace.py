@@ -91,6 +91,8 @@ def shuffle_partitions(spark: SparkSession) -> int:
 def side_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
     """A copy of a session with some SQL settings changed, leaving the caller's untouched."""
     session = spark.newSession()
+    # A builder that finds a running session can leave core settings in it, which are copied too.
+    session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
     for key, value in {**spark.conf.getAll, **settings}.items() - session.conf.getAll.items():
         session.conf.set(key, value)
     return session
