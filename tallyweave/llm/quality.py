@@ -64,10 +64,11 @@ class Mixture:
     """The :func:`text_features` of all distinct unlabelled texts, as a table with a row per lot."""
 
     def __init__(self, docs: DataFrame) -> None:
-        features = materialize(_with_features(docs.select("text").dropna()).drop("text"))
-        lot = F.pmod(F.xxhash64("features"), F.lit(features.count // TEXTS_PER_LOT + 1))
-        matrix = F.flatten(F.sort_array(F.collect_set("features"))).alias("matrix")
-        lots = features.rows.groupBy(lot).agg(matrix).select("matrix")
+        keyed = docs.select("text", F.xxhash64("text").alias("key")).dropna()
+        features = materialize(_with_features(keyed).drop("text"))
+        lot = F.pmod("key", F.lit(features.count // TEXTS_PER_LOT + 1))
+        distinct = F.sort_array(F.collect_set(F.struct("key", "features")))["features"]
+        lots = features.rows.groupBy(lot).agg(F.flatten(distinct).alias("matrix")).select("matrix")
         # A lot costs far more than its size, by which Spark would pack it.
         spread = lots.repartition(docs.sparkSession.sparkContext.defaultParallelism)
         self._lots = materialize(spread, numbers=F.zeroifnull(F.sum(F.size("matrix"))))

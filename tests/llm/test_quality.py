@@ -58,7 +58,7 @@ def test_all_lots_count_and_rare_junk_is_learnt_whatever_the_sample(spark, monke
     web += [numbers() for _ in range(20)]
     trusted = documents(spark, [(n, good(rng)) for n in range(300)])
     model = quality.train_quality_model(trusted, documents(spark, list(enumerate(web * 2))), 200)
-    features = np.unique(quality.text_features(pa.array(web)), axis=0)
+    features = quality.text_features(pa.array(sorted(set(web))))
     assert model.center == pytest.approx(features.mean(0))
     assert model.scale == pytest.approx(features.std(0) + 0.01)
     assert model.prior == pytest.approx(3000 / len(features), abs=0.06)
