@@ -1,26 +1,51 @@
 """Language-model scores by stupid backoff (Brants et al., 2007), computed with joins.
 
 A word's score is the relative frequency of the longest n-gram ending in it that the corpus has,
-times a constant for every word of context that had to be given up. There is no model to fit or
-broadcast: each order has a count table, partitioned by hash, that is joined to the n-grams.
+times a constant for every word of context that had to be given up. In logarithms that telescopes:
+a word starts from the score of an unknown one, and each known n-gram that ends in it adds a *gain*
+over the n-gram one word shorter. A gain depends on the n-gram alone, so positions are not needed:
+
+1. Texts are stored once, as *pieces* of hashed words.
+2. The exploded n-grams of each order are aggregated into a count table, partitioned by hash.
+3. Two joins to the table of the order below give each n-gram its gain.
+4. The tables are joined to the exploded n-grams, and the gains are summed per document.
+
+Counting pre-aggregates, so a hot n-gram costs a row per task. In the last join, the n-grams that
+make up more than one in ``MAX_HOT_NGRAMS`` of the corpus are broadcast, as there cannot be more of
+them than that, and only the others are shuffled.
 """
 
 from __future__ import annotations
 
 import math
-from functools import partial
+from collections.abc import Iterator, Sequence
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyweave.llm.batches import Columns
-from tallyweave.llm.key_counts import Counts, count_keys, map_counted_blocks, store_blocks
-from tallyweave.llm.words import Words, ngram_hashes, plain
+from tallyweave.llm.batches import Columns, ids_and_texts, map_batches, slices
+from tallyweave.llm.scratch import Scratch, materialize
+from tallyweave.llm.words import Words, plain
+from tallyweave.operators.joins import lookup
+from tallyweave.workspace import in_session, shuffle_partitions, side_session
 
 ORDER = 3
 BACKOFF_FACTOR = 0.4
+MAX_HOT_NGRAMS = 1 << 20
+WORDS_PER_PIECE = 1_024
+WORDS_PER_PARTITION = 1 << 21
+
+# The n-grams of an order go through in up to this many ranges of hashes, one on disk at a time.
+_MAX_PASSES = 3
+_MAX_PARTITIONS = 1 << 17
+# A stored word takes about two bytes and explodes into a row, so tasks get less than usual.
+_SETTINGS = {
+    "spark.sql.files.maxPartitionBytes": "8MB",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16MB",
+}
 
 
 def backoff_scores(
@@ -38,39 +63,123 @@ def backoff_scores(
     to a count of one. Scores are not normalised, so the perplexity is good for ranking only.
 
     A null or wordless text has 0 words, score 0 and no perplexity. Every row is scored and
-    counted, also under a null or repeated id, and an empty table gives no rows. A text is never
-    split, so a task holds a few dozen times its longest one. Other columns are ignored.
+    counted, also under a null or repeated id, and an empty table gives no rows. The task that cuts
+    a text into pieces holds a few dozen times its size. Other columns are ignored.
     """
     if order < 1 or not 0 < factor <= 1:
         raise ValueError("order must be at least 1, and factor above 0 and at most 1")
-    blocks = store_blocks(docs, plain)
-    others = None if corpus is None else store_blocks(corpus, plain)
-    total = others.found["words"] if others else blocks.found["words"] - 1
-    counted = [count_keys(blocks, partial(_ngrams, n=n), others) for n in range(1, order + 1)]
-    if others:
-        others.discard()
-    score = partial(_score_block, total=max(total, 1), factor=factor)
-    fields = "doc_id BIGINT, n_words BIGINT, log10_score DOUBLE"
-    scores = map_counted_blocks(blocks, counted, score, fields)
+    spark, penalty = docs.sparkSession, math.log10(factor)
+    session = side_session(spark, _SETTINGS)
+    scored = _store_pieces(in_session(session, docs), order)
+    counted = scored if corpus is None else _store_pieces(in_session(session, corpus), order)
+    own = int(corpus is None)
+    total = max(counted.found["words"] - own, 1)
+    needed = min(max(scored.found["words"], total) // WORDS_PER_PARTITION, _MAX_PARTITIONS)
+    session.conf.set("spark.sql.shuffle.partitions", max(needed, shuffle_partitions(spark)))
+
+    sums, table = [], None
+    for n in range(1, order + 1):
+        counts = [materialize(ngram_counts(counted.rows, n, part, own)) for part in _passes(n)]
+        shorter, table = table, materialize(_with_gains(_together(counts), table, total, penalty))
+        _discard(*counts, shorter)
+        sums += map(materialize, summed_gains(scored.rows, n, table.rows, total))
+    scores = materialize(_scores(scored.rows, _together(sums), order, total, penalty))
+    _discard(*sums, table, scored, None if own else counted)
+    return in_session(spark, scores.rows)
+
+
+def ngram_counts(pieces: DataFrame, n: int, part: Column, own: int) -> DataFrame:
+    """A ``part`` of an order's count table: n-grams with their ``count`` beyond ``own``, if any."""
+    grouped = _ngrams(pieces, n).where(part).groupBy("context", "suffix")
+    counts = grouped.agg((F.count("*") - own).alias("count")).where("count > 0")
+    return counts.withColumn("gram", _gram(n))
+
+
+def summed_gains(pieces: DataFrame, n: int, table: DataFrame, total: int) -> Iterator[DataFrame]:
+    """For each pass over the n-grams of an order, the ``gain`` that it adds to each ``row``."""
+    grams, is_hot = _ngrams(pieces, n)["row", "gram"], F.col("count") > total / MAX_HOT_NGRAMS
+    hot, rare = (table.where(test)["gram", "gain"] for test in (is_hot, ~is_hot))
+    for turn, part in enumerate(_passes(n)):
+        others = grams.where(part).join(F.broadcast(hot), "gram", "left_anti")
+        known = others.join(rare.where(part).hint("shuffle_hash"), "gram")
+        if not turn:
+            known = known.union(grams.join(F.broadcast(hot), "gram"))
+        yield known.groupBy("row").agg(F.sum("gain").alias("gain"))
+
+
+def _store_pieces(docs: DataFrame, order: int) -> Scratch:
+    """Each numbered ``row`` as pieces of hashed ``words``, which overlap by an n-gram's context."""
+
+    def hashed(batch: pa.RecordBatch) -> Iterator[Columns]:
+        for part in slices(batch["text"]):
+            words = Words(plain(batch["text"][part]))
+            hashes = pa.ListArray.from_arrays(words.bounds, words.hashes().view(np.int64))
+            yield batch["doc_id"][part], hashes
+
+    rows = map_batches(ids_and_texts(docs), hashed, "doc_id BIGINT, words ARRAY<BIGINT>")
+    numbered = rows.selectExpr("*", "monotonically_increasing_id() AS row", "size(words) AS size")
+    starts = f"explode(sequence(0, greatest(size - 1, 0), {WORDS_PER_PIECE})) AS start"
+    piece = f"slice(words, start + 1, {WORDS_PER_PIECE + order - 1}) AS words"
+    pieces = numbered.selectExpr("*", starts).selectExpr("row", "doc_id", "size", "start", piece)
+    return materialize(pieces, words=F.expr("coalesce(sum(if(start = 0, size, 0)), 0)"))
+
+
+def _ngrams(pieces: DataFrame, n: int) -> DataFrame:
+    """A row per n-gram, with hashes of all its words, of all but the last and all but the first."""
+
+    def hashed(first: int, length: int) -> str:
+        if length == 1:
+            return f"words[at + {first}]"
+        return f"xxhash64({hashed(first, length - 1)}, {hashed(first + 1, length - 1)})"
+
+    places = f"explode(sequence(0, least(size(words) - {n}, {WORDS_PER_PIECE - 1}))) AS at"
+    exploded = pieces.where(F.size("words") >= n).selectExpr("row", "words", places)
+    context, suffix = (hashed(0, n - 1), hashed(1, n - 1)) if n > 1 else ("0L", hashed(0, 1))
+    halves = exploded.selectExpr("row", f"{context} AS context", f"{suffix} AS suffix")
+    return halves.withColumn("gram", _gram(n))
+
+
+def _gram(n: int) -> Column:
+    return F.xxhash64("context", "suffix") if n > 1 else F.col("suffix")
+
+
+def _passes(n: int) -> list[Column]:
+    count = min(n, _MAX_PASSES)
+    return [F.pmod("gram", F.lit(count)) == turn for turn in range(count)]
+
+
+def _with_gains(
+    counts: DataFrame, shorter: Scratch | None, total: int, penalty: float
+) -> DataFrame:
+    """Each n-gram's log ``frequency`` after its context, and its ``gain`` over backing off."""
+    if shorter is None:
+        joined = counts.withColumns({"chances": F.lit(total), "lower": F.lit(-math.log10(total))})
+    else:
+        contexts = shorter.rows.selectExpr("gram AS context", "count AS chances")
+        suffixes = shorter.rows.selectExpr("gram AS suffix", "frequency AS lower")
+        joined = lookup(lookup(counts, contexts, ["context"]), suffixes, ["suffix"])
+    frequency = F.log10(F.col("count") / F.col("chances"))
+    gain = frequency - F.col("lower") - penalty
+    return joined.select("gram", "count", frequency.alias("frequency"), gain.alias("gain"))
+
+
+def _scores(
+    pieces: DataFrame, gains: DataFrame, order: int, total: int, penalty: float
+) -> DataFrame:
+    """Add the gains to the score that a document would have if all its words were unknown."""
+    size = F.col("size").cast("long")
+    backoffs = sum(F.greatest(size - skipped, F.lit(0)) for skipped in range(order))
+    score = F.zeroifnull("gain") + backoffs * penalty - size * math.log10(total)
+    summed = gains.groupBy("row").agg(F.sum("gain").alias("gain"))
+    joined = pieces.where("start = 0").join(summed, "row", "left")
+    scores = joined.select("doc_id", size.alias("n_words"), score.alias("log10_score"))
     return scores.withColumn("perplexity", F.pow(10.0, -F.try_divide("log10_score", "n_words")))
 
 
-def _ngrams(words: Words, n: int) -> np.ndarray:
-    return ngram_hashes(words.hashes(), n)[words.begin_ngram(n)]
-
-
-def _score_block(
-    ids: pa.Array, words: Words, counts: list[Counts], total: int, factor: float
-) -> Columns:
-    """Raise every word's score order by order: to the n-gram's frequency, or else by a backoff."""
-    hashes = words.hashes()
-    scores = np.full(len(words), -math.log10(total))
-    contexts = np.full(len(words), total)
-    for n, of_order in enumerate(counts, 1):
-        starts = np.flatnonzero(words.begin_ngram(n))
-        seen = of_order.of(ngram_hashes(hashes, n)[starts])
-        scores[starts + n - 1] += math.log10(factor)
-        found = starts[seen > 0]
-        scores[found + n - 1] = np.log10(seen[seen > 0] / np.maximum(contexts[found], 1))
-        contexts[starts] = seen
-    return ids, words.counts, np.bincount(words.owners(), scores, len(ids))
+def _together(tables: Sequence[Scratch]) -> DataFrame:
+    return reduce(DataFrame.union, (table.rows for table in tables))
+
+
+def _discard(*tables: Scratch | None) -> None:
+    for table in filter(None, tables):
+        table.discard()

@@ -7,10 +7,11 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
-from tallyweave.llm import key_counts
+from tallyweave.llm import backoff
 from tallyweave.llm.backoff import backoff_scores
-from tests.comparison import assert_same_rows, rows
+from tests.comparison import assert_same_rows, executed_plan, rows
 from tests.llm.corpora import documents, odd_rows, plain_words
 
 
@@ -42,16 +43,15 @@ def babble(seed: int, vocabulary: str) -> list[tuple]:
     return [(n, " ".join(rng.choices(vocabulary.split(), k=n % 17))) for n in range(60)]
 
 
-@pytest.fixture(params=["one level", "three levels"])
-def levels(request, monkeypatch):
-    """In the second run, blocks and buckets are so small that counts take several steps."""
-    if request.param == "three levels":
-        monkeypatch.setattr(key_counts, "BLOCK_BYTES", 100)
-        monkeypatch.setattr(key_counts, "KEYS_PER_BUCKET", 60)
-        monkeypatch.setattr(key_counts, "FAN_OUT", 3)
+@pytest.fixture(params=["all hot", "mostly rare"])
+def sizes(request, monkeypatch):
+    """In the second run, texts come in several pieces and few n-grams are broadcast."""
+    if request.param == "mostly rare":
+        monkeypatch.setattr(backoff, "WORDS_PER_PIECE", 3)
+        monkeypatch.setattr(backoff, "MAX_HOT_NGRAMS", 9)
 
 
-def test_own_counts_leave_the_scored_occurrence_out(spark, levels):
+def test_own_counts_leave_the_scored_occurrence_out(spark, sizes):
     docs = babble(1, "a b c d e f g") + babble(2, "d e f g h i")
     found = rows(backoff_scores(documents(spark, docs), order=2))
     assert_same_rows(found, brute_force(docs, docs, order=2, own=1))
@@ -63,7 +63,7 @@ def test_odd_rows_are_counted_and_scored(spark):
     assert_same_rows(found, brute_force(docs, docs, order=3, own=1))
 
 
-def test_another_corpus_supplies_the_counts(spark, levels):
+def test_another_corpus_supplies_the_counts(spark, sizes):
     docs, corpus = babble(2, "a b c d unseen"), babble(3, "a b c d e f")
     found = rows(backoff_scores(documents(spark, docs), documents(spark, corpus), order=4))
     assert_same_rows(found, brute_force(docs, corpus, order=4, own=0))
@@ -77,3 +77,15 @@ def test_worked_example(spark):
 
 def test_no_documents_give_no_scores(spark):
     assert backoff_scores(documents(spark, []), order=1).collect() == []
+
+
+def test_counts_are_joined_as_rows_and_a_hot_word_is_never_shuffled(spark, monkeypatch):
+    monkeypatch.setattr(backoff, "MAX_HOT_NGRAMS", 4)
+    pieces = spark.range(300).selectExpr("id AS row", "array(-1, id, id + 1) AS words")
+    counts = backoff.ngram_counts(pieces, 1, F.lit(True), own=0)
+    table = counts.selectExpr("*", "double(count) AS gain")
+    (summed,) = backoff.summed_gains(pieces, 1, table, total=900)
+    assert rows(summed) == [(n, 304 - (n in (0, 299))) for n in range(300)]
+    plan = executed_plan(summed)
+    assert plan.index("ShuffledHashJoin") < plan.index("LeftAnti") and "HashAggregate" in plan
+    assert not any(word in plan for word in ("Python", "Arrow", "SinglePartition"))
