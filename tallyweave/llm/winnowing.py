@@ -4,6 +4,9 @@ Every run of ``k`` words gets a cyclic-polynomial rolling hash, and the least ha
 ``window`` consecutive ones is kept with its position (Schleimer, Wilkerson and Aiken, 2003). Two
 texts that share ``window + k - 1`` consecutive words are certain to share a mark inside that
 passage, and texts of ``k`` words or more that share no ``k`` consecutive words share none.
+
+Where more than ``MAX_WORD_CHARS`` characters follow without white space, each of them counts as a
+word. Chinese, minified code and encoded data are thus winnowed by k-grams of characters.
 """
 
 from __future__ import annotations
@@ -16,7 +19,9 @@ from pyspark.sql import functions as F
 
 K_WORDS = 3
 WINDOW = 4
+MAX_WORD_CHARS = 20
 
+_WORD = rf"(?<!\S)\S{{1,{MAX_WORD_CHARS}}}+(?!\S)|\S"
 _POSITION_MASK = (1 << 31) - 1
 
 
@@ -48,7 +53,7 @@ def rolling_hashes(text: Column, k: int) -> Column:
     no state from one element to the next, so each hash is written in the recurrence's closed form.
     """
     lowered = F.lower(F.coalesce(text.cast("string"), F.lit("")))
-    words = F.array_remove(F.split(lowered, r"[\x20\x09-\x0D]+"), "")
+    words = F.regexp_extract_all(lowered, F.lit(_WORD), 0)
 
     def runs(word_hashes: Column) -> Column:
         def run_from(first: Column, start: Column) -> Column:
@@ -97,6 +102,23 @@ def digest(marks: Column) -> Column:
     return F.lower(F.lpad(F.hex(F.xxhash64(marks)), 16, "0"))
 
 
+def serialized(marks: Column) -> Column:
+    """A fingerprint as text: ``position:hash`` for each mark, the hash in hexadecimal."""
+    spelt = F.transform(marks, lambda mark: F.concat_ws(":", mark["position"], F.hex(mark["hash"])))
+    return F.concat_ws(" ", spelt)
+
+
+def parsed(fingerprint: Column) -> Column:
+    """The marks that :func:`serialized` wrote."""
+
+    def mark(spelt: Column) -> Column:
+        position = F.substring_index(spelt, ":", 1).cast("int")
+        value = F.conv(F.substring_index(spelt, ":", -1), 16, -10).cast("long")
+        return F.struct(position.alias("position"), value.alias("hash"))
+
+    return F.transform(F.array_remove(F.split(fingerprint, " "), ""), mark)
+
+
 def _starts_of_runs(values: Column, length: int) -> Column:
     return F.slice(values, 1, F.greatest(F.size(values) - (length - 1), F.lit(1)))
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyweave.llm import winnowing
 from tests.comparison import executed_plan
-from tests.llm.corpora import documents, odd_rows, prose, text
+from tests.llm.corpora import documents, odd_rows, prose, split, text
 
 
 @pytest.mark.parametrize("window", [1, 2, 4])
@@ -55,9 +55,47 @@ def test_odd_rows_have_defined_fingerprints_without_python_or_shuffles(spark):
         "doc_id", F.size(marks), winnowing.digest(marks), winnowing.likeness(marks, marks)
     )
     found = {doc_id: rest for doc_id, *rest in summary.collect()}
-    assert [found[doc_id][0] for doc_id in range(6)] == [0, 0, 0, 1, 1, 1]
+    # In a run of one letter all hashes tie, so each window marks its own last position.
+    assert [found[doc_id][0] for doc_id in range(6)] == [0, 0, 0, 1, 1, 70_000 - 5]
     assert 0.35 < found[6][0] / 30_000 < 0.45
     assert found[0] == found[1] and found[20] == found[21] != found[22]
     assert {likeness for *_, likeness in found.values()} == {1.0}
     assert not any(word in executed_plan(summary) for word in ("Python", "Arrow", "Exchange"))
     assert winnowing.with_fingerprints(documents(spark, [])).collect() == []
+
+
+def test_text_without_spaces_is_winnowed_by_its_characters(spark):
+    rng = random.Random(3)
+    run, other = ("".join(chr(rng.randrange(0x4E00, 0x5A00)) for _ in range(5_000)) for _ in "ab")
+    rows = [(run, run[:-1] + "😀"), (run, other[:2_501] + run[:2_500]), (run, other)]
+    left, right = (winnowing.winnow(F.col(name)) for name in "ab")
+    pairs = spark.createDataFrame(rows, "a STRING, b STRING")
+    found = [value for (value,) in pairs.select(winnowing.likeness(left, right)).collect()]
+    assert found == pytest.approx([1, 1 / 3, 0], abs=0.02)
+
+
+def test_fingerprints_equal_plain_winnowing_and_survive_as_text(spark):
+    def plain(words: list[str]) -> list[tuple]:
+        grams = []
+        for start in range(max(len(words) - 2, bool(words))):
+            value = 0
+            for word in [*words[start : start + 3], None, None][:3]:
+                value = (value << 1 | value >> 63) % 2**64 ^ hashes.get(word, 0) % 2**64
+            grams.append(value - (value >> 63 << 64))
+        starts = range(max(len(grams) - 3, bool(grams)))
+        windows = (reversed(range(len(grams))[start : start + 4]) for start in starts)
+        chosen = {min(places, key=lambda place: grams[place] >> 31) for places in windows}
+        return [(place, grams[place]) for place in sorted(chosen)]
+
+    def units(value: str | None) -> list[str]:
+        return [unit for word in split(value) for unit in (word if len(word) > 20 else [word])]
+
+    rng = random.Random(4)
+    texts = [None, "a b a b a b a b a b", *(text(rng, size) for size in range(12))]
+    texts += [f"{text(rng, 9)} {'x😀' * 10}{'y' * extra}\n{text(rng, 9)}" for extra in range(3)]
+    words = spark.createDataFrame([(word,) for each in texts for word in units(each)], "w STRING")
+    hashes = dict(words.select("w", F.xxhash64("w")).collect())
+    docs = winnowing.with_fingerprints(documents(spark, list(enumerate(texts))))
+    reread = winnowing.parsed(winnowing.serialized(F.col("marks")))
+    for value, marks, again in docs.select("text", "marks", reread).collect():
+        assert list(map(tuple, marks)) == plain(units(value)) and again == marks
