@@ -2,7 +2,7 @@
 
 The writer is taken for a noisy channel. Every reading of a suspicious stretch of text is a path
 through a lattice, with a cost for each disguise that it assumes. A character language model of the
-corpus prices the letters on a path, and the Viterbi algorithm finds the cheapest.
+corpus prices the letters on a path, and the Viterbi algorithm finds the cheapest, exactly.
 """
 
 from __future__ import annotations
@@ -10,7 +10,7 @@ from __future__ import annotations
 import string
 from array import array
 from collections.abc import Iterator
-from functools import cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -47,7 +47,7 @@ LITERAL_SIGN_COST = 5.0
 _ORDER, _BITS = 4, 5
 _SYMBOLS = bytes(27 + b % 5 if b > 127 else b - 96 if 97 <= b <= 122 else 0 for b in range(256))
 _CONTEXT_MASK = (1 << _BITS * (_ORDER - 1)) - 1
-_BEAM_COST = 16.0
+_MAX_REMEMBERED, _MAX_REMEMBERED_BYTES = 1 << 16, 64
 _MIN_BACKOFF = 0.05
 _MIN_SPACED_LETTERS = 3
 # Most spaces are meant, so two words must be this much likelier as one before they may be joined.
@@ -56,7 +56,7 @@ _BREAKS = SPACERS + string.whitespace
 _IS_BREAK = bytes(chr(b) in _BREAKS for b in range(256))
 
 _LETTER, _SIGN, _INNER_SIGN = 1, 2, 4
-_INNER_SIGNS = SPACERS + "!|"
+_INNER_SIGNS = SPACERS + "!"
 _SIGN_KINDS = dict.fromkeys(LOOKALIKES, _SIGN) | dict.fromkeys(_INNER_SIGNS, _INNER_SIGN)
 _KINDS = bytes(_LETTER if _SYMBOLS[b] else _SIGN_KINDS.get(chr(b), 0) for b in range(256))
 
@@ -73,6 +73,7 @@ class CharacterModel:
             trust = np.minimum(total / np.maximum(total + kinds, 1), 1 - _MIN_BACKOFF)
             likelihoods = trust * seen / np.maximum(total, 1) + (1 - trust) * likelihoods
         self._costs = array("f", (-np.log(likelihoods)).astype(np.float32).tobytes())
+        self._decoded: dict[bytes, bytes] = {}
 
     def extend(self, context: int, byte: int) -> tuple[int, float]:
         """The context after one more byte, and its cost. Each word starts from context 0."""
@@ -101,16 +102,18 @@ class CharacterModel:
         return gains
 
     def decode(self, written: bytes) -> bytes:
-        """The likeliest original of a stretch of lower-case text."""
-        paths: dict[int, tuple[float, tuple]] = {0: (0.0, ())}
-        for options in [*lattice(written), [(b" ", 0.0)]]:
-            limit = min(cost for cost, _ in paths.values()) + _BEAM_COST
-            alive, paths = [item for item in paths.items() if item[1][0] <= limit], {}
-            for context, (cost, trail) in alive:
-                for emitted, channel in options:
-                    state, price = self.extend(context, emitted[0]) if emitted else (context, 0.0)
-                    if state not in paths or cost + channel + price < paths[state][0]:
-                        paths[state] = (cost + channel + price, (emitted, trail))
+        """The likeliest original of a stretch of lower-case text. No path is pruned."""
+        costs, paths = self._costs, {0: (0.0, ())}
+        for options in chain(lattice(written), [[(b" ", 0.0)]]):
+            alive, paths = paths.items(), {}
+            for emitted, channel in options:
+                symbol = _SYMBOLS[emitted[0]] if emitted else 0
+                for state, (cost, trail) in alive:
+                    cost += channel
+                    if emitted and (gram := state << _BITS | symbol):
+                        state, cost = gram & _CONTEXT_MASK if symbol else 0, cost + costs[gram]
+                    if state not in paths or cost < paths[state][0]:
+                        paths[state] = cost, (emitted, trail)
         backwards, trail = [], paths[0][1][1]
         while trail:
             emitted, trail = trail
@@ -120,7 +123,7 @@ class CharacterModel:
     def restore(self, texts: pa.Array) -> pa.Array:
         """Each text in lower case, with its suspicious stretches decoded. A null is empty."""
         parts = utf8(pc.utf8_lower(texts))
-        words, decode = Words(parts), cache(self.decode)
+        words, decode = Words(parts), self._recall
         starts, ends = _suspicious(words, self)
         owners = np.searchsorted(words.text_starts, starts, side="right") - 1
         runs = run_bounds(owners).tolist()
@@ -133,6 +136,16 @@ class CharacterModel:
             parts[text] = b"".join([*pieces, words.data[at : words.text_starts[text + 1] - 1]])
         return pa.array(parts, pa.string())
 
+    def _recall(self, written: bytes) -> bytes:
+        """Decode a stretch, or remember it: a worker meets the same short ones over and over."""
+        if len(written) > _MAX_REMEMBERED_BYTES:
+            return self.decode(written)
+        if written not in self._decoded:
+            if len(self._decoded) >= _MAX_REMEMBERED:
+                self._decoded.clear()
+            self._decoded[written] = self.decode(written)
+        return self._decoded[written]
+
 
 def train_character_model(docs: DataFrame) -> CharacterModel:
     """Count the letter sequences in the words of every ``text``. No rows give a uniform model."""
@@ -222,7 +235,9 @@ def _splits(
     walls = np.flatnonzero(~(in_piece | np.frombuffer(words.data.translate(_IS_BREAK), np.bool_)))
     joinable = np.ones(len(starts) + 1, np.bool_)
     joinable[np.searchsorted(starts, np.append(walls, words.text_starts))] = False
-    joinable, single = joinable[1:-1], ends - starts == 1
+    # A letter that is spaced out may be repeated as well.
+    data, joinable = np.frombuffer(words.data, np.uint8), joinable[1:-1]
+    single = (data[starts] == data[ends - 1]) & (data[starts] == data[(starts + ends) // 2])
     spaced = joinable & single[:-1] & single[1:]
     run_sizes = np.diff(run_bounds(spaced))
     spaced &= np.repeat(run_sizes + 1 >= _MIN_SPACED_LETTERS, run_sizes)

@@ -23,7 +23,6 @@ from tallyweave.llm.scratch import materialize
 from tallyweave.llm.words import LOW_BYTES, Words, index_in, offsets, plain, scramble, tally
 
 MAX_EXAMPLES_PER_LABEL = 10_000
-MAX_CUES = 1_024
 
 _BEGINNING_BYTES = range(3, 9)
 _MIN_CUE_DOCUMENTS = 2
@@ -47,21 +46,19 @@ class ToxicityModel:
 
 
 def train_toxicity_model(
-    docs: DataFrame,
-    labels: DataFrame,
-    max_examples_per_label: int = MAX_EXAMPLES_PER_LABEL,
-    max_cues: int = MAX_CUES,
+    docs: DataFrame, labels: DataFrame, max_examples_per_label: int = MAX_EXAMPLES_PER_LABEL
 ) -> ToxicityModel:
     """Learn spelling from every ``text``, and cues from a bounded sample of the labelled ones.
 
     ``labels`` has ``doc_id`` and a ``label`` that is 1 for toxic and 0 for clean. Null labels and
     those of unknown documents are ignored, and repeated ones count once. Without examples of both
-    labels there are no cues, and every text gets the smoothed share of toxic examples.
+    labels there are no cues, and every text gets the smoothed share of toxic examples. Every
+    significant cue is kept, so none has to win a tie.
     """
     characters = train_character_model(docs)
     sample = labelled_sample(docs, labels, max_examples_per_label)
     examples = materialize(with_restored_text(sample, characters).drop("text"))
-    cues = _select_cues(examples.rows, max_cues)
+    cues = _select_cues(examples.rows)
     weights, bias = _fit_weights(examples.rows, cues)
     examples.discard()
     return ToxicityModel(characters, cues[weights > 0], weights[weights > 0], bias)
@@ -104,8 +101,8 @@ def _cue_values(texts: pa.Array, cues: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return _damped(rows[found >= 0], found[found >= 0])
 
 
-def _select_cues(examples: DataFrame, max_cues: int) -> np.ndarray:
-    """The features that lean to the toxic examples most surely, by a likelihood-ratio test."""
+def _select_cues(examples: DataFrame) -> np.ndarray:
+    """All features of the bounded sample that a likelihood-ratio test finds leaning to toxic."""
 
     def weigh(batch: pa.RecordBatch) -> Iterator[Columns]:
         for part in slices(batch["restored"]):
@@ -132,10 +129,8 @@ def _select_cues(examples: DataFrame, max_cues: int) -> np.ndarray:
         .where(F.col("documents") >= _MIN_CUE_DOCUMENTS)
         .where(toxic / all_toxic >= _MIN_CUE_ODDS_RATIO * (clean + 1) / all_clean)
         .where(evidence >= np.log(partial.count))
-        .orderBy(evidence.desc(), "feature")
-        .limit(max_cues)
     )
-    cues = np.array([row["feature"] for row in chosen.collect()], np.int64)
+    cues = np.sort(chosen.select("feature").toArrow()["feature"].to_numpy())
     partial.discard()
     return cues
 
@@ -146,10 +141,10 @@ def _fit_weights(examples: DataFrame, cues: np.ndarray) -> tuple[np.ndarray, flo
     def describe(texts: pa.Array) -> Columns:
         rows, columns, values = _cue_values(texts, cues)
         bounds = offsets(np.bincount(rows, minlength=len(texts)))
-        return [pa.ListArray.from_arrays(bounds, np.int16(each)) for each in (columns, values)]
+        return [pa.ListArray.from_arrays(bounds, np.int32(each)) for each in (columns, values)]
 
     texts = examples.withColumnRenamed("restored", "text")
-    described = with_text_columns(texts, describe, "cues ARRAY<SHORT>, amounts ARRAY<SHORT>")
+    described = with_text_columns(texts, describe, "cues ARRAY<INT>, amounts ARRAY<INT>")
     keys = ["label", "weight", "cues", "amounts"]
     table = described.groupBy(keys).count().orderBy(keys).toArrow()
     labels = table["label"].to_numpy()

@@ -8,7 +8,7 @@ from itertools import product
 import pyarrow as pa
 import pytest
 
-from tallyweave.llm.deobfuscation import lattice, with_restored_text
+from tallyweave.llm.deobfuscation import LOOKALIKES, lattice, with_restored_text
 from tallyweave.llm.toxicity import ToxicityModel, train_toxicity_model, with_toxicity
 from tests.llm.corpora import documents, odd_rows, text
 
@@ -32,6 +32,14 @@ def around(rng: random.Random, word: str) -> str:
     return f"{text(rng, rng.randint(5, 90))} {word} {text(rng, rng.randint(5, 90))}"
 
 
+def disguise(rng: random.Random, word: str) -> str:
+    """The word with some letters swapped for signs, repeated or spaced out."""
+    signs = {letter: sign for sign, letters in LOOKALIKES.items() for letter in letters}
+    letters = [signs.get(each, each) if rng.random() < 0.3 else each for each in word]
+    letters[rng.randrange(len(word))] *= rng.choice([1, 1, 2, 4])
+    return rng.choice(["", "", "", " ", ".", "-"]).join(letters)
+
+
 @pytest.fixture(scope="module")
 def model(spark) -> ToxicityModel:
     rng = random.Random(1)
@@ -62,6 +70,37 @@ def test_viterbi_finds_the_cheapest_path_of_the_lattice(model, written):
     assert model.characters.decode(written) == b"".join(emitted for emitted, _ in cheapest)
 
 
+def test_no_path_of_a_random_lattice_is_cheaper_than_the_decoded_one(model):
+    def price(reading: bytes) -> float:
+        context, total = 0, 0.0
+        for byte in reading + b" ":
+            context, more = model.characters.extend(context, byte)
+            total += more
+        return total
+
+    rng = random.Random(3)
+    for _ in range(300):
+        written, costs = "".join(rng.choices("idotkaa10$!6 .-", k=rng.randint(1, 9))).encode(), {}
+        for path in product(*lattice(written)):
+            reading = b"".join(emitted for emitted, _ in path)
+            cost = price(reading) + sum(channel for _, channel in path)
+            costs[reading] = min(cost, costs.get(reading, cost))
+        assert costs[model.characters.decode(written)] == pytest.approx(min(costs.values()))
+
+
+def test_decoding_suspicious_stretches_finds_what_decoding_everything_finds(model):
+    rng, meant = random.Random(4), INSULTS * 200
+    texts = [f"{text(rng, 4)} {disguise(rng, word)} {text(rng, 4)}" for word in meant]
+    gated = model.characters.restore(pa.array(texts)).to_pylist()
+    whole = [model.characters.decode(written.encode()).decode() for written in texts]
+    found = [
+        word in restored.split()
+        for word, written, restored, decoded in zip(meant, texts, gated, whole)
+        if word not in written and word in decoded.split()
+    ]
+    assert len(found) > 500 and sum(found) >= 0.9 * len(found)
+
+
 def test_held_out_texts_are_told_apart_in_disguise_too(model):
     rng = random.Random(2)
     toxic = [around(rng, word) for word in [*INSULTS, *DISGUISED]]
