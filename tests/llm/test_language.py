@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 
 import pytest
+import zstandard
 
 from tallyweave.llm.language import identified, train_dictionaries, with_language
 from tests.llm.corpora import SYLLABLES, bag, documents, odd_rows, text
@@ -30,6 +32,25 @@ def test_held_out_texts_of_any_length_get_their_language(spark, dictionaries):
     assert not any(row.rejected for row in found)
 
 
+def test_a_dictionary_lists_the_words_of_the_most_documents_with_the_commonest_last(spark):
+    rows = [row for row in labelled(6, 60) if row[2] == "bb"]
+    used = Counter(word for _, value, _ in rows for word in set(value.split()))
+    trained = train_dictionaries(documents(spark, rows * 2, "lang STRING"), words=100)
+    assert [used[word] for word in trained["bb"].decode().split()] == sorted(used.values())[-100:]
+
+
+def test_predictions_equal_compressing_each_text_with_each_dictionary(spark, dictionaries):
+    def size(value: str, lang: str) -> int:
+        content = zstandard.ZstdCompressionDict(dictionaries[lang], zstandard.DICT_TYPE_RAWCONTENT)
+        return len(zstandard.ZstdCompressor(19, content).compress(value.encode()))
+
+    rng = random.Random(7)
+    pairs = (rng.sample(sorted(SYLLABLES), 2) for _ in range(60))
+    texts = [f"{text(rng, rng.randint(0, 15), a)} {text(rng, 70, b)}" for a, b in pairs]
+    for row in with_language(documents(spark, list(enumerate(texts))), dictionaries).collect():
+        assert row.lang_pred == min(dictionaries, key=lambda lang: size(row.text, lang))
+
+
 def test_the_whole_text_decides_and_an_even_mixture_has_little_margin(spark, dictionaries):
     rng = random.Random(5)
     opening = text(rng, 2_000, "aa")

@@ -49,6 +49,19 @@ def test_rates_are_exponential_in_size_and_copies_meet_the_targets(mixed):
     assert {row.copies for row in mixed if row.size == 0} == {1}
 
 
+def test_rates_equal_those_that_plain_bisection_finds(mixed):
+    def rates(own: list, tilt: float) -> list[float]:
+        return [math.exp(min(tilt * row.size, math.log(3))) for row in own]
+
+    for source in {row.source for row in mixed}:
+        own, low, high = [row for row in mixed if row.source == source], -50.0, 50.0
+        for _ in range(80):
+            tilt = (low + high) / 2
+            words = sum(rate * row.size for rate, row in zip(rates(own, tilt), own))
+            low, high = (tilt, high) if words < own[0].target else (low, tilt)
+        assert [row.rate for row in own] == pytest.approx(rates(own, high), abs=1e-4)
+
+
 def test_another_partitioning_gives_the_same_mix(sized, mixed):
     assert bag(with_copies(sized.repartition(5), (1, 2, 3))) == Counter(map(tuple, mixed))
 
