@@ -36,6 +36,19 @@ LOOKUPS = [
     )
 ]
 SEARCH = {"crawl_id": 2, "term_pos": 4, "search_term": "rap", "error_text": "timeout"}
+# The ids and followers that two searches return. Both p and q reach 5, but q is seen first.
+HITS = {"drill": [("q", None), ("", 9), ("p", 5)], "trap": [("p", 5), ("q", 5), ("r", 7)]}
+
+# Employer, reason, stress and satisfaction.
+RECORDS = [
+    (1, " RESIGNATION ", "12", "2"),
+    (1, "Layoff", " 3", "4"),
+    (1, "Layoff", "5", "-1"),
+    (1, "Resignation", "high", "2"),
+    (1, "N/A", "1", "1"),
+    (2, "Resignation", "1e1", ".5"),
+    (3, None, "99", "1"),
+]
 
 # Without access 1 in 4 has low stress, and with it 3 in 4; the last two answers are unclear.
 ANSWERS = [("High", "no")] * 3 + [("Low", "N"), ("High", " Yes")] + [("Low", "provided")] * 3
@@ -46,6 +59,8 @@ FILES = {
     2: [HEADER, "3,yes", "4,yes", "0.5,", '"cut'],
     3: ["Other", "1"],
 }
+# At a rate of one half among 8, the Wilson interval is symmetric.
+HALF_WIDTH = 1.96 / (2 * math.sqrt(8 + 1.96**2))
 
 EXPECTED = {
     "page_chain_audit": [
@@ -90,6 +105,28 @@ EXPECTED = {
         (2, "continuous", 2, 1, 2, 0, 0.0, 1.0, None),
     ],
     "employer_adjusted_association": [(1, 8, 9.0, 7 / 16, math.erfc((7 / 32) ** 0.5), 9.0)],
+    "attrition_stage_counts": [(1, 5, 1, 1, 3, 2, 1), (2, 1, 0, 0, 1, 0, 1), (3, 1, 1, 0, 0, 0, 0)],
+    "employer_access_and_resignation": [(1, 3, 1 / 3, 8, 0.5, 0.5), (2, 1, 1.0, 0, None, None)],
+    "employer_low_stress_ranking": [(1, 8, 4, 0.5, 0.5 - HALF_WIDTH, 0.5 + HALF_WIDTH, 1)],
+    "csv_file_audit": [
+        (1, 2, False, True, True, 10, 0, 0),
+        (2, 2, False, True, True, 3, 1, 0),
+        (3, 1, False, False, False, 1, 0, 0),
+    ],
+    "csv_type_inference": [
+        (1, 0, "Stress_Level", "string", 10, 0),
+        (1, 1, "Access_to_Mental_Health_Resources", "string", 9, 1),
+        (2, 0, "Stress_Level", "double", 3, 0),
+        (2, 1, "Access_to_Mental_Health_Resources", "string", 2, 1),
+        (3, 0, "Other", "long", 1, 0),
+    ],
+    "genre_collaboration_association": [(True, 5, 4, 0.8, 0.0, 1.0, None)],
+    "crawl_network_summaries": [(1, 4, 3, 1.5, 0.5, "a"), (2, 0, 0, None, 0.0, None)],
+    "search_playlist_ranking": [
+        ("r", "trap r", 7, "Unknown", "trap", 1, 1),
+        ("q", "trap q", 5, "Unknown", "trap", 2, 2),
+        ("p", "drill p", 5, "Unknown", "drill", 2, 3),
+    ],
 }
 
 
@@ -110,12 +147,19 @@ def data_dir(spark, tmp_path_factory) -> str:
         for file_id, records in FILES.items()
         for line_no, line in enumerate(records)
     ]
+    searches = [SEARCH]
+    for term_pos, (term, hits) in enumerate(HITS.items()):
+        items = [{"id": id_, "name": f"{term} {id_}", "followers": {"total": n}} for id_, n in hits]
+        answer = {"term_pos": term_pos, "search_term": term, "playlists": {"items": items}}
+        searches.append({"crawl_id": 1, **answer})
+    columns = "employer_id", "reason_for_leaving", "stress_level_score", "job_satisfaction_score"
     genres = dict(a=["rap", " Pop", "pop"], b=["RAP"], c=["trap", "pop"], d=["rap"], e=["pop", ""])
     return write_tables(
         tmp_path_factory.mktemp("worked"),
         playlist_pages=PAGES,
         playlist_lookups=LOOKUPS,
-        search_responses=[SEARCH, SEARCH],
+        search_responses=searches * 2,
+        attrition_records=[dict(zip(columns, record)) for record in RECORDS],
         artist_batches=[batch(2, **genres), batch(1, e=["rap"], z=["rap"])],
         survey_responses=responses,
         export_lines=lines,
