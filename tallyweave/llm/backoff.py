@@ -38,11 +38,13 @@ MAX_HOT_NGRAMS = 1 << 20
 WORDS_PER_PIECE = 1_024
 WORDS_PER_PARTITION = 1 << 21
 
-# The n-grams of an order go through in up to this many ranges of hashes, one on disk at a time.
+# The n-grams of an order go through in up to this many classes of contexts, one at a time.
 _MAX_PASSES = 3
 _MAX_PARTITIONS = 1 << 17
-# A stored word takes about two bytes and explodes into a row, so tasks get less than usual.
 _SETTINGS = {
+    # Room for the vocabulary of a row group, so that a stored word takes two or three bytes.
+    "parquet.dictionary.page.size": str(8 << 20),
+    # Each of those words explodes into a row, so tasks get less than usual.
     "spark.sql.files.maxPartitionBytes": "8MB",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16MB",
 }
@@ -77,14 +79,18 @@ def backoff_scores(
     needed = min(max(scored.found["words"], total) // WORDS_PER_PARTITION, _MAX_PARTITIONS)
     session.conf.set("spark.sql.shuffle.partitions", max(needed, shuffle_partitions(spark)))
 
-    sums, table = [], None
+    sums, table = [], []
     for n in range(1, order + 1):
-        counts = [materialize(ngram_counts(counted.rows, n, part, own)) for part in _passes(n)]
-        shorter, table = table, materialize(_with_gains(_together(counts), table, total, penalty))
-        _discard(*counts, shorter)
-        sums += map(materialize, summed_gains(scored.rows, n, table.rows, total))
+        shorter, table = table, []
+        for part in _passes(n):
+            counts = materialize(ngram_counts(counted.rows, n, part, own))
+            table.append(materialize(_with_gains(counts.rows, part, shorter, total, penalty)))
+            counts.discard()
+        _discard(*shorter)
+        parts = [each.rows for each in table]
+        sums += map(materialize, summed_gains(scored.rows, n, parts, total))
     scores = materialize(_scores(scored.rows, _together(sums), order, total, penalty))
-    _discard(*sums, table, scored, None if own else counted)
+    _discard(*sums, *table, scored, None if own else counted)
     return in_session(spark, scores.rows)
 
 
@@ -95,15 +101,17 @@ def ngram_counts(pieces: DataFrame, n: int, part: Column, own: int) -> DataFrame
     return counts.withColumn("gram", _gram(n))
 
 
-def summed_gains(pieces: DataFrame, n: int, table: DataFrame, total: int) -> Iterator[DataFrame]:
-    """For each pass over the n-grams of an order, the ``gain`` that it adds to each ``row``."""
-    grams, is_hot = _ngrams(pieces, n)["row", "gram"], F.col("count") > total / MAX_HOT_NGRAMS
-    hot, rare = (table.where(test)["gram", "gain"] for test in (is_hot, ~is_hot))
-    for turn, part in enumerate(_passes(n)):
-        others = grams.where(part).join(F.broadcast(hot), "gram", "left_anti")
-        known = others.join(rare.where(part).hint("shuffle_hash"), "gram")
-        if not turn:
-            known = known.union(grams.join(F.broadcast(hot), "gram"))
+def summed_gains(
+    pieces: DataFrame, n: int, table: Sequence[DataFrame], total: int
+) -> Iterator[DataFrame]:
+    """For each pass's part of an order's ``table``, the ``gain`` that it adds to each ``row``."""
+    grams, is_hot = _ngrams(pieces, n), F.col("count") > total / MAX_HOT_NGRAMS
+    hot = F.broadcast(reduce(DataFrame.union, table).where(is_hot)["gram", "gain"])
+    for part, listed in zip(_passes(n), table, strict=True):
+        rare = listed.where(~is_hot)["gram", "gain"].hint("shuffle_hash")
+        known = grams.where(part)["row", "gram"].join(hot, "gram", "left_anti").join(rare, "gram")
+        if listed is table[0]:
+            known = known.union(grams["row", "gram"].join(hot, "gram"))
         yield known.groupBy("row").agg(F.sum("gain").alias("gain"))
 
 
@@ -145,18 +153,18 @@ def _gram(n: int) -> Column:
 
 def _passes(n: int) -> list[Column]:
     count = min(n, _MAX_PASSES)
-    return [F.pmod("gram", F.lit(count)) == turn for turn in range(count)]
+    return [F.pmod("context", F.lit(count)) == turn for turn in range(count)]
 
 
 def _with_gains(
-    counts: DataFrame, shorter: Scratch | None, total: int, penalty: float
+    counts: DataFrame, part: Column, shorter: Sequence[Scratch], total: int, penalty: float
 ) -> DataFrame:
     """Each n-gram's log ``frequency`` after its context, and its ``gain`` over backing off."""
-    if shorter is None:
+    if not shorter:
         joined = counts.withColumns({"chances": F.lit(total), "lower": F.lit(-math.log10(total))})
     else:
-        contexts = shorter.rows.selectExpr("gram AS context", "count AS chances")
-        suffixes = shorter.rows.selectExpr("gram AS suffix", "frequency AS lower")
+        contexts = _together(shorter).selectExpr("gram AS context", "count AS chances").where(part)
+        suffixes = _together(shorter).selectExpr("gram AS suffix", "frequency AS lower")
         joined = lookup(lookup(counts, contexts, ["context"]), suffixes, ["suffix"])
     frequency = F.log10(F.col("count") / F.col("chances"))
     gain = frequency - F.col("lower") - penalty

@@ -84,7 +84,7 @@ def test_counts_are_joined_as_rows_and_a_hot_word_is_never_shuffled(spark, monke
     pieces = spark.range(300).selectExpr("id AS row", "array(-1, id, id + 1) AS words")
     counts = backoff.ngram_counts(pieces, 1, F.lit(True), own=0)
     table = counts.selectExpr("*", "double(count) AS gain")
-    (summed,) = backoff.summed_gains(pieces, 1, table, total=900)
+    (summed,) = backoff.summed_gains(pieces, 1, [table], total=900)
     assert rows(summed) == [(n, 304 - (n in (0, 299))) for n in range(300)]
     plan = executed_plan(summed)
     assert plan.index("ShuffledHashJoin") < plan.index("LeftAnti") and "HashAggregate" in plan
