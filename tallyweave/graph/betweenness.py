@@ -39,6 +39,7 @@ STANDARD_ERRORS = 4
 _KINDS = {"whole": "parts = 1", "shared": "parts > 1"}
 _HUBS_PER_PART = 4
 _SHARDS_PER_LOT = 16
+_SHARDS_WORTH_A_LANE = 4
 # Decimals add up to the same total in any order, so reruns agree to the last digit.
 _TOTAL_DEPENDENCY = "double(sum(CAST(dependency AS DECIMAL(38, 16)))) AS dependency"
 
@@ -146,9 +147,10 @@ class _Search:
         )
 
     def _lanes(self, tasks: int, workload: Row) -> tuple[int, int]:
-        """Idle cores take what would be further sweeps: the lanes, and the shards in a sweep."""
+        """Idle cores take their share of the sources: the lanes, and the shards in a sweep."""
         shards = max(CELLS_PER_PART // (workload.largest * SOURCES_PER_SHARD), 1)
-        lanes = max(min(self._cores // tasks, math.ceil(workload.turns / shards)), 1)
+        wanted = math.ceil(workload.turns / min(shards, _SHARDS_WORTH_A_LANE))
+        lanes = max(min(self._cores // tasks, wanted), 1)
         return lanes, lanes * shards
 
     def _parts(self, vertices: DataFrame, count: int, lanes: int) -> Parts:

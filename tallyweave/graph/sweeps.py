@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tallyweave.graph import brandes
 from tallyweave.graph.brandes import LEVEL, REPLICATE_SLOTS, SEEN, SENT, TOTALS, WEIGHTS
-from tallyweave.workspace import checkpoint, in_session, measured, side_session
+from tallyweave.workspace import checkpoint, in_session, measured, side_session, stage
 
 # The helper travels with the job, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(brandes)
@@ -38,7 +38,8 @@ class Parts:
             "spark.sql.shuffle.partitions": str(tasks * lanes),
         }
         self._tasks, self._lanes = tasks, lanes
-        arcs = in_session(side_session(arcs.sparkSession, settings), arcs)
+        # Chained steps find the cache only above a table, not above joins of checkpoints.
+        arcs = in_session(side_session(arcs.sparkSession, settings), stage(arcs))
         copies = arcs.selectExpr("*", f"explode(sequence(0, {lanes - 1})) AS lane")
         self._arcs = self._dealt(copies, "lane").sortWithinPartitions(*_KEYS)
 

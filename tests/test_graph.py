@@ -111,6 +111,8 @@ def test_all_sweeps_share_one_placing_of_the_arcs_and_shuffle_only_notes(spark,
         if len(swept) == 1:
             step = parts.step(notes.checkpoint(), sweeps.brandes.advance, distance=0)
             assert re.match(r".*\nFlatMapCoGroups.*\n:- InMemoryTableScan", executed_plan(step))
+            chained = parts.step(step, sweeps.brandes.advance, distance=1)
+            assert executed_plan(chained).count("InMemoryTableScan") == 2
             assert max(n for _, n in parts._arcs.groupBy("part").count().collect()) < 70
         return sweep(parts, notes)
 
