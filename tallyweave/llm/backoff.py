@@ -1,52 +1,57 @@
 """Language-model scores by stupid backoff (Brants et al., 2007), computed with joins.
 
 A word's score is the relative frequency of the longest n-gram ending in it that the corpus has,
-times a constant for every word of context that had to be given up. In logarithms that telescopes:
-a word starts from the score of an unknown one, and each known n-gram that ends in it adds a *gain*
-over the n-gram one word shorter. A gain depends on the n-gram alone, so positions are not needed:
-
-1. Texts are stored once, as *pieces* of hashed words.
-2. The exploded n-grams of each order are aggregated into a count table, partitioned by hash.
-3. Two joins to the table of the order below give each n-gram its gain.
-4. The tables are joined to the exploded n-grams, and the gains are summed per document.
-
-Counting pre-aggregates, so a hot n-gram costs a row per task. In the last join, the n-grams that
-make up more than one in ``MAX_HOT_NGRAMS`` of the corpus are broadcast, as there cannot be more of
-them than that, and only the others are shuffled.
+times a constant for every word of context that had to be given up.
+
+1. Texts are stored once, as *lots* of hashed words.
+2. Each lot pre-aggregates its n-grams, so a hot one costs an entry per lot, and sends them to the
+   *bucket* of their hash. They travel as arrays and are exploded on arrival, because a shuffle
+   costs far more per row than per byte.
+3. A bucket aggregates them into its partition of the count table, and joins that table to them.
+   Both read the same shuffle.
+4. The counts return to the lots' words, whose scores are summed per document.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyweave.llm.batches import Columns, ids_and_texts, map_batches, slices
+from tallyweave.llm.batches import (
+    Columns,
+    arrow_schema,
+    ids_and_texts,
+    map_batches,
+    record_batch,
+    release_memory,
+    slices,
+)
 from tallyweave.llm.scratch import Scratch, materialize
-from tallyweave.llm.words import Words, plain
-from tallyweave.operators.joins import lookup
+from tallyweave.llm.words import Words, index_in, ngram_hashes, plain, run_bounds, tally
 from tallyweave.workspace import in_session, shuffle_partitions, side_session
 
 ORDER = 3
 BACKOFF_FACTOR = 0.4
-MAX_HOT_NGRAMS = 1 << 20
-WORDS_PER_PIECE = 1_024
-WORDS_PER_PARTITION = 1 << 21
+LOT_BYTES = 5 << 20
+WORDS_PER_BUCKET = 1 << 20
 
-# The n-grams of an order go through in up to this many classes of contexts, one at a time.
-_MAX_PASSES = 3
-_MAX_PARTITIONS = 1 << 17
+_MAX_BUCKETS = 1 << 20
 _SETTINGS = {
-    # Room for the vocabulary of a row group, so that a stored word takes two or three bytes.
-    "parquet.dictionary.page.size": str(8 << 20),
-    # Each of those words explodes into a row, so tasks get less than usual.
-    "spark.sql.files.maxPartitionBytes": "8MB",
+    # A stored word takes under three bytes and becomes a row, so tasks get less than usual.
+    "spark.sql.files.maxPartitionBytes": "16MB",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16MB",
+    # Rows of one bucket are together, so a join on bucket and n-gram need not move them.
+    "spark.sql.requireAllClusterKeysForCoPartition": "false",
+    # Without it, every exploded row would be given a copy of the arrays that it came from.
+    "spark.sql.codegen.wholeStage": "true",
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "16384",
 }
 
 
@@ -65,129 +70,159 @@ def backoff_scores(
     to a count of one. Scores are not normalised, so the perplexity is good for ranking only.
 
     A null or wordless text has 0 words, score 0 and no perplexity. Every row is scored and
-    counted, also under a null or repeated id, and an empty table gives no rows. The task that cuts
-    a text into pieces holds a few dozen times its size. Other columns are ignored.
+    counted, also under a null or repeated id, and an empty table gives no rows. A very long text
+    stays in one lot, whose tasks hold a few dozen times its size. Other columns are ignored.
     """
     if order < 1 or not 0 < factor <= 1:
         raise ValueError("order must be at least 1, and factor above 0 and at most 1")
-    spark, penalty = docs.sparkSession, math.log10(factor)
+    spark, own = docs.sparkSession, int(corpus is None)
     session = side_session(spark, _SETTINGS)
-    scored = _store_pieces(in_session(session, docs), order)
-    counted = scored if corpus is None else _store_pieces(in_session(session, corpus), order)
-    own = int(corpus is None)
+    scored = _store_lots(in_session(session, docs))
+    counted = scored if own else _store_lots(in_session(session, corpus))
     total = max(counted.found["words"] - own, 1)
-    needed = min(max(scored.found["words"], total) // WORDS_PER_PARTITION, _MAX_PARTITIONS)
-    session.conf.set("spark.sql.shuffle.partitions", max(needed, shuffle_partitions(spark)))
-
-    sums, table = [], []
-    for n in range(1, order + 1):
-        shorter, table = table, []
-        for part in _passes(n):
-            counts = materialize(ngram_counts(counted.rows, n, part, own))
-            table.append(materialize(_with_gains(counts.rows, part, shorter, total, penalty)))
-            counts.discard()
-        _discard(*shorter)
-        parts = [each.rows for each in table]
-        sums += map(materialize, summed_gains(scored.rows, n, parts, total))
-    scores = materialize(_scores(scored.rows, _together(sums), order, total, penalty))
-    _discard(*sums, *table, scored, None if own else counted)
+    needed = min(max(scored.found["words"], total) // WORDS_PER_BUCKET, _MAX_BUCKETS)
+    buckets = max(needed, shuffle_partitions(spark))
+    session.conf.set("spark.sql.shuffle.partitions", buckets)
+
+    found = []
+    # The longest n-grams make the largest shuffle, so they go while the disk is emptiest.
+    for n in range(order, 0, -1):
+        grams = exploded_ngrams(scored.rows, n, buckets)
+        table = count_table(grams if own else exploded_ngrams(counted.rows, n, buckets))
+        found.append(materialize(counts_elsewhere(grams, table, own).withColumn("n", F.lit(n))))
+    elsewhere = reduce(DataFrame.union, (each.rows for each in found))
+    counts = _counts_by_word(scored.rows, elsewhere, order, buckets, own)
+    scores = materialize(_scores(counts, order, total, math.log10(factor)))
+    for stored in [*found, scored] + ([] if own else [counted]):
+        stored.discard()
     return in_session(spark, scores.rows)
 
 
-def ngram_counts(pieces: DataFrame, n: int, part: Column, own: int) -> DataFrame:
-    """A ``part`` of an order's count table: n-grams with their ``count`` beyond ``own``, if any."""
-    grouped = _ngrams(pieces, n).where(part).groupBy("context", "suffix")
-    counts = grouped.agg((F.count("*") - own).alias("count")).where("count > 0")
-    return counts.withColumn("gram", _gram(n))
+def exploded_ngrams(lots: DataFrame, n: int, buckets: int) -> DataFrame:
+    """A row per ``lot`` and distinct ``gram`` with its count ``here``, partitioned by ``bucket``.
 
+    ``at`` is the n-gram's rank among those of its lot and bucket.
+    """
 
-def summed_gains(
-    pieces: DataFrame, n: int, table: Sequence[DataFrame], total: int
-) -> Iterator[DataFrame]:
-    """For each pass's part of an order's ``table``, the ``gain`` that it adds to each ``row``."""
-    grams, is_hot = _ngrams(pieces, n), F.col("count") > total / MAX_HOT_NGRAMS
-    hot = F.broadcast(reduce(DataFrame.union, table).where(is_hot)["gram", "gain"])
-    for part, listed in zip(_passes(n), table, strict=True):
-        rare = listed.where(~is_hot)["gram", "gain"].hint("shuffle_hash")
-        known = grams.where(part)["row", "gram"].join(hot, "gram", "left_anti").join(rare, "gram")
-        if listed is table[0]:
-            known = known.union(grams["row", "gram"].join(hot, "gram"))
-        yield known.groupBy("row").agg(F.sum("gain").alias("gain"))
+    def tallied(batch: pa.RecordBatch) -> Iterator[Columns]:
+        for number, stored in zip(batch["lot"].to_pylist(), batch["documents"]):
+            grams, counts = tally(_Lot(stored).ngrams(n)[1])
+            bucket = _bucket_of(grams, buckets)
+            cuts = run_bounds(bucket)
+            lists = (pa.ListArray.from_arrays(cuts, v) for v in (grams.view(np.int64), counts))
+            yield np.full(len(cuts) - 1, number), bucket[cuts[:-1]], *lists
 
+    fields = "lot BIGINT, bucket INT, grams ARRAY<BIGINT>, counts ARRAY<INT>"
+    sent = map_batches(lots, tallied, fields).repartitionById(buckets, "bucket")
+    exploded = sent.selectExpr("bucket", "lot", "counts", "posexplode(grams) AS (at, gram)")
+    return exploded.selectExpr("bucket", "lot", "at", "gram", "counts[at] AS here")
 
-def _store_pieces(docs: DataFrame, order: int) -> Scratch:
-    """Each numbered ``row`` as pieces of hashed ``words``, which overlap by an n-gram's context."""
 
-    def hashed(batch: pa.RecordBatch) -> Iterator[Columns]:
-        for part in slices(batch["text"]):
-            words = Words(plain(batch["text"][part]))
-            hashes = pa.ListArray.from_arrays(words.bounds, words.hashes().view(np.int64))
-            yield batch["doc_id"][part], hashes
+def count_table(grams: DataFrame) -> DataFrame:
+    """Each n-gram's ``count`` and the number of ``lots`` that have it, partitioned by bucket."""
+    return grams.groupBy("bucket", "gram").agg(
+        F.sum("here").alias("count"), F.count("lot").alias("lots")
+    )
 
-    rows = map_batches(ids_and_texts(docs), hashed, "doc_id BIGINT, words ARRAY<BIGINT>")
-    numbered = rows.selectExpr("*", "monotonically_increasing_id() AS row", "size(words) AS size")
-    starts = f"explode(sequence(0, greatest(size - 1, 0), {WORDS_PER_PIECE})) AS start"
-    piece = f"slice(words, start + 1, {WORDS_PER_PIECE + order - 1}) AS words"
-    pieces = numbered.selectExpr("*", starts).selectExpr("row", "doc_id", "size", "start", piece)
-    return materialize(pieces, words=F.expr("coalesce(sum(if(start = 0, size, 0)), 0)"))
 
+def counts_elsewhere(grams: DataFrame, table: DataFrame, own: int) -> DataFrame:
+    """Per lot and bucket, the ``ranks`` of the n-grams that other lots have, and their ``counts``.
 
-def _ngrams(pieces: DataFrame, n: int) -> DataFrame:
-    """A row per n-gram, with hashes of all its words, of all but the last and all but the first."""
+    ``own`` is 1 if the lots of ``grams`` went into the ``table`` themselves, and else 0.
+    """
+    shared = table.where(F.col("lots") > own).hint("shuffle_hash")
+    return grams.join(shared, ["bucket", "gram"]).groupBy("bucket", "lot").agg(
+        F.collect_list("at").alias("ranks"),
+        F.collect_list(F.col("count") - own * F.col("here")).alias("counts"),
+    )
 
-    def hashed(first: int, length: int) -> str:
-        if length == 1:
-            return f"words[at + {first}]"
-        return f"xxhash64({hashed(first, length - 1)}, {hashed(first + 1, length - 1)})"
 
-    places = f"explode(sequence(0, least(size(words) - {n}, {WORDS_PER_PIECE - 1}))) AS at"
-    exploded = pieces.where(F.size("words") >= n).selectExpr("row", "words", places)
-    context, suffix = (hashed(0, n - 1), hashed(1, n - 1)) if n > 1 else ("0L", hashed(0, 1))
-    halves = exploded.selectExpr("row", f"{context} AS context", f"{suffix} AS suffix")
-    return halves.withColumn("gram", _gram(n))
+class _Lot:
+    """A stored lot: its documents' ``ids``, their hashed ``words`` and the ``bounds`` between."""
 
+    def __init__(self, stored: pa.BinaryScalar) -> None:
+        self.ids, texts = pa.ipc.open_stream(stored.as_buffer()).read_next_batch().columns
+        self.bounds = texts.offsets.to_numpy()
+        self.words = texts.values.dictionary_decode().to_numpy()
 
-def _gram(n: int) -> Column:
-    return F.xxhash64("context", "suffix") if n > 1 else F.col("suffix")
+    def ngrams(self, n: int) -> tuple[np.ndarray, np.ndarray]:
+        """Which words begin an n-gram within their document, and the hashes of those n-grams."""
+        ends = np.repeat(self.bounds[1:], np.diff(self.bounds))
+        begins = ends - np.arange(len(self.words), dtype=np.int32) >= n
+        return begins, ngram_hashes(self.words, n)[begins]
 
 
-def _passes(n: int) -> list[Column]:
-    count = min(n, _MAX_PASSES)
-    return [F.pmod("context", F.lit(count)) == turn for turn in range(count)]
+def _store_lots(docs: DataFrame) -> Scratch:
+    """Write ids and hashed words as numbered lots, and measure their ``words``."""
 
+    def hashed(batch: pa.RecordBatch) -> Iterator[Columns]:
+        for part in slices(batch["text"], LOT_BYTES):
+            words = Words(plain(batch["text"][part]))
+            coded = pa.array(words.hashes()).dictionary_encode()
+            texts = pa.ListArray.from_arrays(words.bounds, coded)
+            lot = pa.record_batch({"doc_id": batch["doc_id"][part], "words": texts})
+            sink, options = pa.BufferOutputStream(), pa.ipc.IpcWriteOptions(compression="zstd")
+            with pa.ipc.new_stream(sink, lot.schema, options=options) as stream:
+                stream.write_batch(lot)
+            yield [sink.getvalue().to_pybytes()], [len(words)]
 
-def _with_gains(
-    counts: DataFrame, part: Column, shorter: Sequence[Scratch], total: int, penalty: float
-) -> DataFrame:
-    """Each n-gram's log ``frequency`` after its context, and its ``gain`` over backing off."""
-    if not shorter:
-        joined = counts.withColumns({"chances": F.lit(total), "lower": F.lit(-math.log10(total))})
-    else:
-        contexts = _together(shorter).selectExpr("gram AS context", "count AS chances").where(part)
-        suffixes = _together(shorter).selectExpr("gram AS suffix", "frequency AS lower")
-        joined = lookup(lookup(counts, contexts, ["context"]), suffixes, ["suffix"])
-    frequency = F.log10(F.col("count") / F.col("chances"))
-    gain = frequency - F.col("lower") - penalty
-    return joined.select("gram", "count", frequency.alias("frequency"), gain.alias("gain"))
-
-
-def _scores(
-    pieces: DataFrame, gains: DataFrame, order: int, total: int, penalty: float
-) -> DataFrame:
-    """Add the gains to the score that a document would have if all its words were unknown."""
-    size = F.col("size").cast("long")
-    backoffs = sum(F.greatest(size - skipped, F.lit(0)) for skipped in range(order))
-    score = F.zeroifnull("gain") + backoffs * penalty - size * math.log10(total)
-    summed = gains.groupBy("row").agg(F.sum("gain").alias("gain"))
-    joined = pieces.where("start = 0").join(summed, "row", "left")
-    scores = joined.select("doc_id", size.alias("n_words"), score.alias("log10_score"))
-    return scores.withColumn("perplexity", F.pow(10.0, -F.try_divide("log10_score", "n_words")))
+    lots = map_batches(ids_and_texts(docs), hashed, "documents BINARY, words BIGINT")
+    numbered = lots.withColumn("lot", F.monotonically_increasing_id())
+    return materialize(numbered, words=F.zeroifnull(F.sum("words")))
 
 
-def _together(tables: Sequence[Scratch]) -> DataFrame:
-    return reduce(DataFrame.union, (table.rows for table in tables))
+def _bucket_of(grams: np.ndarray, buckets: int) -> np.ndarray:
+    """A bucket is a range of hashes, so sorted n-grams fall into them in order."""
+    return ((grams >> 32) * np.uint64(buckets) >> 32).astype(np.int32)
 
 
-def _discard(*tables: Scratch | None) -> None:
-    for table in filter(None, tables):
-        table.discard()
+def _counts_by_word(
+    lots: DataFrame, elsewhere: DataFrame, order: int, buckets: int, own: int
+) -> DataFrame:
+    """Each ``row`` of a lot; ``counts_n`` has the counts of the n-grams that its words begin."""
+    orders = range(1, order + 1)
+    lists = ", ".join(f"counts_{n} ARRAY<BIGINT>" for n in orders)
+    fields = f"lot BIGINT, row INT, doc_id BIGINT, {lists}"
+    schema = arrow_schema(fields)
+
+    def of_order(lot: _Lot, found: pa.Table, n: int) -> pa.ListArray:
+        begins, grams = lot.ngrams(n)
+        distinct, here = tally(grams)
+        firsts = np.searchsorted(_bucket_of(distinct, buckets), found["bucket"].to_numpy())
+        ranks, others = (found[name].combine_chunks() for name in ("ranks", "counts"))
+        listed = firsts.repeat(ranks.value_lengths().to_numpy()) + ranks.flatten().to_numpy()
+        totals = own * (here - 1)
+        totals[listed] += others.flatten().to_numpy()
+        counts = np.zeros(len(begins), np.int64)
+        counts[begins] = np.append(totals[totals > 0], 0)[index_in(grams, distinct[totals > 0])]
+        return pa.ListArray.from_arrays(lot.bounds, counts)
+
+    def spread(stored: pa.Table, found: pa.Table) -> pa.Table:
+        release_memory()
+        lot = _Lot(stored["documents"][0])
+        counts = [of_order(lot, found.filter(pc.equal(found["n"], n)), n) for n in orders]
+        rows = pa.repeat(stored["lot"][0], len(lot.ids)), np.arange(len(lot.ids)), lot.ids
+        return pa.table(record_batch([*rows, *counts], schema))
+
+    return lots.groupBy("lot").cogroup(elsewhere.groupBy("lot")).applyInArrow(spread, fields)
+
+
+def _scores(counts: DataFrame, order: int, total: int, penalty: float) -> DataFrame:
+    """Score every word by its longest known n-gram, and sum the scores of each document."""
+
+    def count(n: int, words_back: int) -> str:
+        return f"get(counts_{n}, at - {words_back})" if n else f"{total}D"
+
+    known = " ".join(
+        f"WHEN {count(n, n - 1)} > 0 "
+        f"THEN log10({count(n, n - 1)} / {count(n - 1, n - 1)}) - {n * penalty}D"
+        for n in range(order, 0, -1)
+    )
+    score = f"least(at + 1, {order}) * {penalty}D + CASE {known} ELSE -log10({total}D) END"
+    words = counts.selectExpr("*", "posexplode_outer(counts_1) AS (at, count)")
+    summed = words.groupBy("lot", "row", "doc_id").agg(
+        F.count("at").alias("n_words"),
+        F.expr(f"sum(if(at IS NULL, 0, {score})) AS log10_score"),
+    )
+    perplexity = F.pow(10.0, -F.try_divide("log10_score", "n_words"))
+    return summed.drop("lot", "row").withColumn("perplexity", perplexity)

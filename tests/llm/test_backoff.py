@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tallyweave.llm import backoff
 from tallyweave.llm.backoff import backoff_scores
+from tallyweave.workspace import side_session
 from tests.comparison import assert_same_rows, executed_plan, rows
 from tests.llm.corpora import documents, odd_rows, plain_words
 
@@ -43,12 +44,12 @@ def babble(seed: int, vocabulary: str) -> list[tuple]:
     return [(n, " ".join(rng.choices(vocabulary.split(), k=n % 17))) for n in range(60)]
 
 
-@pytest.fixture(params=["all hot", "mostly rare"])
+@pytest.fixture(params=["large lots", "small lots"])
 def sizes(request, monkeypatch):
-    """In the second run, texts come in several pieces and few n-grams are broadcast."""
-    if request.param == "mostly rare":
-        monkeypatch.setattr(backoff, "WORDS_PER_PIECE", 3)
-        monkeypatch.setattr(backoff, "MAX_HOT_NGRAMS", 9)
+    """In the second run, a lot has only a few texts, and most buckets get nothing from it."""
+    if request.param == "small lots":
+        monkeypatch.setattr(backoff, "LOT_BYTES", 40)
+        monkeypatch.setattr(backoff, "WORDS_PER_BUCKET", 50)
 
 
 def test_own_counts_leave_the_scored_occurrence_out(spark, sizes):
@@ -79,13 +80,17 @@ def test_no_documents_give_no_scores(spark):
     assert backoff_scores(documents(spark, []), order=1).collect() == []
 
 
-def test_counts_are_joined_as_rows_and_a_hot_word_is_never_shuffled(spark, monkeypatch):
-    monkeypatch.setattr(backoff, "MAX_HOT_NGRAMS", 4)
-    pieces = spark.range(300).selectExpr("id AS row", "array(-1, id, id + 1) AS words")
-    counts = backoff.ngram_counts(pieces, 1, F.lit(True), own=0)
-    table = counts.selectExpr("*", "double(count) AS gain")
-    (summed,) = backoff.summed_gains(pieces, 1, [table], total=900)
-    assert rows(summed) == [(n, 304 - (n in (0, 299))) for n in range(300)]
-    plan = executed_plan(summed)
-    assert plan.index("ShuffledHashJoin") < plan.index("LeftAnti") and "HashAggregate" in plan
-    assert not any(word in plan for word in ("Python", "Arrow", "SinglePartition"))
+def test_counts_are_joined_as_rows_of_one_shuffle_where_a_hot_word_is_a_row_per_lot(spark):
+    session = side_session(spark, backoff._SETTINGS)
+    text = "concat_ws(' ', 'hot', id, id + 1, 'hot') AS text"
+    lots = backoff._store_lots(session.range(0, 300, 1, 3).selectExpr("id AS doc_id", text))
+    grams = backoff.exploded_ngrams(lots.rows, 1, buckets=5)
+    table = backoff.count_table(grams)
+    tallies = Counter(rows(table["count", "lots"]))
+    assert tallies == {(600, 3): 1, (2, 2): 2, (2, 1): 297, (1, 1): 2}
+    found = backoff.counts_elsewhere(grams, table, own=1)
+    plan = executed_plan(found)
+    assert Counter(count for row in found.collect() for count in row.counts) == {400: 3, 1: 4}
+    assert "ShuffledHashJoin" in plan and "HashAggregate" in plan and "ReusedExchange" in plan
+    assert plan.count("- Exchange") == 1 and plan.index("- Exchange") < plan.index("Arrow")
+    assert not any(word in plan for word in ("Broadcast", "SinglePartition"))
