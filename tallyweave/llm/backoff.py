@@ -15,7 +15,7 @@ times a constant for every word of context that had to be given up.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import reduce
 
 import numpy as np
@@ -43,6 +43,8 @@ LOT_BYTES = 5 << 20
 WORDS_PER_BUCKET = 1 << 20
 
 _MAX_BUCKETS = 1 << 20
+# The lots meet their counts in this many turns, so that only a part of that shuffle is on disk.
+_TURNS = 2
 _SETTINGS = {
     # A stored word takes under three bytes and becomes a row, so tasks get less than usual.
     "spark.sql.files.maxPartitionBytes": "16MB",
@@ -84,18 +86,20 @@ def backoff_scores(
     buckets = max(needed, shuffle_partitions(spark))
     session.conf.set("spark.sql.shuffle.partitions", buckets)
 
-    found = []
+    found, scores = [], []
     # The longest n-grams make the largest shuffle, so they go while the disk is emptiest.
     for n in range(order, 0, -1):
         grams = exploded_ngrams(scored.rows, n, buckets)
         table = count_table(grams if own else exploded_ngrams(counted.rows, n, buckets))
         found.append(materialize(counts_elsewhere(grams, table, own).withColumn("n", F.lit(n))))
-    elsewhere = reduce(DataFrame.union, (each.rows for each in found))
-    counts = _counts_by_word(scored.rows, elsewhere, order, buckets, own)
-    scores = materialize(_scores(counts, order, total, math.log10(factor)))
+    for turn in range(_TURNS):
+        is_due = F.pmod(F.hash("lot"), F.lit(_TURNS)) == turn
+        lots, elsewhere = scored.rows.where(is_due), _together(found).where(is_due)
+        counts = _counts_by_word(lots, elsewhere, order, buckets, own)
+        scores.append(materialize(_scores(counts, order, total, math.log10(factor))))
     for stored in [*found, scored] + ([] if own else [counted]):
         stored.discard()
-    return in_session(spark, scores.rows)
+    return in_session(spark, _together(scores))
 
 
 def exploded_ngrams(lots: DataFrame, n: int, buckets: int) -> DataFrame:
@@ -226,3 +230,7 @@ def _scores(counts: DataFrame, order: int, total: int, penalty: float) -> DataFr
     )
     perplexity = F.pow(10.0, -F.try_divide("log10_score", "n_words"))
     return summed.drop("lot", "row").withColumn("perplexity", perplexity)
+
+
+def _together(tables: Sequence[Scratch]) -> DataFrame:
+    return reduce(DataFrame.union, (table.rows for table in tables))
