@@ -7,6 +7,7 @@ runner-up comes too close.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterator, Mapping
 from statistics import median_high
 
@@ -30,6 +31,8 @@ from tallyweave.llm.samples import draw
 from tallyweave.llm.words import plain
 from tallyweave.operators.ranking import top_k
 
+log = logging.getLogger(__name__)
+
 UNDETERMINED = "und"
 MIN_MARGIN = 0.01
 SAMPLE_DOCUMENTS = 1_000
@@ -103,7 +106,12 @@ def with_language(
 def identified(
     docs: DataFrame, dictionaries: Mapping[str, bytes], min_margin: float = MIN_MARGIN
 ) -> DataFrame:
-    """The rows, unchanged, that :func:`with_language` does not reject."""
+    """The rows, unchanged, that :func:`with_language` does not reject.
+
+    Without dictionaries that is none of them, and a warning is logged.
+    """
+    if not dictionaries:
+        log.warning("no language is known, so every document is rejected")
     rows = docs.select(F.struct("*").alias("row"), "text")
     return with_language(rows, dictionaries, min_margin).where(~F.col("rejected")).select("row.*")
 

@@ -75,3 +75,8 @@ def test_odd_rows_ties_and_missing_dictionaries(spark, dictionaries):
     assert train_dictionaries(documents(spark, [], "lang STRING")) == {}
     assert {row.lang_pred for row in with_language(docs, {}).collect()} == {"und"}
     assert with_language(documents(spark, []), dictionaries).collect() == []
+
+
+def test_rejecting_everything_for_want_of_a_language_is_logged(spark, caplog):
+    assert identified(documents(spark, odd_rows(0)), {}).collect() == []
+    assert "every document is rejected" in caplog.text
