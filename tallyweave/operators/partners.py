@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from tallyweave.operators import stripes
 from tallyweave.operators.joins import lookup
 from tallyweave.operators.ranking import number_rows, top_k
-from tallyweave.workspace import measured, shuffle_partitions, stage
+from tallyweave.workspace import measured, shuffle_partitions, stage, without_estimated_broadcasts
 
 # The helper travels with the job, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(stripes)
@@ -59,7 +59,7 @@ def top_partners(
     apart from the distinct ``member, partner`` pairs of ``exclude``. The score is the weight of the
     shared groups plus the partner's prior. Ties go to the higher prior, then the smaller partner.
     """
-    given = memberships.columns
+    memberships, given = without_estimated_broadcasts(memberships), memberships.columns
     defaults = {"weight": F.lit(1), "prior": F.lit(0)}
     numbers = {n: (F.col(n) if n in given else value).cast("long") for n, value in defaults.items()}
     sized = _with_group_size(memberships.withColumns(numbers))
@@ -67,6 +67,7 @@ def top_partners(
     members, any_long, any_busy = _numbered_members(sized, exclude)
     numbered = lookup(sized.drop("prior").withColumnRenamed("member", "name"), members, ["name"])
     if exclude is not None:
+        exclude = without_estimated_broadcasts(exclude)
         exclude = stage(_translated(exclude, members.select("name", "member")))
 
     traits = [name for name, used in (("prior", "prior" in given), ("profile", any_long)) if used]
@@ -300,7 +301,8 @@ def _most_popular(members: DataFrame, owners: DataFrame, depth: int) -> DataFram
     places = owners.selectExpr("member", f"explode(sequence(1L, {depth})) AS position")
     leaders = members.where(F.col("member") <= depth)
     listed = leaders.selectExpr("member AS position", "member AS partner", "prior AS score")
-    return lookup(places, listed, ["position"], "inner")
+    listed = F.broadcast(listed) if depth <= _MAX_LEADERS else listed
+    return places.join(listed, "position")
 
 
 def _deep_enough(

@@ -23,7 +23,13 @@ from tallyweave.operators.joins import lookup, with_totals
 from tallyweave.operators.partners import top_partners
 from tallyweave.plans.music.network import ALL_GENRES, read_graph
 from tallyweave.sources.csv_files import export_csv
-from tallyweave.workspace import measured, new_folder, run_together, stage
+from tallyweave.workspace import (
+    measured,
+    new_folder,
+    run_together,
+    stage,
+    without_estimated_broadcasts,
+)
 
 log = logging.getLogger(__name__)
 
@@ -44,6 +50,7 @@ def fit_link_model(graph: Graph) -> tuple[LogisticModel, DataFrame]:
     from the rest of the graph. A quarter of all examples are kept out of the fit to measure it.
     A feature that would count against a pair is dropped and the model fitted again without it.
     """
+    graph = _joined_on_executors(graph)
     visible = _visible(graph)
     artists, found = measured(stage, _profiles(visible), count=F.count("*"))
     linked = graph.edges.where(_IS_HIDDEN).selectExpr("source", "target", "true AS linked")
@@ -73,6 +80,7 @@ def suggest_partners(graph: Graph, model: LogisticModel, k: int = SUGGESTIONS) -
     slopes = _slopes(model)
     if min(slopes.values()) < 0:
         raise ValueError("partners can be ranked only by a model without negative coefficients")
+    graph = _joined_on_executors(graph)
     intercept = model.coefficients[0] if model.coefficients else 0.0
     per_collaborator, per_genre, per_popularity = (slopes[name] * _UNIT for name in FEATURES)
     prior = f"bigint({per_popularity}D * log1p(degree)) AS prior"
@@ -101,6 +109,7 @@ def suggest_partners(graph: Graph, model: LogisticModel, k: int = SUGGESTIONS) -
 
 def held_out_recall(graph: Graph, model: LogisticModel, k: int = SUGGESTIONS) -> DataFrame:
     """``recall``: how often a collaborator the model never saw is among an artist's suggestions."""
+    graph = _joined_on_executors(graph)
     future = replace(graph, edges=graph.edges.where(f"{_IS_HIDDEN} AND {_IS_TESTED}")).arcs()
     suggested = suggest_partners(_visible(graph), model, k)
     found = lookup(future, suggested, {"id": "artist_id", "neighbour": "partner_id"})
@@ -123,6 +132,11 @@ def collaboration_link_model(
     return suggestions
 
 
+def _joined_on_executors(graph: Graph) -> Graph:
+    """Nearly every table here grows with the artists, so none should pass through the driver."""
+    return Graph(*map(without_estimated_broadcasts, (graph.vertices, graph.edges)), graph.by)
+
+
 def _visible(graph: Graph) -> Graph:
     return replace(graph, edges=graph.edges.where(f"NOT {_IS_HIDDEN}"))
 

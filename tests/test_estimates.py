@@ -13,6 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyweave.catalog import all_queries
+from tallyweave.graph.model import Graph
 from tallyweave.models.logistic import LogisticModel
 from tallyweave.plans.music import downloads, genre_model, link_model, network, structure
 from tallyweave.plans.music.downloads_sql import ITEMS
@@ -23,7 +24,7 @@ from tallyweave.plans.workplace import attrition, models
 from tallyweave.plans.workplace.association_sql import RESPONDENTS
 from tallyweave.plans.workplace.attrition_sql import LEAVERS
 from tests import brute_force
-from tests.comparison import connect, csv_rows, rows, statement_for
+from tests.comparison import connect, csv_rows, executed_plan, rows, statement_for
 from tests.tables import odd_tables, write_tables
 
 
@@ -234,3 +235,19 @@ def test_every_artist_gets_suggestions_whatever_the_order_of_genres(spark, odd_d
         entry["genres"] = entry["genres"] and entry["genres"][::-1]
     reordered = write_tables(tmp_path / "reordered", **tables)
     assert rows(link_model.collaboration_link_model(spark, reordered)) == suggestions
+
+
+def test_suggesting_broadcasts_no_table_of_all_the_artists(spark):
+    def vertex(number: str) -> str:
+        return f"lpad(string({number}), 200, '0')"
+
+    # Such ids are small in a compressed file and large in memory.
+    numbers, genres = spark.range(3000), "array(string(id div 4)) AS genres"
+    ends = f"{vertex('id')} AS source", f"{vertex('id + 1')} AS target", "1L AS weight"
+    graph = Graph(
+        numbers.selectExpr(f"{vertex('id')} AS id", genres),
+        numbers.where("id % 3 < 2").selectExpr(*ends),
+    )
+    model = LogisticModel(link_model.FEATURES, (-3.0, 2.0, 1.0, 0.5), n=0)
+    plan = executed_plan(link_model.suggest_partners(graph.staged(), model, k=2))
+    assert not [line for line in plan.splitlines() if "BroadcastMode" in line and "string" in line]
