@@ -4,9 +4,10 @@ The graph is first split at its cut vertices. Pairs that a cut vertex separates
 formula, and each block is searched on its own, with every vertex standing for the *mass* that
 hangs from it (Puzis et al., 2012). Bridges and cliques need no search at all.
 
-The arcs of a block are dealt into *parts* of bounded size, and those of a hub over several. They
-are placed once. The search then goes level by level for many sources at a time, and only its
-frontier moves between the parts. Pass a staged graph, as it is read several times.
+A block of bounded size has its sources dealt over the tasks, which return only their totals. The
+arcs of a larger one are dealt into *parts*, and those of a hub over several. They are placed once.
+The search then goes level by level for many sources at a time, and only its frontier moves between
+the parts. Pass a staged graph, as it is read several times.
 """
 
 from __future__ import annotations
@@ -20,13 +21,16 @@ from pyspark.sql import functions as F
 from tallyweave.graph import brandes
 from tallyweave.graph.blocks import split_into_blocks
 from tallyweave.graph.brandes import REPLICATE_SLOTS, SOURCES_PER_SHARD
+from tallyweave.graph.lots import block_dependencies
 from tallyweave.graph.model import Graph
 from tallyweave.graph.rounds import end_round, sized_for_rounds
 from tallyweave.graph.sweeps import Parts
 from tallyweave.operators.joins import lookup
 from tallyweave.workspace import measured, shuffle_partitions
 
-MAX_ARCS_PER_PART = 100_000
+# No task holds more arcs. A block beyond that is cut into parts of at most ``ARCS_PER_CUT_PART``.
+MAX_ARCS_PER_PART = 8_000_000
+ARCS_PER_CUT_PART = 100_000
 # Parts are no smaller than it takes for any two of them to share about this many arcs.
 ARCS_BETWEEN_PARTS = 1024
 # One sweep takes as many sources as keep a part's arcs times sources, 8 bytes each, below this.
@@ -36,7 +40,6 @@ FIRST_SAMPLE = 2048
 REPLICATES = REPLICATE_SLOTS - 1
 STANDARD_ERRORS = 4
 
-_KINDS = {"whole": "parts = 1", "shared": "parts > 1"}
 _HUBS_PER_PART = 4
 _SHARDS_PER_LOT = 16
 _SHARDS_WORTH_A_LANE = 4
@@ -86,28 +89,28 @@ class _Search:
         self._cores = spark.sparkContext.defaultParallelism
         self._most_tasks = max(shuffle_partitions(spark), self._cores)
         worthwhile = math.isqrt(2 * edges * ARCS_BETWEEN_PARTS)
-        self._capacity = min(max(2 * edges // self._cores, worthwhile) + 1, MAX_ARCS_PER_PART)
+        self._most_arcs = min(ARCS_PER_CUT_PART, MAX_ARCS_PER_PART)
+        self._capacity = min(max(2 * edges // self._cores, worthwhile) + 1, self._most_arcs)
 
     def dependencies(self, sources: float) -> DataFrame:
         """The ``dependency`` of each ``id`` of a ``block`` on each ``replicate`` of the sources."""
         vertices, found = measured(
             end_round,
             self._planned(sources),
-            **{name: _workload(test) for name, test in _KINDS.items()},
+            whole=F.expr("count_if(parts = 1)"),
+            shared=_workload("parts > 1"),
         )
         totals = vertices.limit(0).selectExpr("number", "0L AS replicate", "0D AS dependency")
-        if found["whole"].turns:
-            whole = vertices.where(_KINDS["whole"])
-            tasks = math.ceil(found["whole"].arcs / max(self._capacity, found["whole"].largest))
-            parts = self._parts(whole, tasks, self._lanes(tasks, found["whole"])[0])
-            totals = _added(totals, parts.step(_start(whole), brandes.search_alone))
+        if found["whole"]:
+            whole = vertices.where("parts = 1")
+            totals = _added(totals, block_dependencies(whole, self.blocks.edges))
         if turns := found["shared"].turns:
-            shared, tasks = vertices.where(_KINDS["shared"]), found["shared"].parts
+            shared, tasks = vertices.where("parts > 1"), found["shared"].parts
             lanes, per_sweep = self._lanes(tasks, found["shared"])
             with self._parts(shared, tasks, lanes) as parts:
                 for sweep in range(math.ceil(turns / per_sweep)):
                     notes = parts.sweep(_start(shared.where(f"turn div {per_sweep} = {sweep}")))
-                    totals = end_round(_added(totals, notes))
+                    totals = end_round(_added(totals, _listed(notes)))
         return end_round(totals.join(vertices["number", "block", "id"], "number"))
 
     def _planned(self, sources: float) -> DataFrame:
@@ -117,12 +120,13 @@ class _Search:
         ``shard`` and that shard's ``turn``. Replicate 0 is of the sources that were certain.
         """
         vertices = self.blocks.vertices
-        # A block without hubs may be very deep, so it is cut no further than memory demands.
-        capacity = f"if(max(degree) > log2(count(*)), {self._capacity}, {MAX_ARCS_PER_PART})"
+        # A block without hubs may be very deep, so it is cut into the largest parts.
+        capacity = f"if(max(degree) > log2(count(*)), {self._capacity}, {self._most_arcs})"
+        parts = f"if(sum(degree) > {MAX_ARCS_PER_PART}, ceil(sum(degree) / {capacity}), 1)"
         sizes = vertices.groupBy("block").agg(
             F.expr("count(*) AS size"),
             F.expr("sum(degree) AS arcs"),
-            F.expr(f"int(ceil(sum(degree) / {capacity})) AS parts"),
+            F.expr(f"int({parts}) AS parts"),
         )
         searched = lookup(vertices, sizes.where("arcs < size * (size - 1D)"), ["block"], "inner")
         placed = searched.withColumn("sources", F.lit(float(sources))).selectExpr(
@@ -166,9 +170,8 @@ class _Search:
 
 
 def _workload(test: str) -> Column:
-    """The ``arcs`` and ``parts`` of some blocks, the ``largest`` part and the most ``turns``."""
+    """The ``parts`` of some blocks, the ``largest`` part and the most ``turns``."""
     return F.expr(f"""struct(
-        sum(if({test}, degree, 0)) AS arcs,
         bigint(rint(sum(if({test}, parts / size, 0)))) AS parts,
         max(if({test}, arcs div parts, 0)) AS largest,
         max(if({test}, turn + 1, 0)) AS turns)""")
@@ -192,10 +195,13 @@ def _start(vertices: DataFrame) -> DataFrame:
     )
 
 
-def _added(totals: DataFrame, notes: DataFrame) -> DataFrame:
-    more = notes.selectExpr("shard", "inline(arrays_zip(vertices, values))").where("values > 0")
-    both = totals.union(more.selectExpr("vertices", f"shard % {REPLICATE_SLOTS}", "values"))
-    return both.groupBy("number", "replicate").agg(F.expr(_TOTAL_DEPENDENCY))
+def _listed(notes: DataFrame) -> DataFrame:
+    cells = notes.selectExpr("shard", "inline(arrays_zip(vertices, values))").where("values > 0")
+    return cells.selectExpr("vertices", f"shard % {REPLICATE_SLOTS}", "values")
+
+
+def _added(totals: DataFrame, more: DataFrame) -> DataFrame:
+    return totals.union(more).groupBy("number", "replicate").agg(F.expr(_TOTAL_DEPENDENCY))
 
 
 def _joint_id(graph: Graph, column: str) -> Column:

@@ -85,15 +85,15 @@ class Part:
     def send(self, level: Note) -> Iterator[Note]:
         """Pass the values of a level over its arcs, summed for each vertex that they reach."""
         degrees = self._degrees[level.vertices]
-        arcs = _ranges(self._starts[level.vertices], degrees)
+        arcs = ranges(self._starts[level.vertices], degrees)
         heads, rows = np.unique(self._head_of[arcs], return_inverse=True)
         tails, sources = np.divmod(_cells(level.masks), SOURCES_PER_SHARD)
         fans, firsts = degrees[tails], (np.cumsum(degrees) - degrees)[tails]
-        cells = (rows * SOURCES_PER_SHARD)[_ranges(firsts, fans)]
+        cells = (rows * SOURCES_PER_SHARD)[ranges(firsts, fans)]
         cells += sources.repeat(fans)
         sums = np.bincount(cells, level.values.repeat(fans), len(heads) * SOURCES_PER_SHARD)
 
-        holders = _ranges(self._homes[heads], self._copies[heads]) % self._parts
+        holders = ranges(self._homes[heads], self._copies[heads]) % self._parts
         order = np.argsort(holders, kind="stable")
         holders, held = holders[order], np.arange(len(heads)).repeat(self._copies[heads])[order]
         for low, high in pairwise(np.flatnonzero(np.diff(holders, prepend=-1, append=-1)).tolist()):
@@ -137,22 +137,6 @@ def retreat(part: Part, notes: list[Note]) -> Iterator[Note]:
     yield from totals.values()
 
 
-def search_alone(part: Part, notes: list[Note]) -> Iterator[Note]:
-    """All steps at once for a part that is a whole block, and so has nobody to wait for."""
-    totals: list[Note] = []
-    for _, passed in _by_shard(notes, SENT, WEIGHTS):
-        levels = []
-        while any(note.kind == SENT for note in passed):
-            found = list(advance(part, passed, len(levels)))
-            levels.append([note for note in found if note.kind == LEVEL])
-            passed = [note for note in found if note.kind != LEVEL]
-        passed += totals
-        for level in reversed(levels[1:]):
-            passed = list(retreat(part, passed + level))
-        totals = [note for note in passed if note.kind == TOTALS]
-    yield from totals
-
-
 def on_tables(step: Callable[..., Iterator[Note]], **arguments: int) -> Callable:
     """A step as a function from one part's arcs and notes to the notes that it writes."""
 
@@ -186,6 +170,7 @@ def _cells(masks: np.ndarray) -> np.ndarray:
     return np.flatnonzero(np.unpackbits(masks.view(np.uint8), bitorder="little").view(np.bool_))
 
 
-def _ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+def ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The integers of each range in turn."""
     ends = np.cumsum(sizes)
     return np.arange(ends[-1]) + (starts + sizes - ends).repeat(sizes)

@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyweave.graph import adjacency, betweenness, forest, rounds, sweeps
+from tallyweave.graph import adjacency, betweenness, forest, lots, rounds, sweeps
 from tallyweave.graph.blocks import cut_vertices
 from tallyweave.graph.cohesion import core_numbers, local_clustering
 from tallyweave.graph.communities import communities
@@ -123,6 +123,16 @@ def test_all_sweeps_share_one_placing_of_the_arcs_and_shuffle_only_notes(spark,
     assert len(swept) == 2 and swept[0] is swept[1]
 
 
+def test_blocks_that_a_task_can_hold_are_searched_in_lanes_without_sweeps(spark, monkeypatch):
+    monkeypatch.delattr(sweeps.Parts, "sweep")
+    monkeypatch.setattr(lots, "MIN_WORK_PER_LANE", 100_000)
+    ring = neighbours_of((f"r{n}", f"r{(n + 1) % 200}") for n in range(200))
+    neighbours = random_graph(seed=3, vertices=300, edges=900) | CACTUS | ring
+    scored = betweenness.with_betweenness(as_graph(spark, neighbours)).vertices
+    expected = brute_force.betweenness(neighbours)
+    assert values(scored, "betweenness") == pytest.approx(expected, rel=1e-12, abs=0)
+
+
 def test_cut_vertices_are_those_that_removing_each_vertex_shows(spark, monkeypatch):
     monkeypatch.setattr(forest, "_CHUNK_BITS", 3)
     monkeypatch.setattr(rounds, "MIN_ROWS_PER_PARTITION", 200)
