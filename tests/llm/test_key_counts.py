@@ -10,6 +10,7 @@ import pytest
 
 from tallyweave.llm import key_counts
 from tallyweave.llm.words import Words, ascii_lower
+from tests.comparison import executed_plan
 from tests.llm.corpora import documents, split, text
 
 
@@ -33,3 +34,10 @@ def test_every_word_gets_its_other_occurrences(spark, monkeypatch, levels, own_c
     seen = Counter(word for _, each in (docs if own_corpus else others) for word in split(each))
     expected = {n: [seen[word] - own_corpus for word in split(each)] for n, each in docs}
     assert dict(found.collect()) == expected
+
+
+def test_counts_travel_to_their_blocks_and_the_blocks_stay(spark):
+    blocks = key_counts.store_blocks(documents(spark, [(1, "a b a"), (2, "b c")]), ascii_lower)
+    counted = key_counts.count_keys(blocks, Words.hashes)
+    found = key_counts.map_counted_blocks(blocks, [counted], lambda ids, *_: [ids], "id LONG")
+    assert executed_plan(found).count("Exchange hashpartitioning") == 1
