@@ -21,6 +21,7 @@ from tallyweave.graph.components import connected_components, smallest_reachable
 from tallyweave.graph.distances import pairs_within_distance, with_distances
 from tallyweave.graph.model import Graph, degree_table, graph_summary
 from tallyweave.graph.pagerank import pagerank
+from tallyweave.workspace import side_session
 from tests import brute_force
 from tests.brute_force import as_graph, neighbours_of, random_graph
 from tests.comparison import executed_plan, rows
@@ -224,6 +225,21 @@ def test_the_arcs_of_a_hub_are_spread_over_partitions(spark, monkeypatch):
     assert sum(loads) == 801 and max(loads) < 400
 
 
+def test_a_step_takes_more_tasks_than_cores_only_for_arcs_that_would_not_fit(spark, monkeypatch):
+    monkeypatch.setattr(adjacency, "MIN_ARCS_PER_PARTITION", 1)
+    wave = max(spark.sparkContext.defaultParallelism, 8)
+    wide = side_session(spark, {"spark.sql.shuffle.partitions": str(5 * wave)})
+    chain = as_graph(wide, neighbours_of(pairwise(range(10 * wave))))
+
+    def tasks() -> int:
+        with adjacency.Adjacency(chain) as placed:
+            return placed.send(placed.degrees).rdd.getNumPartitions()
+
+    assert tasks() == wave
+    monkeypatch.setattr(adjacency, "MAX_ARCS_PER_PARTITION", 15)
+    assert tasks() == 2 * wave
+
+
 def test_distances_and_path_counts(sample):
     neighbours, graph = sample
     found = with_distances(graph, graph.vertices.where("id = '7'")).vertices
