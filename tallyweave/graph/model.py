@@ -66,6 +66,18 @@ class Graph:
             self.by,
         )
 
+    def numbered(self) -> Graph:
+        """The graph, computed now, with some number as each ``id`` and the old id as ``name``."""
+        ids = self.vertices.select(*self.key, F.monotonically_increasing_id().alias("number"))
+        ids = checkpoint(ids)
+        edges = self.edges_with(ids, "number").selectExpr(
+            *self.by,
+            "least(source_number, target_number) AS source",
+            "greatest(source_number, target_number) AS target",
+            "weight",
+        )
+        return Graph(ids.selectExpr(*self.by, "number AS id", "id AS name"), stage(edges), self.by)
+
     def annotated(self, values: DataFrame, **defaults: float) -> Graph:
         """The graph with more vertex attributes; ``defaults`` stand in for vertices not listed."""
         vertices = self.vertices.join(values, self.key, "left")

@@ -38,6 +38,8 @@ def pagerank(graph: Graph, damping: float = 0.85, tolerance: float = 9e-4) -> Da
         F.expr(f"{solved} AS solved"),
     ]
     guess = f"if(degree = 0, {1 - damping}D, 1D)"
+    # Dozens of steps hash, sort and shuffle the ids, which is cheaper for numbers than for text.
+    graph = graph.numbered()
     with Adjacency(graph) as adjacency:
         scores, _ = adjacency.iterate(
             adjacency.degrees.selectExpr(
@@ -47,4 +49,5 @@ def pagerank(graph: Graph, damping: float = 0.85, tolerance: float = 9e-4) -> Da
             F.expr("abs(solved - previous)") > tolerance * (1 - damping),
         )
     total = scores.agg(F.sum("solved")).scalar()
-    return scores.select("id", (F.col("solved") / total).alias("pagerank"))
+    named = scores.join(graph.vertices, "id")
+    return named.select(F.col("name").alias("id"), (F.col("solved") / total).alias("pagerank"))

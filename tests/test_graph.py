@@ -253,6 +253,18 @@ def test_pagerank(sample):
     assert values(pagerank(graph), "pagerank") == pytest.approx(expected, rel=1e-3)
 
 
+def test_pagerank_addresses_its_messages_by_number(spark, monkeypatch):
+    kinds, send = set(), adjacency.Adjacency.send
+
+    def watched(placed, scores):
+        kinds.add(dict(scores.dtypes)["id"])
+        return send(placed, scores)
+
+    monkeypatch.setattr(adjacency.Adjacency, "send", watched)
+    assert rows(pagerank(as_graph(spark, SHAPES["pair"]))) == [("0", 0.5), ("1", 0.5)]
+    assert kinds == {"bigint"}
+
+
 def test_core_numbers(sample):
     neighbours, graph = sample
     assert values(core_numbers(graph), "core_number") == brute_force.core_numbers(neighbours)
