@@ -45,22 +45,37 @@ def local_clustering(graph: Graph) -> DataFrame:
     paired up. A triangle is found once, as a vertex that both ends of an edge point to.
     """
     degrees = stage(graph.with_degrees().vertices.select("id", "degree"))
-    upward = graph.edges_with(degrees, "degree").selectExpr(
-        "if(source_degree <= target_degree, source, target) AS low",
-        "if(source_degree <= target_degree, target, source) AS high",
-    )
-    lists = upward.groupBy("low").agg(F.collect_list("high").alias("highs"))
-    corners = (
-        lookup(
-            lists.where("size(highs) > 1").selectExpr("*", "explode(highs) AS middle"),
-            lists.selectExpr("low AS middle", "highs AS further"),
-            ["middle"],
-            "inner",
-        )
-        .selectExpr("low", "middle", "explode(array_intersect(highs, further)) AS high")
-        .selectExpr("explode(array(low, middle, high)) AS id")
-    )
+    corners = _triangles(_upward(graph, degrees)).selectExpr("explode(array(low, middle, high)) id")
     triangles = corners.groupBy("id").agg(F.count("*").alias("triangles"))
     clustering = F.expr("if(degree < 2, 0D, 2D * triangles / (degree * (degree - 1D)))")
     counted = degrees.join(triangles, "id", "left").fillna({"triangles": 0})
     return counted.withColumn("clustering", clustering)
+
+
+def dominated_vertices(graph: Graph, degrees: DataFrame) -> DataFrame:
+    """Each ``id`` that has a neighbour who is joined to all its other neighbours.
+
+    Of vertices that dominate each other, the one with the greatest id is not listed.
+    """
+    upward = stage(_upward(graph, degrees))
+    sides = "stack(3, low, middle, low, high, middle, high) AS (id, high)"
+    shared = _triangles(upward).selectExpr(sides).union(upward).groupBy("id", "high").count()
+    most = shared.groupBy("id").agg(F.max("count").alias("most"))
+    return most.join(degrees, "id").where("most = degree").select("id")
+
+
+def _upward(graph: Graph, degrees: DataFrame) -> DataFrame:
+    return graph.edges_with(degrees, "degree").selectExpr(
+        "if(source_degree <= target_degree, source, target) AS low",
+        "if(source_degree <= target_degree, target, source) AS high",
+    )
+
+
+def _triangles(upward: DataFrame) -> DataFrame:
+    lists = upward.groupBy("low").agg(F.collect_list("high").alias("highs"))
+    return lookup(
+        lists.where("size(highs) > 1").selectExpr("*", "explode(highs) AS middle"),
+        lists.selectExpr("low AS middle", "highs AS further"),
+        ["middle"],
+        "inner",
+    ).selectExpr("low", "middle", "explode(array_intersect(highs, further)) AS high")

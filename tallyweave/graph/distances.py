@@ -6,11 +6,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyweave.graph.adjacency import Adjacency
+from tallyweave.graph.cohesion import dominated_vertices
 from tallyweave.graph.model import Graph
+from tallyweave.workspace import checkpoint
 
 # 2**11 registers per sketch give a standard error of 2.3%.
 SKETCH_BITS = 11
 
+_SKETCH_BULK = 5
+
 
 def with_distances(graph: Graph, origins: DataFrame) -> Graph:
     """The graph with each vertex's ``distance`` from the nearest ``id`` of ``origins``.
@@ -39,28 +43,31 @@ def pairs_within_distance(graph: Graph, sketch_bits: int = SKETCH_BITS) -> DataF
     Each vertex keeps a HyperLogLog sketch of the vertices it can reach and merges in those of its
     neighbours at every step (Boldi, Rosa and Vigna 2011), so no pair is ever listed. The rows end
     at the last distance that adds to ``pairs_within``.
+
+    Sketches stay in their partitions, and only one that has just grown is sent. After the first
+    step a dominated vertex sends none, as its neighbours hear all it knows from another vertex.
     """
-    merged = [
-        F.expr("hll_union_agg(sketch) AS sketch"),
-        F.expr("any_value(if(own, sketch, NULL), true) AS previous"),
-        F.expr("any_value(if(own, sizes, NULL), true) AS sizes"),
-    ]
+    merged = "coalesce(hll_union(sketch, heard), sketch)"
     # Merging a sketch with itself drops the running estimate that depends on the order of input.
-    size = "if(sketch = previous, 0, hll_sketch_estimate(hll_union(sketch, sketch)))"
+    size = "if(merged = sketch, 0, hll_sketch_estimate(hll_union(merged, merged)))"
 
-    def widen(messages: DataFrame) -> DataFrame:
-        return messages.groupBy("id").agg(*merged).selectExpr(
+    def widen(balls: DataFrame) -> DataFrame:
+        return balls.selectExpr("*", f"{merged} AS merged").selectExpr(
             "id",
-            "sketch",
-            "sketch != previous AS fresh",
+            "relays",
+            "merged AS sketch",
+            "relays AND merged != sketch AS fresh",
             f"array_append(sizes, greatest({size}, array_max(sizes))) AS sizes",
         )
 
-    with Adjacency(graph, frontier_only=True) as adjacency:
+    with Adjacency(graph, bulk=_SKETCH_BULK) as adjacency:
         alone = F.hll_sketch_agg(F.xxhash64("id"), sketch_bits).alias("sketch")
         start = adjacency.degrees.where("degree > 0").groupBy("id").agg(alone)
-        balls, _ = adjacency.iterate(
+        quiet = dominated_vertices(graph, adjacency.degrees).withColumn("relays", F.lit(False))
+        start = checkpoint(start.join(quiet, "id", "left").fillna({"relays": True}))
+        balls = adjacency.spread(
             start.selectExpr("*", "true AS fresh", "array(1L) AS sizes"),
+            F.expr("hll_union_agg(sketch) AS heard"),
             widen,
             F.expr("element_at(sizes, -1) > element_at(sizes, -2)"),
         )

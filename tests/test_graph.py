@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tallyweave.graph import adjacency, betweenness, forest, lots, rounds, sweeps
 from tallyweave.graph.blocks import cut_vertices
-from tallyweave.graph.cohesion import core_numbers, local_clustering
+from tallyweave.graph.cohesion import core_numbers, dominated_vertices, local_clustering
 from tallyweave.graph.communities import communities
 from tallyweave.graph.components import connected_components, smallest_reachable
 from tallyweave.graph.distances import pairs_within_distance, with_distances
@@ -312,6 +312,30 @@ def test_pairs_within_each_distance_are_close_and_repeatable(spark, monkeypatch)
     assert rows(pairs_within_distance(as_graph(spark, neighbours))) == found
 
 
+def test_dominated_vertices_are_those_whose_neighbourhood_lies_in_another(spark):
+    neighbours = random_graph(seed=4, vertices=30, edges=50) | CACTUS
+    around = {vertex: {vertex, *near} for vertex, near in neighbours.items()}
+    expected = [
+        (v,)
+        for v, near in around.items()
+        if any(near < around[w] or (near == around[w] and v < w) for w in near)
+    ]
+    graph = as_graph(spark, neighbours)
+    assert rows(dominated_vertices(graph, graph.with_degrees().vertices)) == sorted(expected)
+
+
+def test_leaves_send_their_sketches_only_once(spark, monkeypatch):
+    senders, send = Counter(), adjacency.Adjacency.send
+
+    def watched(placed, balls):
+        senders.update(vertex for (vertex,) in balls.select("id").collect())
+        return send(placed, balls)
+
+    monkeypatch.setattr(adjacency.Adjacency, "send", watched)
+    assert rows(pairs_within_distance(as_graph(spark, SHAPES["star"]))) == [(1, 8), (2, 20)]
+    assert [senders[str(leaf)] for leaf in range(1, 5)] == [1] * 4
+
+
 def planted_scenes(size: int, inside: float, across: float) -> brute_force.Neighbours:
     rng = random.Random(6)
     pairs = combinations(range(8 * size), 2)
