@@ -21,13 +21,14 @@ from pyspark.sql import functions as F
 from tallyweave.graph import brandes
 from tallyweave.graph.blocks import split_into_blocks
 from tallyweave.graph.brandes import REPLICATE_SLOTS, SOURCES_PER_SHARD
-from tallyweave.graph.lots import block_dependencies
+from tallyweave.graph.lots import block_dependencies, graph_dependencies
 from tallyweave.graph.model import Graph
 from tallyweave.graph.rounds import end_round, sized_for_rounds
 from tallyweave.graph.sweeps import Parts
 from tallyweave.operators.joins import lookup
-from tallyweave.workspace import measured, shuffle_partitions
+from tallyweave.workspace import measured, shuffle_partitions, stage
 
+MAX_UNSPLIT_ARCS = 8_192
 # No task holds more arcs. A block beyond that is cut into parts of at most ``ARCS_PER_CUT_PART``.
 MAX_ARCS_PER_PART = 8_000_000
 ARCS_PER_CUT_PART = 100_000
@@ -52,9 +53,27 @@ def with_betweenness(graph: Graph, normalized: bool = True) -> Graph:
 
     It sums, over pairs of other vertices, the share of their shortest paths that pass through the
     vertex. ``normalized`` divides by the number of such pairs, connected or not.
+
+    Of separate graphs, those with up to ``MAX_UNSPLIT_ARCS`` are searched as they are, which costs
+    one shuffle where splitting them would cost dozens.
     """
-    search = _Search(graph)
-    return _annotated(graph, search.blocks, search.dependencies(math.inf), normalized)
+    if not graph.by:
+        return _annotated(graph, _Search(graph).exact_shares(), normalized)
+    is_small = f"2 * edge_count <= {min(MAX_UNSPLIT_ARCS, MAX_ARCS_PER_PART)}"
+    sizes, found = measured(
+        stage,
+        graph.edges.groupBy(*graph.by).agg(F.count("*").alias("edge_count")),
+        small=F.expr(f"coalesce(sum(if({is_small}, edge_count, 0)), 0)"),
+        large=F.expr(f"count_if(NOT {is_small})"),
+    )
+    sized = lookup(graph.edges, sizes, graph.by)
+    key = F.to_json(F.struct(*graph.by)).alias("graph")
+    small = sized.where(is_small).select(key, "edge_count", *_joint_ends(graph))
+    shares = graph_dependencies(small, found["small"])
+    if found["large"]:
+        large = replace(graph, edges=stage(sized.where(f"NOT {is_small}")))
+        shares = shares.union(_Search(large).exact_shares())
+    return _annotated(graph, shares, normalized)
 
 
 def with_estimated_betweenness(
@@ -75,7 +94,7 @@ def with_estimated_betweenness(
         found = search.dependencies(sources)
         too_rough = _too_rough(found, "id", absolute * (n - 1) * (n - 2), relative)
         if too_rough.union(_too_rough(found, "block", 0, relative)).isEmpty():
-            return _annotated(graph, search.blocks, found, normalized=True)
+            return _annotated(graph, search.shares(found), normalized=True)
         sources *= 2
 
 
@@ -84,7 +103,7 @@ class _Search:
 
     def __init__(self, graph: Graph) -> None:
         spark, edges = graph.edges.sparkSession, graph.edges.count()
-        ends = graph.edges.select([_joint_id(graph, e).alias(e) for e in ("source", "target")])
+        ends = graph.edges.select(_joint_ends(graph))
         self.blocks = split_into_blocks(sized_for_rounds(ends, edges))
         self._cores = spark.sparkContext.defaultParallelism
         self._most_tasks = max(shuffle_partitions(spark), self._cores)
@@ -92,6 +111,16 @@ class _Search:
         self._most_arcs = min(ARCS_PER_CUT_PART, MAX_ARCS_PER_PART)
         self._capacity = min(max(2 * edges // self._cores, worthwhile) + 1, self._most_arcs)
 
+    def exact_shares(self) -> DataFrame:
+        """The ``shares`` with every vertex as a source."""
+        return self.shares(self.dependencies(math.inf))
+
+    def shares(self, dependencies: DataFrame) -> DataFrame:
+        """``id, dependency`` rows that add up to each vertex's betweenness over ordered pairs."""
+        # A vertex separates what lies in and beyond each of its blocks from all the rest.
+        separated = "id", "double(component_size - mass) * (mass - 1)"
+        return dependencies["id", "dependency"].union(self.blocks.vertices.selectExpr(*separated))
+
     def dependencies(self, sources: float) -> DataFrame:
         """The ``dependency`` of each ``id`` of a ``block`` on each ``replicate`` of the sources."""
         vertices, found = measured(
@@ -209,11 +238,12 @@ def _joint_id(graph: Graph, column: str) -> Column:
     return F.to_json(F.struct(*graph.by, F.col(column).alias("id"))) if graph.by else F.col(column)
 
 
-def _annotated(graph: Graph, blocks: Graph, dependencies: DataFrame, normalized: bool) -> Graph:
-    # A vertex separates what lies in and beyond each of its blocks from all the rest.
-    separated = blocks.vertices.selectExpr("id", "double(component_size - mass) * (mass - 1)")
-    parts = dependencies.select("id", "dependency").union(separated)
-    totals = parts.groupBy(F.col("id").alias("joint_id")).agg(F.expr(_TOTAL_DEPENDENCY))
+def _joint_ends(graph: Graph) -> list[Column]:
+    return [_joint_id(graph, end).alias(end) for end in ("source", "target")]
+
+
+def _annotated(graph: Graph, shares: DataFrame, normalized: bool) -> Graph:
+    totals = shares.groupBy(F.col("id").alias("joint_id")).agg(F.expr(_TOTAL_DEPENDENCY))
     counted = graph.with_vertex_count().vertices
     joined = counted.join(totals, _joint_id(graph, "id") == F.col("joint_id"), "left")
     ordered_pairs = F.zeroifnull("dependency")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tallyweave.graph import brandes, path_counts
 from tallyweave.graph.rounds import end_round
 from tallyweave.operators.joins import lookup
-from tallyweave.workspace import measured
+from tallyweave.workspace import measured, shuffle_partitions
 
 # The helpers travel with the job, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(brandes)
@@ -68,3 +68,19 @@ def block_dependencies(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     )
     schema = "number LONG, replicate LONG, dependency DOUBLE"
     return dealt.groupBy("task", "lot", "lane").applyInArrow(path_counts.search_blocks, schema)
+
+
+def graph_dependencies(edges: DataFrame, count: int) -> DataFrame:
+    """Each ``id``'s whole ``dependency``, from ``count`` edges that each name a small ``graph``.
+
+    Graphs with about the same ``edge_count`` share a lot.
+    """
+    spark, lots = edges.sparkSession, 2 * count // ARCS_PER_LOT + 1
+    keyed = edges.selectExpr(
+        *("graph", "source", "target"),
+        "int(log2(edge_count)) AS scale",
+        f"int(pmod(xxhash64(graph), {lots})) AS lot",
+    )
+    tasks = min(lots, max(shuffle_partitions(spark), spark.sparkContext.defaultParallelism))
+    dealt = keyed.repartitionById(tasks, "lot").groupBy("lot", "scale")
+    return dealt.applyInArrow(path_counts.search_graphs, "id STRING, dependency DOUBLE")

@@ -131,6 +131,18 @@ def search_blocks(rows: pa.Table) -> pa.Table:
     return pa.concat_tables(tables).combine_chunks()
 
 
+def search_graphs(edges: pa.Table) -> pa.Table:
+    """``id, dependency`` on all sources, from the edges of every ``graph`` of a lot."""
+    listed = pa.chunked_array([*edges["source"].chunks, *edges["target"].chunks])
+    ids = listed.unique().sort()
+    ends = pc.index_in(listed, ids).to_numpy().astype(np.int64).reshape(2, -1)
+    ones, group = np.ones(len(ids)), np.empty(len(ids), np.int64)
+    group[ends] = pc.index_in(edges["graph"], edges["graph"].unique()).to_numpy()
+    lot = Lot(ends, ones, group)
+    totals = lot.dependencies(lot.turns(np.arange(len(ids))), ones)
+    return pa.table({"id": ids, "dependency": totals}).filter(totals > 0)
+
+
 def _at(values: np.ndarray, places: np.ndarray) -> np.ndarray:
     """The places are all in range, and this mode is the cheapest."""
     return values.take(places, mode="wrap")

@@ -134,6 +134,21 @@ def test_blocks_that_a_task_can_hold_are_searched_in_lanes_without_sweeps(spark,
     assert values(scored, "betweenness") == pytest.approx(expected, rel=1e-12, abs=0)
 
 
+def test_only_the_larger_of_several_graphs_are_split(spark, monkeypatch, counted_rounds):
+    graphs = {"sample": SAMPLE, "cactus": CACTUS, None: SHAPES["path"]}
+    exact = {name: brute_force.betweenness(neighbours) for name, neighbours in graphs.items()}
+    expected = {(name, v): value for name in exact for v, value in exact[name].items()}
+    graph = several(spark, graphs)
+
+    def found() -> dict:
+        scored = betweenness.with_betweenness(graph).vertices.collect()
+        return {(row.name, row.id): row.betweenness for row in scored}
+
+    assert found() == pytest.approx(expected, rel=1e-12, abs=0) and not counted_rounds
+    monkeypatch.setattr(betweenness, "MAX_UNSPLIT_ARCS", 8)
+    assert found() == pytest.approx(expected, rel=1e-12, abs=0) and counted_rounds
+
+
 def test_cut_vertices_are_those_that_removing_each_vertex_shows(spark, monkeypatch):
     monkeypatch.setattr(forest, "_CHUNK_BITS", 3)
     monkeypatch.setattr(rounds, "MIN_ROWS_PER_PARTITION", 200)
