@@ -10,18 +10,20 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyweave.graph import brandes, path_counts
+from tallyweave.graph import brandes, bypasses, path_counts
 from tallyweave.graph.rounds import end_round
 from tallyweave.operators.joins import lookup
 from tallyweave.workspace import measured, shuffle_partitions
 
 # The helpers travel with the job, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(brandes)
+cloudpickle.register_pickle_by_value(bypasses)
 cloudpickle.register_pickle_by_value(path_counts)
 
 ARCS_PER_LOT = 50_000
-# Work is arcs times sources. A lane has enough to repay a task, and about a minute's at most.
-MIN_WORK_PER_LANE, MAX_WORK_PER_LANE = 1 << 22, 1 << 32
+# Work is arcs times sources. A lane has enough to repay a task, and at most about a minute's in a
+# block with a hub, or several minutes' in one without.
+MIN_WORK_PER_LANE, MAX_WORK_PER_LANE = 1 << 22, 1 << 35
 
 
 def block_dependencies(vertices: DataFrame, edges: DataFrame) -> DataFrame:

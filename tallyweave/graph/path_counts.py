@@ -6,15 +6,21 @@ Its *lot* may have many of them. They share no vertex, so one search starts in a
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
 from tallyweave.graph.brandes import SOURCES_PER_SHARD, ranges
+from tallyweave.graph.bypasses import HubBlock, at
 
 # A frontier with less than one arc in this many follows its own, rather than passing over all.
 _SPARSE = 32
+# An arc of a bypass costs as much as this many edges do in a pass over the whole block.
+_BYPASS_COST = 4
+_PROBES = 16
+_MAX_HUB_DEPTH = 256
 
 
 class Lot:
@@ -35,14 +41,19 @@ class Lot:
         nth = np.arange(len(sources)) - np.searchsorted(groups, groups)
         return np.split(sources[np.argsort(nth, kind="stable")], np.cumsum(np.bincount(nth))[:-1])
 
-    def dependencies(self, turns: list[np.ndarray], weight: np.ndarray) -> np.ndarray:
-        """Each vertex's dependencies on the sources of those turns, summed by their ``weight``."""
+    def distances(self, source: int) -> np.ndarray:
+        """Each vertex's distance from one source, 0 if unreached."""
+        return next(self._distances([np.array([source])]))
+
+    def dependencies(self, sources: np.ndarray, weight: np.ndarray) -> np.ndarray:
+        """Each vertex's dependencies on the sources, summed by their ``weight``."""
+        turns = self.turns(sources)
         totals, groups = np.zeros(len(self._mass)), self._group.max() + 1
         for first in range(0, len(turns), SOURCES_PER_SHARD):
             shard = turns[first : first + SOURCES_PER_SHARD]
-            for sources, distance in zip(shard, self._distances(shard)):
-                weights = np.bincount(self._group[sources], weight[sources], groups)
-                found = self._dependencies(sources, distance)
+            for turn, distance in zip(shard, self._distances(shard)):
+                weights = np.bincount(self._group[turn], weight[turn], groups)
+                found = self._dependencies(turn, distance)
                 found *= weights.take(self._group) if groups > 1 else weights[0]
                 totals += found
         return totals
@@ -60,7 +71,7 @@ class Lot:
             frontier, masks, distance = reached[masks > 0], masks[masks > 0], distance + 1
             if distance >> len(digits):
                 digits.append(np.zeros_like(seen))
-            for marked in (seen, *(digit for at, digit in enumerate(digits) if distance >> at & 1)):
+            for marked in (seen, *(digit for i, digit in enumerate(digits) if distance >> i & 1)):
                 marked[frontier] |= masks
         octets = np.stack(digits).view(np.uint8).reshape(len(digits), -1, 8).transpose(2, 0, 1)
         octets, kind = octets.copy(), np.min_scalar_type(3 * distance)
@@ -79,26 +90,26 @@ class Lot:
             return heads[order[firsts]], unions
         sent = np.zeros(len(self._mass), masks.dtype)
         sent[frontier] = masks
-        return np.arange(len(sent)), np.bitwise_or.reduceat(_at(sent, self._heads), self._starts)
+        return np.arange(len(sent)), np.bitwise_or.reduceat(at(sent, self._heads), self._starts)
 
     def _dependencies(self, sources: np.ndarray, distance: np.ndarray) -> np.ndarray:
         # An edge from distance d to d + 1 has the key 3d + 1 or 3d + 2, by the end that it leaves.
-        keys = _at(2 * distance, self._near) + _at(distance, self._far)
+        keys = at(2 * distance, self._near) + at(distance, self._far)
         order = np.argsort(keys, kind="stable")
         every_key = np.arange(3 * int(distance.max()), dtype=keys.dtype)
         steps = []
         for low, middle, high in keys.searchsorted(every_key, "right", order).reshape(-1, 3):
-            near, far = _at(self._near, order[low:high]), _at(self._far, order[low:high])
+            near, far = at(self._near, order[low:high]), at(self._far, order[low:high])
             cut = middle - low
             steps += (near[:cut], far[:cut]), (far[cut:], near[cut:])
         paths = np.zeros(len(distance))
         paths[sources] = 1
         for tails, heads in steps:
-            np.add.at(paths, heads, _at(paths, tails))
+            np.add.at(paths, heads, at(paths, tails))
         own = self._mass / np.maximum(paths, 1)
         owed = own.copy()
         for tails, heads in reversed(steps[2:]):
-            np.add.at(owed, tails, _at(owed, heads))
+            np.add.at(owed, tails, at(owed, heads))
         owed -= own
         owed *= paths
         return owed
@@ -116,17 +127,21 @@ def search_blocks(rows: pa.Table) -> pa.Table:
     ascending = np.argsort(numbers)
     listed = [rows[end].filter(is_edge).to_numpy() for end in ("number", "other")]
     ends = ascending[np.searchsorted(numbers[ascending], listed)]
-    lot = Lot(ends, mass, np.unique(blocks, return_inverse=True)[1])
-
-    drawn = np.unique(replicates[replicates >= 0]).tolist()
-    turns = [(r, turn) for r in drawn for turn in lot.turns(np.flatnonzero(replicates == r))]
     lane, lanes = rows["lane"][0].as_py(), rows["lanes"][0].as_py()
-    turns = turns[len(turns) * lane // lanes : len(turns) * (lane + 1) // lanes]
+    if lanes > 1 and (hub := _seen_from_hub(ends, mass)):
+        is_exact = not replicates.any() and np.array_equal(weight, mass)
+        search = partial(hub.dependencies, mirrored=is_exact)
+    else:
+        search = Lot(ends, mass, np.unique(blocks, return_inverse=True)[1]).dependencies
+
+    # In the order of their hashes, costly and cheap sources are spread evenly over the lanes.
+    sources = np.lexsort([vertices["hash"].to_numpy(), replicates])[np.sum(replicates < 0) :]
+    sources = np.array_split(sources, lanes)[lane]
     tables = [pa.table({"number": numbers[:0], "replicate": numbers[:0], "dependency": weight[:0]})]
-    for replicate in dict(turns):
-        totals = lot.dependencies([turn for r, turn in turns if r == replicate], weight)
-        at = np.flatnonzero(totals)
-        columns = [numbers[at], np.full(len(at), replicate), totals[at]]
+    for replicate in np.unique(replicates[sources]).tolist():
+        totals = search(sources[replicates[sources] == replicate], weight)
+        passed = np.flatnonzero(totals)
+        columns = [numbers[passed], np.full(len(passed), replicate), totals[passed]]
         tables.append(pa.table(columns, schema=tables[0].schema))
     return pa.concat_tables(tables).combine_chunks()
 
@@ -138,11 +153,16 @@ def search_graphs(edges: pa.Table) -> pa.Table:
     ends = pc.index_in(listed, ids).to_numpy().astype(np.int64).reshape(2, -1)
     ones, group = np.ones(len(ids)), np.empty(len(ids), np.int64)
     group[ends] = pc.index_in(edges["graph"], edges["graph"].unique()).to_numpy()
-    lot = Lot(ends, ones, group)
-    totals = lot.dependencies(lot.turns(np.arange(len(ids))), ones)
+    totals = Lot(ends, ones, group).dependencies(np.arange(len(ids)), ones)
     return pa.table({"id": ids, "dependency": totals}).filter(totals > 0)
 
 
-def _at(values: np.ndarray, places: np.ndarray) -> np.ndarray:
-    """The places are all in range, and this mode is the cheapest."""
-    return values.take(places, mode="wrap")
+def _seen_from_hub(ends: np.ndarray, mass: np.ndarray) -> HubBlock | None:
+    """A block with vertex 0 as its hub, if some trial sources show that few paths bypass it."""
+    n = len(mass)
+    depth = Lot(ends, mass, np.zeros(n, np.int64)).distances(0)
+    if depth.max() > _MAX_HUB_DEPTH:
+        return None
+    block = HubBlock(ends, mass, depth)
+    efforts = [block.effort((2 * probe + 1) * n // (2 * _PROBES)) for probe in range(_PROBES)]
+    return block if _BYPASS_COST * np.mean(efforts) < ends.shape[1] else None
