@@ -24,6 +24,8 @@ ARCS_PER_LOT = 50_000
 # Work is arcs times sources. A lane has enough to repay a task, and at most about a minute's in a
 # block with a hub, or several minutes' in one without.
 MIN_WORK_PER_LANE, MAX_WORK_PER_LANE = 1 << 22, 1 << 35
+# A lot with several lanes travels to each of them as this many rows of arrays.
+PARCELS_PER_LOT = 64
 
 
 def block_dependencies(vertices: DataFrame, edges: DataFrame) -> DataFrame:
@@ -52,15 +54,17 @@ def block_dependencies(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     lot = f"if(lanes > 1, first, -1 - scale * {lots}L - pmod(xxhash64(block), {lots})) AS lot"
     placed = lookup(vertices, sizes.selectExpr("block", "first", "lanes", lot), ["block"], "inner")
     described = placed.selectExpr(
-        *("lot", "lanes"),
+        *("lot", "lanes", "xxhash64(id) AS key"),
         f"""struct(number, first, degree, mass, double(weight) AS weight, xxhash64(id) AS hash,
             coalesce(shard % {brandes.REPLICATE_SLOTS}, -1) AS replicate) AS vertex""",
     )
     tails = placed["block", "id", "lot", "lanes", "number"]
-    heads = vertices.selectExpr("block", "id", "number AS other")
+    heads = vertices.selectExpr("block", "id", "number AS head")
     links = lookup(edges, tails, {"block": "block", "source": "id"}, "inner")
-    links = lookup(links, heads, {"block": "block", "target": "id"}, "inner")
-    rows = links["lot", "lanes", "number", "other"].unionByName(described, allowMissingColumns=True)
+    links = lookup(links, heads, {"block": "block", "target": "id"}, "inner").selectExpr(
+        "lot", "lanes", "xxhash64(source, target) AS key", "struct(number AS tail, head) AS edge"
+    )
+    rows = _parcels(links.unionByName(described, allowMissingColumns=True))
 
     tasks = min(lots + found["lanes"], max(found["widest"], lots, 4 * cores))
     dealt = (
@@ -86,3 +90,12 @@ def graph_dependencies(edges: DataFrame, count: int) -> DataFrame:
     tasks = min(lots, max(shuffle_partitions(spark), spark.sparkContext.defaultParallelism))
     dealt = keyed.repartitionById(tasks, "lot").groupBy("lot", "scale")
     return dealt.applyInArrow(path_counts.search_graphs, "id STRING, dependency DOUBLE")
+
+
+def _parcels(rows: DataFrame) -> DataFrame:
+    """A few rows for each lot, with an array for each field of ``vertex`` and of ``edge``."""
+    parcel = F.expr(f"if(lanes > 1, pmod(key, {PARCELS_PER_LOT}), 0)")
+    kinds = ["vertex", "edge"]
+    listed = rows.groupBy("lot", "lanes", parcel).agg(*(F.collect_list(k).alias(k) for k in kinds))
+    arrays = [f"{kind}.{name}" for kind in kinds for name in rows.schema[kind].dataType.names]
+    return listed.select("lot", "lanes", *arrays)

@@ -116,17 +116,18 @@ class Lot:
 
 
 def search_blocks(rows: pa.Table) -> pa.Table:
-    """``number, replicate, dependency`` for one ``lane``, from a lot's vertices and edges."""
-    is_edge = rows["other"].is_valid()
+    """``number, replicate, dependency`` for one ``lane``, from the parcels of a lot."""
+
+    def unpacked(name: str) -> np.ndarray:
+        return pc.list_flatten(rows[name]).to_numpy()
+
     # A fixed order of the vertices makes the sums the same in every run.
-    vertices = pa.Table.from_struct_array(rows["vertex"].filter(pc.invert(is_edge)))
-    vertices = vertices.sort_by([("degree", "descending"), ("hash", "ascending")])
-    numbers, mass, weight, replicates, blocks = (
-        vertices[name].to_numpy() for name in ("number", "mass", "weight", "replicate", "first")
+    order = np.lexsort([unpacked("hash"), -unpacked("degree")])
+    numbers, mass, weight, replicates, blocks, hashes = (
+        unpacked(name)[order] for name in ("number", "mass", "weight", "replicate", "first", "hash")
     )
-    ascending = np.argsort(numbers)
-    listed = [rows[end].filter(is_edge).to_numpy() for end in ("number", "other")]
-    ends = ascending[np.searchsorted(numbers[ascending], listed)]
+    ends = np.array([pc.index_in(unpacked(end), pa.array(numbers)) for end in ("tail", "head")])
+    ends = ends.astype(np.int64)
     lane, lanes = rows["lane"][0].as_py(), rows["lanes"][0].as_py()
     if lanes > 1 and (hub := _seen_from_hub(ends, mass)):
         is_exact = not replicates.any() and np.array_equal(weight, mass)
@@ -135,7 +136,7 @@ def search_blocks(rows: pa.Table) -> pa.Table:
         search = Lot(ends, mass, np.unique(blocks, return_inverse=True)[1]).dependencies
 
     # In the order of their hashes, costly and cheap sources are spread evenly over the lanes.
-    sources = np.lexsort([vertices["hash"].to_numpy(), replicates])[np.sum(replicates < 0) :]
+    sources = np.lexsort([hashes, replicates])[np.sum(replicates < 0) :]
     sources = np.array_split(sources, lanes)[lane]
     tables = [pa.table({"number": numbers[:0], "replicate": numbers[:0], "dependency": weight[:0]})]
     for replicate in np.unique(replicates[sources]).tolist():

@@ -59,3 +59,15 @@ def test_lanes_do_not_pass_over_a_block_with_a_hub_for_each_source(spark, monkey
     scored = betweenness.with_betweenness(as_graph(spark, WHEEL)).vertices
     found = dict(scored.select("id", "betweenness").collect())
     assert found == pytest.approx(brute_force.betweenness(WHEEL), rel=1e-12, abs=0)
+
+
+def test_a_lane_receives_its_block_in_a_few_rows(spark, monkeypatch):
+    def search(rows, search_blocks=path_counts.search_blocks):
+        assert len(rows) < 100 and rows["lanes"][0].as_py() > 1
+        return search_blocks(rows)
+
+    monkeypatch.setattr(path_counts, "search_blocks", lambda rows: search(rows))
+    monkeypatch.setattr(lots, "MIN_WORK_PER_LANE", 30_000)
+    scored = betweenness.with_betweenness(as_graph(spark, WHEEL)).vertices
+    found = dict(scored.select("id", "betweenness").collect())
+    assert found == pytest.approx(brute_force.betweenness(WHEEL), rel=1e-12, abs=0)
