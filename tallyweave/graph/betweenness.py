@@ -26,6 +26,7 @@ from tallyweave.graph.model import Graph
 from tallyweave.graph.rounds import end_round, sized_for_rounds
 from tallyweave.graph.sweeps import Parts
 from tallyweave.operators.joins import lookup
+from tallyweave.operators.ranking import number_rows
 from tallyweave.workspace import measured, shuffle_partitions, stage
 
 MAX_UNSPLIT_ARCS = 8_192
@@ -99,12 +100,20 @@ def with_estimated_betweenness(
 
 
 class _Search:
-    """The blocks of a graph, and how many of their arcs a part may hold."""
+    """The blocks of a graph, and how many of their arcs a part may hold.
+
+    Dozens of rounds shuffle the ids. Within the blocks a vertex's ``id`` is therefore only its
+    rank, and the caller's id is its ``name``.
+    """
 
     def __init__(self, graph: Graph) -> None:
         spark, edges = graph.edges.sparkSession, graph.edges.count()
-        ends = graph.edges.select(_joint_ends(graph))
-        self.blocks = split_into_blocks(sized_for_rounds(ends, edges))
+        ends = sized_for_rounds(graph.edges.select(_joint_ends(graph)), edges)
+        names = number_rows(Graph(ends, ends).endpoints(), ["id"], "rank")
+        ranked = Graph(names, ends).edges_with(names, "rank")["source_rank", "target_rank"]
+        blocks = split_into_blocks(end_round(ranked.toDF("source", "target")))
+        named = lookup(blocks.vertices, names.toDF("name", "id"), ["id"])
+        self.blocks = replace(blocks, vertices=end_round(named))
         self._cores = spark.sparkContext.defaultParallelism
         self._most_tasks = max(shuffle_partitions(spark), self._cores)
         worthwhile = math.isqrt(2 * edges * ARCS_BETWEEN_PARTS)
@@ -118,8 +127,11 @@ class _Search:
     def shares(self, dependencies: DataFrame) -> DataFrame:
         """``id, dependency`` rows that add up to each vertex's betweenness over ordered pairs."""
         # A vertex separates what lies in and beyond each of its blocks from all the rest.
-        separated = "id", "double(component_size - mass) * (mass - 1)"
-        return dependencies["id", "dependency"].union(self.blocks.vertices.selectExpr(*separated))
+        vertices = self.blocks.vertices
+        separated = vertices.selectExpr("name", "double(component_size - mass) * (mass - 1)")
+        within = dependencies.groupBy("block", "id").agg(F.expr(_TOTAL_DEPENDENCY))
+        named = within.join(vertices, ["block", "id"]).selectExpr("name AS id", "dependency")
+        return named.union(separated)
 
     def dependencies(self, sources: float) -> DataFrame:
         """The ``dependency`` of each ``id`` of a ``block`` on each ``replicate`` of the sources."""
@@ -160,14 +172,14 @@ class _Search:
         searched = lookup(vertices, sizes.where("arcs < size * (size - 1D)"), ["block"], "inner")
         placed = searched.withColumn("sources", F.lit(float(sources))).selectExpr(
             *("block", "id", "mass", "degree", "size", "arcs", "parts"),
-            "pmod(hash(id), parts) AS home",
+            "pmod(hash(name), parts) AS home",
             f"least(ceil({_HUBS_PER_PART} * degree / {self._capacity}), parts) AS copies",
             "if(size > sources, least(sources * mass / component_size, 1), 1) AS chance",
-            "shiftrightunsigned(xxhash64(id), 11) / pow(2, 53) < chance AS drawn",
+            "shiftrightunsigned(xxhash64(name), 11) / pow(2, 53) < chance AS drawn",
             f"if(size > sources, {REPLICATE_SLOTS}, 1) AS replicates",
-            f"if(chance < 1, 1 + pmod(hash(1, id), {REPLICATES}), 0) AS replicate",
+            f"if(chance < 1, 1 + pmod(hash(1, name), {REPLICATES}), 0) AS replicate",
             f"ceil(least(size, sources) / replicates / {_SHARDS_PER_LOT * SOURCES_PER_SHARD}) lots",
-            "if(drawn, pmod(xxhash64(2, id), lots), hash(id)) AS lot",
+            "if(drawn, pmod(xxhash64(2, name), lots), hash(id)) AS lot",
         )
         rank = "row_number() OVER (PARTITION BY block, drawn, replicate, lot ORDER BY id) - 1"
         turns = placed.selectExpr("*", f"lot + lots * (({rank}) div {SOURCES_PER_SHARD}) AS nth")

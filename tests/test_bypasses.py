@@ -71,3 +71,17 @@ def test_a_lane_receives_its_block_in_a_few_rows(spark, monkeypatch):
     scored = betweenness.with_betweenness(as_graph(spark, WHEEL)).vertices
     found = dict(scored.select("id", "betweenness").collect())
     assert found == pytest.approx(brute_force.betweenness(WHEEL), rel=1e-12, abs=0)
+
+
+def test_an_estimate_is_searched_on_numbers_and_reported_by_id(spark, monkeypatch):
+    def split(edges, split_into_blocks=betweenness.split_into_blocks):
+        assert edges.dtypes == [("source", "bigint"), ("target", "bigint")]
+        return split_into_blocks(edges)
+
+    monkeypatch.setattr(betweenness, "split_into_blocks", split)
+    monkeypatch.setattr(lots, "MIN_WORK_PER_LANE", 30_000)
+    scored = betweenness.with_estimated_betweenness(as_graph(spark, WHEEL), 145, 0.05, 0.3).vertices
+    found = dict(scored.select("id", "betweenness").collect())
+    exact = brute_force.betweenness(WHEEL)
+    assert found != pytest.approx(exact) and found == pytest.approx(exact, rel=0.1, abs=0.01)
+    assert all(found[vertex] == 0 for vertex, value in exact.items() if value == 0)
