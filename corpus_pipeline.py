@@ -14,7 +14,7 @@ from tallyweave.llm.jaccard import without_near_duplicates
 from tallyweave.llm.language import identified, train_dictionaries
 from tallyweave.llm.mixing import mix
 from tallyweave.llm.queries import SOURCE_WEIGHTS, read_corpus_table, store_and_list_tokens
-from tallyweave.llm.scratch import materialize
+from tallyweave.llm.scratch import in_small_batches, materialize
 
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -22,6 +22,7 @@ def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
     The languages are learnt from the documents' own ``lang``; if none has one, none is kept.
     """
+    docs = in_small_batches(docs)
     return identified(docs, train_dictionaries(docs))
 
 
@@ -35,7 +36,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
     Null and empty texts hold none, and stay.
     """
-    return without_leaks(docs, read_corpus_table(spark, sf_dir, "benchmark"))
+    return without_leaks(in_small_batches(docs), read_corpus_table(spark, sf_dir, "benchmark"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -51,7 +52,7 @@ def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
     A null or empty text is stored as the end id alone.
     """
-    return store_and_list_tokens(docs)
+    return store_and_list_tokens(in_small_batches(docs))
 
 
 STAGES = [

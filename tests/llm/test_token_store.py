@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import weakref
 from itertools import accumulate
 
 import numpy as np
@@ -97,3 +98,11 @@ def test_tiny_stores_are_readable_and_guarded(spark, tmp_path, few):
     (path / "dictionary.zstd").write_bytes(b"another dictionary")
     with pytest.raises(ValueError, match="dictionary"):
         TokenStore(str(path))
+
+
+def test_an_encoder_is_freed_as_soon_as_it_is_dropped():
+    encoder = Encoder(vocabulary(), 2)
+    encoder.encode(pa.array(["Some words, to fill the caches."]))
+    alive = weakref.ref(encoder)
+    del encoder
+    assert alive() is None
