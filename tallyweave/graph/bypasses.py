@@ -17,7 +17,7 @@ CELLS_PER_SEARCH = 1 << 19
 MAX_SOURCES_PER_SEARCH = 32
 
 
-class _Level(NamedTuple):
+class Level(NamedTuple):
     """The *cells* at one distance, each a vertex as seen from the source in its ``slot``.
 
     Arcs lead from the cells ``tails`` of the level before to the cells ``heads`` of this one.
@@ -79,12 +79,12 @@ class HubBlock:
         self._credit_hub_paths(totals, np.maximum(ending, 0))
         return totals
 
-    def _levels(self, sources: np.ndarray, deepest: int) -> list[_Level]:
+    def _levels(self, sources: np.ndarray, deepest: int) -> list[Level]:
         """The bypasses from sources of one depth, as far as they may end no deeper than given."""
         n, start, slots = len(self._mass), self._depth[sources[0]], np.arange(len(sources))
         marks = np.zeros(n * len(sources), np.int32)
         marks[slots * n + sources] = 1
-        levels = [_Level(sources, slots, np.ones(len(sources)), slots[:0], slots[:0])]
+        levels = [Level(sources, slots, np.ones(len(sources)), slots[:0], slots[:0])]
         while True:
             last, distance = levels[-1], len(levels) - 1
             # The three runs use up 0, 1 and 2 of the lead over the way through the hub, and 2, 1
@@ -109,7 +109,7 @@ class HubBlock:
             places[1:][standing] = np.arange(len(standing))
             heads, cells = at(places, chosen), at(cells, standing)
             slots, paths = cells // n, np.bincount(heads, at(last.paths, tails))
-            levels.append(_Level(cells - slots * n, slots, paths, tails, heads))
+            levels.append(Level(cells - slots * n, slots, paths, tails, heads))
 
     def _arcs(
         self, vertices: np.ndarray, first: np.ndarray, stop: np.ndarray
@@ -126,7 +126,7 @@ class HubBlock:
 
     def _credit_bypasses(
         self,
-        levels: list[_Level],
+        levels: list[Level],
         weight: np.ndarray,
         targets: np.ndarray,
         totals: np.ndarray,

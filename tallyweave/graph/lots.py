@@ -10,12 +10,13 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyweave.graph import brandes, bypasses, path_counts
+from tallyweave.graph import approaches, brandes, bypasses, path_counts
 from tallyweave.graph.rounds import end_round
 from tallyweave.operators.joins import lookup
 from tallyweave.workspace import measured, shuffle_partitions
 
 # The helpers travel with the job, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(approaches)
 cloudpickle.register_pickle_by_value(brandes)
 cloudpickle.register_pickle_by_value(bypasses)
 cloudpickle.register_pickle_by_value(path_counts)

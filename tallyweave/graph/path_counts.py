@@ -12,6 +12,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from tallyweave.graph.approaches import ManyHubBlock, Steps
 from tallyweave.graph.brandes import SOURCES_PER_SHARD, ranges
 from tallyweave.graph.bypasses import HubBlock, at
 
@@ -21,6 +22,10 @@ _SPARSE = 32
 _BYPASS_COST = 4
 _PROBES = 16
 _MAX_HUB_DEPTH = 256
+# Of several hubs, each has this many times the average degree.
+_HUB_DEGREE = 8
+# A task keeps a few numbers for each pair of a hub and a vertex, so larger blocks get fewer hubs.
+_MAX_HUB_CELLS = 1 << 24
 
 
 class Lot:
@@ -45,6 +50,23 @@ class Lot:
         """Each vertex's distance from one source, 0 if unreached."""
         return next(self._distances([np.array([source])]))
 
+    def distances_from(self, sources: np.ndarray) -> Iterator[np.ndarray]:
+        """The ``distances`` from each of at most ``SOURCES_PER_SHARD`` sources."""
+        return self._distances(list(sources[:, None]))
+
+    def steps(self, distance: np.ndarray) -> Steps:
+        """The tails and heads of the arcs that lead further away, in two steps per distance."""
+        # An edge from distance d to d + 1 has the key 3d + 1 or 3d + 2, by the end that it leaves.
+        keys = at(2 * distance, self._near) + at(distance, self._far)
+        order = np.argsort(keys, kind="stable")
+        every_key = np.arange(3 * int(distance.max()), dtype=keys.dtype)
+        steps = []
+        for low, middle, high in keys.searchsorted(every_key, "right", order).reshape(-1, 3):
+            near, far = at(self._near, order[low:high]), at(self._far, order[low:high])
+            cut = middle - low
+            steps += (near[:cut], far[:cut]), (far[cut:], near[cut:])
+        return steps
+
     def dependencies(self, sources: np.ndarray, weight: np.ndarray) -> np.ndarray:
         """Each vertex's dependencies on the sources, summed by their ``weight``."""
         turns = self.turns(sources)
@@ -93,16 +115,7 @@ class Lot:
         return np.arange(len(sent)), np.bitwise_or.reduceat(at(sent, self._heads), self._starts)
 
     def _dependencies(self, sources: np.ndarray, distance: np.ndarray) -> np.ndarray:
-        # An edge from distance d to d + 1 has the key 3d + 1 or 3d + 2, by the end that it leaves.
-        keys = at(2 * distance, self._near) + at(distance, self._far)
-        order = np.argsort(keys, kind="stable")
-        every_key = np.arange(3 * int(distance.max()), dtype=keys.dtype)
-        steps = []
-        for low, middle, high in keys.searchsorted(every_key, "right", order).reshape(-1, 3):
-            near, far = at(self._near, order[low:high]), at(self._far, order[low:high])
-            cut = middle - low
-            steps += (near[:cut], far[:cut]), (far[cut:], near[cut:])
-        paths = np.zeros(len(distance))
+        steps, paths = self.steps(distance), np.zeros(len(distance))
         paths[sources] = 1
         for tails, heads in steps:
             np.add.at(paths, heads, at(paths, tails))
@@ -129,18 +142,22 @@ def search_blocks(rows: pa.Table) -> pa.Table:
     ends = np.array([pc.index_in(unpacked(end), pa.array(numbers)) for end in ("tail", "head")])
     ends = ends.astype(np.int64)
     lane, lanes = rows["lane"][0].as_py(), rows["lanes"][0].as_py()
-    if lanes > 1 and (hub := _seen_from_hub(ends, mass)):
-        is_exact = not replicates.any() and np.array_equal(weight, mass)
-        search = partial(hub.dependencies, mirrored=is_exact)
+    is_exact = not replicates.any() and np.array_equal(weight, mass)
+    block = _seen_from_hubs(ends, mass, is_exact) if lanes > 1 else None
+    if isinstance(block, ManyHubBlock):
+        search = block.dependencies
+    elif block:
+        search = partial(block.dependencies, weight=weight, mirrored=is_exact)
     else:
-        search = Lot(ends, mass, np.unique(blocks, return_inverse=True)[1]).dependencies
+        lot = Lot(ends, mass, np.unique(blocks, return_inverse=True)[1])
+        search = partial(lot.dependencies, weight=weight)
 
     # In the order of their hashes, costly and cheap sources are spread evenly over the lanes.
     sources = np.lexsort([hashes, replicates])[np.sum(replicates < 0) :]
     sources = np.array_split(sources, lanes)[lane]
     tables = [pa.table({"number": numbers[:0], "replicate": numbers[:0], "dependency": weight[:0]})]
     for replicate in np.unique(replicates[sources]).tolist():
-        totals = search(sources[replicates[sources] == replicate], weight)
+        totals = search(sources[replicates[sources] == replicate])
         passed = np.flatnonzero(totals)
         columns = [numbers[passed], np.full(len(passed), replicate), totals[passed]]
         tables.append(pa.table(columns, schema=tables[0].schema))
@@ -158,12 +175,36 @@ def search_graphs(edges: pa.Table) -> pa.Table:
     return pa.table({"id": ids, "dependency": totals}).filter(totals > 0)
 
 
-def _seen_from_hub(ends: np.ndarray, mass: np.ndarray) -> HubBlock | None:
-    """A block with vertex 0 as its hub, if some trial sources show that few paths bypass it."""
+def _seen_from_hubs(
+    ends: np.ndarray, mass: np.ndarray, is_exact: bool
+) -> HubBlock | ManyHubBlock | None:
+    """A block with its first vertices as hubs, if trial sources show that few paths bypass them.
+
+    Only a search from every vertex can have several hubs. It takes whichever form costs less.
+    """
     n = len(mass)
-    depth = Lot(ends, mass, np.zeros(n, np.int64)).distances(0)
+    lot = Lot(ends, mass, np.zeros(n, np.int64))
+    depth = lot.distances(0)
     if depth.max() > _MAX_HUB_DEPTH:
         return None
-    block = HubBlock(ends, mass, depth)
-    efforts = [block.effort((2 * probe + 1) * n // (2 * _PROBES)) for probe in range(_PROBES)]
-    return block if _BYPASS_COST * np.mean(efforts) < ends.shape[1] else None
+    blocks = [HubBlock(ends, mass, depth)]
+    if is_exact and len(depths := _hub_depths(lot, ends)) > 1:
+        blocks.append(ManyHubBlock(ends, mass, np.array(depths), lot.steps))
+    probes = [(2 * probe + 1) * n // (2 * _PROBES) for probe in range(_PROBES)]
+    efforts = [np.mean([block.effort(source) for source in probes]) for block in blocks]
+    return blocks[np.argmin(efforts)] if _BYPASS_COST * min(efforts) < ends.shape[1] else None
+
+
+def _hub_depths(lot: Lot, ends: np.ndarray) -> list[np.ndarray]:
+    """The distances from those of a block's first vertices that stand out by their degrees."""
+    degrees = np.bincount(ends.ravel())
+    most = min(SOURCES_PER_SHARD, _MAX_HUB_CELLS // len(degrees))
+    hubs = np.flatnonzero(degrees[:most] >= _HUB_DEGREE * degrees.mean())
+    if not len(hubs):
+        return []
+    # No shortest path leads through a vertex whose neighbours are all linked with each other.
+    return [
+        depth
+        for depth, degree in zip(lot.distances_from(hubs), degrees[hubs])
+        if 2 * at(depth == 1, ends).all(0).sum() < degree * (degree - 1)
+    ]

@@ -21,7 +21,7 @@ from tallyweave.graph.components import connected_components, smallest_reachable
 from tallyweave.graph.distances import pairs_within_distance, with_distances
 from tallyweave.graph.model import Graph, degree_table, graph_summary
 from tallyweave.graph.pagerank import pagerank
-from tallyweave.workspace import side_session
+from tallyweave.workspace import shuffle_partitions, side_session
 from tests import brute_force
 from tests.brute_force import as_graph, neighbours_of, random_graph
 from tests.comparison import executed_plan, rows
@@ -167,6 +167,13 @@ def test_a_long_chain_is_measured_in_few_rounds(spark, counted_rounds):
     assert len(counted_rounds) < 40
 
 
+def test_rounds_take_one_wave_of_tasks_unless_their_rows_need_more(spark):
+    edges = side_session(spark, {"spark.sql.shuffle.partitions": "10000"}).range(1)
+    wave = spark.sparkContext.defaultParallelism
+    for count, expected in ((100, 1), (wave * 100_000, wave), (wave * 600_000, 3 * wave)):
+        assert shuffle_partitions(rounds.sized_for_rounds(edges, count).sparkSession) == expected
+
+
 def test_unnormalised_betweenness_counts_unordered_pairs(spark):
     star = betweenness.with_betweenness(as_graph(spark, SHAPES["star"]), normalized=False)
     assert values(star.vertices, "betweenness")["0"] == 6
