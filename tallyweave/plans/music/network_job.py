@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tallyweave.graph.model import Graph, degree_table, graph_summary
 from tallyweave.operators.dedup import dedup_first
-from tallyweave.operators.joins import lookup, prefiltered
+from tallyweave.operators.joins import broadcast_if_small, lookup, prefiltered
 from tallyweave.operators.ranking import top_k
 from tallyweave.plans.music.artists import artist_directory
 from tallyweave.plans.music.downloads import report_failed_downloads
@@ -218,7 +218,8 @@ def read_selected_tracks(
 
     What has to be skipped is reported in ``output_dir``. The scans leave out the crawls that
     select nothing, and the items of unselected playlists are never shuffled. Items are read once,
-    after a look at the pages' errors alone.
+    after a look at the pages' errors alone. While the selection is small enough to broadcast, only
+    each task's first copy of a track is shuffled.
     """
     report_unattributed(vars(crawls), output_dir)
     selection = run_selection(
@@ -232,7 +233,7 @@ def read_selected_tracks(
     )
     pages = in_crawls(crawls.playlist_pages, covering_ranges(positions, **crawl_ids))
     errors = pages.where("error_text IS NOT NULL").selectExpr(*DOWNLOAD, "true AS failed")
-    downloads = stage(lookup(positions, errors.distinct(), DOWNLOAD))
+    downloads = broadcast_if_small(lookup(positions, errors.distinct(), DOWNLOAD), DOWNLOAD)
     found = stage(_tracks_and_losses(pages_of(pages, downloads), by))
     report_failed_downloads(found.where("lost IS NOT NULL").select("lost.*"), output_dir)
     return selection, found.where("lost IS NULL").drop("lost")

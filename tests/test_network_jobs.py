@@ -177,6 +177,26 @@ def test_unselected_pages_are_dropped_before_their_items_are_shuffled(spark, cra
     assert "BroadcastHashJoin" in down_to_the_scan.rpartition("Exchange hashpartitioning")[2]
 
 
+def test_pages_are_shuffled_only_for_a_selection_too_large_to_broadcast(
+    spark, crawl_dir, monkeypatch, tmp_path
+):
+    plans = []
+
+    def watched(pages, downloads):
+        selected = pages_of(pages, downloads)
+        plans.append(executed_plan(selected).split("FileScan")[0])
+        return selected
+
+    monkeypatch.setattr("tallyweave.plans.music.network_job.pages_of", watched)
+    session = side_session(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    crawls = Crawls.read(session, crawl_dir)
+    _, in_place = read_selected_tracks(crawls, str(tmp_path / "small"))
+    monkeypatch.setattr("tallyweave.operators.joins.MAX_BROADCAST_BYTES", 0)
+    _, shuffled = read_selected_tracks(crawls, str(tmp_path / "large"))
+    assert ["Exchange hashpartitioning" in plan for plan in plans] == [False, True]
+    assert rows(in_place) == rows(shuffled) != []
+
+
 @pytest.mark.parametrize("layout", ["crawl_block", "crawl_id"])
 def test_the_pages_of_unselected_crawls_are_never_opened(spark, tmp_path, layout):
     idle, second, unwanted = 1 << 20, 2 << 20, 3 << 20
